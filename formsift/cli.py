@@ -46,7 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a job over a folder of Parquet tables")
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("data_dir")
-    run.add_argument("--output", help="folder for what the job stores; a report goes to its 'result'")
+    run.add_argument("--output", help="folder for what the job stores, or else for its result")
 
     overview = commands.add_parser("overview", help="types and statistics of CSV input")
     overview.add_argument("source", help="CSV file, folder or glob")
@@ -92,5 +92,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     builder = SparkSession.builder.appName("formsift").config("spark.ui.enabled", "false")
     try:
         _execute(builder.getOrCreate(), args).show(args.show, truncate=False)
-    except FileNotFoundError as error:
+    except (FileNotFoundError, FileExistsError) as error:
         parser.exit(1, f"formsift: {error}\n")

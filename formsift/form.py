@@ -73,6 +73,10 @@ class Form:
         """The items of a multi-value cell as a packed set, by default in the question's layout."""
         return (layout or self.layout(column)).pack(column, self.choices(column))
 
+    def choice(self, column: str, layout: ItemLayout | None = None) -> Column:
+        """A single-choice answer as a packed set, which is empty unless the answer is listed."""
+        return (layout or self.layout(column)).pack_whole(column, self.choices(column))
+
     def family_layout(self, family: str) -> ItemLayout:
         """The layout that the used and the wanted technologies of a family share."""
         return self.layout(USED_COLUMNS[family], WISH_COLUMNS[family])

@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from formsift.functions.sql import constant, quoted, text_literal
+from formsift.functions.sql import constant, named, quoted, text_literal
 
+SET_TYPE = "array<bigint>"
 _WORD_BITS = 64
 
 
@@ -67,6 +68,14 @@ class ItemLayout:
         words = self._words_of(column)
         return [f"(shiftright({words[word]}, {bit}) & 1)" for word, bit in self._places]
 
+    def _packed(self, names: Sequence[str]) -> list[int]:
+        words = [sum(1 << word.index(n) for n in names if n in word) for word in self.words]
+        return np.array(words, np.uint64).view(np.int64).tolist()
+
+    def literal(self, names: Sequence[str]) -> Column:
+        """The set of these items."""
+        return constant(self._packed(names), SET_TYPE)
+
     def pack(self, cell: str, choices: Sequence[str]) -> Column:
         """The set of a text cell's trimmed pieces that are among the choices. Never null."""
         words = []
@@ -81,6 +90,11 @@ class ItemLayout:
             words.append(f"coalesce({bits}, 0L)" if entries else "0L")
         return F.expr(f"array({', '.join(words)})")
 
+    def pack_whole(self, cell: str, choices: Sequence[str]) -> Column:
+        """As `pack`, but the cell isn't split, so the set has one item or none."""
+        sets = constant({name: self._packed([name]) for name in choices}, f"map<string,{SET_TYPE}>")
+        return F.coalesce(F.try_element_at(sets, F.trim(named(cell))), self.literal([]))
+
     def size(self, column: str) -> Column:
         """The number of items in a set."""
         return F.expr(" + ".join(f"bit_count({word})" for word in self._words_of(column)))
@@ -99,6 +113,11 @@ class ItemLayout:
         """A set as an array of 0 and 1, one entry per slot."""
         return F.expr(f"CAST(array({', '.join(self._bits_of(column))}) AS ARRAY<INT>)")
 
+    def squared_distance(self, column: str, point: str) -> Column:
+        """The squared distance between a set's indicators and an array column of coordinates."""
+        gaps = [f"({bit} - {quoted(point)}[{at}])" for at, bit in enumerate(self._bits_of(column))]
+        return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps) or "0D")
+
     def members(self, column: str, labels: Sequence | None = None, label_type="string") -> Column:
         """The labels of a set's items in slot order. By default an item's label is its name.
 

@@ -15,9 +15,9 @@ _INTEGER = r"\A *[+-]?[0-9]++ *\z"
 
 
 def _parse_sql(name: str, pattern: str, data_type: str) -> str:
-    # Every number sorts before ':', which spares most words the pattern.
+    # A number sorts before ':' and has no space inside, which spares most words the pattern.
     cell = quoted(name)
-    matches = f"{cell} < ':' AND {cell} RLIKE r'{pattern}'"
+    matches = f"{cell} < ':' AND NOT contains(trim({cell}), ' ') AND {cell} RLIKE r'{pattern}'"
     return f"IF({matches}, try_cast({cell} AS {data_type}), NULL)"
 
 

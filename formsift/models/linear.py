@@ -28,7 +28,7 @@ _TIE = 1e-9
 
 @dataclass(frozen=True)
 class Counts:
-    """Numbers of training rows: in all, with a label, with two features, with a feature and label."""
+    """Numbers of training rows: in all, by label, by two features, and by feature and label."""
 
     features: tuple[str, ...]
     labels: tuple[str, ...]
@@ -67,7 +67,7 @@ class Counts:
 def count_parts(
     df: DataFrame, features: ItemLayout, labels: ItemLayout, parts: Mapping[str, Column]
 ) -> dict[str, Counts]:
-    """The counts of each named part of the rows, from the packed columns `features` and `labels`."""
+    """The counts of each named part of the rows, from their packed `features` and `labels`."""
     crossings = {}
     for part, rows in parts.items():
         crossings[f"{part} pairs"] = Crossing("features", features, "features", features, rows)
@@ -144,7 +144,7 @@ class LinearModel:
 
     def weights_for(self, layout: ItemLayout) -> np.ndarray:
         """One row of weights per slot of a layout; zeros for items that the model doesn't know."""
-        picks = [self.features.index(name) if name in self.features else -1 for name in layout.names]
+        picks = [self.features.index(n) if n in self.features else -1 for n in layout.names]
         return np.vstack([self.weights, np.zeros(len(self.labels))])[picks]
 
     def scorer(self, layout: ItemLayout):
@@ -177,7 +177,8 @@ class LinearModel:
             scores = score(unpack(sets))
             top = scores.max(axis=1)
             winners = (scores >= top[:, None] - _TIE).argmax(axis=1)
-            return pa.StructArray.from_arrays([pa.array(labels).take(winners), top], ["label", "score"])
+            names = pa.array(labels).take(winners)
+            return pa.StructArray.from_arrays([names, top], ["label", "score"])
 
         return best_label(column)
 

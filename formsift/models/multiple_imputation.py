@@ -62,27 +62,29 @@ def impute(
     """
     sizes = [len(form.choices(name)) for name in columns]
     stated = F.array(*map(form.position, columns), F.log(positive_number(df, salary)))
-    state = checkpoint(df.select(key, stated.cast(_VALUES_TYPE).alias("stated"))).select(
-        "*",
-        F.col("stated").alias("values"),
-        F.explode(F.sequence(F.lit(0), F.lit(n_imputations - 1))).alias("chain"),
+    rows = checkpoint(df.select(key, stated.cast(_VALUES_TYPE).alias("stated")))
+    state = (
+        rows.withColumns({"values": F.col("stated"), "row_hash": F.xxhash64(key, "stated")})
+        .withColumn("chain", F.explode(F.sequence(F.lit(0), F.lit(n_imputations - 1))))
     )
+    fixed = [key, "stated", "row_hash", "chain"]
 
     def uniform(*purpose: int) -> Column:
-        bits = F.xxhash64(key, "stated", "chain", F.lit([seed, *purpose]))
-        return (F.shiftrightunsigned(bits, 12) + 0.5) / 2.0**52
+        bits = f"xxhash64(row_hash, chain, {', '.join(map(str, (seed, *purpose)))})"
+        return F.expr(f"(shiftrightunsigned({bits}, 12) + 0.5D) / pow(2, 52)")
 
     noise = np.array([NormalDist().inv_cdf(point) for point in _NOISE_POINTS])
     for step in range(n_steps):
-        products = _cross_products(state.withColumn("weight", -F.log(uniform())), sizes, n_imputations)
+        weighted = state.withColumn("weight", -F.log(uniform()))
+        products = _cross_products(weighted, sizes, n_imputations)
         if not products[:, 1, -1, -1].all():
             break
         if 0 < step == n_steps - 1:
             noise = np.array(state.approxQuantile("residual", _NOISE_POINTS.tolist(), 1e-4))
         draws = F.array(*[uniform(step, at) for at in range(len(sizes) + 1)])
         redraw = _redrawer(sizes, [_fit_chain(chain, sizes) for chain in products], noise)
-        drawn = state.select(key, "stated", "chain", redraw("chain", "stated", "values", draws).alias("new"))
-        state = drawn.select(key, "stated", "chain", "new.*")
+        drawn = state.select(*fixed, redraw("chain", "stated", "values", draws).alias("new"))
+        state = drawn.select(*fixed, "new.*")
         if step < n_steps - 1:
             state = checkpoint(state)
 
@@ -125,7 +127,8 @@ def _cross_products(state: DataFrame, sizes: Sequence[int], n_chains: int) -> np
 
     sums = (
         state.where(" AND ".join(f"values[{at}] IS NOT NULL" for at in range(width)))
-        .selectExpr("values", "weight", f"2 * chain + int(stated[{width - 1}] IS NOT NULL) AS matrix")
+        .withColumn("matrix", F.expr(f"2 * chain + int(stated[{width - 1}] IS NOT NULL)"))
+        .select("values", "weight", "matrix")
         .mapInArrow(add_up, "cell bigint, total double")
         .groupBy("cell")
         .agg(F.sum("total").alias("total"))
@@ -170,7 +173,8 @@ def _fit_chain(products: np.ndarray, sizes: Sequence[int]) -> tuple[list[tuple],
         class_weights = np.maximum(means[own] * weight, 1e-300)
         offsets = scatter[:, own] / (class_weights + _PRIOR_ROWS)
         effects = solve(scatter - offsets @ scatter[own], offsets * weight, own)
-        equations.append(centered(np.log(class_weights) - (offsets * effects).sum(axis=0) / 2, effects))
+        base = np.log(class_weights) - (offsets * effects).sum(axis=0) / 2
+        equations.append(centered(base, effects))
 
     stated_weight, stated_means, stated_scatter = _scatter(products[1])
     effects = solve(stated_scatter, stated_scatter[:, -1:], blocks[-1])
@@ -207,7 +211,8 @@ def _redrawer(sizes: Sequence[int], chains: Sequence[tuple], noise: np.ndarray):
                 bounds = np.exp(odds - odds.max(axis=1, keepdims=True)).cumsum(axis=1)
                 values[rows, at] = (bounds < chances[rows, at, None] * bounds[:, -1:]).sum(axis=1)
             expected = scores(equations[-1], values[in_chain], mean_salary)[:, 0]
-            drawn = expected + deviation * noise[(chances[in_chain, -1] * len(noise)).astype(np.intp)]
+            picks = (chances[in_chain, -1] * len(noise)).astype(np.intp)
+            drawn = expected + deviation * noise[picks]
             residuals[in_chain] = (values[in_chain, -1] - expected) / deviation
             values[in_chain, -1] = np.where(is_gap[in_chain, -1], drawn, values[in_chain, -1])
         lists = pa.ListArray.from_arrays(np.arange(len(values) + 1) * width, values.ravel())

@@ -105,7 +105,7 @@ class RoleProfiles:
         }
         reason_type = "struct<slot: int, technology: string, contribution: double>"
         in_favour = constant(reasons, f"map<string, array<{reason_type}>>")[F.col("predicted_role")]
-        own = F.filter(in_favour, lambda reason: self.technologies.holds("features", reason["slot"]))
+        own = F.filter(in_favour, lambda each: self.technologies.holds("features", each["slot"]))
         return (
             self.predict(model)
             .select("*", F.posexplode_outer(F.slice(own, 1, n_reasons)).alias("at", "reason"))
@@ -126,9 +126,8 @@ class RoleProfiles:
         One scan counts the folds, which is all that the models need, and one more scores them.
         """
         parts = {str(number): fold() == number for number in TRAINING_FOLDS}
-        counts = dict(
-            zip(TRAINING_FOLDS, count_parts(self.rows, self.technologies, self.roles, parts).values())
-        )
+        counted = count_parts(self.rows, self.technologies, self.roles, parts)
+        counts = dict(zip(TRAINING_FOLDS, counted.values()))
         training = {
             number: reduce(add, [part for other, part in counts.items() if other != number])
             for number in TRAINING_FOLDS
@@ -149,7 +148,10 @@ class RoleProfiles:
         """For each fold and each place in its list of models, the share of hits in that fold."""
         unpack_features, unpack_labels = self.technologies.unpacker(), self.roles.unpacker()
         scorers = {
-            number: [m.with_labels(self.roles.names, -np.inf).scorer(self.technologies) for m in some]
+            number: [
+                model.with_labels(self.roles.names, -np.inf).scorer(self.technologies)
+                for model in some
+            ]
             for number, some in models.items()
         }
         width = max(map(len, models.values()))
@@ -193,7 +195,7 @@ def score_answers(df: DataFrame, form: Form, model: LinearModel, key: str) -> Da
     prediction, and one without roles or prediction is neither hit nor miss.
     """
     technologies, roles = form.technology_layout(), form.layout(ROLES)
-    packed = df.select(key, form.technologies().alias("features"), form.items(ROLES).alias("labels"))
+    packed = df.withColumns({"features": form.technologies(), "labels": form.items(ROLES)})
     scored = packed.select(
         key,
         technologies.size("features").alias("n_technologies"),
@@ -202,4 +204,4 @@ def score_answers(df: DataFrame, form: Form, model: LinearModel, key: str) -> Da
     )
     predicted = F.when(F.col("n_technologies") > 0, F.col("best.label"))
     is_hit = F.when(F.size("roles") > 0, F.array_contains("roles", predicted))
-    return scored.select(key, "n_technologies", predicted.alias("predicted_role"), is_hit.alias("is_hit"))
+    return scored.withColumns({"predicted_role": predicted, "is_hit": is_hit}).drop("roles", "best")

@@ -19,7 +19,7 @@ from formsift.questionnaire import ANSWER_COLUMNS, RESPONDENT, SALARY
 PREDICTORS = tuple(name for name in ANSWER_COLUMNS if name != SALARY)
 
 # The regression is solved from one pass, which needs a matrix of this size squared.
-MAX_TERMS = 2048
+MAX_TERMS = 512
 
 
 def salary_examples(responses: DataFrame, predictors: Sequence[str] = PREDICTORS) -> DataFrame:
@@ -43,9 +43,11 @@ def salary_examples(responses: DataFrame, predictors: Sequence[str] = PREDICTORS
 
 def fit_salary_model(examples: DataFrame, penalty: float = 0.01) -> PipelineModel:
     """Learn the commonest terms and their effects. Unknown terms later have no effect."""
-    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS, binary=True)
-    regression = LinearRegression(labelCol="log_salary", regParam=penalty, solver="normal")
-    return Pipeline(stages=[encoder, regression]).fit(examples.withColumn("log_salary", F.log("salary")))
+    stages = [
+        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS, binary=True),
+        LinearRegression(labelCol="log_salary", regParam=penalty, solver="normal"),
+    ]
+    return Pipeline(stages=stages).fit(examples.withColumn("log_salary", F.log("salary")))
 
 
 def predict_salaries(model: PipelineModel, examples: DataFrame) -> DataFrame:

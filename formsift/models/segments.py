@@ -5,10 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formsift.functions.items import ItemLayout
+from formsift.functions.items import SET_TYPE, ItemLayout
 from formsift.functions.sql import constant
 from formsift.operators.lookups import measure
 
@@ -51,14 +51,14 @@ def segment_sets(
 
     while True:
         segments = _describe(assigned, layout)
-        placed = assigned.withColumn("distance", _distance(layout, segments, n_segments))
+        placed = _with_distance(assigned, layout, segments)
         if len(segments) == min(n_segments, different.n_rows):
             return placed, segments
         # K-means left a segment empty. It gets the set that is served worst.
         free = min(set(range(n_segments)) - set(segments))
         farthest = placed.orderBy(F.desc("distance"), "items").first()["items"]
-        is_moved = F.col("items") == constant(farthest, "array<bigint>")
-        assigned = assigned.withColumn("segment", F.when(is_moved, free).otherwise(F.col("segment")))
+        moved = F.when(F.col("items") == constant(farthest, SET_TYPE), free)
+        assigned = assigned.withColumn("segment", moved.otherwise(F.col("segment")))
 
 
 def _describe(assigned: DataFrame, layout: ItemLayout) -> dict[int, Segment]:
@@ -69,8 +69,13 @@ def _describe(assigned: DataFrame, layout: ItemLayout) -> dict[int, Segment]:
     }
 
 
-def _distance(layout: ItemLayout, segments: Mapping[int, Segment], n_segments: int) -> Column:
-    means = [list(segments[at].shares.values()) if at in segments else None for at in range(n_segments)]
-    mean = constant(means, "array<array<double>>")[F.col("segment")]
-    gaps = F.zip_with(layout.indicators("items"), mean, lambda has, share: has - share)
-    return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
+def _with_distance(
+    assigned: DataFrame, layout: ItemLayout, segments: Mapping[int, Segment]
+) -> DataFrame:
+    shares = {number: list(segment.shares.values()) for number, segment in segments.items()}
+    means = [shares.get(number) for number in range(max(segments, default=0) + 1)]
+    return (
+        assigned.withColumn("_mean", constant(means, "array<array<double>>")[F.col("segment")])
+        .withColumn("distance", layout.squared_distance("items", "_mean"))
+        .drop("_mean")
+    )

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from formsift.form import Form
 from formsift.functions.items import ItemLayout, pieces
-from formsift.functions.sql import constant
 from formsift.operators.columns import to_long
+from formsift.operators.cooccurrence import Crossing, pair_counts
 from formsift.operators.ranking import histogram, medians, moments_agg
+from formsift.sources.tables import small_table
 
 # The four cells of a 2 x 2 table that is given by n_both, n_left, n_right and n_rows.
 LEFT_ONLY = "(n_left - n_both)"
@@ -29,6 +30,11 @@ def phi() -> Column:
     return F.expr(f"try_divide({covariance}, sqrt({variances}))")
 
 
+def two_share_test() -> Column:
+    """The z-score of the difference in the right indicator's share, with and without the left."""
+    return phi() * F.sqrt("n_rows")
+
+
 def mutual_information() -> Column:
     """The mutual information, in bits, of the two indicators of a 2 x 2 table."""
     cells = [
@@ -52,16 +58,20 @@ def _answer_item_tables(rows: DataFrame, layout: ItemLayout, strata: Sequence[st
     counts = (
         rows.dropna(subset=[*strata, "answer"])
         .groupBy(*strata, "answer")
-        .agg(F.count_if(layout.size("items") > 0).alias("n_left"), layout.counts_agg("items").alias("counts"))
+        .agg(
+            F.count_if(layout.size("items") > 0).alias("n_left"),
+            layout.counts_agg("items").alias("counts"),
+        )
         .where("n_left > 0")
         .select(*strata, "answer", "n_left", F.posexplode("counts").alias("slot", "n_both"))
         .withColumn("item", layout.name_of("slot"))
     )
-    return _with_margins(counts, strata)
+    return _with_margins(counts, ["item", *strata])
 
 
-def _with_margins(counts: DataFrame, strata: Sequence[str]) -> DataFrame:
-    answers = Window.partitionBy("item", *strata)
+def _with_margins(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add n_right and n_rows, by summing over the answers that share the keys."""
+    answers = Window.partitionBy(*keys)
     return counts.withColumns(
         {"n_right": F.sum("n_both").over(answers), "n_rows": F.sum("n_left").over(answers)}
     )
@@ -94,7 +104,8 @@ def crosstab(df: DataFrame, form: Form, column: str, items: str) -> DataFrame:
 def item_dependence(df: DataFrame, form: Form, columns: Sequence[str], items: str) -> DataFrame:
     """Pearson's test of each single-choice column against holding or not holding each item."""
     wide = df.select(form.items(items).alias("items"), *[form.listed(n).alias(n) for n in columns])
-    tables = _answer_item_tables(to_long(wide, columns, ["items"]), form.layout(items), ["column_name"])
+    answers = to_long(wide, columns, ["items"])
+    tables = _answer_item_tables(answers, form.layout(items), ["column_name"])
     # An answer's two cells miss their expectations by the same amount, so they share one term.
     rate, rest = "(n_right / n_rows)", "((n_rows - n_right) / n_rows)"
     term = f"try_divide(pow(n_both - n_left * {rate}, 2), n_left * {rate} * {rest})"
@@ -120,14 +131,16 @@ def adjusted_odds(
         .agg(
             F.sum("n_both").alias("n_both"),
             F.sum("n_left").alias("n_left"),
-            F.expr(f"try_divide(sum({agreeing} / n_rows), sum({opposing} / n_rows)) AS adjusted_odds"),
+            F.expr(f"sum({agreeing} / n_rows) AS agreeing"),
+            F.expr(f"sum({opposing} / n_rows) AS opposing"),
         )
     )
     crude = f"try_divide({agreeing}, {opposing}) AS crude_odds"
+    adjusted = "try_divide(agreeing, opposing) AS adjusted_odds"
     return (
-        _with_margins(pooled, [])
+        _with_margins(pooled, ["item"])
         .where("n_both > 0")
-        .selectExpr("answer", "item", "n_both", crude, "adjusted_odds")
+        .selectExpr("answer", "item", "n_both", crude, adjusted)
     )
 
 
@@ -147,58 +160,92 @@ def answer_diversity(df: DataFrame, form: Form, column: str, items: str) -> Data
     )
 
 
-def association_matrix(df: DataFrame, form: Form, columns: Sequence[str]) -> DataFrame:
-    """Chi-square and Cramér's V of every two single-choice columns, from one scan.
+def rate_by_answer(df: DataFrame, form: Form, columns: Sequence[str], event: Column) -> DataFrame:
+    """How often an event comes with each listed answer to the single-choice columns.
 
-    Each pair of columns uses the rows that have listed answers in both.
+    Gives column_name, answer, n_rows, n_events, their `rate`, the `other_rate` among the column's
+    other listed answers, and the `zscore` of the difference.
     """
-    names = sorted(columns)
-    pairs = list(combinations(range(len(names)), 2))
-    width = max(len(form.choices(name)) for name in names) + 1
-    # A row adds 1 to one cell of each table. A cell is a single integer, which is quick to count.
-    cells = ", ".join(f"{at * width**2}L + p{a} * {width}L + p{b}" for at, (a, b) in enumerate(pairs))
+    wide = df.select(event.alias("_event"), *[form.listed(name).alias(name) for name in columns])
     counts = (
-        df.select(*[form.position(name).alias(f"p{at}") for at, name in enumerate(names)])
-        .selectExpr(f"explode(array({cells})) AS cell")
-        .groupBy("cell")
-        .agg(F.count("cell").alias("n_both"))
-        .where("n_both > 0")
-        .selectExpr(f"cell div {width**2} AS pair", f"cell div {width} AS a", f"cell % {width} AS b", "n_both")
+        to_long(wide, columns, ["_event"])
+        .where("answer IS NOT NULL")
+        .groupBy("column_name", "answer")
+        .agg(F.count("*").alias("n_left"), F.count_if("_event").alias("n_both"))
+    )
+    return _with_margins(counts, ["column_name"]).select(
+        "column_name",
+        "answer",
+        F.expr("n_left AS n_rows"),
+        F.expr("n_both AS n_events"),
+        F.expr("n_both / n_left AS rate"),
+        F.expr(f"try_divide({RIGHT_ONLY}, n_rows - n_left) AS other_rate"),
+        two_share_test().alias("zscore"),
+    )
+
+
+def item_shifts(
+    earlier: DataFrame, later: DataFrame, form: Form, columns: Sequence[str]
+) -> DataFrame:
+    """How the share of each item of the multi-value columns differs between two tables.
+
+    Gives column_name, item, earlier_rows, later_rows, earlier_share, later_share and the `zscore`
+    of the rise. A share is of the table's rows that have any item in the column.
+    """
+    side = ItemLayout.of(["later"])
+    layouts = {column: form.layout(column) for column in columns}
+    items = [form.items(column).alias(column) for column in columns]
+    both = earlier.select(side.literal([]).alias("_side"), *items).union(
+        later.select(side.literal(["later"]), *items)
+    )
+    crossings = {
+        column: Crossing("_side", side, column, layout, layout.size(column) > 0)
+        for column, layout in layouts.items()
+    }
+    tables = pair_counts(both, crossings).where("n_right > 0")
+    return tables.select(
+        F.expr("crossing AS column_name"),
+        F.expr("right_item AS item"),
+        F.expr(f"{RIGHT_ONLY} AS earlier_rows"),
+        F.expr("n_both AS later_rows"),
+        F.expr(f"try_divide({RIGHT_ONLY}, n_rows - n_left) AS earlier_share"),
+        F.expr("try_divide(n_both, n_left) AS later_share"),
+        two_share_test().alias("zscore"),
     )
-    every_pair = df.sparkSession.range(0, len(pairs), 1, 1).toDF("pair")
 
-    def total(*keys: str) -> Column:
-        return F.sum("n_both").over(Window.partitionBy("pair", *keys))
 
-    # An empty cell adds its expectation. Those of one answer are summed from the margins.
+def association_matrix(df: DataFrame, form: Form, columns: Sequence[str]) -> DataFrame:
+    """Chi-square and Cramér's V of every two single-choice columns, from one scan.
+
+    Each pair of columns uses the rows that have listed answers in both.
+    """
+    layouts = {name: form.layout(name) for name in sorted(columns)}
+    is_listed = {name: layout.size(name) > 0 for name, layout in layouts.items()}
+    pairs = [(f"{a} x {b}", a, b) for a, b in combinations(layouts, 2)]
+    crossings = {
+        label: Crossing(a, layouts[a], b, layouts[b], is_listed[a] & is_listed[b])
+        for label, a, b in pairs
+    }
+    answers = df.select(*[form.choice(name).alias(name) for name in layouts])
     expected = "(n_left * (n_right / n_rows))"
-    by_answer = (
-        counts.unionByName(every_pair, allowMissingColumns=True)
-        .repartition("pair")
-        .withColumns({"n_left": total("a"), "n_right": total("b"), "n_rows": total()})
-        .withColumn("n_b", F.expr("dense_rank() OVER (PARTITION BY pair ORDER BY b) - 1"))
-        .groupBy("pair", "a", "n_left", "n_rows")
+    tests = (
+        pair_counts(answers, crossings)
+        .where("n_left > 0 AND n_right > 0")
+        .groupBy("crossing", "n_rows")
         .agg(
-            F.expr(f"sum(pow(n_both - {expected}, 2) / {expected}) AS filled"),
-            F.expr("n_left * ((n_rows - sum(n_right)) / n_rows) AS empty"),
-            F.max("n_b").alias("n_b"),
+            F.expr(f"sum(pow(n_both - {expected}, 2) / {expected}) AS statistic"),
+            F.expr("least(size(collect_set(left_item)), size(collect_set(right_item))) AS k"),
         )
     )
-    labels = constant([[names[a], names[b]] for a, b in pairs], "array<array<string>>")
-    label = labels[F.col("pair").cast("int")]
     return (
-        by_answer.groupBy("pair")
-        .agg(
-            F.expr("coalesce(max(n_rows), 0) AS n_rows"),
-            F.expr("sum(filled + empty) AS statistic"),
-            F.expr("least(count(a), max(n_b)) AS k"),
-        )
-        .select(
-            label[0].alias("column_a"),
-            label[1].alias("column_b"),
-            "n_rows",
-            F.expr("IF(k > 1, statistic, NULL) AS chi_square"),
-            F.expr("IF(k > 1, sqrt(statistic / n_rows / (k - 1)), NULL) AS cramers_v"),
+        small_table(df.sparkSession, pairs, "crossing string, column_a string, column_b string")
+        .join(tests, "crossing", "left")
+        .selectExpr(
+            "column_a",
+            "column_b",
+            "coalesce(n_rows, 0) AS n_rows",
+            "IF(k > 1, statistic, NULL) AS chi_square",
+            "IF(k > 1, sqrt(statistic / n_rows / (k - 1)), NULL) AS cramers_v",
         )
     )
 
@@ -209,7 +256,8 @@ def number_by_item_and_answer(
     """n_rows, mean, stddev and exact median of a number, per item and single-choice answer."""
     keys = ["item", "answer"]
     rows = (
-        df.select(F.explode(pieces(items)).alias("item"), form.listed(column).alias("answer"), number)
+        df.select(items, form.listed(column).alias("answer"), number)
+        .withColumn("item", F.explode(pieces(items)))
         .where(form.offers(items, "item") & F.col("answer").isNotNull())
     )
     counts = histogram(rows, keys, number)

@@ -19,7 +19,8 @@ def widening_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     At level k a row's group is given by its first k keys, none of which may be missing. The later
     keys are set to null. Aggregate the rows first: this multiplies them.
     """
-    known = F.coalesce(*[F.when(is_missing(key), at) for at, key in enumerate(keys)], F.lit(len(keys)))
+    gap_places = [F.when(is_missing(key), at) for at, key in enumerate(keys)]
+    known = F.coalesce(*gap_places, F.lit(len(keys)))
     return df.withColumn(LEVEL, F.explode(F.sequence(F.lit(0), known))).withColumns(
         {key: F.when(F.col(LEVEL) > at, named(key)) for at, key in enumerate(keys)}
     )
@@ -41,14 +42,11 @@ def attach_nearest(
         overall=F.max(F.when(level == 0, F.col(value))),
         **{f"bytes{at}": size_agg(groups, level == at) for at in levels},
     )
-    lookups = [
-        replace(
-            stored,
-            table=stored.table.where(level == at).select(*keys[:at], F.col(value).alias(f"_at{at}")),
-            n_bytes=stored.figures[f"bytes{at}"],
-        ).by(*keys[:at])
-        for at in levels
-    ]
+    lookups = []
+    for at in levels:
+        table = stored.table.where(level == at).select(*keys[:at], F.col(value).alias(f"_at{at}"))
+        part = replace(stored, table=table, n_bytes=stored.figures[f"bytes{at}"])
+        lookups.append(part.by(*keys[:at]))
     offers = {at: F.col(f"_at{at}") for at in levels} | {0: F.lit(stored.figures["overall"])}
     is_gap = named(column).isNull()
     nearest = F.coalesce(*[F.when(offer.isNotNull(), at) for at, offer in offers.items()])

@@ -129,7 +129,8 @@ def write_cleaned(
 def validation_report(df: DataFrame, cleaner: Cleaner) -> DataFrame:
     """For each answer, its gaps in the raw table and those that remain in the cleaned rows."""
     tests = cleaner.rules.gap_tests()
-    raw_gaps = {f"_before{at}": is_missing(name, cleaner.rules.tokens) for at, name in enumerate(tests)}
+    tokens = cleaner.rules.tokens
+    raw_gaps = {f"_before{at}": is_missing(name, tokens) for at, name in enumerate(tests)}
     judged = cleaner.judge(df.withColumns(raw_gaps)).select(
         *raw_gaps,
         (F.col(OUTCOME) == KEPT).alias("is_kept"),

@@ -19,7 +19,7 @@ _KEYS = ("crossing", "left_item", "right_item")
 _COUNTS = ("n_both", "n_left", "n_right", "n_rows")
 
 # Rows per matrix product. Single precision counts exactly up to 2 ** 24.
-_BLOCK_ROWS = 8192
+_BLOCK_ROWS = 4096
 
 
 class Crossing(NamedTuple):
@@ -38,24 +38,25 @@ def pair_counts(df: DataFrame, crossings: Mapping[str, Crossing]) -> DataFrame:
     Columns: crossing, left_item, right_item, n_both, n_left, n_right, and n_rows, the crossing's
     counted rows. Pairs that never occur are there too, unless no row is counted.
     """
-    sides = {
-        label: (
-            (crossing.left, crossing.left_layout.names, crossing.left_layout.unpacker()),
-            (crossing.right, crossing.right_layout.names, crossing.right_layout.unpacker()),
-        )
-        for label, crossing in crossings.items()
-    }
-
-    def with_ones(matrix: np.ndarray) -> np.ndarray:
-        """A last column of ones makes the product hold the margins and the row count too."""
-        return np.hstack([matrix, np.ones((len(matrix), 1), np.uint8)]).astype(np.float32)
-
-    def as_batch(label: str, lefts, rights, product: np.ndarray) -> pa.RecordBatch:
+    sides = {label: (crossing.left, crossing.right) for label, crossing in crossings.items()}
+    layouts = {crossing.left: crossing.left_layout for crossing in crossings.values()}
+    layouts |= {crossing.right: crossing.right_layout for crossing in crossings.values()}
+    item_names = {column: layout.names for column, layout in layouts.items()}
+    unpackers = {column: layout.unpacker() for column, layout in layouts.items()}
+
+    def as_matrix(block: pa.RecordBatch, column: str) -> np.ndarray:
+        """A last column of ones makes a product hold the margins and the row count too."""
+        matrix = np.ones((len(block), len(item_names[column]) + 1), np.float32)
+        matrix[:, :-1] = unpackers[column](block[column])
+        return matrix
+
+    def as_batch(label: str, product: np.ndarray) -> pa.RecordBatch:
+        lefts, rights = (pa.array(item_names[column], pa.string()) for column in sides[label])
         left, right = np.indices((len(lefts), len(rights))).reshape(2, -1)
         columns = [
             pa.repeat(label, len(left)),
-            pa.array(lefts, pa.string()).take(left),
-            pa.array(rights, pa.string()).take(right),
+            lefts.take(left),
+            rights.take(right),
             product[left, right],
             product[left, -1],
             product[-1, right],
@@ -66,21 +67,20 @@ def pair_counts(df: DataFrame, crossings: Mapping[str, Crossing]) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         products: dict[str, np.ndarray] = {}
         for batch in batches:
-            for at, (label, both) in enumerate(sides.items()):
-                counted = batch[f"_counted{at}"]
-                left, right = (unpack(batch[name].filter(counted)) for name, _, unpack in both)
-                for start in range(0, len(left), _BLOCK_ROWS):
-                    block = slice(start, start + _BLOCK_ROWS)
-                    product = with_ones(left[block]).T @ with_ones(right[block])
+            for start in range(0, len(batch), _BLOCK_ROWS):
+                block = batch.slice(start, _BLOCK_ROWS)
+                matrices = {column: as_matrix(block, column) for column in unpackers}
+                for at, (label, (left, right)) in enumerate(sides.items()):
+                    counted = block[f"_counted{at}"].fill_null(False).to_numpy(zero_copy_only=False)
+                    product = matrices[left].T @ (matrices[right] * counted[:, None])
                     products[label] = products.get(label, 0) + product.astype(np.int64)
         for label, product in products.items():
-            (_, lefts, _), (_, rights, _) = sides[label]
-            yield as_batch(label, lefts, rights, product)
+            if product[-1, -1]:
+                yield as_batch(label, product)
 
-    sets = dict.fromkeys(name for both in sides.values() for name, _, _ in both)
-    flags = [crossing.counted.alias(f"_counted{at}") for at, crossing in enumerate(crossings.values())]
+    flags = [each.counted.alias(f"_counted{at}") for at, each in enumerate(crossings.values())]
     schema = ", ".join([*(f"{name} string" for name in _KEYS), *(f"{n} bigint" for n in _COUNTS)])
-    partial = df.select(*sets, *flags).mapInArrow(count, schema)
+    partial = df.select(*layouts, *flags).mapInArrow(count, schema)
     return partial.groupBy(*_KEYS).agg(*[F.sum(name).alias(name) for name in _COUNTS])
 
 

@@ -6,7 +6,7 @@ whole rows only among those. Everything is grouped, never paired, so any number
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formsift.functions.missing import count_missing, names_where
@@ -68,15 +68,16 @@ def key_conflicts(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
         .agg(F.count("*").alias("_copies"))
     )
 
-    def varies(cell: str):
+    def varies(cell: str) -> Column:
         return F.expr(f"min({cell}) < max({cell}) OR count({cell}) NOT IN (0, count(*))")
 
+    differing = names_where({name: varies(quoted(name)) for name in columns})
     return (
         versions.groupBy(key)
         .agg(
             F.sum("_copies").alias("n_rows"),
             F.count("*").alias("n_versions"),
-            names_where({name: varies(quoted(name)) for name in columns}).alias("differing_columns"),
+            differing.alias("differing_columns"),
         )
         .where("n_rows > 1")
     )
@@ -102,10 +103,11 @@ def same_answers_under_other_keys(
     )
     is_shared = (F.min(key) < F.max(key)).alias("is_shared")
     suspects = measure(forms.groupBy(_HASH).agg(is_shared).where("is_shared").select(_HASH))
-    members = checkpoint(
-        matching(forms, suspects.by(_HASH)).distinct().select(key, _identity(cells).alias("answers"))
+    different = matching(forms, suspects.by(_HASH)).distinct()
+    members = checkpoint(different.select(key, _identity(cells).alias("answers")))
+    sets = members.groupBy("answers").agg(
+        F.min(key).alias("first_key"), F.count(key).alias("n_keys")
     )
-    sets = members.groupBy("answers").agg(F.min(key).alias("first_key"), F.count(key).alias("n_keys"))
     return (
         attach(members, measure(sets).by("answers"))
         .where(F.col(key).isNotNull() & (F.col("n_keys") > 1))
@@ -113,6 +115,6 @@ def same_answers_under_other_keys(
     )
 
 
-def _identity(cells: Sequence[str]):
+def _identity(cells: Sequence[str]) -> Column:
     """A text that is equal exactly if the cells are, so that nulls too match in a join."""
     return F.to_json(F.array(*[F.col(cell).cast("string") for cell in cells]))

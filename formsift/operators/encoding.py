@@ -43,7 +43,8 @@ class CategoryEncoder:
         codes = {}
         for column in columns:
             part = index.where(name == column).select("answer", "code")
-            codes[column] = Measured(part.toDF(column, f"{column}_code"), *sizes.get(column, (0, 0)))
+            n_rows, n_bytes = sizes.get(column, (0, 0))
+            codes[column] = Measured(part.toDF(column, f"{column}_code"), n_rows, n_bytes)
         return cls(codes)
 
     def unseen_code(self, column: str) -> int:

@@ -64,7 +64,7 @@ def fill_text(
 ) -> DataFrame:
     """Replace the missing cells of each named column by its value."""
     return df.withColumns(
-        {name: F.coalesce(answer_or_null(name, tokens), F.lit(fill)) for name, fill in values.items()}
+        {n: F.coalesce(answer_or_null(n, tokens), F.lit(fill)) for n, fill in values.items()}
     )
 
 

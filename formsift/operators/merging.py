@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formsift.functions.missing import answer_or_null
 from formsift.functions.numbers import finite_number
+from formsift.functions.sql import quoted
 from formsift.operators.columns import select_existing
 from formsift.operators.lookups import measure, not_matching
+from formsift.operators.profiling import per_column
 from formsift.questionnaire import (
     ANSWER_COLUMNS,
     RESPONDENT,
@@ -31,7 +34,7 @@ def store_wave(df: DataFrame, wave: str, path: str) -> None:
     if SALARY in values:
         values[SALARY] = finite_number(kept, SALARY)
     aligned = kept.select(
-        *[values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in _WAVE_TYPES.items()]
+        *[values.get(n, F.lit(None)).cast(kind).alias(n) for n, kind in _WAVE_TYPES.items()]
     )
     writer = aligned.withColumn("wave", F.lit(wave)).write.partitionBy("wave")
     writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
@@ -48,9 +51,34 @@ def newest_submissions(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
     return newest.select(RESPONDENT, "newest.*")
 
 
+def revision_counts(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Compare the oldest with the newest submission of the n_revisers who sent several.
+
+    For each column: n_added answered only later, n_withdrawn only at first, and n_changed gave
+    another answer.
+    """
+    submission = F.struct(*SUBMISSION_ORDER, *[answer_or_null(n).alias(n) for n in columns])
+    ends = (
+        feed.select(RESPONDENT, submission.alias("submission"))
+        .groupBy(RESPONDENT)
+        .agg(F.min("submission").alias("oldest"), F.max("submission").alias("newest"))
+        .where("oldest < newest")
+    )
+    figures = {}
+    for name in columns:
+        old, new = f"oldest.{quoted(name)}", f"newest.{quoted(name)}"
+        figures[name] = {
+            "n_revisers": "count(*)",
+            "n_added": f"count_if({old} IS NULL AND {new} IS NOT NULL)",
+            "n_withdrawn": f"count_if({old} IS NOT NULL AND {new} IS NULL)",
+            "n_changed": f"count_if({old} != {new})",
+        }
+    return per_column(ends, figures)
+
+
 def mergeable(survey: DataFrame, feed: DataFrame) -> DataFrame:
     """A survey's wanted columns in the shape that `merge_submissions` takes and gives."""
-    no_submission = [F.lit(None).cast(feed.schema[name].dataType).alias(name) for name in SUBMISSION_ORDER]
+    no_submission = [F.lit(None).cast(feed.schema[n].dataType).alias(n) for n in SUBMISSION_ORDER]
     return survey.select(*WANTED_COLUMNS, F.lit("kept").alias("origin"), *no_submission)
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formsift.functions.missing import MISSING_TOKENS, NO_ANSWER_TOKENS, is_missing, names_where
-from formsift.functions.numbers import percent
+from formsift.functions.numbers import percent, share
 from formsift.functions.sql import named, quoted
 from formsift.operators.columns import column_list, to_long
+from formsift.operators.profiling import per_column
 
 NULL_TOKEN = "<null>"
 
@@ -90,3 +91,27 @@ def gap_patterns(
         (F.col("n_rows") / all_rows).alias("share"),
         F.expr(" OR ".join(map(quoted, critical)) or "false").alias("dropped"),
     )
+
+
+def break_offs(
+    df: DataFrame, questions: Sequence[str], tokens: Sequence[str] = MISSING_TOKENS
+) -> DataFrame:
+    """Where people give up on a form whose questions come in the given order.
+
+    A row *stops* at the question after its last answer. It *reaches* the questions up to that one,
+    and *skips* those before it that it leaves open. `stop_rate` is n_stopped / n_reached.
+    """
+    numbered = list(enumerate(questions, start=1))
+    gaps = df.select(*[is_missing(name, tokens).alias(f"gap{no}") for no, name in numbered])
+    cases = " ".join(f"WHEN NOT gap{no} THEN {no + 1}" for no, _ in reversed(numbered))
+    figures = {
+        name: {
+            "question_no": str(no),
+            "n_reached": f"count_if(stop >= {no})",
+            "n_skipped": f"count_if(stop > {no} AND gap{no})",
+            "n_stopped": f"count_if(stop = {no})",
+        }
+        for no, name in numbered
+    }
+    counts = per_column(gaps.withColumn("stop", F.expr(f"CASE {cases} ELSE 1 END")), figures)
+    return counts.withColumn("stop_rate", share("n_stopped", "n_reached"))

@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formsift.form import Form
-from formsift.functions.items import pieces
+from formsift.functions.items import ItemLayout, pieces
 from formsift.functions.missing import is_missing
-from formsift.functions.sql import constant, named, quoted, text_list
+from formsift.functions.sql import evaluated_once, named, quoted, text_list
 from formsift.operators.columns import to_long
+from formsift.operators.cooccurrence import Crossing, pair_counts
 from formsift.operators.duplicates import repeated_keys
-from formsift.operators.lookups import matching, not_matching
+from formsift.operators.lookups import attach
 
 EVERYBODY = "(all)"
 
@@ -29,16 +30,20 @@ def _is_choice(form: Form, columns: Sequence[str], text: str) -> Column:
 def split_items(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """One row per different key, column_name and item. Items are trimmed and never gaps.
 
-    The key must not be null. Items can repeat across rows only where the key does, so only the
-    items of repeated keys are shuffled.
+    Items can repeat across rows only where the key does, so only the items of repeated keys are
+    compared with each other.
     """
 
     def items_of(rows: DataFrame) -> DataFrame:
         items = to_long(rows, columns, [key]).withColumn("item", F.explode(pieces("answer")))
         return items.where(~is_missing("item")).select(key, "column_name", "item")
 
-    repeats = repeated_keys(df, key).by(key)
-    return items_of(not_matching(df, repeats)).union(items_of(matching(df, repeats)).distinct())
+    cells = df.select(key, *map(quoted, columns))
+    # The two filters below stay above the join, so that both read the same broadcast or shuffle.
+    may_repeat = evaluated_once(F.isnotnull("n_rows") | F.isnull(key))
+    marked = attach(cells, repeated_keys(cells, key).by(key)).withColumn("_may_repeat", may_repeat)
+    single, repeated = marked.where("NOT _may_repeat"), marked.where("_may_repeat")
+    return items_of(single).union(items_of(repeated).distinct())
 
 
 def unlisted_pieces(
@@ -68,9 +73,8 @@ def standardize(
     Padding, case and the way accents are encoded don't matter for a match. Spark has no Unicode
     normalization, so this is an Arrow function; Python sees each different piece once per batch.
     """
-    return df.withColumns(
-        {name: _standardizer(form.choices(name), name in multi_value)(named(name)) for name in columns}
-    )
+    functions = {name: _standardizer(form.choices(name), name in multi_value) for name in columns}
+    return df.withColumns({name: function(named(name)) for name, function in functions.items()})
 
 
 def _standardizer(choices: Sequence[str], is_multi: bool):
@@ -104,29 +108,31 @@ def rank_items(df: DataFrame, form: Form, columns: Sequence[str], scope: str) ->
 
     An item's share is of the rows that have any item in its column. Ties share a place.
     """
-    choices = {column: form.choices(column) for column in columns}
-    offered = constant(choices, "map<string,array<string>>")[F.col("column_name")]
-    item = F.col("item")
-    # Every cell with an item adds one null, so the same count gives the base of the shares.
-    counts = (
-        to_long(df.withColumn("scope_name", form.listed(scope)), columns, ["scope_name"])
-        .withColumn("pieces", pieces("answer"))
-        .withColumn("pieces", F.when(F.arrays_overlap("pieces", offered), F.col("pieces")))
-        .withColumn("item", F.expr("explode(concat(pieces, array(NULL)))"))
-        .where(item.isNull() | _is_choice(form, columns, "item"))
-        .groupBy("scope_name", "column_name", "item")
-        .count()
+    # No row has the scope EVERYBODY. Its counts are the margins of the tables.
+    scopes = ItemLayout.of([EVERYBODY, *form.choices(scope)])
+    layouts = {column: form.layout(column) for column in columns}
+    sets = df.select(
+        form.choice(scope, scopes).alias("_scope"),
+        *[form.items(column).alias(column) for column in columns],
     )
-    # From here on there is at most one row per pair of the form's choices.
-    ranking = Window.partitionBy("scope_name", "column_name")
-    base = F.max(F.when(item.isNull(), F.col("n_rows"))).over(ranking)
+    crossings = {
+        column: Crossing("_scope", scopes, column, layout, layout.size(column) > 0)
+        for column, layout in layouts.items()
+    }
+    is_overall = F.col("left_item") == EVERYBODY
+    holders = F.when(is_overall, F.col("n_right")).otherwise(F.col("n_both"))
+    answering = F.when(is_overall, F.col("n_rows")).otherwise(F.col("n_left"))
+    # A window holds at most one row per choice of a question.
+    ranking = Window.partitionBy("scope_name", "column_name").orderBy(F.desc("n_rows"))
     return (
-        counts.withColumn("scope_name", F.explode(F.array("scope_name", F.lit(EVERYBODY))))
-        .where("scope_name IS NOT NULL")
-        .repartition("column_name")
-        .groupBy("scope_name", "column_name", "item")
-        .agg(F.sum("count").alias("n_rows"))
-        .withColumn("share", F.col("n_rows") / base)
-        .where(item.isNotNull())
-        .withColumn("place", F.rank().over(ranking.orderBy(F.desc("n_rows"))))
+        pair_counts(sets, crossings)
+        .where(holders > 0)
+        .select(
+            F.col("left_item").alias("scope_name"),
+            F.col("crossing").alias("column_name"),
+            F.col("right_item").alias("item"),
+            holders.alias("n_rows"),
+            (holders / answering).alias("share"),
+        )
+        .withColumn("place", F.rank().over(ranking))
     )

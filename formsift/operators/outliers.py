@@ -1,6 +1,6 @@
 """Finding and removing outliers in a numeric column."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from formsift.functions.sql import named
 from formsift.operators.lookups import attach, measure
-from formsift.operators.ranking import histogram, moments_agg, order_statistics
+from formsift.operators.ranking import histogram, medians, moments_agg, order_statistics
 
 MAX_DEVIATIONS = 3.0
 
@@ -64,7 +64,9 @@ def clip_repeatedly(df: DataFrame, column: str, limit: float = MAX_DEVIATIONS) -
     The table is read once. Every step works on the counts of its different values, and costs
     nothing once there is no outlier left.
     """
-    counts = histogram(df, [], column).table
+    measured = histogram(df, [], column)
+    # In one partition, a small table is summed up without a shuffle.
+    counts = measured.table.coalesce(1) if measured.is_small else measured.table
     summary = _summarize_counts(counts, 0.0)
     while True:
         yield summary
@@ -76,7 +78,8 @@ def clip_repeatedly(df: DataFrame, column: str, limit: float = MAX_DEVIATIONS) -
 
 def _summarize_counts(counts: DataFrame, center: float) -> Summary:
     def around(point: float) -> Summary:
-        n_rows, *rest = counts.agg(*moments_agg(F.lit(point)), F.min("value"), F.max("value")).first()
+        figures = counts.agg(*moments_agg(F.lit(point)), F.min("value"), F.max("value"))
+        n_rows, *rest = figures.first()
         return Summary(n_rows or 0, *rest)
 
     summary = around(center)
@@ -91,7 +94,7 @@ def quartile_outliers(df: DataFrame, key: str, column: str, reach: float = 1.5)
     The quartiles are exact: the values at places ceil(n / 4) and ceil(3n / 4).
     """
     counts = histogram(df.where(F.col(key).isNotNull()), [key], column)
-    places = {"q1": F.expr("(group_weight + 3) div 4"), "q3": F.expr("(3 * group_weight + 3) div 4")}
+    places = {f"q{no}": F.expr(f"({no} * group_weight + 3) div 4") for no in (1, 3)}
     quartiles = measure(order_statistics(counts, [key], places))
 
     value, weight = F.col("value"), F.col("n_rows")
@@ -112,3 +115,18 @@ def quartile_outliers(df: DataFrame, key: str, column: str, reach: float = 1.5)
             (F.sum(n_kept * value) / F.sum(n_kept)).alias("mean_kept"),
         )
     )
+
+
+def inflation_factors(df: DataFrame, key: str, column: str, factors: Sequence[int]) -> DataFrame:
+    """Add the `median` of each key's positive values, and the `factor` by which a value is off.
+
+    That is the greatest of the factors that leaves more than half the median when the value is
+    divided by it, or else 1. Rows without a key have no median, so their factor is 1.
+    """
+    counts = histogram(df.where(F.col(key).isNotNull()), [key], column)
+    fitting = [
+        F.when(named(column) / factor > F.col("median") / 2, factor)
+        for factor in sorted(factors, reverse=True)
+    ]
+    with_median = attach(df, measure(medians(counts, [key])).by(key))
+    return with_median.withColumn("factor", F.coalesce(*fitting, F.lit(1)))

@@ -17,7 +17,7 @@ from formsift.sources.storage import checkpoint
 INFERRED_TYPES = {"integer": "bigint", "double": "double", "string": "string"}
 
 # What counts as a number beside the finite ones: NaN, an infinity, or an exponent out of range.
-_NOT_FINITE = r"\A *(?:NaN|[+-]?Inf(?:inity)?|[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)[eE]\+?[0-9]++) *\z"
+_NOT_FINITE = r"\A *(NaN|[+-]?Inf(inity)?|[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)[eE]\+?[0-9]++) *\z"
 
 
 def per_column(df: DataFrame, figures: Mapping[str, Mapping[str, str]]) -> DataFrame:
@@ -60,7 +60,8 @@ def describe(df: DataFrame, infer_types: bool = False) -> DataFrame:
         }
         if infer_types:
             cells.append(whole_number(name).alias(f"whole{at}"))
-            figures[name]["inferred_type"] = _narrowest_type(f"cell{at}", f"whole{at}", f"number{at}")
+            inferred = _narrowest_type(f"cell{at}", f"whole{at}", f"number{at}")
+            figures[name]["inferred_type"] = inferred
     return per_column(df.select(*cells), figures)
 
 

@@ -25,15 +25,11 @@ def distinct_estimates(df: DataFrame, precision: int = 14) -> DataFrame:
     # Hashing gives all types one form, and keeps the sketch from skipping empty text.
     names = [quoted(name) for name in df.columns]
     hashed = df.selectExpr(*[f"IF({n} IS NULL, NULL, xxhash64({n})) AS {n}" for n in names])
+    parts = [f"struct(count({n}) AS n, hll_sketch_agg({n}, {precision}) AS sketch)" for n in names]
     partial = (
         hashed.select("*", _merge_group())
         .groupBy("merge_group")
-        .agg(
-            *[
-                F.expr(f"struct(count({n}) AS n, hll_sketch_agg({n}, {precision}) AS sketch) AS {n}")
-                for n in names
-            ]
-        )
+        .agg(*[F.expr(part).alias(name) for part, name in zip(parts, df.columns)])
         .unpivot([], names, "column_name", "part")
     )
     estimate = F.hll_sketch_estimate(F.hll_union_agg("part.sketch"))

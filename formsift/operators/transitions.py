@@ -83,8 +83,11 @@ def retention(df: DataFrame, form: Form) -> DataFrame:
 
 def most_wanted_by_role(df: DataFrame, form: Form, n: int = 3) -> DataFrame:
     """For each role and family, the n technologies that are new to most of the role's rows."""
-    roles = form.layout(ROLES)
-    counts = _family_counts(df, form, lambda _, moves: moves._replace(left="roles", left_layout=roles))
+
+    def from_roles(_: str, moves: Crossing) -> Crossing:
+        return moves._replace(left="roles", left_layout=form.layout(ROLES))
+
+    counts = _family_counts(df, form, from_roles)
     order = [F.desc("n_both"), "right_item"]
     top = top_per_group(counts.where("n_both > 0"), ["left_item", "tech_family"], order, n)
     return top.selectExpr(
@@ -111,7 +114,8 @@ def flow_rank(moves: DataFrame, damping: float = 0.85) -> DataFrame:
         weights[ends[: len(edges)], ends[len(edges) :]] = edges["n_rows"]
         weights[weights.sum(axis=1) == 0] = 1
         steps = weights / weights.sum(axis=1, keepdims=True)
-        scores = np.linalg.solve(np.eye(size) - damping * steps.T, np.full(size, (1 - damping) / size))
+        jumps = np.full(size, (1 - damping) / size)
+        scores = np.linalg.solve(np.eye(size) - damping * steps.T, jumps)
         return pd.DataFrame({"tech_family": key[0], "technology": names, "score": scores})
 
     edges = moves.select("tech_family", "from_tech", "to_tech", "n_rows")

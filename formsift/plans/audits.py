@@ -1,7 +1,10 @@
 """Profiles and audits of the raw responses."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from formsift.functions.missing import names_where
+from formsift.functions.sql import evaluated_once
 from formsift.operators.columns import select_existing, text_columns
 from formsift.operators.duplicates import (
     audit_duplicates,
@@ -9,15 +12,19 @@ from formsift.operators.duplicates import (
     key_conflicts,
     same_answers_under_other_keys,
 )
-from formsift.operators.missingness import gap_patterns, missing_profile, token_census
+from formsift.operators.missingness import break_offs, gap_patterns, missing_profile, token_census
 from formsift.operators.multi_value import unlisted_pieces
 from formsift.operators.profiling import describe, match_dictionary, top_answers
+from formsift.operators.screening import ticks_everything, with_usual_time
 from formsift.operators.sketches import distinct_estimates, frequent_answers
 from formsift.questionnaire import (
     ANSWER_COLUMNS,
     CRITICAL_COLUMNS,
+    HOURS,
+    MINUTES,
     MULTI_VALUE_COLUMNS,
     RESPONDENT,
+    SIDE_COLUMNS,
     WANTED_COLUMNS,
 )
 from formsift.sources.tables import read_form, read_responses, read_table
@@ -25,6 +32,15 @@ from formsift.sources.tables import read_form, read_responses, read_table
 # Forms with fewer answers than this agree too often by chance to be called the same.
 MIN_ANSWERS_TO_MATCH = 8
 
+# A form is suspect if it was done over this many times as fast as usual, or claims more hours.
+MAX_SPEED = 3
+MAX_WEEKLY_HOURS = 120
+
+
+def _questions(responses: DataFrame) -> list[str]:
+    """A wave's columns follow the order of the form."""
+    return [name for name in responses.columns if name not in SIDE_COLUMNS]
+
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, least and greatest value of every column."""
@@ -102,6 +118,28 @@ def unlisted_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumnRenamed("first_key", "first_respondent")
 
 
+def form_break_offs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each question, how many people reach it, skip it, or give up on the form there."""
+    responses = read_responses(spark, data_dir)
+    return break_offs(responses, _questions(responses))
+
+
+def careless_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the forms that were done too fast, tick everything or claim impossible hours."""
+    responses, form = read_responses(spark, data_dir), read_form(spark, data_dir)
+    signs = {
+        "too_fast": F.col("minutes") * MAX_SPEED < F.col("usual_minutes"),
+        "ticks_everything": ticks_everything(form, MULTI_VALUE_COLUMNS),
+        "impossible_hours": ~F.col(HOURS).between(0, MAX_WEEKLY_HOURS),
+    }
+    flags = evaluated_once(names_where(signs)).alias("flags")
+    return (
+        with_usual_time(responses, _questions(responses), MINUTES)
+        .select(RESPONDENT, "n_answered", "minutes", "usual_minutes", flags)
+        .where("flags != ''")
+    )
+
+
 JOBS = (
     describe_columns,
     schema_dictionary_report,
@@ -116,4 +154,6 @@ JOBS = (
     missing_token_census,
     missing_patterns,
     unlisted_answers,
+    form_break_offs,
+    careless_responses,
 )

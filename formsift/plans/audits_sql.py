@@ -8,7 +8,9 @@ from formsift.plans.shared_sql import (
     WANTED,
     answered,
     cells,
+    choices,
     each,
+    items,
     missing,
     no_answer,
     number,
@@ -45,14 +47,16 @@ FULL JOIN survey_questions q USING (column_name)"""
 
 ANSWER_FREQUENCIES = f"""
 SELECT column_name,
-       CAST(row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, answer) AS INT) AS place,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, answer) AS INT)
+           AS place,
        answer, count(*) AS n_rows, count(*) / sum(count(*)) OVER (PARTITION BY column_name) AS share
 FROM {cells("survey_responses", TEXT_COLUMNS)} WHERE NOT {missing("answer")}
 GROUP BY column_name, answer QUALIFY place <= 10"""
 
 DUPLICATE_AUDIT = f"""
 SELECT count(*) AS total_rows, count(DISTINCT respondent) AS distinct_respondents,
-       (SELECT count(*) FROM (SELECT 1 FROM survey_responses GROUP BY respondent HAVING count(*) > 1))
+       (SELECT count(*)
+        FROM (SELECT 1 FROM survey_responses GROUP BY respondent HAVING count(*) > 1))
            AS repeated_respondents,
        count(*) - (SELECT count(*) FROM (SELECT DISTINCT {each("@", WANTED)} FROM survey_responses))
            AS surplus_rows
@@ -60,7 +64,8 @@ FROM survey_responses"""
 
 DUPLICATE_RESPONDENTS = f"""
 SELECT respondent, count(*) AS n_rows, count(DISTINCT [{each("@", ANSWERS)}]) AS n_versions,
-       concat_ws(',', {each("if(count(DISTINCT [@]) > 1, '@', NULL)", ANSWERS)}) AS differing_columns
+       concat_ws(',', {each("if(count(DISTINCT [@]) > 1, '@', NULL)", ANSWERS)})
+           AS differing_columns
 FROM survey_responses GROUP BY respondent HAVING count(*) > 1"""
 
 DEDUPLICATE_RESPONSES = f"""
@@ -69,7 +74,8 @@ QUALIFY row_number() OVER (PARTITION BY respondent
                            ORDER BY {_N_MISSING}, {each("@ NULLS FIRST", ANSWERS)}) = 1"""
 
 RESUBMITTED_ANSWERS = f"""
-SELECT respondent, min(respondent) OVER same AS first_respondent, count(*) OVER same AS n_respondents
+SELECT respondent, min(respondent) OVER same AS first_respondent,
+       count(*) OVER same AS n_respondents
 FROM (SELECT DISTINCT {each("@", WANTED)} FROM survey_responses WHERE 11 - ({_N_MISSING}) >= 8)
 WINDOW same AS (PARTITION BY {each("@", ANSWERS)}) QUALIFY n_respondents > 1"""
 
@@ -99,9 +105,50 @@ FROM survey_responses GROUP BY ALL"""
 UNLISTED_ANSWERS = f"""
 SELECT column_name, piece AS answer, count(*) AS n_rows, min(respondent) AS first_respondent
 FROM (SELECT column_name, respondent,
-             unnest(if(column_name IN {MULTI_VALUE}, {pieces("answer")}, [trim(answer, ' ')])) AS piece
+             unnest(if(column_name IN {MULTI_VALUE}, {pieces("answer")}, [trim(answer, ' ')]))
+                 AS piece
       FROM {cells("survey_responses", TEXT_COLUMNS, ", respondent")}
       WHERE column_name IN (SELECT column_name FROM answer_choices)) p
 WHERE NOT {missing("piece")} AND NOT EXISTS (
     SELECT 1 FROM answer_choices c WHERE c.column_name = p.column_name AND c.choice = p.piece)
 GROUP BY ALL"""
+
+_QUESTIONS = [
+    *"hobby opensource country student employment formaleducation undergradmajor".split(),
+    *"companysize devtype yearscoding jobsatisfaction educationtypes weeklyhours".split(),
+    "convertedsalary",
+    *MULTI_VALUE[2:],
+    "gender",
+    "age",
+]
+_GIVEN = f"[{each('NOT ' + missing('CAST(@ AS VARCHAR)'), _QUESTIONS)}]"
+
+FORM_BREAK_OFFS = f"""
+WITH questions AS (
+    SELECT column_name, list_position({_QUESTIONS}, column_name) AS question_no
+    FROM unnest({_QUESTIONS}) q(column_name)),
+visits AS (
+    SELECT questions.*, given[question_no] AS answers, true IN given[question_no:] AS goes_on,
+           NOT goes_on AND (question_no = 1 OR given[question_no - 1]) AS stops
+    FROM questions LEFT JOIN (SELECT {_GIVEN} AS given FROM survey_responses) ON true)
+SELECT column_name, question_no, count(*) FILTER (goes_on OR stops) AS n_reached,
+       count(*) FILTER (goes_on AND NOT answers) AS n_skipped, count(*) FILTER (stops) AS n_stopped,
+       coalesce(n_stopped / nullif(n_reached, 0), 0) AS stop_rate
+FROM visits GROUP BY column_name, question_no"""
+
+_TICKS_ALL = f"len({items('@')}) = greatest(len({choices('@')}), 5)"
+CARELESS_RESPONSES = f"""
+WITH timed AS (
+    SELECT respondent, weeklyhours, CAST(len([x FOR x IN {_GIVEN} IF x]) AS INT) AS n_answered,
+           if(isfinite(completionminutes) AND completionminutes > 0, completionminutes, NULL)
+               AS minutes,
+           {each(_TICKS_ALL, MULTI_VALUE, " OR ")} AS ticks_all
+    FROM survey_responses)
+SELECT respondent, n_answered, minutes, usual_minutes,
+       concat_ws(',', if(minutes * 3 < usual_minutes, 'too_fast', NULL),
+                 if(ticks_all, 'ticks_everything', NULL),
+                 if(weeklyhours < 0 OR weeklyhours > 120, 'impossible_hours', NULL)) AS flags
+FROM (SELECT *, quantile_disc(minutes, 0.5) OVER alike / 2
+                - quantile_disc(-minutes, 0.5) OVER alike / 2 AS usual_minutes
+      FROM timed WINDOW alike AS (PARTITION BY n_answered))
+WHERE flags <> ''"""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formsift.functions.numbers import positive_number
 from formsift.operators import association
 from formsift.operators.cooccurrence import cross_items
 from formsift.plans.cleaning import cleaned_responses
@@ -19,6 +20,7 @@ from formsift.questionnaire import (
 from formsift.sources.tables import read_form, read_responses
 
 SCHOOLING_COLUMNS = (MAJOR, "formaleducation")
+ALL_SINGLE_CHOICE_COLUMNS = BACKGROUND_COLUMNS + SINGLE_CHOICE_COLUMNS
 
 
 def major_role_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,9 +40,8 @@ def background_role_association(spark: SparkSession, data_dir: str) -> DataFrame
 def training_role_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate each kind of learning outside school with each role."""
     responses, form = read_responses(spark, data_dir), read_form(spark, data_dir)
-    tables = cross_items(
-        responses, form.items(LEARNING), form.layout(LEARNING), form.items(ROLES), form.layout(ROLES)
-    )
+    kinds, roles = ((form.items(name), form.layout(name)) for name in (LEARNING, ROLES))
+    tables = cross_items(responses, *kinds, *roles)
     return tables.select(
         F.col("left_item").alias("education_type"),
         F.col("right_item").alias("role_name"),
@@ -70,7 +71,7 @@ def role_background_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_association_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The association of every two single-choice questions, for choosing peer keys and features."""
     responses, form = read_responses(spark, data_dir), read_form(spark, data_dir)
-    return association.association_matrix(responses, form, BACKGROUND_COLUMNS + SINGLE_CHOICE_COLUMNS)
+    return association.association_matrix(responses, form, ALL_SINGLE_CHOICE_COLUMNS)
 
 
 def salary_by_role_and_experience(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +82,14 @@ def salary_by_role_and_experience(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def salary_nonresponse_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which answers go with giving no usable salary. Filling with the mean assumes none does."""
+    responses, form = read_responses(spark, data_dir), read_form(spark, data_dir)
+    lacks_salary = positive_number(responses, SALARY).isNull()
+    rates = association.rate_by_answer(responses, form, ALL_SINGLE_CHOICE_COLUMNS, lacks_salary)
+    return rates.withColumnRenamed("n_events", "n_without_salary")
+
+
 JOBS = (
     major_role_crosstab,
     background_role_association,
@@ -89,4 +98,5 @@ JOBS = (
     role_background_diversity,
     answer_association_matrix,
     salary_by_role_and_experience,
+    salary_nonresponse_bias,
 )

@@ -1,6 +1,15 @@
 """The results of the jobs on backgrounds and roles, in DuckDB SQL."""
 
-from formsift.plans.shared_sql import BACKGROUND, SINGLE_CHOICE, cleaning, each, items, listed
+from formsift.plans.shared_sql import (
+    BACKGROUND,
+    SINGLE_CHOICE,
+    TWO_SHARE_TEST,
+    VALID_SALARY,
+    cleaning,
+    each,
+    items,
+    listed,
+)
 
 
 def _with_roles(table: str, names) -> str:
@@ -40,10 +49,12 @@ BACKGROUND_ROLE_ASSOCIATION = " UNION ALL ".join(
 
 TRAINING_ROLE_CORRELATION = f"""
 WITH used AS (
-    FROM (SELECT {items("educationtypes")} AS kinds, {items("devtype")} AS roles FROM survey_responses)
+    FROM (SELECT {items("educationtypes")} AS kinds, {items("devtype")} AS roles
+          FROM survey_responses)
     WHERE len(kinds) > 0 AND len(roles) > 0)
 SELECT education_type, role_name, count(*) FILTER (x AND y) AS n_both,
-       count(*) FILTER (x AND NOT y) AS n_education_only, count(*) FILTER (y AND NOT x) AS n_role_only,
+       count(*) FILTER (x AND NOT y) AS n_education_only,
+       count(*) FILTER (y AND NOT x) AS n_role_only,
        count(*) FILTER (NOT x AND NOT y) AS n_neither,
        if(bool_and(x) OR bool_and(y), NULL, corr(CAST(x AS INT), CAST(y AS INT))) AS phi
 FROM (SELECT *, list_contains(kinds, education_type) AS x, list_contains(roles, role_name) AS y
@@ -80,7 +91,8 @@ ANSWER_ASSOCIATION_MATRIX = f"""
 WITH numbered AS MATERIALIZED (SELECT row_number() OVER () AS row_no, * FROM survey_responses),
 answers AS (FROM ({each(_LISTED_CELL, _QUESTIONS, " UNION ALL ")}) WHERE answer IS NOT NULL),
 observed AS (
-    SELECT x.question AS column_a, y.question AS column_b, x.answer AS a, y.answer AS b, count(*) AS o
+    SELECT x.question AS column_a, y.question AS column_b, x.answer AS a, y.answer AS b,
+           count(*) AS o
     FROM answers x JOIN answers y ON x.row_no = y.row_no AND x.question < y.question GROUP BY ALL),
 lefts AS (SELECT column_a, column_b, a, sum(o) AS n_a FROM observed GROUP BY ALL),
 rights AS (SELECT column_a, column_b, b, sum(o) AS n_b FROM observed GROUP BY ALL),
@@ -92,7 +104,8 @@ tests AS (
     LEFT JOIN observed USING (column_a, column_b, a, b) GROUP BY column_a, column_b, n)
 SELECT column_a, column_b, CAST(coalesce(n, 0) AS BIGINT) AS n_rows,
        if(k > 1, statistic, NULL) AS chi_square, sqrt(chi_square / (n * (k - 1))) AS cramers_v
-FROM (FROM unnest({_QUESTIONS}) x(column_a) JOIN unnest({_QUESTIONS}) y(column_b) ON column_a < column_b)
+FROM (FROM unnest({_QUESTIONS}) x(column_a)
+      JOIN unnest({_QUESTIONS}) y(column_b) ON column_a < column_b)
 LEFT JOIN tests USING (column_a, column_b)"""
 
 SALARY_BY_ROLE_AND_EXPERIENCE = f"""
@@ -100,3 +113,17 @@ WITH {cleaning()}
 SELECT role_name, yearscoding, count(*) AS n_rows, avg(convertedsalary) AS mean_salary,
        stddev_samp(convertedsalary) AS stddev_salary, median(convertedsalary) AS median_salary
 FROM {_with_roles("cleaned", ["yearscoding"])} WHERE holds GROUP BY ALL"""
+
+_LACKS_SALARY = f"""
+    SELECT '@' AS column_name, {listed("@")} AS answer, {VALID_SALARY} IS NULL AS lacks
+    FROM survey_responses"""
+SALARY_NONRESPONSE_BIAS = f"""
+WITH counts AS (
+    SELECT column_name, answer, count(*) AS n, count(*) FILTER (lacks) AS x,
+           sum(n) OVER (PARTITION BY column_name) - n AS m,
+           sum(x) OVER (PARTITION BY column_name) - x AS y
+    FROM ({each(_LACKS_SALARY, _QUESTIONS, " UNION ALL ")})
+    WHERE answer IS NOT NULL GROUP BY column_name, answer)
+SELECT column_name, answer, n AS n_rows, x AS n_without_salary, x / n AS rate,
+       y / nullif(m, 0) AS other_rate, {TWO_SHARE_TEST} AS zscore
+FROM counts"""

@@ -1,7 +1,7 @@
 """The whole cleaning, and reports on what it does."""
 
-from dataclasses import asdict
-from functools import reduce
+from dataclasses import asdict, astuple
+from functools import partial, reduce
 from itertools import islice, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,7 @@ from formsift.operators.columns import select_existing
 from formsift.operators.outliers import clip_repeatedly
 from formsift.operators.profiling import compare_distributions, top_values
 from formsift.operators.stages import clean_in_stages
+from formsift.operators.weighting import Raking
 from formsift.questionnaire import (
     COUNTRY,
     LANGUAGES,
@@ -26,8 +27,10 @@ from formsift.questionnaire import (
     SINGLE_CHOICE_COLUMNS,
     WANTED_COLUMNS,
 )
+from formsift.reporting import report
 from formsift.sources.storage import Files, output_folder
 from formsift.sources.tables import (
+    read_form,
     read_responses,
     read_table,
     small_table,
@@ -35,6 +38,9 @@ from formsift.sources.tables import (
     write_table,
 )
 
+# Weights restore the raw shares of the answers to these questions.
+WEIGHTING_COLUMNS = ("country", "employment", "yearscoding", "age")
+
 
 def clean_table(
     raw: DataFrame, write: Writer, report_file: str, rules: CleaningRules | None = None
@@ -72,7 +78,8 @@ def cleaned_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _clean_to_parquet(raw: DataFrame, folder: str) -> DataFrame:
-    return clean_table(raw, lambda rows: write_table(rows, f"{folder}/cleaned"), f"{folder}/report.json")
+    write = partial(write_table, path=f"{folder}/cleaned")
+    return clean_table(raw, write, f"{folder}/report.json")
 
 
 def clean_survey(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -81,19 +88,20 @@ def clean_survey(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return _clean_to_parquet(read_responses(spark, data_dir), folder)
 
 
-def clean_prior_wave(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_prior_wave(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Clean the previous wave by the same rules, though it lacks two of the wanted questions."""
     folder = output_folder(spark, "clean-prior-wave", output_dir)
     return _clean_to_parquet(read_table(spark, data_dir, "survey_prior_wave"), folder)
 
 
 def impute_survey(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the gap-free rows, outliers included, as `imputed`, noting which answers were filled."""
+    """Store the gap-free rows, outliers included, as `imputed`, noting what was filled."""
     raw = wanted_responses(spark, data_dir)
     path = f"{output_folder(spark, 'impute-survey', output_dir)}/imputed"
-    imputed, outcome = write_cleaned(
-        raw, Cleaner.learn_fills(raw), lambda rows: write_table(rows, path), FILLED_COLUMNS
-    )
+    write = partial(write_table, path=path)
+    imputed, outcome = write_cleaned(raw, Cleaner.learn_fills(raw), write, FILLED_COLUMNS)
     outcome.log()
     return imputed
 
@@ -109,10 +117,11 @@ def staged_cleaning_retention(
 
     sizes = [rows.select(F.lit(stage), F.count("*")) for stage, rows in stages.items()]
     kept = dict(reduce(DataFrame.union, sizes).collect())
+    n_raw = max(kept["raw"], 1)
     return small_table(
         spark,
         [
-            (at, stage, kept[stage], kept[before] - kept[stage], 100 * kept[stage] / (kept["raw"] or 1))
+            (at, stage, kept[stage], kept[before] - kept[stage], 100 * kept[stage] / n_raw)
             for at, (before, stage) in enumerate(pairwise(["raw", *stages]))
         ],
         "stage_no int, stage string, rows_kept bigint, rows_dropped bigint, retention_pct double",
@@ -141,7 +150,7 @@ def salary_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(
         spark,
         [
-            (phase, n_rows, now.mean, now.stddev, now.least, now.greatest, now.n_values - left.n_values)
+            (phase, n_rows, *astuple(now)[1:], now.n_values - left.n_values)
             for phase, n_rows, now, left in phases
         ],
         "phase string, n_rows bigint, mean double, stddev double, min_salary double, "
@@ -169,6 +178,25 @@ def cleaning_distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame
     return shares.withColumn("share_ratio", F.try_divide("clean_share", "raw_share"))
 
 
+def weight_cleaned_survey(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Weigh the cleaned rows so as to undo the shifts that dropping and filling cause.
+
+    The factor of each answer is stored in the table `factors`.
+    """
+    raw = wanted_responses(spark, data_dir)
+    cleaned = Cleaner.learn(raw).clean(raw)
+    raking = Raking.fit(cleaned, raw, read_form(spark, data_dir), WEIGHTING_COLUMNS)
+    report("The weighted rows are worth %.0f unweighted ones", raking.effective_rows)
+    factors = [(name, *entry) for name, found in raking.factors.items() for entry in found.items()]
+    write_table(
+        small_table(spark, factors, "column_name string, choice string, factor double"),
+        f"{output_folder(spark, 'weights', output_dir)}/factors",
+    )
+    return cleaned.withColumn("weight", raking.weight())
+
+
 JOBS = (
     clean_survey,
     clean_prior_wave,
@@ -179,4 +207,5 @@ JOBS = (
     top_language_sets,
     retention_by_country,
     cleaning_distribution_shift,
+    weight_cleaned_survey,
 )

@@ -72,13 +72,14 @@ def encode_new_submissions(
     """
     folder = output_folder(spark, "encoded-feed", output_dir)
     index = index_categories(read_responses(spark, data_dir), SINGLE_CHOICE_COLUMNS)
-    encoder = CategoryEncoder.from_index(write_table(index, f"{folder}/codes"), SINGLE_CHOICE_COLUMNS)
+    stored_index = write_table(index, f"{folder}/codes")
+    encoder = CategoryEncoder.from_index(stored_index, SINGLE_CHOICE_COLUMNS)
 
     codes = {name: F.col(f"{name}_code") for name in SINGLE_CHOICE_COLUMNS}
     feed = read_table(spark, data_dir, "response_feed").select(SUBMISSION_ID, *codes)
     encoded = encoder.encode(feed).select(SUBMISSION_ID, *codes.values()).distinct()
     unseen = Observation()
-    counts = [F.count_if(code == encoder.unseen_code(name)).alias(name) for name, code in codes.items()]
+    counts = [F.count_if(code == encoder.unseen_code(n)).alias(n) for n, code in codes.items()]
     stored = write_table(encoded.observe(unseen, *counts), f"{folder}/encoded")
     report("Submissions with unseen answers: %s", unseen.get)
     return stored

@@ -26,7 +26,8 @@ _PLAIN = "lower(nfc_normalize(trim(@, ' ' || chr(9) || chr(160))))"
 _STANDARD = f"""(
     SELECT string_agg(choice, ';' ORDER BY choice_no) FROM winners
     WHERE column_name = '@' AND list_contains(
-        [{each(_PLAIN, ["p"])} FOR p IN if('@' IN {MULTI_VALUE}, string_split(r.@, ';'), [r.@])], plain)
+        [{each(_PLAIN, ["p"])} FOR p IN if('@' IN {MULTI_VALUE}, string_split(r.@, ';'), [r.@])],
+        plain)
 ) AS @"""
 STANDARDIZE_ANSWERS = f"""
 WITH winners AS (
@@ -43,7 +44,8 @@ WITH scoped AS (
     FROM ({each(_TICKS, MULTI_VALUE, " UNION ALL ")}) WHERE len(items) > 0),
 based AS (SELECT *, count(*) OVER (PARTITION BY scope_name, column_name) AS base FROM scoped)
 SELECT scope_name, column_name, item, count(*) AS n_rows, count(*) / base AS share,
-       CAST(rank() OVER (PARTITION BY scope_name, column_name ORDER BY count(*) DESC) AS INT) AS place
+       CAST(rank() OVER (PARTITION BY scope_name, column_name ORDER BY count(*) DESC) AS INT)
+           AS place
 FROM (SELECT *, unnest(items) AS item FROM based WHERE scope_name IS NOT NULL)
 GROUP BY scope_name, column_name, item, base"""
 
@@ -87,4 +89,5 @@ SELECT respondent, {each(f"{_CODE} AS @_code", _UNORDERED)},
        CAST(len({items("educationtypes")}) AS INT) AS n_educationtypes,
        CAST(len({items("languageworkedwith")}) AS INT) AS n_languages,
        coalesce((convertedsalary - low) / nullif(high - low, 0), 0) AS salary_scaled
-FROM (SELECT *, min(convertedsalary) OVER () AS low, max(convertedsalary) OVER () AS high FROM cleaned)"""
+FROM (SELECT *, min(convertedsalary) OVER () AS low, max(convertedsalary) OVER () AS high
+      FROM cleaned)"""

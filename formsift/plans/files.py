@@ -1,6 +1,7 @@
 """Jobs that start from CSV or end in it."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,15 @@ from formsift.operators.profiling import INFERRED_TYPES, describe
 from formsift.plans.cleaning import clean_table
 from formsift.questionnaire import CRITICAL_COLUMNS, RESPONDENT, SALARY, WANTED_COLUMNS
 from formsift.reporting import report
-from formsift.sources.csv_files import read_csv, restore_files, write_csv, write_single_csv
+from formsift.sources.csv_files import (
+    check_replaceable,
+    read_csv,
+    restore_files,
+    write_csv,
+    write_single_csv,
+)
 from formsift.sources.csv_text import ACCEPTED, audit_headers, check_lines, records_by_header
-from formsift.sources.storage import output_folder
+from formsift.sources.storage import Files, output_folder
 from formsift.sources.tables import read_responses, read_table, small_table, write_table
 
 # The fields of the raw export, in file order.
@@ -69,7 +76,8 @@ def csv_overview(spark: SparkSession, location: str, multi_line: bool = False) -
         .select(*_OVERVIEW_COLUMNS)
         .collect()
     )
-    typed = _with_types(text, {row.column_name: INFERRED_TYPES[row.inferred_type] for row in columns})
+    types = {row.column_name: INFERRED_TYPES[row.inferred_type] for row in columns}
+    typed = _with_types(text, types)
     report("Loaded %d rows from %s", columns[0].total_rows, location)
     report("Inferred schema:\n%s", typed.schema.treeString())
     report("First rows:\n%s", "\n".join(str(row.asDict()) for row in typed.take(5)))
@@ -89,12 +97,13 @@ def clean_csv(
     The findings go to `_report.json` in that folder. The wanted columns are first stored as
     Parquet, so that the CSV is parsed once and later passes read only the columns they need.
     """
+    check_replaceable(spark, target)
     rules = rules or CleaningRules()
     raw = select_existing(read_csv(spark, source, multi_line=multi_line), rules.wanted)
     if rules.key in raw.columns:
         raw = raw.withColumn(rules.key, whole_number(rules.key))
     parsed = write_table(raw, output_folder(spark, "parsed-csv"))
-    return clean_table(parsed, lambda rows: write_csv(rows, target), f"{target}/_report.json", rules)
+    return clean_table(parsed, partial(write_csv, folder=target), f"{target}/_report.json", rules)
 
 
 def gather_shards(
@@ -116,32 +125,45 @@ def _with_types(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return text.select(*[named(name).try_cast(kind).alias(name) for name, kind in types.items()])
 
 
-def _restored(spark: SparkSession, data_dir: str, table: str) -> str:
-    """A new folder with the files whose lines a table holds."""
-    folder = output_folder(spark, "restored-files")
-    restore_files(read_table(spark, data_dir, table), folder)
+def _restored(lines: DataFrame, pattern: str, header: Iterable[str]) -> str:
+    """A new folder with the files whose lines a table holds.
+
+    An archive in which no file matches the pattern is read as one without records.
+    """
+    files = Files(lines.sparkSession)
+    folder = output_folder(lines.sparkSession, "restored-files")
+    restore_files(lines, folder)
+    if not files.exists(f"{folder}/{pattern}"):
+        files.write_text(f"{folder}/piece=header.csv", ",".join(header) + "\n")
     return folder
 
 
+def _raw_export(spark: SparkSession, data_dir: str) -> str:
+    """A glob of the files of the archived raw export, whatever their names are."""
+    folder = _restored(read_table(spark, data_dir, "raw_csv_lines"), "piece=*", EXPORT_TYPES)
+    return f"{folder}/piece=*"
+
+
 def survey_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type and statistics of each column of the archived raw export."""
-    return csv_overview(spark, f"{_restored(spark, data_dir, 'raw_csv_lines')}/piece=*")
+    return csv_overview(spark, _raw_export(spark, data_dir))
 
 
 def clean_survey_csv_to_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Clean the archived raw export from file to file, into the CSV folder `cleaned`."""
-    source = f"{_restored(spark, data_dir, 'raw_csv_lines')}/piece=*"
-    return clean_csv(spark, source, f"{output_folder(spark, 'clean-csv', output_dir)}/cleaned")
+    target = f"{output_folder(spark, 'clean-csv', output_dir)}/cleaned"
+    return clean_csv(spark, _raw_export(spark, data_dir), target)
 
 
 def export_cleaned_shards(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Gather the archived shards of an earlier run into the single file `cleaned.csv`."""
+    shards = _restored(read_table(spark, data_dir, "shard_csv_lines"), "*.csv", CLEANED_TYPES)
     file = f"{output_folder(spark, 'export', output_dir)}/cleaned.csv"
-    return gather_shards(spark, _restored(spark, data_dir, "shard_csv_lines"), file, CLEANED_TYPES)
+    return gather_shards(spark, shards, file, CLEANED_TYPES)
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -158,7 +180,8 @@ def load_csv_with_quarantine(
     Both tables are replaced, so a second run adds nothing. The result has a row for every line.
     """
     folder = output_folder(spark, "checked-load", output_dir)
-    lines = read_table(spark, data_dir, "raw_csv_lines").where("line_no > 1 AND trim(line_text) != ''")
+    archive = read_table(spark, data_dir, "raw_csv_lines")
+    lines = archive.where("line_no > 1 AND trim(line_text) != ''")
     checked = check_lines(lines, EXPORT_TYPES, required=[RESPONDENT])
     is_ok = F.col("status") == ACCEPTED
     good = checked.where(is_ok).select("line_id", *EXPORT_TYPES)

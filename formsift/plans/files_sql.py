@@ -22,11 +22,13 @@ _SHARD = (
 
 def _records(lines: str, names: list[str]) -> str:
     """Each record's line and its fields. A quote that isn't closed runs to the end of the line."""
+    field = ',("(?:[^"]|"")*"?|[^,]*)'
+    inside_quotes = """regexp_extract(f, '^"((?:[^"]|"")*)', 1)"""
     fields = ", ".join(f"nullif(fields[{at}], '') AS {name}" for at, name in enumerate(names, 1))
     return f"""(
         SELECT line_id, file_name, line_text, len(fields) AS n_fields, {fields}
-        FROM (SELECT *, [if(f[1] = '"', replace(regexp_extract(f, '^"((?:[^"]|"")*)', 1), '""', '"'), f)
-                         FOR f IN regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"?|[^,]*)', 1)
+        FROM (SELECT *, [if(f[1] = '"', replace({inside_quotes}, '""', '"'), f)
+                         FOR f IN regexp_extract_all(',' || line_text, '{field}', 1)
                         ] AS fields
               FROM {lines} WHERE line_no > 1 AND trim(line_text, ' ') <> ''))"""
 

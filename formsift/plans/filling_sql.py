@@ -26,9 +26,10 @@ SELECT respondent, convertedsalary AS raw_salary, coalesce(x, avg(x) OVER ()) AS
        x IS NULL AS was_filled
 FROM (SELECT *, {VALID_SALARY} AS x FROM survey_responses)"""
 
+_OPEN_TO_UNKNOWN = ["educationtypes", "undergradmajor", "gender"]
 FILL_CONSTANTS = f"""
 SELECT respondent,
-       {each(f"if({missing('@')}, 'Unknown', @) AS @", ["educationtypes", "undergradmajor", "gender"])},
+       {each(f"if({missing('@')}, 'Unknown', @) AS @", _OPEN_TO_UNKNOWN)},
        if({missing("yearscoding")}, '0-2 years', yearscoding) AS yearscoding
 FROM survey_responses"""
 
@@ -45,7 +46,8 @@ FROM (SELECT *, max(n) OVER (PARTITION BY {_KEYS}) AS most FROM {_VOTES}) GROUP
 FILL_LANGUAGE_FROM_PEERS = f"""
 SELECT * FROM (
     SELECT respondent,
-           if({_NO_LANGUAGE}, coalesce(inferred, 'Unknown'), languageworkedwith) AS languageworkedwith,
+           if({_NO_LANGUAGE}, coalesce(inferred, 'Unknown'), languageworkedwith)
+               AS languageworkedwith,
            {_NO_LANGUAGE} AS was_filled
     FROM survey_responses LEFT JOIN {peer_modes("survey_responses")} USING ({_KEYS}))
 WHERE languageworkedwith <> 'Unknown'"""
@@ -69,7 +71,8 @@ FROM (SELECT *, {mode("languageworkedwith", "survey_responses")} AS overall FROM
 FILL_SALARY_GROUP_MEDIAN = f"""
 SELECT respondent, coalesce(x, narrow, wide, overall) AS salary,
        CASE WHEN x IS NOT NULL THEN 'own' WHEN narrow IS NOT NULL THEN 'country_experience'
-            WHEN wide IS NOT NULL THEN 'country' WHEN overall IS NOT NULL THEN 'all' END AS filled_from
+            WHEN wide IS NOT NULL THEN 'country' WHEN overall IS NOT NULL THEN 'all'
+       END AS filled_from
 FROM (SELECT respondent, x, median(x) OVER () AS overall,
              if({answered(["country"])}, median(x) OVER (PARTITION BY country), NULL) AS wide,
              if({answered(["country", "yearscoding"])},

@@ -28,7 +28,7 @@ from formsift.questionnaire import (
     SALARY,
     SINGLE_CHOICE_COLUMNS,
 )
-from formsift.reporting import report
+from formsift.reporting import report, warn
 from formsift.sources.storage import Files, checkpoint, output_folder
 from formsift.sources.tables import read_form, read_responses, small_table, write_table
 
@@ -42,7 +42,8 @@ def _profiles(spark: SparkSession, data_dir: str) -> RoleProfiles:
 
 def _split(profiles: RoleProfiles | Wishes) -> tuple[Counts, RoleProfiles | Wishes]:
     """The counts of the training respondents, and the held-out respondents."""
-    return profiles.count(~is_held_out()), replace(profiles, rows=profiles.rows.where(is_held_out()))
+    held_out = replace(profiles, rows=profiles.rows.where(is_held_out()))
+    return profiles.count(~is_held_out()), held_out
 
 
 def _saved(spark: SparkSession, model: LinearModel, folder: str) -> LinearModel:
@@ -71,7 +72,9 @@ def train_role_classifier(
     return judged.table
 
 
-def predict_all_roles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def predict_all_roles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The calibrated chance of every role for each held-out respondent; stores `model.json`."""
     profiles = _profiles(spark, data_dir)
     training, held_out = _split(profiles)
@@ -145,13 +148,16 @@ def recommend_next_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_salary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the salary model, store it as the MLlib pipeline `model`, and predict held-out rows."""
     examples = salary_examples(read_responses(spark, data_dir))
-    training = checkpoint(examples.where(~is_held_out()))
-    model = fit_salary_model(training)
+    training, held_out = measure(examples.where(~is_held_out())), examples.where(is_held_out())
+    if not training.n_rows:
+        warn("There is no salary to learn from, so no model is stored and all predictions are 1")
+        return held_out.select(RESPONDENT, "salary", F.lit(1.0).alias("predicted_salary"))
+    model = fit_salary_model(training.table)
     path = f"{output_folder(spark, 'salary-model', output_dir)}/model"
 
     def judge() -> DataFrame:
-        median = training.agg(F.percentile_approx("salary", 0.5)).first()[0]
-        predictions = checkpoint(predict_salaries(model, examples.where(is_held_out())))
+        median = training.table.agg(F.percentile_approx("salary", 0.5)).first()[0]
+        predictions = checkpoint(predict_salaries(model, held_out))
         errors = [F.abs(F.col("salary") - guess) for guess in (F.col("predicted_salary"), median)]
         medians = predictions.agg(*[F.percentile_approx(error, 0.5) for error in errors]).first()
         report("Median absolute error: %s; of always guessing the median: %s", *medians)
@@ -166,8 +172,10 @@ def segment_respondents(
     """Group respondents into eight segments by language; stores `respondents`, `segments.json`."""
     form = read_form(spark, data_dir)
     layout = form.layout(LANGUAGES)
-    united = united_sets(read_responses(spark, data_dir), RESPONDENT, items=(form.items(LANGUAGES), layout))
-    users = checkpoint(united.withColumn("n_languages", layout.size("items")).where("n_languages > 0"))
+    responses = read_responses(spark, data_dir)
+    united = united_sets(responses, RESPONDENT, items=(form.items(LANGUAGES), layout))
+    counted = united.withColumn("n_languages", layout.size("items"))
+    users = checkpoint(counted.where("n_languages > 0"))
     placed, segments = segment_sets(users, layout, N_SEGMENTS)
 
     folder = output_folder(spark, "segments", output_dir)

@@ -21,5 +21,6 @@ predictions AS (
     GROUP BY respondent)
 SELECT actual_role, predicted_role, count(*) AS n_respondents,
        count(*) / sum(count(*)) OVER (PARTITION BY actual_role) AS share
-FROM (SELECT unnest(roles) AS actual_role, predicted_role FROM people JOIN predictions USING (respondent))
+FROM (SELECT unnest(roles) AS actual_role, predicted_role
+      FROM people JOIN predictions USING (respondent))
 GROUP BY actual_role, predicted_role"""

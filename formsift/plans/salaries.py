@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from formsift.functions.missing import answer_or_null
 from formsift.functions.numbers import positive_number
 from formsift.functions.sql import evaluated_once
-from formsift.operators.outliers import MAX_DEVIATIONS, Summary, clip_repeatedly, quartile_outliers
+from formsift.operators.outliers import (
+    MAX_DEVIATIONS,
+    Summary,
+    clip_repeatedly,
+    inflation_factors,
+    quartile_outliers,
+)
 from formsift.operators.sketches import percentile_estimates
 from formsift.questionnaire import COUNTRY, RESPONDENT, SALARY
 from formsift.sources.tables import read_responses, small_table
@@ -16,6 +22,9 @@ from formsift.sources.tables import read_responses, small_table
 MAX_CLIPPINGS = 100
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 
+# Yearly pay that is entered as monthly or weekly comes out too high by one of these factors.
+PAY_PERIODS_PER_YEAR = (12, 50)
+
 
 def stated_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """respondent, country (null if missing) and salary of the rows with a positive number."""
@@ -56,4 +65,26 @@ def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return percentile_estimates(salaries, COUNTRY, "salary", PERCENTILES)
 
 
-JOBS = (salary_zscores, salary_outliers_by_country, salary_sigma_clipping, approx_salary_quantiles)
+def repair_salary_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scale back the salaries that look 12 or 50 times too high for their country.
+
+    Outlier removal loses those rows where pay is high, and overlooks them where it is low.
+    """
+    salaries = stated_salaries(spark, data_dir)
+    return inflation_factors(salaries, COUNTRY, "salary", PAY_PERIODS_PER_YEAR).selectExpr(
+        RESPONDENT,
+        COUNTRY,
+        "salary AS stated_salary",
+        "median AS country_median",
+        "factor",
+        "salary / factor AS salary",
+    )
+
+
+JOBS = (
+    salary_zscores,
+    salary_outliers_by_country,
+    salary_sigma_clipping,
+    approx_salary_quantiles,
+    repair_salary_units,
+)

@@ -8,7 +8,8 @@ _SALARIES = f"""(
 
 SALARY_ZSCORES = f"""
 SELECT respondent, salary,
-       coalesce(abs(salary - avg(salary) OVER ()) / nullif(stddev_samp(salary) OVER (), 0), 0) AS zscore,
+       coalesce(abs(salary - avg(salary) OVER ()) / nullif(stddev_samp(salary) OVER (), 0), 0)
+           AS zscore,
        zscore > 3 AS is_outlier
 FROM {_SALARIES}"""
 
@@ -36,3 +37,11 @@ WITH RECURSIVE remaining(round_no, salary) AS (
 SELECT round_no, count(*) AS n_rows, avg(salary) AS mean, stddev_samp(salary) AS stddev,
        coalesce(count(*) - lead(count(*)) OVER (ORDER BY round_no), 0) AS n_removed
 FROM remaining GROUP BY round_no QUALIFY row_number() OVER (ORDER BY round_no) <= 100"""
+
+REPAIR_SALARY_UNITS = f"""
+SELECT *, CASE WHEN stated_salary > 25 * country_median THEN 50
+               WHEN stated_salary > 6 * country_median THEN 12 ELSE 1 END AS factor,
+       stated_salary / factor AS salary
+FROM (SELECT respondent, home AS country, salary AS stated_salary,
+             if(home IS NULL, NULL, median(salary) OVER (PARTITION BY home)) AS country_median
+      FROM (SELECT *, if({answered(["country"])}, country, NULL) AS home FROM {_SALARIES}))"""

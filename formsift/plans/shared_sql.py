@@ -121,14 +121,15 @@ def with_column_fills(table: str) -> str:
         "jobsatisfaction": mode("jobsatisfaction", "critical"),
         "age": mode("age", "critical"),
     }
-    texts = ", ".join(f"if({missing(name)}, {fill}, {name}) AS {name}" for name, fill in fills.items())
+    texts = ", ".join(f"if({missing(n)}, {fill}, {n}) AS {n}" for n, fill in fills.items())
     salary = f"coalesce({VALID_SALARY}, (SELECT avg({VALID_SALARY}) FROM critical))"
     return f"(SELECT * REPLACE ({texts}, {salary} AS convertedsalary) FROM {table})"
 
 
 def with_peer_fill(table: str) -> str:
     """A table with its languages filled from the groups of `filled`."""
-    languages = f"if({missing('languageworkedwith')}, coalesce(inferred, 'Unknown'), languageworkedwith)"
+    is_gap = missing("languageworkedwith")
+    languages = f"if({is_gap}, coalesce(inferred, 'Unknown'), languageworkedwith)"
     return f"""(SELECT t.* REPLACE ({languages} AS languageworkedwith)
                 FROM {table} t LEFT JOIN {peer_modes("filled")} USING ({each("@", PEER_KEYS)}))"""
 
@@ -151,7 +152,8 @@ def cleaning(source: str = "survey_responses") -> str:
 
 def compared(first: str, second: str, names, one: str, other: str) -> str:
     """Counts and shares of each answer in two tables, in columns named after `one` and `other`."""
-    share = "coalesce(@_rows / nullif(sum(@_rows) OVER (PARTITION BY column_name), 0), 0) AS @_share"
+    total = "sum(@_rows) OVER (PARTITION BY column_name)"
+    share = f"coalesce(@_rows / nullif({total}, 0), 0) AS @_share"
     return f"""(
         SELECT *, {each(share, [one, other])}
         FROM (SELECT column_name, answer, count(*) FILTER (side = 1) AS {one}_rows,
@@ -165,10 +167,15 @@ def category_codes(table: str, names) -> str:
     """column_name, answer, n_rows, and the answer's code from 0."""
     return f"""(
         SELECT column_name, answer, count(*) AS n_rows,
-               row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, answer) - 1 AS code
+               row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, answer) - 1
+                   AS code
         FROM {cells(table, names)} WHERE NOT {missing("answer")} GROUP BY column_name, answer)"""
 
 
+# The z-score of the difference between x out of n and y out of m.
+TWO_SHARE_TEST = """((x / nullif(n, 0) - y / nullif(m, 0)) / nullif(sqrt(
+    (x + y) / (n + m) * (1 - (x + y) / (n + m)) * (1 / nullif(n, 0) + 1 / nullif(m, 0))), 0))"""
+
 SUBMISSIONS = "(SELECT DISTINCT * FROM response_feed)"
 NEWEST_SUBMISSIONS = f"""(
     SELECT *, count(*) OVER (PARTITION BY respondent) AS n_submissions FROM {SUBMISSIONS}

@@ -77,8 +77,10 @@ def stream_language_transitions(
     return moves.withColumnsRenamed({"from_item": "from_language", "to_item": "to_language"})
 
 
-def stream_score_roles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Predict each submission's role with `model.json`, which is trained first if it isn't there."""
+def stream_score_roles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Predict each submission's role with `model.json`, which the first run trains."""
     folder = output_folder(spark, "scored-feed", output_dir)
     form, model_file = read_form(spark, data_dir), f"{folder}/model.json"
     if not Files(spark).exists(model_file):

@@ -40,7 +40,8 @@ FROM {NEWEST_SUBMISSIONS}"""
 
 STREAM_DAILY_MISSING_PROFILE = f"""
 WITH dated AS (
-    SELECT *, CAST(make_timestamp(epoch_us(coalesce(submitted_at, received_at))) AS DATE) AS survey_day
+    SELECT *, CAST(make_timestamp(epoch_us(coalesce(submitted_at, received_at))) AS DATE)
+                  AS survey_day
     FROM {SUBMISSIONS})
 SELECT survey_day, column_name, count(*) AS n_submissions,
        count(*) FILTER ({no_answer("answer")}) AS missing_count,
@@ -50,7 +51,8 @@ FROM {cells("dated", ANSWERS, ", survey_day")} GROUP BY survey_day, column_name"
 STREAM_SALARY_STATISTICS = f"""
 SELECT home AS country, count(*) AS n_salaries, avg(x) AS mean, stddev_samp(x) AS stddev,
        min(x) AS min_salary, max(x) AS max_salary, avg(x) + 3 * stddev_samp(x) AS upper_limit
-FROM (SELECT if({missing("country")}, NULL, country) AS home, {VALID_SALARY} AS x FROM {SUBMISSIONS})
+FROM (SELECT if({missing("country")}, NULL, country) AS home, {VALID_SALARY} AS x
+      FROM {SUBMISSIONS})
 WHERE x IS NOT NULL GROUP BY home"""
 
 STREAM_LANGUAGE_TRANSITIONS = f"""

@@ -70,9 +70,9 @@ def language_adoption_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def technology_role_information(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each role, the ten technologies that tell most about holding it."""
     responses, form = read_responses(spark, data_dir), read_form(spark, data_dir)
-    tables = cross_items(
-        responses, form.items(ROLES), form.layout(ROLES), form.technologies(), form.technology_layout()
-    ).withColumn("information_bits", mutual_information())
+    roles = form.items(ROLES), form.layout(ROLES)
+    pairs = cross_items(responses, *roles, form.technologies(), form.technology_layout())
+    tables = pairs.withColumn("information_bits", mutual_information())
     # Equal values may differ in their last digits, which mustn't decide the order.
     order = [F.round("information_bits", 12).desc(), "right_item"]
     return top_per_group(tables, ["left_item"], order, 10).selectExpr(

@@ -55,7 +55,8 @@ TECHNOLOGY_FLOW_RANK = f"""
 WITH RECURSIVE {_COUNTED}, {_MOVES},
 nodes AS (
     SELECT *, count(*) OVER (PARTITION BY tech_family) AS size
-    FROM (SELECT tech_family, from_tech AS tech FROM moves UNION SELECT tech_family, to_tech FROM moves)),
+    FROM (SELECT tech_family, from_tech AS tech FROM moves
+          UNION SELECT tech_family, to_tech FROM moves)),
 steps AS MATERIALIZED (
     SELECT a.tech_family, a.tech AS technology, b.tech AS target, 0.15 / a.size + 0.85 * coalesce(
                coalesce(n_rows, 0) / sum(n_rows) OVER (PARTITION BY a.tech_family, a.tech),
@@ -114,7 +115,8 @@ cells AS (
          (SELECT DISTINCT unnest(techs) AS technology FROM used)
     GROUP BY ALL),
 information AS (
-    SELECT role_name, technology, sum(n / total * log2(n * total / (n_x * n_y))) AS information_bits,
+    SELECT role_name, technology,
+           sum(n / total * log2(n * total / (n_x * n_y))) AS information_bits,
            coalesce(max(n) FILTER (x AND y), 0) AS n_both
     FROM (SELECT *, sum(n) OVER (PARTITION BY role_name, technology) AS total,
                  sum(n) OVER (PARTITION BY role_name, technology, x) AS n_x,
@@ -123,6 +125,7 @@ information AS (
     GROUP BY ALL)
 SELECT role_name,
        CAST(row_number() OVER (PARTITION BY role_name
-                               ORDER BY round(information_bits, 12) DESC, technology) AS INT) AS place,
+                               ORDER BY round(information_bits, 12) DESC, technology) AS INT)
+           AS place,
        technology, information_bits, n_both
 FROM information QUALIFY place <= 10"""

@@ -2,19 +2,34 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from formsift.operators.association import item_shifts
 from formsift.operators.columns import select_existing
-from formsift.operators.merging import WAVES_SCHEMA, merge_submissions, mergeable, store_wave
+from formsift.operators.merging import (
+    WAVES_SCHEMA,
+    merge_submissions,
+    mergeable,
+    revision_counts,
+    store_wave,
+)
 from formsift.operators.profiling import compare_distributions, with_distance
-from formsift.questionnaire import WANTED_COLUMNS
+from formsift.questionnaire import ANSWER_COLUMNS, LANGUAGES, ROLES, WANTED_COLUMNS
 from formsift.reporting import report
 from formsift.sources.storage import output_folder
-from formsift.sources.tables import read_responses, read_table
+from formsift.sources.tables import read_form, read_responses, read_table
 from formsift.sources.versioned import VersionedTable
 
 WAVE_TABLES = {"prior": "survey_prior_wave", "current": "survey_responses"}
 
 # The single-choice questions that both waves ask.
-SHARED_QUESTIONS = ("country", "employment", "yearscoding", "age", "gender", "undergradmajor", "hobby")
+SHARED_QUESTIONS = (
+    "country",
+    "employment",
+    "yearscoding",
+    "age",
+    "gender",
+    "undergradmajor",
+    "hobby",
+)
 
 
 def select_existing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,4 +71,24 @@ def wave_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_distance(compare_distributions(prior, current, SHARED_QUESTIONS, labels), labels)
 
 
-JOBS = (select_existing_columns, combine_survey_waves, merge_feed_into_survey, wave_drift)
+def wave_item_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which roles and languages gained or lost since the previous wave, and whether by chance."""
+    prior, current = (read_table(spark, data_dir, table) for table in WAVE_TABLES.values())
+    shifts = item_shifts(prior, current, read_form(spark, data_dir), [ROLES, LANGUAGES])
+    figures = ["prior_rows", "current_rows", "prior_share", "current_share", "zscore"]
+    return shifts.toDF("column_name", "item", *figures)
+
+
+def feed_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which answers people add, withdraw or change when they revise: a sign of unclear wording."""
+    return revision_counts(read_table(spark, data_dir, "response_feed"), ANSWER_COLUMNS)
+
+
+JOBS = (
+    select_existing_columns,
+    combine_survey_waves,
+    merge_feed_into_survey,
+    wave_drift,
+    wave_item_trends,
+    feed_revisions,
+)

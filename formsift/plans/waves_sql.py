@@ -1,6 +1,17 @@
 """The results of the jobs across waves, in DuckDB SQL."""
 
-from formsift.plans.shared_sql import NEWEST_SUBMISSIONS, WANTED, compared, each, number
+from formsift.plans.shared_sql import (
+    ANSWERS,
+    NEWEST_SUBMISSIONS,
+    SUBMISSIONS,
+    TWO_SHARE_TEST,
+    WANTED,
+    compared,
+    each,
+    items,
+    missing,
+    number,
+)
 
 _IN_PRIOR_WAVE = [name for name in WANTED if name not in ("jobsatisfaction", "educationtypes")]
 _SHARED = "country employment yearscoding age gender undergradmajor hobby".split()
@@ -24,5 +35,39 @@ SELECT {each("@", WANTED)},
 FROM {NEWEST_SUBMISSIONS}"""
 
 WAVE_DRIFT = f"""
-SELECT *, sum(abs(prior_share - current_share)) OVER (PARTITION BY column_name) / 2 AS column_distance
+SELECT *, sum(abs(prior_share - current_share)) OVER (PARTITION BY column_name) / 2
+              AS column_distance
 FROM {compared("survey_prior_wave", "survey_responses", _SHARED, "prior", "current")}"""
+
+_HELD = f"""
+    SELECT '@' AS column_name, {items("@")} AS held, true AS is_current FROM survey_responses
+    UNION ALL SELECT '@', {items("@")}, false FROM survey_prior_wave"""
+WAVE_ITEM_TRENDS = f"""
+WITH lists AS (
+    FROM ({each(_HELD, ["devtype", "languageworkedwith"], " UNION ALL ")}) WHERE len(held) > 0),
+bases AS (
+    SELECT column_name, count(*) FILTER (is_current) AS n, count(*) FILTER (NOT is_current) AS m
+    FROM lists GROUP BY ALL),
+holders AS (
+    SELECT column_name, item, count(*) FILTER (is_current) AS x,
+           count(*) FILTER (NOT is_current) AS y
+    FROM (SELECT *, unnest(held) AS item FROM lists) GROUP BY ALL)
+SELECT column_name, item, y AS prior_rows, x AS current_rows, y / nullif(m, 0) AS prior_share,
+       x / nullif(n, 0) AS current_share, {TWO_SHARE_TEST} AS zscore
+FROM holders JOIN bases USING (column_name)"""
+
+_REVISED = f"""
+    SELECT '@' AS column_name, count(*) AS n_revisers,
+           count(*) FILTER (was_gap AND NOT is_gap) AS n_added,
+           count(*) FILTER (is_gap AND NOT was_gap) AS n_withdrawn,
+           count(*) FILTER (differs AND NOT was_gap AND NOT is_gap) AS n_changed
+    FROM (SELECT {missing("oldest.@")} AS was_gap, {missing("newest.@")} AS is_gap,
+                 oldest.@ <> newest.@ AS differs
+          FROM oldest JOIN newest USING (respondent) WHERE n_submissions > 1)"""
+FEED_REVISIONS = f"""
+WITH newest AS {NEWEST_SUBMISSIONS},
+oldest AS (
+    FROM {SUBMISSIONS}
+    QUALIFY row_number() OVER (PARTITION BY respondent
+                               ORDER BY submitted_at NULLS FIRST, received_at, submission_id) = 1)
+{each(_REVISED, ANSWERS, " UNION ALL ")}"""

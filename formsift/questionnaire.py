@@ -8,6 +8,11 @@ MAJOR = "undergradmajor"
 LEARNING = "educationtypes"
 LANGUAGES = "languageworkedwith"
 SALARY = "convertedsalary"
+HOURS = "weeklyhours"
+MINUTES = "completionminutes"
+
+# The columns of a wave that aren't among the questions which everybody is meant to answer.
+SIDE_COLUMNS = (RESPONDENT, "remarks", MINUTES)
 
 # The answers that are kept for analysis, in output order.
 ANSWER_COLUMNS = (

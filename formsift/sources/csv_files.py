@@ -42,11 +42,20 @@ def read_csv(
     return reader.csv(location, schema, header=True, inferSchema=infer_types, multiLine=multi_line)
 
 
+def check_replaceable(spark: SparkSession, folder: str) -> None:
+    """Raise FileExistsError unless the folder is new, empty or what an earlier write left."""
+    files = Files(spark)
+    has_content = files.is_file(folder) or files.exists(f"{folder}/*")
+    if has_content and not files.exists(f"{folder}/{{_SUCCESS,_temporary,part-*}}"):
+        raise FileExistsError(f"{folder} holds something other than earlier output")
+
+
 def write_csv(df: DataFrame, folder: str) -> DataFrame:
     """Store rows as CSV parts in place of earlier ones, and return them as read back.
 
     Every value survives, except that empty text comes back as null.
     """
+    check_replaceable(df.sparkSession, folder)
     df.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(folder, header=True)
     return read_csv(df.sparkSession, folder, df.schema, multi_line=True, lineSep="\n")
 
@@ -68,7 +77,7 @@ def write_single_csv(df: DataFrame, file: str) -> None:
 
 
 def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = 250_000) -> None:
-    """Lay out archived text lines (file_name, line_no, line_text) as files in a folder.
+    """Lay out archived text lines (file_name, line_no, line_text) as files in a new folder.
 
     A long file is cut into pieces that each begin with its header, so that no task has to write a
     whole file. The name of a piece ends in its file's name, so a glob such as `*.csv` picks the
@@ -90,8 +99,6 @@ def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = 250_000)
         .repartition("piece")
         .sortWithinPartitions("piece", "line_no")
         .drop("line_no")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("piece")
+        .write.partitionBy("piece")
         .text(folder)
     )

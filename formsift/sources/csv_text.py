@@ -47,7 +47,8 @@ def check_lines(
         elif data_type != "string":
             is_bad |= values[name].isNull() & named(name).isNotNull()
     is_ok = F.col("status") == ACCEPTED
-    judged = parsed.withColumn("status", F.when(is_ok & is_bad, "bad_value").otherwise(named("status")))
+    status = F.when(is_ok & is_bad, "bad_value").otherwise(F.col("status"))
+    judged = parsed.withColumn("status", status)
     return judged.withColumns({name: F.when(is_ok, value) for name, value in values.items()})
 
 
@@ -134,5 +135,5 @@ def records_by_header(files: DataFrame, key: str, text: str, wanted: Sequence[st
             "record_no",
             *[f"get(fields, places[{at}]) AS {quoted(name)}" for at, name in enumerate(wanted)],
         )
-        .withColumns({name: F.expr(f"nullif({_unquoted_sql(quoted(name))}, '')") for name in wanted})
+        .withColumns({n: F.expr(f"nullif({_unquoted_sql(quoted(n))}, '')") for n in wanted})
     )

@@ -68,6 +68,11 @@ class Files:
         system, path = self._locate(pattern)
         return bool(system.globStatus(path))
 
+    def is_file(self, location: str) -> bool:
+        """Whether a path exists and isn't a folder."""
+        system, path = self._locate(location)
+        return system.exists(path) and system.getFileStatus(path).isFile()
+
     def sizes(self, pattern: str) -> dict[str, int]:
         """The paths that a glob matches, sorted, with their lengths in bytes."""
         system, path = self._locate(pattern)

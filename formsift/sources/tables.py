@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from formsift.form import Form
 from formsift.functions.sql import quoted
 from formsift.questionnaire import ANSWER_COLUMNS
+from formsift.settings import unless_set
 
 _FEED_ANSWERS = (
     *ANSWER_COLUMNS,
@@ -34,6 +35,9 @@ _DECLARED_SCHEMAS = {
     "upload_files": "file_id bigint, file_name string, csv_text string",
 }
 
+# A task that may keep a file open for each partition value doesn't have to sort its rows first.
+_PARTITIONED_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, be it one file or a folder of parts."""
@@ -60,9 +64,11 @@ def read_form(spark: SparkSession, data_dir: str) -> Form:
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store rows as a Parquet table in place of an earlier one, and return the stored rows."""
+    spark = df.sparkSession
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
-    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    with unless_set(spark, _PARTITIONED_WRITE_SETTINGS if partition_by else {}):
+        writer.partitionBy(*partition_by).parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
     return stored.selectExpr(*map(quoted, df.columns)) if partition_by else stored
 
 

@@ -146,7 +146,7 @@ def profile_missing_by_day(feed: DataFrame, folder: str, interval: str | None =
         first_deliveries(gaps)
         .groupBy("survey_day")
         .agg(F.count("*").alias("n_submissions"), *[F.count_if(n).alias(n) for n in ANSWER_COLUMNS])
-        .unpivot(["survey_day", "n_submissions"], list(ANSWER_COLUMNS), "column_name", "missing_count")
+        .unpivot(["survey_day", "n_submissions"], None, "column_name", "missing_count")
         .select("survey_day", "column_name", "n_submissions", "missing_count")
         .withColumn("missing_pct", percent("missing_count", "n_submissions"))
     )

@@ -39,12 +39,18 @@ CHOICES = {
     "frameworkwantednext": [f"Frame {number:02}" for number in range(70)],
 }
 _SINGLE = list(CHOICES)[:12]
-_GAPS = [None, "", "  ", "NA", "NA", " na ", "nA", "N/A", "NaN", "null", "-", "Unknown", "0", "NA\t"]
+_GAPS = [
+    *[None, "", "  ", "NA", "NA", " na ", "nA"],
+    *["N/A", "NaN", "null", "-", "Unknown", "0", "NA\t"],
+]
 _SALARIES = [
     *["0", "-5", " 48000 ", "+39000", "7.5E4", ".5", "5.", "1e999", "Infinity", "inf", "52,000"],
     *["5d", "0x1p3", "40000\n", "1.2.3", "about 40k", "9000000", "\xa0"],
 ]
-_REMARKS = ['say "hi", then', "two\nlines", "back\\slash\\", '"', "🙂", " padded ", "#1", "\t", "x" * 5000]
+_REMARKS = [
+    *['say "hi", then', "two\nlines", "back\\slash\\", '"'],
+    *["🙂", " padded ", "#1", "\t", "x" * 5000],
+]
 _EXPORT = (
     "respondent,hobby,country,employment,undergradmajor,devtype,yearscoding,jobsatisfaction,"
     "educationtypes,weeklyhours,convertedsalary,languageworkedwith,gender,age,completionminutes,"
@@ -120,12 +126,14 @@ def _lines(rng: random.Random, header: str, sizes: dict[str, int]) -> list[dict]
         texts = []
         for row in responses(rng, size):
             row = row | {"remarks": (row["remarks"] or "").replace("\n", " ")}
-            row["convertedsalary"] = rng.choice([None, "NA", "0", " 7e3", "41000.5", "38000", "5e4"])
+            salaries = [None, "NA", "0", " 7e3", "41000.5", "38000", "5e4"]
+            row["convertedsalary"] = rng.choice(salaries)
             if rng.random() < 0.1:
                 field = rng.choice(["respondent", "weeklyhours", "completionminutes"])
                 row[field] = rng.choice([None, " 12 ", "+3", "1.5", "3000000000", "NaN", "9" * 20])
             line = _csv_text([[row[name] for name in header.split(",")]]).removesuffix("\n")
-            broken = [line[: rng.randrange(len(line))], f"{line},x", line.replace(",,", ',"",'), "", " "]
+            cut_off = line[: rng.randrange(len(line))]
+            broken = [cut_off, f"{line},x", line.replace(",,", ',"",'), "", " "]
             texts.append(rng.choice(broken) if rng.random() < 0.3 else line)
         for line_no, text in enumerate([header, *texts], start=1):
             lines.append({"file_name": file_name, "line_no": line_no, "line_text": text})
@@ -137,7 +145,7 @@ def _upload(rng: random.Random) -> str:
     names = [*_EXPORT.split(","), "country", "Age", " gender", "odd, name"]
     header = rng.sample(names, rng.randint(2, len(names)))
     line_end = rng.choice(["\n", "\r\n"])
-    text = rng.choice(["", "﻿"]) + rng.choice(["", line_end]) + _csv_text([header], line_end)
+    text = rng.choice(["", "\ufeff"]) + rng.choice(["", line_end]) + _csv_text([header], line_end)
     for _ in range(rng.randrange(4)):
         fields = [_response(rng).get(name, "?") for name in header]
         fields[rng.randrange(len(fields))] = rng.choice([*_REMARKS, "a\r\n\r\nb"])
@@ -150,7 +158,9 @@ def tables(seed: int = 5) -> dict[str, list[dict]]:
     """All tables of a data folder."""
     rng = random.Random(seed)
     pay = [None, float("nan"), float("inf"), 0.0, -3.0, 40000.0, 52000.5, 61000.0]
-    uploads = ["", "﻿", "\r\n", *[_upload(rng) for _ in range(60)]]
+    uploads = ["", "\ufeff", "\r\n", *[_upload(rng) for _ in range(60)]]
+    exports = {"a.csv": 150, "b [1].csv": 40, "c.txt": 5, "d.csv": 0}
+    shards = {"a.csv": 40, "a.csv.tmp": 9, "_b.csv": 9, "c.CSV": 9, "../d.csv": 9, "e.csv": 0}
     questions = [*SCHEMAS["survey_responses"].names[1:], "followup", "Respondent"]
     offered = [
         {"column_name": column, "choice_no": 2 * number + 1, "choice": choice}
@@ -163,10 +173,8 @@ def tables(seed: int = 5) -> dict[str, list[dict]]:
             row | {"convertedsalary": rng.choice(pay), "hobby": "NA"} for row in responses(rng, 80)
         ],
         "response_feed": feed(rng, 150),
-        "raw_csv_lines": _lines(rng, _EXPORT, {"a.csv": 150, "b [1].csv": 40, "c.txt": 5, "d.csv": 0}),
-        "shard_csv_lines": _lines(
-            rng, _SHARD, {"a.csv": 40, "a.csv.tmp": 9, "_b.csv": 9, "c.CSV": 9, "../d.csv": 9, "e.csv": 0}
-        ),
+        "raw_csv_lines": _lines(rng, _EXPORT, exports),
+        "shard_csv_lines": _lines(rng, _SHARD, shards),
         "upload_files": [
             {"file_id": number, "file_name": "answers.csv", "csv_text": text}
             for number, text in enumerate(uploads)
