@@ -107,7 +107,7 @@ class ItemLayout:
     def holds(self, column: str, slot: Column) -> Column:
         """Whether a set has the item in the given slot; null for a null slot."""
         place = constant(self._places, "array<array<int>>")[slot]
-        return F.bit_get(F.expr(quoted(column))[place[0]], place[1]) == 1
+        return F.bit_get(named(column)[place[0]], place[1]) == 1
 
     def indicators(self, column: str) -> Column:
         """A set as an array of 0 and 1, one entry per slot."""

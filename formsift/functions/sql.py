@@ -6,14 +6,17 @@ names and assemble text.
 """
 
 import json
+from collections.abc import Iterable
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def quoted(name: str) -> str:
-    """A column name as an identifier. Names from CSV headers may hold dots and spaces."""
-    return "`" + name.replace("`", "``") + "`"
+    """A column name for SQL text. Names from CSV headers may hold dots, spaces and `${...}`."""
+    identifier = "`" + name.replace("`", "``") + "`"
+    return f"IDENTIFIER({text_literal(identifier)})" if "${" in name else identifier
 
 
 def text_literal(value: str) -> str:
@@ -22,7 +25,7 @@ def text_literal(value: str) -> str:
     return f"'{escaped}'"
 
 
-def text_list(values) -> str:
+def text_list(values: Iterable[str]) -> str:
     """String literals separated by commas, as `IN (...)` and `array(...)` take them."""
     return ", ".join(map(text_literal, values))
 
@@ -32,7 +35,7 @@ def named(name: str) -> Column:
     return F.expr(quoted(name))
 
 
-def constant(value, data_type: str) -> Column:
+def constant(value: Any, data_type: str) -> Column:
     """A nested list or dict as one literal; Catalyst folds the parsing away."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
 

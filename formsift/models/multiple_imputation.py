@@ -61,13 +61,14 @@ def impute(
     tail is kept. The first models are fitted to the complete rows; without any, gaps stay null.
     """
     sizes = [len(form.choices(name)) for name in columns]
-    stated = F.array(*map(form.position, columns), F.log(positive_number(df, salary)))
-    rows = checkpoint(df.select(key, stated.cast(_VALUES_TYPE).alias("stated")))
+    stated = F.array(*map(form.position, columns), F.log("salary")).cast(_VALUES_TYPE)
+    numbers = df.withColumn("salary", positive_number(df, salary))
     state = (
-        rows.withColumns({"values": F.col("stated"), "row_hash": F.xxhash64(key, "stated")})
+        checkpoint(numbers.select(key, "salary", stated.alias("stated")))
+        .withColumns({"values": F.col("stated"), "row_hash": F.xxhash64(key, "stated")})
         .withColumn("chain", F.explode(F.sequence(F.lit(0), F.lit(n_imputations - 1))))
     )
-    fixed = [key, "stated", "row_hash", "chain"]
+    fixed = [key, "salary", "stated", "row_hash", "chain"]
 
     def uniform(*purpose: int) -> Column:
         bits = f"xxhash64(row_hash, chain, {', '.join(map(str, (seed, *purpose)))})"
@@ -96,8 +97,8 @@ def impute(
             F.get(constant(form.choices(name), "array<string>"), values[at].cast("int")).alias(name)
             for at, name in enumerate(columns)
         ],
-        F.exp(values[len(columns)]).alias("salary"),
-        F.col("stated")[len(columns)].isNull().alias("salary_was_filled"),
+        F.coalesce("salary", F.exp(values[len(columns)])).alias("salary"),
+        F.isnull("salary").alias("salary_was_filled"),
     )
 
 

@@ -35,7 +35,8 @@ def segment_sets(
         return rows.withColumn("vector", array_to_vector(layout.indicators("items")))
 
     different = measure(df.groupBy("items").count())
-    if different.n_rows > 1:
+    n_segments = min(n_segments, different.n_rows)
+    if n_segments > 1:
         model = KMeans(
             featuresCol="vector",
             predictionCol="segment",
@@ -52,7 +53,7 @@ def segment_sets(
     while True:
         segments = _describe(assigned, layout)
         placed = _with_distance(assigned, layout, segments)
-        if len(segments) == min(n_segments, different.n_rows):
+        if len(segments) == n_segments:
             return placed, segments
         # K-means left a segment empty. It gets the set that is served worst.
         free = min(set(range(n_segments)) - set(segments))

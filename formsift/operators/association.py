@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from formsift.form import Form
 from formsift.functions.items import ItemLayout, pieces
+from formsift.functions.sql import named
 from formsift.operators.columns import to_long
 from formsift.operators.cooccurrence import Crossing, pair_counts
 from formsift.operators.ranking import histogram, medians, moments_agg
@@ -80,12 +81,9 @@ def _with_margins(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _tables(
     df: DataFrame, form: Form, column: str, items: str, strata: Sequence[str] = ()
 ) -> DataFrame:
-    rows = df.select(
-        *[form.listed(name).alias(name) for name in strata],
-        form.listed(column).alias("answer"),
-        form.items(items).alias("items"),
-    )
-    return _answer_item_tables(rows, form.layout(items), strata)
+    places = {f"stratum{at}": form.position(name) for at, name in enumerate(strata)}
+    rows = df.withColumns({**places, "answer": form.listed(column), "items": form.items(items)})
+    return _answer_item_tables(rows, form.layout(items), list(places))
 
 
 def crosstab(df: DataFrame, form: Form, column: str, items: str) -> DataFrame:
@@ -256,7 +254,7 @@ def number_by_item_and_answer(
     """n_rows, mean, stddev and exact median of a number, per item and single-choice answer."""
     keys = ["item", "answer"]
     rows = (
-        df.select(items, form.listed(column).alias("answer"), number)
+        df.select(named(items), form.listed(column).alias("answer"), named(number))
         .withColumn("item", F.explode(pieces(items)))
         .where(form.offers(items, "item") & F.col("answer").isNotNull())
     )

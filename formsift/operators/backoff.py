@@ -44,7 +44,8 @@ def attach_nearest(
     )
     lookups = []
     for at in levels:
-        table = stored.table.where(level == at).select(*keys[:at], F.col(value).alias(f"_at{at}"))
+        offer = F.col(value).alias(f"_at{at}")
+        table = stored.table.where(level == at).select(*map(named, keys[:at]), offer)
         part = replace(stored, table=table, n_bytes=stored.figures[f"bytes{at}"])
         lookups.append(part.by(*keys[:at]))
     offers = {at: F.col(f"_at{at}") for at in levels} | {0: F.lit(stored.figures["overall"])}

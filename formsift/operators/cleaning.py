@@ -115,7 +115,7 @@ class Cleaner:
         groups = group_modes(filled, rules.languages, rules.peer_keys, rules.tokens)
         if not for_other_tables:
             groups = groups.where("has_gaps")
-        return cls(rules, values, measure(groups.select(*rules.peer_keys, PEER_ANSWER)))
+        return cls(rules, values, measure(groups.select(*map(named, rules.peer_keys), PEER_ANSWER)))
 
     @classmethod
     def learn(

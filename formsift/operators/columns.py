@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from formsift.functions.missing import MISSING_TOKENS, is_missing
-from formsift.functions.sql import constant, quoted
+from formsift.functions.sql import constant, named, quoted
 from formsift.reporting import report
 
 
@@ -35,9 +35,9 @@ def to_long(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) ->
 
     A single aggregation over this shape covers any number of columns in one scan.
     """
-    ids, names = [quoted(name) for name in keep], [quoted(name) for name in columns]
-    as_text = df.selectExpr(*ids, *[f"CAST({name} AS STRING) AS {name}" for name in names])
-    return as_text.unpivot(ids, names, "column_name", "answer")
+    casts = [f"CAST({name} AS STRING) AS {name}" for name in map(quoted, columns)]
+    as_text = df.selectExpr(*map(quoted, keep), *casts)
+    return as_text.unpivot([named(name) for name in keep], None, "column_name", "answer")
 
 
 def answer_counts(

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formsift.functions.items import ItemLayout
+from formsift.functions.sql import named
 
 _KEYS = ("crossing", "left_item", "right_item")
 _COUNTS = ("n_both", "n_left", "n_right", "n_rows")
@@ -44,10 +45,10 @@ def pair_counts(df: DataFrame, crossings: Mapping[str, Crossing]) -> DataFrame:
     item_names = {column: layout.names for column, layout in layouts.items()}
     unpackers = {column: layout.unpacker() for column, layout in layouts.items()}
 
-    def as_matrix(block: pa.RecordBatch, column: str) -> np.ndarray:
+    def as_matrix(column: str, sets: pa.Array) -> np.ndarray:
         """A last column of ones makes a product hold the margins and the row count too."""
-        matrix = np.ones((len(block), len(item_names[column]) + 1), np.float32)
-        matrix[:, :-1] = unpackers[column](block[column])
+        matrix = np.ones((len(sets), len(item_names[column]) + 1), np.float32)
+        matrix[:, :-1] = unpackers[column](sets)
         return matrix
 
     def as_batch(label: str, product: np.ndarray) -> pa.RecordBatch:
@@ -69,7 +70,7 @@ def pair_counts(df: DataFrame, crossings: Mapping[str, Crossing]) -> DataFrame:
         for batch in batches:
             for start in range(0, len(batch), _BLOCK_ROWS):
                 block = batch.slice(start, _BLOCK_ROWS)
-                matrices = {column: as_matrix(block, column) for column in unpackers}
+                matrices = {name: as_matrix(name, block[at]) for at, name in enumerate(unpackers)}
                 for at, (label, (left, right)) in enumerate(sides.items()):
                     counted = block[f"_counted{at}"].fill_null(False).to_numpy(zero_copy_only=False)
                     product = matrices[left].T @ (matrices[right] * counted[:, None])
@@ -78,9 +79,10 @@ def pair_counts(df: DataFrame, crossings: Mapping[str, Crossing]) -> DataFrame:
             if product[-1, -1]:
                 yield as_batch(label, product)
 
+    sets = [named(column).alias(f"_set{at}") for at, column in enumerate(layouts)]
     flags = [each.counted.alias(f"_counted{at}") for at, each in enumerate(crossings.values())]
     schema = ", ".join([*(f"{name} string" for name in _KEYS), *(f"{n} bigint" for n in _COUNTS)])
-    partial = df.select(*layouts, *flags).mapInArrow(count, schema)
+    partial = df.select(*sets, *flags).mapInArrow(count, schema)
     return partial.groupBy(*_KEYS).agg(*[F.sum(name).alias(name) for name in _COUNTS])
 
 

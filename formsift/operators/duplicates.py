@@ -20,13 +20,13 @@ _HASH = "_hash"
 
 def repeated_keys(df: DataFrame, key: str) -> Measured:
     """Each value of the key that is in more than one row, with its n_rows. Null is a value."""
-    counts = df.groupBy(key).agg(F.count("*").alias("n_rows"))
+    counts = df.groupBy(named(key)).agg(F.count("*").alias("n_rows"))
     return measure(counts.where("n_rows > 1"), n_extra=F.expr("coalesce(sum(n_rows - 1), 0)"))
 
 
 def _rows_with_keys(df: DataFrame, key: str, keys: Measured) -> DataFrame:
     """A join doesn't match null with null, so rows without a key are added to its result."""
-    return matching(df, keys.by(key)).union(df.where(F.col(key).isNull()))
+    return matching(df, keys.by(key)).union(df.where(named(key).isNull()))
 
 
 def audit_duplicates(df: DataFrame, key: str, n_shown: int = 5) -> DataFrame:
@@ -41,12 +41,12 @@ def audit_duplicates(df: DataFrame, key: str, n_shown: int = 5) -> DataFrame:
         suspects = _rows_with_keys(df, key, repeats)
         n_repeated, n_extra = repeats.n_rows, repeats.figures["n_extra"]
         if n_repeated:
-            worst = dict(repeats.table.orderBy(F.desc("n_rows"), key).take(n_shown))
+            worst = dict(repeats.table.orderBy(F.desc("n_rows"), named(key)).take(n_shown))
             warn("%d values of %s repeat; most rows have %s", n_repeated, key, worst)
     else:
         warn("There is no column %s, so ids aren't checked", key)
 
-    copies = suspects.groupBy(*map(quoted, df.columns)).agg(F.count("*").alias("_copies"))
+    copies = suspects.groupBy(*map(named, df.columns)).agg(F.count("*").alias("_copies"))
     return (
         df.selectExpr("count(*) AS n_rows", "0L AS n_surplus")
         .union(copies.selectExpr("0L", "_copies - 1"))
@@ -61,10 +61,11 @@ def audit_duplicates(df: DataFrame, key: str, n_shown: int = 5) -> DataFrame:
 
 def key_conflicts(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """For each repeated key: n_rows, n_versions, and the differing_columns among its rows."""
-    rows = df.select(key, *map(quoted, columns))
+    compared = [named(name) for name in (key, *columns)]
+    rows = df.select(*compared)
     versions = (
         _rows_with_keys(rows, key, repeated_keys(rows, key))
-        .groupBy(key, *map(quoted, columns))
+        .groupBy(*compared)
         .agg(F.count("*").alias("_copies"))
     )
 
@@ -73,7 +74,7 @@ def key_conflicts(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
 
     differing = names_where({name: varies(quoted(name)) for name in columns})
     return (
-        versions.groupBy(key)
+        versions.groupBy(named(key))
         .agg(
             F.sum("_copies").alias("n_rows"),
             F.count("*").alias("n_versions"),
@@ -86,7 +87,8 @@ def key_conflicts(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
 def keep_most_complete(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """For each key, its row with the fewest gaps. Ties go to the smallest row, null first."""
     form = F.struct(count_missing(columns).alias("_gaps"), *map(named, columns))
-    return df.groupBy(key).agg(F.min(form).alias("best")).select(key, "best.*").drop("_gaps")
+    best = df.groupBy(named(key)).agg(F.min(form).alias("_best"))
+    return best.select(named(key), "_best.*").drop("_gaps")
 
 
 def same_answers_under_other_keys(
@@ -97,24 +99,24 @@ def same_answers_under_other_keys(
     Gives one row per set and key in it, with the set's first_key and n_keys. Rows with fewer than
     `min_answers` answers are ignored, because near-empty forms agree by chance.
     """
-    cells = [quoted(name) for name in columns]
+    sender, cells = named(key), [named(name) for name in columns]
     forms = df.where(count_missing(columns) <= len(columns) - min_answers).select(
-        key, *cells, F.xxhash64(*cells).alias(_HASH)
+        sender, *cells, F.xxhash64(*cells).alias(_HASH)
     )
-    is_shared = (F.min(key) < F.max(key)).alias("is_shared")
+    is_shared = (F.min(sender) < F.max(sender)).alias("is_shared")
     suspects = measure(forms.groupBy(_HASH).agg(is_shared).where("is_shared").select(_HASH))
     different = matching(forms, suspects.by(_HASH)).distinct()
-    members = checkpoint(different.select(key, _identity(cells).alias("answers")))
+    members = checkpoint(different.select(sender, _identity(cells).alias("answers")))
     sets = members.groupBy("answers").agg(
-        F.min(key).alias("first_key"), F.count(key).alias("n_keys")
+        F.min(sender).alias("first_key"), F.count(sender).alias("n_keys")
     )
     return (
         attach(members, measure(sets).by("answers"))
-        .where(F.col(key).isNotNull() & (F.col("n_keys") > 1))
+        .where(named(key).isNotNull() & (F.col("n_keys") > 1))
         .drop("answers")
     )
 
 
-def _identity(cells: Sequence[str]) -> Column:
+def _identity(cells: Sequence[Column]) -> Column:
     """A text that is equal exactly if the cells are, so that nulls too match in a join."""
-    return F.to_json(F.array(*[F.col(cell).cast("string") for cell in cells]))
+    return F.to_json(F.array(*[cell.cast("string") for cell in cells]))

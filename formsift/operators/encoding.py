@@ -86,8 +86,8 @@ def one_hot(
 
 def united_sets(df: DataFrame, key: str, **sets: tuple[Column, ItemLayout]) -> DataFrame:
     """One row per key, with each named set of items united over the key's rows."""
-    packed = df.select(key, *[items.alias(name) for name, (items, _) in sets.items()])
-    return packed.groupBy(key).agg(
+    packed = df.select(named(key), *[items.alias(name) for name, (items, _) in sets.items()])
+    return packed.groupBy(named(key)).agg(
         *[layout.union_agg(name).alias(name) for name, (_, layout) in sets.items()]
     )
 
@@ -113,7 +113,7 @@ def multi_hot(
 
 
 def _sparse_rows(df: DataFrame, key: str, n_slots: int, hot_slots: Column) -> DataFrame:
-    return df.select(key, F.lit(n_slots).alias("n_slots"), hot_slots.alias("hot_slots"))
+    return df.select(named(key), F.lit(n_slots).alias("n_slots"), hot_slots.alias("hot_slots"))
 
 
 def min_max_scaled(column: str, least: float | None, greatest: float | None) -> Column:

@@ -82,6 +82,7 @@ def fill_group_median(df: DataFrame, column: str, keys: Sequence[str]) -> DataFr
     """
     numbers = df.withColumn(column, positive_number(df, column))
     group = [LEVEL, *keys]
-    exact = numbers.groupBy(*keys, column).agg(F.count(column).alias("n_rows")).where("n_rows > 0")
+    n_numbers = F.count(named(column)).alias("n_rows")
+    exact = numbers.groupBy(*map(named, [*keys, column])).agg(n_numbers).where("n_rows > 0")
     counts = histogram(widening_groups(exact, keys), group, column, F.col("n_rows"))
     return attach_nearest(numbers, column, keys, medians(counts, group), "median")

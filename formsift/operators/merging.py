@@ -1,6 +1,7 @@
 """Bringing waves of a survey, and late or corrected submissions, into one table."""
 
 from collections.abc import Sequence
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,8 +37,9 @@ def store_wave(df: DataFrame, wave: str, path: str) -> None:
     aligned = kept.select(
         *[values.get(n, F.lit(None)).cast(kind).alias(n) for n, kind in _WAVE_TYPES.items()]
     )
-    writer = aligned.withColumn("wave", F.lit(wave)).write.partitionBy("wave")
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+    # Writing to the partition's own folder replaces it even if there is no row to write.
+    folder_name = "".join(quote(letter, safe="") if letter.isascii() else letter for letter in wave)
+    aligned.write.parquet(f"{path}/wave={folder_name}", mode="overwrite")
 
 
 def newest_agg(columns: Sequence[str]) -> Column:

@@ -36,11 +36,11 @@ def split_items(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
 
     def items_of(rows: DataFrame) -> DataFrame:
         items = to_long(rows, columns, [key]).withColumn("item", F.explode(pieces("answer")))
-        return items.where(~is_missing("item")).select(key, "column_name", "item")
+        return items.where(~is_missing("item")).select(named(key), "column_name", "item")
 
-    cells = df.select(key, *map(quoted, columns))
+    cells = df.select(*map(named, [key, *columns]))
     # The two filters below stay above the join, so that both read the same broadcast or shuffle.
-    may_repeat = evaluated_once(F.isnotnull("n_rows") | F.isnull(key))
+    may_repeat = evaluated_once(F.isnotnull("n_rows") | named(key).isNull())
     marked = attach(cells, repeated_keys(cells, key).by(key)).withColumn("_may_repeat", may_repeat)
     single, repeated = marked.where("NOT _may_repeat"), marked.where("_may_repeat")
     return items_of(single).union(items_of(repeated).distinct())
@@ -61,7 +61,7 @@ def unlisted_pieces(
         .withColumn("answer", F.explode(parts))
         .where(~is_missing("answer") & ~_is_choice(form, columns, "answer"))
         .groupBy("column_name", "answer")
-        .agg(F.count("*").alias("n_rows"), F.min(key).alias("first_key"))
+        .agg(F.count("*").alias("n_rows"), F.min(named(key)).alias("first_key"))
     )
 
 

@@ -93,7 +93,7 @@ def quartile_outliers(df: DataFrame, key: str, column: str, reach: float = 1.5)
 
     The quartiles are exact: the values at places ceil(n / 4) and ceil(3n / 4).
     """
-    counts = histogram(df.where(F.col(key).isNotNull()), [key], column)
+    counts = histogram(df.where(named(key).isNotNull()), [key], column)
     places = {f"q{no}": F.expr(f"({no} * group_weight + 3) div 4") for no in (1, 3)}
     quartiles = measure(order_statistics(counts, [key], places))
 
@@ -104,7 +104,7 @@ def quartile_outliers(df: DataFrame, key: str, column: str, reach: float = 1.5)
     n_kept = weight - n_low - n_high
     return (
         attach(counts.table, quartiles.by(key))
-        .groupBy(key)
+        .groupBy(named(key))
         .agg(
             F.sum(weight).alias("n_rows"),
             F.max("q1").alias("q1"),
@@ -123,7 +123,7 @@ def inflation_factors(df: DataFrame, key: str, column: str, factors: Sequence[in
     That is the greatest of the factors that leaves more than half the median when the value is
     divided by it, or else 1. Rows without a key have no median, so their factor is 1.
     """
-    counts = histogram(df.where(F.col(key).isNotNull()), [key], column)
+    counts = histogram(df.where(named(key).isNotNull()), [key], column)
     fitting = [
         F.when(named(column) / factor > F.col("median") / 2, factor)
         for factor in sorted(factors, reverse=True)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formsift.functions.missing import MISSING_TOKENS, answer_or_null, is_missing
+from formsift.functions.sql import named
 from formsift.operators.backoff import LEVEL, attach_nearest, widening_groups
 from formsift.operators.imputation import drop_missing
 from formsift.operators.lookups import Lookup, attach
@@ -21,16 +22,17 @@ PEER_ANSWER = "peer_answer"
 def _votes(df: DataFrame, column: str, keys: Sequence[str], tokens: Sequence[str]) -> DataFrame:
     """Rows per group and answer. A group's gaps are counted under a null answer."""
     answer = answer_or_null(column, tokens).alias("answer")
-    return df.groupBy(*keys, answer).agg(F.count("*").alias("n"))
+    return df.groupBy(*map(named, keys), answer).agg(F.count("*").alias("n"))
 
 
 def _winners(votes: DataFrame, keys: Sequence[str]) -> DataFrame:
     def given(sql: str) -> str:
         return f"{sql} FILTER (WHERE answer IS NOT NULL)"
 
+    group = [named(key) for key in keys]
     # Picking a text is a sort-based aggregate. Led by a hash, the sort seldom compares strings.
     return (
-        votes.groupBy(F.xxhash64(*keys), *keys)
+        votes.groupBy(F.xxhash64(*group), *group)
         .agg(
             F.expr(given("min(struct(-n AS lack, answer))")).alias("first"),
             F.expr(given("max(struct(n, answer))")).alias("last"),
@@ -39,7 +41,7 @@ def _winners(votes: DataFrame, keys: Sequence[str]) -> DataFrame:
         )
         .where("first IS NOT NULL")
         .select(
-            *keys,
+            *group,
             F.col("first.answer").alias(PEER_ANSWER),
             F.expr("-first.lack").alias("n_votes"),
             "n_donors",
@@ -77,10 +79,11 @@ def fill_with_backoff(df: DataFrame, column: str, keys: Sequence[str]) -> DataFr
     """
     votes = (
         widening_groups(_votes(df, column, keys, MISSING_TOKENS), keys)
-        .groupBy(LEVEL, *keys, "answer")
+        .groupBy(LEVEL, *map(named, keys), "answer")
         .agg(F.sum("n").alias("n"))
     )
-    modes = _winners(votes, [LEVEL, *keys]).where("has_gaps").select(LEVEL, *keys, PEER_ANSWER)
+    needed = _winners(votes, [LEVEL, *keys]).where("has_gaps")
+    modes = needed.select(LEVEL, *map(named, keys), PEER_ANSWER)
     rows = df.withColumn(column, answer_or_null(column))
     return attach_nearest(rows, column, keys, modes, PEER_ANSWER)
 
@@ -93,21 +96,21 @@ def leave_one_out_accuracy(df: DataFrame, column: str, keys: Sequence[str], by:
     """
     votes = _votes(drop_missing(df, [*keys, column]), column, keys, MISSING_TOKENS)
     group = ["_hash", *keys]
-    hashed = votes.withColumn("_hash", F.xxhash64(*keys))
+    hashed = votes.withColumn("_hash", F.xxhash64(*map(named, keys)))
     leaders = top_per_group(hashed, group, [F.desc("n"), "answer"], 2)
-    duels = leaders.groupBy(*group).agg(
+    duels = leaders.groupBy(*map(named, group)).agg(
         F.expr("max(n) AS n_winning"),
         F.expr("sum(n) = 1 AS is_alone"),
         F.expr("min_by(place, struct(int(place = 1) - n, answer)) = 1 AS still_wins"),
     )
     outcomes = duels.select(
-        by,
+        named(by),
         F.expr("bigint(is_alone) AS n_alone"),
         F.expr("IF(still_wins AND NOT is_alone, n_winning, 0) AS n_right"),
     )
     return (
-        outcomes.unionByName(votes.select(by, "n"), allowMissingColumns=True)
-        .groupBy(by)
+        outcomes.unionByName(votes.select(named(by), "n"), allowMissingColumns=True)
+        .groupBy(named(by))
         .agg(
             F.expr("sum(n) AS n_rows"),
             F.expr("sum(n) - sum(n_alone) AS n_guessed"),

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from formsift.functions.sql import named
 from formsift.operators.lookups import Measured, measure
 from formsift.sources.storage import checkpoint
 
@@ -18,7 +19,7 @@ def top_per_group(
 
     Spark applies the limit before the shuffle too, so a large group sends n rows per task.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(*map(named, keys)).orderBy(*order))
     return df.withColumn("place", place).where(F.col("place") <= n)
 
 
@@ -34,11 +35,12 @@ def running_totals(
     if measured.is_small:
         return _totals_within(measured.table, keys, order, weight)
 
+    group = [named(key) for key in keys]
     # The cuts come from a sample. The checkpoint makes both uses below see the same ones.
-    ranges = measured.table.repartitionByRange(*keys, *order)
+    ranges = measured.table.repartitionByRange(*group, *order)
     sliced = checkpoint(ranges.withColumn(_SLICE, F.spark_partition_id()))
-    part = F.struct(*keys, _SLICE).alias("_part")
-    parts = sliced.groupBy(*keys, _SLICE).agg(F.sum(weight).alias("part_weight"))
+    part = F.struct(*group, _SLICE).alias("_part")
+    parts = sliced.groupBy(*group, _SLICE).agg(F.sum(weight).alias("part_weight"))
     # At most two groups reach beyond a slice, so this has at most two rows per partition.
     offsets = (
         _totals_within(parts, keys, [_SLICE], F.col("part_weight"))
@@ -58,7 +60,7 @@ def running_totals(
 def _totals_within(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], weight: Column
 ) -> DataFrame:
-    window = Window.partitionBy(*keys).orderBy(*order)
+    window = Window.partitionBy(*map(named, keys)).orderBy(*order)
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     total = F.sum(weight)
@@ -74,8 +76,8 @@ def histogram(
 
     With `weight`, a row stands for that many rows.
     """
-    n_rows = F.sum(F.when(F.col(column).isNotNull(), 1 if weight is None else weight))
-    counts = df.groupBy(*keys, F.col(column).alias("value")).agg(n_rows.alias("n_rows"))
+    n_rows = F.sum(F.when(named(column).isNotNull(), 1 if weight is None else weight))
+    counts = df.groupBy(*map(named, keys), named(column).alias("value")).agg(n_rows.alias("n_rows"))
     return measure(counts.where("n_rows > 0"))
 
 
@@ -104,7 +106,7 @@ def order_statistics(
     """
     ranked = running_totals(counts, keys, ["value"], F.col("n_rows"))
     reached = F.col("weight_before") + F.col("n_rows")
-    return ranked.groupBy(*keys).agg(
+    return ranked.groupBy(*map(named, keys)).agg(
         *[F.min(F.when(reached >= at, F.col("value"))).alias(name) for name, at in places.items()]
     )
 
@@ -113,4 +115,4 @@ def medians(counts: Measured, keys: Sequence[str]) -> DataFrame:
     """The exact `median` of each group of a `histogram`."""
     middle = {"low": F.expr("(group_weight + 1) div 2"), "high": F.expr("group_weight div 2 + 1")}
     median = F.expr("low / 2 + high / 2").alias("median")
-    return order_statistics(counts, keys, middle).select(*keys, median)
+    return order_statistics(counts, keys, middle).select(*map(named, keys), median)

@@ -2,18 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formsift.functions.missing import is_missing
-from formsift.functions.sql import quoted
+from formsift.functions.sql import named, quoted
 from formsift.operators.columns import column_list, to_long
 
 # Sketches are merged in this many groups first, so that no task merges those of all tasks.
 _MERGE_GROUPS = 256
 
 
-def _merge_group():
+def _merge_group() -> Column:
     return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
 
 
@@ -30,7 +30,7 @@ def distinct_estimates(df: DataFrame, precision: int = 14) -> DataFrame:
         hashed.select("*", _merge_group())
         .groupBy("merge_group")
         .agg(*[F.expr(part).alias(name) for part, name in zip(parts, df.columns)])
-        .unpivot([], names, "column_name", "part")
+        .unpivot("merge_group", None, "column_name", "part")
     )
     estimate = F.hll_sketch_estimate(F.hll_union_agg("part.sketch"))
     return (
@@ -50,14 +50,14 @@ def percentile_estimates(
     Nulls are ignored.
     """
     fractions = [percentile / 100 for percentile in percentiles]
-    values = F.percentile_approx(column, fractions, int(1 / rank_error))
+    values = F.percentile_approx(named(column), fractions, int(1 / rank_error))
     return (
-        df.groupBy(key)
-        .agg(F.count(column).alias("n_rows"), values.alias(column))
+        df.groupBy(named(key))
+        .agg(F.count(named(column)).alias("n_rows"), values.alias("value"))
         .where("n_rows > 0")
         .withColumn("percentile_no", F.lit(list(percentiles)))
-        .select(key, "n_rows", F.inline(F.arrays_zip("percentile_no", column)))
-        .select(key, "percentile_no", "n_rows", column)
+        .select(named(key), "n_rows", F.inline(F.arrays_zip("percentile_no", "value")))
+        .select(named(key), "percentile_no", "n_rows", F.col("value").alias(column))
     )
 
 

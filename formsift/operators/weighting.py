@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formsift.form import Form
-from formsift.functions.sql import constant
+from formsift.functions.sql import constant, named
 from formsift.reporting import warn
 
 # The counts are fetched, so the number of combinations that the form allows is checked first.
@@ -53,7 +53,7 @@ class Raking:
         counts = (
             sample.select(*answers, F.lit(True).alias("_sampled"))
             .union(population.select(*answers, F.lit(False)))
-            .groupBy(*columns)
+            .groupBy(*map(named, columns))
             .agg(F.count_if("_sampled"), F.count_if(~F.col("_sampled")))
             .toArrow()
         )

@@ -8,8 +8,16 @@ import pytest
 from pyspark.sql import SparkSession
 
 from formsift.operators.lookups import SMALL_TABLE_SETTING
+from formsift.sources.storage import SHARED_FOLDER_SETTING
 from tests import awkward
-from tests.support import settings, write_tables
+from tests.support import write_tables
+
+# The tests run thousands of tiny queries, so compiling takes most of their time.
+_QUICK_START = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "3000",
+}
 
 
 @pytest.fixture(scope="session")
@@ -21,28 +29,28 @@ def spark(tmp_path_factory):
             SparkSession.builder.master("local[*]")
             .config("spark.sql.shuffle.partitions", "8")
             .config("spark.sql.session.timeZone", "Asia/Kolkata")
-            .config("spark.checkpoint.dir", str(home / "shared"))
-            .config("spark.driver.memory", "3g")
+            .config("spark.driver.memory", "4g")
             .config("spark.ui.enabled", "false")
             .config("spark.ui.showConsoleProgress", "false")
+            .config(map=_QUICK_START)
             .getOrCreate()
         )
+    if not session.conf.get(SHARED_FOLDER_SETTING, None):
+        session.sparkContext.setCheckpointDir(str(home / "shared"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
 
-@pytest.fixture
-def nothing_is_small(spark):
-    """Make operators take the paths for large tables, with several partitions per shuffle."""
-    changed = {
-        SMALL_TABLE_SETTING: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
-    }
-    with settings(spark, changed):
-        yield
+@pytest.fixture(scope="session")
+def spark_at_scale(spark):
+    """A session in which no table counts as small, and shuffles keep all their partitions."""
+    session = spark.newSession()
+    session.conf.set(SMALL_TABLE_SETTING, "0")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    return session
 
 
 @pytest.fixture(scope="session")

@@ -1,7 +1,8 @@
 """Building small data folders, and comparing results."""
 
 import math
-from contextlib import contextmanager
+import re
+from collections import defaultdict
 from datetime import datetime
 from pathlib import Path
 
@@ -55,7 +56,10 @@ SCHEMAS = {
 def write_rows(file: Path, table: str, rows: list[dict]) -> None:
     """Write rows with a table's schema. Columns that a row doesn't name are null."""
     file.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, SCHEMAS[table]), file)
+    # A running stream mustn't see the file before it is whole.
+    draft = file.with_name(f".{file.name}")
+    pq.write_table(pa.Table.from_pylist(rows, SCHEMAS[table]), draft)
+    draft.rename(file)
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
@@ -122,13 +126,29 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return sorted(map(tuple, df.collect()), key=lambda row: [(v is not None, v) for v in row])
 
 
-@contextmanager
-def settings(spark, changed: dict[str, str]):
-    """Change session settings for a while."""
-    for name, value in changed.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in changed:
-            spark.conf.unset(name)
+def is_gap(cell: str | None) -> bool:
+    """The cleaning's test for a missing answer, in plain Python."""
+    return cell is None or cell.strip(" ").lower() in ("", "na")
+
+
+def valid_salary(cell: str | None) -> float | None:
+    """A salary text as a finite number above zero, in plain Python."""
+    is_number = cell and re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", cell)
+    return float(cell) if is_number and 0 < float(cell) < math.inf else None
+
+
+def read_choices(data_dir: str) -> dict[str, set[str]]:
+    """The choices of each question."""
+    offered = defaultdict(set)
+    for row in read_rows(data_dir, "answer_choices"):
+        offered[row["column_name"]].add(row["choice"])
+    return offered
+
+
+def choice_rows(**choices: list[str]) -> list[dict]:
+    """The table of a form with these choices."""
+    numbered = [(name, *entry) for name, some in choices.items() for entry in enumerate(some, 1)]
+    return [
+        {"choice_id": choice_id, "column_name": name, "choice_no": number, "choice": choice}
+        for choice_id, (name, number, choice) in enumerate(numbered)
+    ]

@@ -1,6 +1,7 @@
 """Every job whose result SQL can state is compared with that SQL, on four kinds of input."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -15,14 +16,17 @@ STATEMENTS = {
 
 # One job for each way of using a measured table or of counting across batches.
 SIZE_DEPENDENT = [
-    "impute_survey",
+    "clean_survey",
     "merge_feed_into_survey",
     "duplicate_audit",
     "duplicate_respondents",
     "resubmitted_answers",
+    "careless_responses",
     "fill_language_with_backoff",
     "fill_salary_group_median",
     "salary_outliers_by_country",
+    "salary_sigma_clipping",
+    "repair_salary_units",
     "split_multi_value_answers",
     "standardize_answers",
     "category_index",
@@ -33,26 +37,30 @@ SIZE_DEPENDENT = [
     "stream_clean_submissions",
 ]
 
-
-def check(spark, name: str, data_dir: str) -> None:
-    assert_same_rows(JOBS[name](spark, data_dir), run_sql(data_dir, STATEMENTS[name]))
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+CASES = [
+    *[(name, "sample_dir", "spark") for name in STATEMENTS],
+    *[(name, "awkward_dir", "spark") for name in STATEMENTS],
+    *[(name, "empty_dir", "spark") for name in STATEMENTS],
+    *[(name, "awkward_dir", "spark_at_scale") for name in SIZE_DEPENDENT],
+]
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+def compare(name: str, data_dir: str, spark) -> None:
+    assert_same_rows(JOBS[name](spark, data_dir), run_sql(data_dir, STATEMENTS[name]))
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_without_rows(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.fixture(scope="module")
+def comparisons(request):
+    """The selected cases, run four at a time: one job on a small table leaves most cores idle."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            case: pool.submit(compare, case[0], *map(request.getfixturevalue, case[1:]))
+            for case in (item.callspec.params["case"] for item in selected)
+        }
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_when_nothing_is_small(spark, awkward_dir, nothing_is_small, name):
-    check(spark, name, awkward_dir)
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_job_matches_sql(comparisons, case):
+    comparisons[case].result()
