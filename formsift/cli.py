@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from formsift.operators.cleaning import CleaningRules
 from formsift.plans import (
     audits,
     backgrounds,
@@ -19,6 +20,7 @@ from formsift.plans import (
     technologies,
     waves,
 )
+from formsift.sources.storage import Files
 from formsift.sources.tables import write_table
 
 _MODULES = (
@@ -53,7 +55,8 @@ def _parser() -> argparse.ArgumentParser:
 
     clean = commands.add_parser("clean", help="clean a raw CSV export")
     clean.add_argument("source", help="CSV file, folder or glob")
-    clean.add_argument("target", help="folder for the cleaned CSV; its content is replaced")
+    clean.add_argument("target", help="folder for the cleaned CSV; earlier output is replaced")
+    clean.add_argument("--rules", metavar="FILE", help="JSON with the cleaning rules to change")
     for command in (overview, clean):
         command.add_argument("--multi-line", action="store_true", help="quoted fields span lines")
 
@@ -77,7 +80,8 @@ def _execute(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.command == "overview":
         return files.csv_overview(spark, args.source, args.multi_line)
     if args.command == "clean":
-        return files.clean_csv(spark, args.source, args.target, multi_line=args.multi_line)
+        rules = CleaningRules(**Files(spark).read_json(args.rules)) if args.rules else None
+        return files.clean_csv(spark, args.source, args.target, rules, args.multi_line)
     return files.gather_shards(spark, args.folder, args.file)
 
 

@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 from formsift.form import Form
 from formsift.functions.numbers import positive_number
 from formsift.functions.sql import constant
-from formsift.operators.columns import to_long
-from formsift.operators.multi_value import EVERYBODY
 from formsift.sources.storage import checkpoint
 
 # Every effect is shrunk as if this many more rows had shown none, which steadies rare choices.
@@ -221,55 +219,3 @@ def _redrawer(sizes: Sequence[int], chains: Sequence[tuple], noise: np.ndarray):
         return pa.StructArray.from_arrays([lists, stated_residuals], ["values", "residual"])
 
     return redraw
-
-
-def pool_mean_salaries(imputed: DataFrame, by: Sequence[str], level: float = 0.95) -> DataFrame:
-    """Rubin's rules for the mean salary of everybody, and of each answer to the `by` columns.
-
-    n_rows and n_filled are averages over the imputations, because gaps in a `by` column move rows
-    between groups. missing_information is the share of the variance that the gaps cause.
-    """
-    per_imputation = (
-        to_long(
-            imputed.withColumn(EVERYBODY, F.lit(EVERYBODY)),
-            [EVERYBODY, *by],
-            ["imputation_no", "salary", "salary_was_filled"],
-        )
-        .where("answer IS NOT NULL AND salary IS NOT NULL")
-        .groupBy("column_name", "answer", "imputation_no")
-        .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr("count_if(salary_was_filled) AS n_filled"),
-            F.expr("avg(salary) AS estimate"),
-            F.expr("var_samp(salary) / count(*) AS variance"),
-        )
-    )
-    pooled = per_imputation.groupBy("column_name", "answer").agg(
-        F.expr("int(count(*)) AS n_imputations"),
-        F.expr("avg(n_rows) AS n_rows"),
-        F.expr("avg(n_filled) AS n_filled"),
-        F.expr("avg(estimate) AS mean_salary"),
-        F.expr("avg(variance) AS within"),
-        F.expr("var_samp(estimate) * (1 + 1 / count(*)) AS between"),
-    )
-    variance = F.col("within") + F.col("between")
-    from_gaps = F.try_divide("between", variance)
-    inverse_dof = F.coalesce(F.try_divide(from_gaps**2, F.col("n_imputations") - 1), F.lit(0.0))
-    margin = _student_quantile((1 + level) / 2, inverse_dof) * F.sqrt(variance)
-    return pooled.withColumns(
-        {
-            "std_error": F.sqrt(variance),
-            "ci_low": F.col("mean_salary") - margin,
-            "ci_high": F.col("mean_salary") + margin,
-            "missing_information": from_gaps,
-        }
-    ).drop("within", "between")
-
-
-def _student_quantile(chance: float, inverse_dof: Column) -> Column:
-    """Fisher's expansion of a quantile of Student's t in powers of 1 / degrees of freedom."""
-    z = NormalDist().inv_cdf(chance)
-    first = (z**3 + z) / 4
-    second = (5 * z**5 + 16 * z**3 + 3 * z) / 96
-    third = (3 * z**7 + 19 * z**5 + 17 * z**3 - 15 * z) / 384
-    return z + inverse_dof * (first + inverse_dof * (second + inverse_dof * third))

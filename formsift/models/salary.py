@@ -7,13 +7,14 @@ logarithm. That also keeps the few wildly overstated salaries from dominating th
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formsift.functions.numbers import positive_number
 from formsift.functions.sql import evaluated_once, quoted, text_literal
+from formsift.operators.profiling import top_values
 from formsift.questionnaire import ANSWER_COLUMNS, RESPONDENT, SALARY
 
 PREDICTORS = tuple(name for name in ANSWER_COLUMNS if name != SALARY)
@@ -43,8 +44,10 @@ def salary_examples(responses: DataFrame, predictors: Sequence[str] = PREDICTORS
 
 def fit_salary_model(examples: DataFrame, penalty: float = 0.01) -> PipelineModel:
     """Learn the commonest terms and their effects. Unknown terms later have no effect."""
+    commonest = top_values(examples.select(F.explode("terms").alias("term")), "term", MAX_TERMS)
+    vocabulary = [row.term for row in commonest.collect()]
     stages = [
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS, binary=True),
+        CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True),
         LinearRegression(labelCol="log_salary", regParam=penalty, solver="normal"),
     ]
     return Pipeline(stages=stages).fit(examples.withColumn("log_salary", F.log("salary")))

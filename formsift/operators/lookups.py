@@ -6,21 +6,22 @@ shuffle in which the hot keys are spread over many tasks.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from formsift.functions.sql import quoted
+from formsift.functions.sql import evaluated_once, named, quoted
 from formsift.operators.columns import text_columns
+from formsift.operators.sketches import heavy_hitters
 from formsift.sources.storage import checkpoint
 
 # A table below this size may be broadcast, or sorted by a single task.
 SMALL_TABLE_SETTING = "spark.formsift.smallTableBytes"
 DEFAULT_SMALL_TABLE_BYTES = 64 << 20
 
-# A key with more than this share of the rows is hot. So at most 1,000 keys are.
+# A key with about this share of the rows or more is hot. So at most 2,000 keys are.
 _HOT_SHARE = 0.001
 _MAX_SALTS = 1024
 _SALT = "_salt"
@@ -88,9 +89,14 @@ def matching(rows: DataFrame, lookup: Lookup) -> DataFrame:
     return _join(rows, [lookup], "left_semi")
 
 
-def not_matching(rows: DataFrame, lookup: Lookup) -> DataFrame:
-    """The rows whose key isn't in the lookup."""
-    return _join(rows, [lookup], "left_anti")
+def divide(rows: DataFrame, lookup: Lookup) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is in the lookup, and the others."""
+    keys = lookup.table.select(*map(named, lookup.keys), F.lit(True).alias("_is_key"))
+    # The two filters stay above the join, so that both parts read the same broadcast or shuffle.
+    marked = attach(rows, replace(lookup, table=keys)).select(
+        *map(named, rows.columns), evaluated_once(F.isnotnull("_is_key")).alias("_found")
+    )
+    return marked.where("_found").drop("_found"), marked.where("NOT _found").drop("_found")
 
 
 def _join(rows: DataFrame, lookups: Sequence[Lookup], how: str) -> DataFrame:
@@ -110,17 +116,18 @@ def _hot_key_tests(
 ) -> dict[tuple[str, ...], Column]:
     """For each set of key columns, a test that holds for all its hot values and few others.
 
-    One pass over the key columns finds them with a sketch of fixed size, without a shuffle.
+    One pass over the key columns finds them with a sketch of fixed size.
     """
     if not key_sets:
         return {}
     hashes = [f"xxhash64({', '.join(map(quoted, keys))})" for keys in key_sets]
-    hashed = rows.selectExpr(*[f"{key_hash} AS key_{at}" for at, key_hash in enumerate(hashes)])
-    frequent = hashed.freqItems(hashed.columns, _HOT_SHARE).first()
-    return {
-        keys: F.expr(f"{key_hash} IN ({', '.join(f'{n}L' for n in hot)})" if hot else "false")
-        for keys, key_hash, hot in zip(key_sets, hashes, frequent)
-    }
+    hashed = rows.selectExpr(f"posexplode(array({', '.join(hashes)})) AS (column_name, answer)")
+    frequent = heavy_hitters(hashed, _HOT_SHARE, _HOT_SHARE / 2).collect()
+    tests = {}
+    for at, keys in enumerate(key_sets):
+        hot = ", ".join(f"{row.answer}L" for row in frequent if row.column_name == at)
+        tests[keys] = F.expr(f"{hashes[at]} IN ({hot})" if hot else "false")
+    return tests
 
 
 def _salted_join(rows: DataFrame, lookup: Lookup, is_hot: Column, how: str) -> DataFrame:

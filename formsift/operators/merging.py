@@ -10,7 +10,7 @@ from formsift.functions.missing import answer_or_null
 from formsift.functions.numbers import finite_number
 from formsift.functions.sql import quoted
 from formsift.operators.columns import select_existing
-from formsift.operators.lookups import measure, not_matching
+from formsift.operators.lookups import divide, measure
 from formsift.operators.profiling import per_column
 from formsift.questionnaire import (
     ANSWER_COLUMNS,
@@ -91,15 +91,16 @@ def merge_submissions(table: DataFrame, feed: DataFrame) -> DataFrame:
     respondents or 'inserted' a new one. The table remembers which submission a row came from, so
     feeds can be merged in any order and any number of times.
     """
-    submission = [RESPONDENT, *SUBMISSION_ORDER, *ANSWER_COLUMNS]
-    is_kept = F.col("origin") == "kept"
-    candidates = feed.select(*submission).union(table.where(~is_kept).select(*submission))
     senders = measure(feed.select(RESPONDENT).distinct())
-    # Both sides of this join have one row per respondent, so it has no hot key.
-    surveyed = table.where("origin != 'inserted'").select(RESPONDENT).distinct()
+    revised, untouched = divide(table, senders.by(RESPONDENT))
+    arrived = feed.withColumn("origin", F.lit("inserted")).select(*table.columns)
+    # A kept row has no time of arrival, so it loses against every submission.
     merged = (
-        newest_submissions(candidates, ANSWER_COLUMNS)
-        .join(surveyed.withColumn("origin", F.lit("updated")), RESPONDENT, "left")
-        .fillna({"origin": "inserted"})
+        arrived.union(revised)
+        .groupBy(RESPONDENT)
+        .agg(
+            newest_agg(ANSWER_COLUMNS).alias("newest"),
+            F.expr("IF(bool_and(origin = 'inserted'), 'inserted', 'updated')").alias("origin"),
+        )
     )
-    return not_matching(table.where(is_kept), senders.by(RESPONDENT)).unionByName(merged)
+    return untouched.unionByName(merged.select(RESPONDENT, "newest.*", "origin"))

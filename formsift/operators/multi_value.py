@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from formsift.form import Form
 from formsift.functions.items import ItemLayout, pieces
 from formsift.functions.missing import is_missing
-from formsift.functions.sql import evaluated_once, named, quoted, text_list
+from formsift.functions.sql import named, quoted, text_list
 from formsift.operators.columns import to_long
 from formsift.operators.cooccurrence import Crossing, pair_counts
 from formsift.operators.duplicates import repeated_keys
-from formsift.operators.lookups import attach
+from formsift.operators.lookups import divide
 
 EVERYBODY = "(all)"
 
@@ -39,11 +39,10 @@ def split_items(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
         return items.where(~is_missing("item")).select(named(key), "column_name", "item")
 
     cells = df.select(*map(named, [key, *columns]))
-    # The two filters below stay above the join, so that both read the same broadcast or shuffle.
-    may_repeat = evaluated_once(F.isnotnull("n_rows") | named(key).isNull())
-    marked = attach(cells, repeated_keys(cells, key).by(key)).withColumn("_may_repeat", may_repeat)
-    single, repeated = marked.where("NOT _may_repeat"), marked.where("_may_repeat")
-    return items_of(single).union(items_of(repeated).distinct())
+    has_key = named(key).isNotNull()
+    repeated, single = divide(cells.where(has_key), repeated_keys(cells, key).by(key))
+    may_repeat = items_of(repeated.union(cells.where(~has_key)))
+    return items_of(single).union(may_repeat.distinct())
 
 
 def unlisted_pieces(

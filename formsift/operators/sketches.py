@@ -69,13 +69,16 @@ def frequent_answers(
     A count_estimate is off by less than `error * n_answered`. So every answer with a share of
     `min_share + error` is reported, and none with less than `min_share - error`.
     """
+    return heavy_hitters(to_long(df, columns).where(~is_missing("answer")), min_share, error)
+
+
+def heavy_hitters(cells: DataFrame, min_share: float, error: float) -> DataFrame:
+    """As `frequent_answers`, for a table of column_name and a non-null text or number `answer`."""
     # The sketch's error is below 3.5 / counters of the cells that it has seen.
     n_counters = int(3.5 / error) + 1
     n_reported = int(1 / (min_share - error)) + 1
     return (
-        to_long(df, columns)
-        .where(~is_missing("answer"))
-        .select("*", _merge_group())
+        cells.select("*", _merge_group())
         .groupBy("column_name", "merge_group")
         .agg(
             F.count("*").alias("n_answered"),

@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formsift.concurrency import run_together
 from formsift.functions.numbers import whole_number
 from formsift.functions.sql import named
 from formsift.operators.cleaning import CleaningRules
@@ -175,25 +174,23 @@ def csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
 def load_csv_with_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the raw export into the typed table `records`, and its bad lines into `quarantine`.
+    """Load the raw export under its declared schema, and set aside the lines that don't fit.
 
-    Both tables are replaced, so a second run adds nothing. The result has a row for every line.
+    One pass writes the typed records to `lines/kind=records`, and the other lines, with their text
+    and their `status` as the reason, to `lines/kind=quarantine`. Both name each row's file and
+    line, and both are replaced, so a second run adds nothing. The result has a row for every line.
     """
-    folder = output_folder(spark, "checked-load", output_dir)
     archive = read_table(spark, data_dir, "raw_csv_lines")
     lines = archive.where("line_no > 1 AND trim(line_text) != ''")
-    checked = check_lines(lines, EXPORT_TYPES, required=[RESPONDENT])
     is_ok = F.col("status") == ACCEPTED
-    good = checked.where(is_ok).select("line_id", *EXPORT_TYPES)
-    bad = checked.where(~is_ok).select(*lines.columns, F.col("status").alias("reason"))
-    records, quarantine = run_together(
-        spark,
-        lambda: write_table(good, f"{folder}/records"),
-        lambda: write_table(bad, f"{folder}/quarantine"),
-    )
-    return records.select("line_id", F.lit(ACCEPTED).alias("status"), *EXPORT_TYPES).unionByName(
-        quarantine.selectExpr("line_id", "reason AS status"), allowMissingColumns=True
+    sorted_out = check_lines(lines, EXPORT_TYPES, required=[RESPONDENT]).withColumns(
+        {
+            "kind": F.when(is_ok, "records").otherwise("quarantine"),
+            "line_text": F.when(~is_ok, F.col("line_text")),
+        }
     )
+    path = f"{output_folder(spark, 'checked-load', output_dir)}/lines"
+    return write_table(sorted_out, path, ["kind"]).select("line_id", "status", *EXPORT_TYPES)
 
 
 def load_uploads_by_header(

@@ -13,7 +13,8 @@ from formsift.concurrency import run_together
 from formsift.models import recommender, roles
 from formsift.models.folds import is_held_out
 from formsift.models.linear import Counts, LinearModel
-from formsift.models.multiple_imputation import impute, pool_mean_salaries
+from formsift.models.multiple_imputation import impute
+from formsift.models.pooling import pool_mean_salaries
 from formsift.models.recommender import Wishes
 from formsift.models.roles import RoleProfiles
 from formsift.models.salary import fit_salary_model, predict_salaries, salary_examples
@@ -148,15 +149,15 @@ def recommend_next_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_salary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the salary model, store it as the MLlib pipeline `model`, and predict held-out rows."""
     examples = salary_examples(read_responses(spark, data_dir))
-    training, held_out = measure(examples.where(~is_held_out())), examples.where(is_held_out())
-    if not training.n_rows:
+    training, held_out = examples.where(~is_held_out()), examples.where(is_held_out())
+    median = training.agg(F.percentile_approx("salary", 0.5)).first()[0]
+    if median is None:
         warn("There is no salary to learn from, so no model is stored and all predictions are 1")
         return held_out.select(RESPONDENT, "salary", F.lit(1.0).alias("predicted_salary"))
-    model = fit_salary_model(training.table)
+    model = fit_salary_model(training)
     path = f"{output_folder(spark, 'salary-model', output_dir)}/model"
 
     def judge() -> DataFrame:
-        median = training.table.agg(F.percentile_approx("salary", 0.5)).first()[0]
         predictions = checkpoint(predict_salaries(model, held_out))
         errors = [F.abs(F.col("salary") - guess) for guess in (F.col("predicted_salary"), median)]
         medians = predictions.agg(*[F.percentile_approx(error, 0.5) for error in errors]).first()

@@ -73,6 +73,19 @@ class Files:
         system, path = self._locate(location)
         return system.exists(path) and system.getFileStatus(path).isFile()
 
+    def paths(self, pattern: str) -> list[str]:
+        """The paths that a glob matches, sorted. They leave the JVM as one text, however many."""
+        system, path = self._locate(pattern)
+        found = self._hadoop.fs.FileUtil.stat2Paths(system.globStatus(path))
+        if not found:
+            return []
+        # Py4J doesn't pass an array of paths where Java takes an array of objects.
+        java = self._gateway.jvm.java
+        objects = self._gateway.new_array(java.lang.Object, len(found))
+        java.lang.System.arraycopy(found, 0, objects, 0, len(found))
+        listed = java.util.Arrays.asList(objects)
+        return sorted(self._hadoop.util.StringUtils.join("\n", listed).split("\n"))
+
     def sizes(self, pattern: str) -> dict[str, int]:
         """The paths that a glob matches, sorted, with their lengths in bytes."""
         system, path = self._locate(pattern)

@@ -11,29 +11,31 @@ from pyspark.sql.types import StructType
 from formsift.sources.storage import Files
 
 _MARKER = "_COMMITTED"
-_LAYER = "_layer"
 
-# After this many folders of upserts the next one rewrites the table, which keeps reads short.
-MAX_CHANGE_FOLDERS = 8
+# This many folders of upserts are merged into one, as many of those into one again, and so on. So
+# a table is read from few folders, and a row is rewritten only a few times however long it lives.
+MERGE_FACTOR = 8
 
 
 def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
-class _Version(NamedTuple):
-    number: int
-    is_snapshot: bool
+class _Layer(NamedTuple):
+    """A folder that stands for the versions from `first` to `last`."""
+
+    first: int
+    last: int
     folder: str
 
 
 class VersionedTable:
     """Each version is a folder that counts once a marker file has been put into it.
 
-    A version holds either the whole table or the rows that were added. With `keys`, an added row
-    takes the place of an earlier row with the same key. Writing a version number again changes
-    nothing, which makes a replayed micro-batch harmless. There may be one writer at a time.
-    Folders before the last snapshot are no longer read and may be expired by their owner.
+    With `keys`, an added row takes the place of an earlier row with the same key. Writing a version
+    number again changes nothing, which makes a replayed micro-batch harmless. There may be one
+    writer at a time. A folder's name tells which versions it stands for; the earlier folders of
+    those versions may be expired by their owner once a further version has been written.
     """
 
     def __init__(
@@ -45,20 +47,10 @@ class VersionedTable:
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._keys = list(keys)
 
-    def _live_versions(self, before: int | None = None) -> list[_Version]:
-        versions = []
-        for marker in self._files.sizes(f"{self._path}/*/{_MARKER}"):
-            folder = marker.removesuffix(f"/{_MARKER}")
-            number, kind = folder.rpartition("/")[2].split("-")
-            if before is None or int(number) < before:
-                versions.append(_Version(int(number), kind == "snapshot", folder))
-        start = max((at for at, version in enumerate(versions) if version.is_snapshot), default=0)
-        return versions[start:]
-
     def next_version(self) -> int:
         """The number after the last finished version; 0 if the table is new."""
-        versions = self._live_versions()
-        return versions[-1].number + 1 if versions else 0
+        layers = self._layers()
+        return layers[-1].last + 1 if layers else 0
 
     def read(
         self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] = _unchanged
@@ -68,41 +60,59 @@ class VersionedTable:
         `narrow` may pick rows by their keys. It is applied before replaced rows are sorted out,
         so that only the picked keys are shuffled.
         """
-        reader = self._spark.read.schema(self._schema)
-        folders = [version.folder for version in self._live_versions(before)]
-        if self._keys and len(folders) > 1:
-            return self._newest(narrow(self._stack([reader.parquet(name) for name in folders])))
-        return narrow(reader.parquet(*folders))
+        layers = self._layers(before)
+        if self._keys and len(layers) > 1:
+            return self._newest([self._rows_of(layer) for layer in layers], narrow)
+        return narrow(self._rows_of(*layers))
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make these rows the whole table."""
-        self._write(rows, version, "snapshot")
+        self._write(rows, 0, version)
 
     def add(self, rows: DataFrame, version: int) -> None:
         """Append rows, or upsert them if the table has keys. They must be unique by key."""
-        earlier = self._live_versions(before=version) if self._keys else []
-        if len(earlier) > MAX_CHANGE_FOLDERS:
-            reader = self._spark.read.schema(self._schema)
-            layers = [*(reader.parquet(layer.folder) for layer in earlier), rows]
-            self.replace(self._newest(self._stack(layers)), version)
+        span = 1
+        while self._keys and (version + 1) % (span * MERGE_FACTOR) == 0:
+            span *= MERGE_FACTOR
+        earlier = self._layers(before=version) if span > 1 else []
+        absorbed = [layer for layer in earlier if layer.last > version - span]
+        if absorbed:
+            merged = self._newest([*map(self._rows_of, absorbed), rows])
+            self._write(merged, absorbed[0].first, version)
         else:
-            self._write(rows, version, "changes")
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+            self._write(rows, version, version)
+
+    def _layers(self, before: int | None = None) -> list[_Layer]:
+        """The finished folders that make up the table, oldest first."""
+        layers = []
+        for folder in reversed(self._files.paths(f"{self._path}/*-since-*")):
+            last, first = map(int, folder.rpartition("/")[2].split("-since-"))
+            if (before is None or last < before) and self._files.exists(f"{folder}/{_MARKER}"):
+                layers.append(_Layer(first, last, folder))
+                before = first
+        return layers[::-1]
+
+    def _rows_of(self, *layers: _Layer) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*[layer.folder for layer in layers])
+
+    def _newest(
+        self, parts: Sequence[DataFrame], narrow: Callable[[DataFrame], DataFrame] = _unchanged
+    ) -> DataFrame:
+        names = self._schema.names
+        numbered = [rows.select(*names, F.lit(at).alias("_part")) for at, rows in enumerate(parts)]
+        return (
+            narrow(reduce(DataFrame.union, numbered))
+            .groupBy(*self._keys)
+            .agg(F.max_by(F.struct(*names), "_part").alias("newest"))
+            .select("newest.*")
+        )
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
         writer = rows.select(*self._schema.names).write.mode("overwrite")
-        if self._files.exists(f"{self._path}/{version:012d}-*/{_MARKER}"):
+        prefix = f"{self._path}/{last:012d}-since-"
+        if self._files.exists(f"{prefix}*/{_MARKER}"):
             # A replayed micro-batch must still be computed, or its stream's state isn't saved.
             writer.format("noop").save()
             return
-        folder = f"{self._path}/{version:012d}-{kind}"
-        writer.parquet(folder)
-        self._files.write_text(f"{folder}/{_MARKER}", "")
-
-    def _stack(self, layers: list[DataFrame]) -> DataFrame:
-        names = self._schema.names
-        numbered = [rows.select(*names, F.lit(at).alias(_LAYER)) for at, rows in enumerate(layers)]
-        return reduce(DataFrame.union, numbered)
-
-    def _newest(self, stacked: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*self._schema.names), _LAYER)
-        return stacked.groupBy(*self._keys).agg(newest.alias("newest")).select("newest.*")
+        writer.parquet(f"{prefix}{first}")
+        self._files.write_text(f"{prefix}{first}/{_MARKER}", "")

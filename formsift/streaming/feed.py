@@ -1,6 +1,8 @@
 """The feed of submissions as a stream, and how streaming queries are started."""
 
+import threading
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from formsift.questionnaire import SUBMISSION_ID
-from formsift.settings import unless_set
 from formsift.sources.tables import FEED_SCHEMA
 
 # State grows with the submissions, so it is kept on disk and only its changes are uploaded.
@@ -19,6 +20,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = 1000) -> DataFrame:
@@ -60,6 +62,18 @@ def start(
     what has arrived and ends.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    # A query copies the settings when it starts, so the session can be left as it was.
-    with unless_set(stream.sparkSession, _STATE_SETTINGS):
+    with _SETTINGS_LOCK, _unless_set(stream.sparkSession, _STATE_SETTINGS):
         return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """A query copies the settings when it starts, so the session can be left as it was."""
+    added = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    for name, value in added.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)

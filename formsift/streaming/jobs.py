@@ -97,21 +97,25 @@ def clean_submissions(
 ) -> RunningJob:
     """Append each submission to `cleaned`, or with its outcome to `quarantine`.
 
-    The cleaner's statistics are fixed. Reading gives both tables together, with null answers for
-    the quarantined submissions.
+    The cleaner's statistics are fixed. The quarantine keeps the answers as they were sent, in
+    `raw`. Reading gives both tables together, with null answers for the quarantined submissions.
     """
     spark, rules = feed.sparkSession, cleaner.rules
-    submissions = first_deliveries(feed.select(SUBMISSION_ID, *rules.wanted))
-    shape = submissions.withColumns({rules.salary: F.lit(0.0), OUTCOME: F.lit(KEPT)})
     identity = [SUBMISSION_ID, OUTCOME, rules.key]
     answers = [name for name in rules.wanted if name != rules.key]
-    cleaned = VersionedTable(spark, f"{folder}/cleaned", shape.select(*identity, *answers).schema)
-    quarantine = VersionedTable(spark, f"{folder}/quarantine", shape.select(*identity).schema)
+    submissions = first_deliveries(feed.select(SUBMISSION_ID, *rules.wanted))
+    raw = F.struct(*answers).alias("raw")
+
+    shape = submissions.withColumns({"raw": raw, rules.salary: F.lit(0.0), OUTCOME: F.lit(KEPT)})
+    cleaned, quarantine = (
+        VersionedTable(spark, f"{folder}/{name}", shape.select(*identity, *columns).schema)
+        for name, columns in (("cleaned", answers), ("quarantine", ["raw"]))
+    )
 
     def store(batch: DataFrame, batch_no: int) -> None:
         batch.persist()
         try:
-            judged = cleaner.judge(batch)
+            judged = cleaner.judge(batch.select("*", raw))
             cleaned.add(judged.where(F.col(OUTCOME) == KEPT), batch_no)
             quarantine.add(judged.where(F.col(OUTCOME) != KEPT), batch_no)
         finally:
@@ -119,7 +123,7 @@ def clean_submissions(
 
     return RunningJob(
         start(submissions, submissions.writeStream.foreachBatch(store), folder, interval),
-        lambda: cleaned.read().unionByName(quarantine.read(), allowMissingColumns=True),
+        lambda: cleaned.read().unionByName(quarantine.read().drop("raw"), allowMissingColumns=True),
     )
 
 

@@ -1,5 +1,7 @@
 """The command line, on made-up files."""
 
+import json
+
 import pytest
 
 from formsift.cli import JOBS, main
@@ -32,6 +34,14 @@ def test_from_raw_export_to_one_cleaned_file(tmp_path, capsys):
     assert (tmp_path / "all.csv").read_text() == f"{header}1,A,B,C,Go,10.0\n"
 
 
+def test_rules_come_from_a_file(tmp_path, capsys):
+    (tmp_path / "raw.csv").write_text("town,pet,rent\nA,cat,10\nA,,\n")
+    rules = dict(wanted=["town", "pet", "rent"], critical=[], salary="rent", languages="pet")
+    (tmp_path / "rules.json").write_text(json.dumps(rules | {"peer_keys": ["town"]}))
+    main(["clean", f"{tmp_path}/raw.csv", f"{tmp_path}/out", "--rules", f"{tmp_path}/rules.json"])
+    assert capsys.readouterr().out.count("|cat|10.0|") == 2
+
+
 def test_lacking_input_ends_with_a_message(tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         main(["overview", f"{tmp_path}/nowhere.csv"])

@@ -82,9 +82,16 @@ def test_lines_get_the_first_status_that_applies(spark):
 def test_a_second_checked_load_adds_nothing(spark, awkward_dir, tmp_path):
     first = rows_of(files.load_csv_with_quarantine(spark, awkward_dir, str(tmp_path)))
     assert rows_of(files.load_csv_with_quarantine(spark, awkward_dir, str(tmp_path))) == first
-    quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
-    assert quarantine.columns == ["line_id", "file_name", "line_no", "line_text", "reason"]
-    assert quarantine.count() == sum(row[1] != "ok" for row in first)
+    reasons = {line_id: status for line_id, status, *_ in first if status != "ok"}
+    set_aside = [
+        (line["file_name"], line["line_no"], line["line_text"], reasons[line["line_id"]])
+        for line in read_rows(awkward_dir, "raw_csv_lines")
+        if line["line_id"] in reasons
+    ]
+    quarantine = spark.read.parquet(f"{tmp_path}/lines/kind=quarantine")
+    stored = quarantine.select("file_name", "line_no", "line_text", "status")
+    assert rows_of(stored) == sorted(set_aside)
+    assert spark.read.parquet(f"{tmp_path}/lines/kind=records").count() == len(first) - len(reasons)
 
 
 def test_any_text_survives_writing_and_replaces_earlier_output(spark, tmp_path):

@@ -6,7 +6,8 @@ from statistics import fmean, variance
 import pytest
 
 from formsift.form import Form
-from formsift.models.multiple_imputation import impute, pool_mean_salaries
+from formsift.models.multiple_imputation import impute
+from formsift.models.pooling import pool_mean_salaries
 from formsift.plans import learning
 from formsift.sources.tables import small_table
 from tests.support import read_rows, rows_of

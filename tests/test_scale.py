@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from formsift.cli import JOBS
 from formsift.functions.items import ItemLayout
 from formsift.operators import itemsets
-from formsift.operators.lookups import attach, matching, measure, not_matching
+from formsift.operators.lookups import attach, divide, matching, measure
 from formsift.operators.ranking import running_totals
 from formsift.sources.tables import small_table
 from tests.support import rows_of
@@ -53,13 +53,20 @@ def test_hot_and_null_keys_are_spread_over_tasks(spark_at_scale):
         assert largest_task_share(attach(rows, lookup.by("key")), key) < 1 / 2
 
 
-@pytest.mark.parametrize(
-    ("join", "how"), [(attach, "left"), (matching, "left_semi"), (not_matching, "left_anti")]
-)
-def test_salting_changes_no_result(spark_at_scale, join, how):
-    rows, lookup = skewed(spark_at_scale), even_keys(spark_at_scale)
-    salted = join(rows, lookup.by("key"))
-    assert rows_of(salted) == rows_of(rows.join(lookup.table, "key", how).select(salted.columns))
+def test_salting_changes_no_result(spark_at_scale):
+    rows, lookup = skewed(spark_at_scale), even_keys(spark_at_scale).by("key")
+    results = [attach(rows, lookup), matching(rows, lookup), *divide(rows, lookup)]
+    for salted, how in zip(results, ["left", "left_semi", "left_semi", "left_anti"]):
+        plain = rows.join(lookup.table, "key", how).select(salted.columns)
+        assert rows_of(salted) == rows_of(plain)
+
+
+def test_both_parts_of_a_division_read_one_shuffle(spark_at_scale, capsys):
+    found, others = divide(skewed(spark_at_scale), even_keys(spark_at_scale).by("key"))
+    both = found.union(others)
+    assert len(both.collect()) == 24_000
+    final_plan = plan_of(both, capsys).partition("== Initial Plan ==")[0]
+    assert final_plan.count("Range") == 1
 
 
 def test_a_huge_group_is_ranked_by_several_tasks(spark_at_scale):

@@ -1,5 +1,7 @@
 """Stored tables: what a second run, a replay or a stop leaves behind."""
 
+from collections import Counter
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -34,15 +36,17 @@ def test_a_cluster_never_gets_a_temporary_folder():
         shared_folder(session_on_a_cluster())
 
 
-def test_upserts_replace_rows_by_key_across_compactions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_CHANGE_FOLDERS", 2)
+def test_upserts_replace_rows_by_key_across_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MERGE_FACTOR", 2)
     table = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"])
-    assert table.read().isEmpty()
-    for version, key in enumerate([1, None, 2, None, 1]):
-        table.add(small_table(spark, [(key, f"v{version}")], SCHEMA), version)
-    assert rows_of(table.read()) == [(None, "v3"), (1, "v4"), (2, "v2")]
-    assert rows_of(table.read(before=2)) == [(None, "v1"), (1, "v0")]
-    assert list(tmp_path.glob("*-snapshot"))
+    upserts = [(key, f"v{version}") for version, key in enumerate([1, None, 2, None, 1, 3, 2])]
+    for version, row in enumerate(upserts):
+        table.add(small_table(spark, [row], SCHEMA), version)
+    for version in range(len(upserts) + 1):
+        expected = Counter(dict(upserts[:version]).items())
+        assert Counter(rows_of(table.read(before=version))) == expected
+    folders = {Path(file).parent.name.lstrip("0") for file in table.read().inputFiles()}
+    assert folders == {"3-since-0", "5-since-4", "6-since-6"}
 
 
 def test_a_version_is_written_once(spark, tmp_path):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from formsift.plans import streams, streams_sql
+from formsift.sources import versioned
 from formsift.sources.storage import Files
 from formsift.streaming import jobs
 from formsift.streaming.feed import read_feed
@@ -41,7 +42,8 @@ def expected_table(spark, job, data_dir: str):
 
 
 @pytest.mark.parametrize("job", streams.JOBS)
-def test_restarts_and_a_replayed_batch_change_nothing(spark, tmp_path, deliver, job):
+def test_restarts_and_a_replayed_batch_change_nothing(spark, tmp_path, deliver, monkeypatch, job):
+    monkeypatch.setattr(versioned, "MERGE_FACTOR", 2)
     run = partial(job, spark, output_dir=str(tmp_path / "out"))
     run(deliver(2))
     run(deliver(0))
