@@ -4,27 +4,41 @@ A plain cast raises on bad text under ANSI mode, and `try_cast` accepts too much
 'Infinity', '5d' and hexadecimal. A pattern decides first what counts as a number.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from formsift.functions.sql import quoted
+from formsift.functions.sql import quoted, text_list
 
 _DECIMAL = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
 _INTEGER = r"\A *[+-]?[0-9]++ *\z"
 
+# The spellings of the doubles that aren't decimal numbers.
+_NOT_DECIMAL = ("NaN", "Inf", "+Inf", "-Inf", "Infinity", "+Infinity", "-Infinity")
+
+# What a text can be, from narrow to wide, with the SQL type that holds it.
+TEXT_KINDS = {"integer": "bigint", "double": "double", "string": "string"}
 
-def _parse_sql(name: str, pattern: str, data_type: str) -> str:
+
+def _matches(cell: str, pattern: str) -> str:
     # A number sorts before ':' and has no space inside, which spares most words the pattern.
-    cell = quoted(name)
-    matches = f"{cell} < ':' AND NOT contains(trim({cell}), ' ') AND {cell} RLIKE r'{pattern}'"
-    return f"IF({matches}, try_cast({cell} AS {data_type}), NULL)"
+    return f"{cell} < ':' AND NOT contains(trim({cell}), ' ') AND {cell} RLIKE r'{pattern}'"
+
+
+def _finite_sql(cell: str, is_text: bool, above: str = "double('-inf')") -> str:
+    number = f"try_cast({cell} AS DOUBLE)"
+    finite = f"IF({number} > {above} AND {number} < double('inf'), {number}, NULL)"
+    return f"IF({_matches(cell, _DECIMAL)}, {finite}, NULL)" if is_text else finite
+
+
+def _whole_sql(cell: str, data_type: str) -> str:
+    return f"IF({_matches(cell, _INTEGER)}, try_cast({cell} AS {data_type}), NULL)"
 
 
-def _double_sql(df: DataFrame, name: str) -> str:
-    if isinstance(df.schema[name].dataType, NumericType):
-        return f"CAST({quoted(name)} AS DOUBLE)"
-    return _parse_sql(name, _DECIMAL, "DOUBLE")
+def _is_text(df: DataFrame, name: str) -> bool:
+    return not isinstance(df.schema[name].dataType, NumericType)
 
 
 def finite_number(df: DataFrame, name: str) -> Column:
@@ -32,19 +46,37 @@ def finite_number(df: DataFrame, name: str) -> Column:
 
     Text may have a sign, an exponent and padding with spaces.
     """
-    number = _double_sql(df, name)
-    return F.expr(f"IF({number} > double('-inf') AND {number} < double('inf'), {number}, NULL)")
+    return F.expr(_finite_sql(quoted(name), _is_text(df, name)))
 
 
 def positive_number(df: DataFrame, name: str) -> Column:
     """As `finite_number`, but zero and negative values are null too."""
-    number = _double_sql(df, name)
-    return F.expr(f"IF({number} > 0 AND {number} < double('inf'), {number}, NULL)")
+    return F.expr(_finite_sql(quoted(name), _is_text(df, name), above="0"))
 
 
 def whole_number(name: str, data_type: str = "BIGINT") -> Column:
     """A text column as an integer of the given type; null if it is none or doesn't fit."""
-    return F.expr(_parse_sql(name, _INTEGER, data_type))
+    return F.expr(_whole_sql(quoted(name), data_type))
+
+
+def _for_each_cell(names: Sequence[str], sql: str) -> Column:
+    # A copy of the parser per column would make a generated method too long for the JIT compiler.
+    cells = f"CAST(array({', '.join(map(quoted, names))}) AS ARRAY<STRING>)"
+    return F.expr(f"transform({cells}, cell -> {sql})")
+
+
+def finite_numbers(names: Sequence[str]) -> Column:
+    """An array with the `finite_number` of each of the text columns."""
+    return _for_each_cell(names, _finite_sql("cell", is_text=True))
+
+
+def text_kinds(names: Sequence[str]) -> Column:
+    """An array with the place in `TEXT_KINDS` of each text cell's narrowest kind; null for null."""
+    is_double = f"{_matches('cell', _DECIMAL)} OR trim(cell) IN ({text_list(_NOT_DECIMAL)})"
+    kind = f"""CASE WHEN {_whole_sql("cell", "BIGINT")} IS NOT NULL THEN 0
+                    WHEN {is_double} THEN 1
+                    WHEN cell IS NOT NULL THEN 2 END"""
+    return _for_each_cell(names, kind)
 
 
 def share(part: Column | str, whole: Column | str) -> Column:

@@ -3,16 +3,18 @@
 One fill value per gap pretends that the value is known, and so understates every error. Here each
 of several chains draws every gap at random from a model of that answer given the row's others,
 refits the models to the completed rows, and draws again. The spread between the chains then shows
-what the gaps cost, and Rubin's rules add it to the usual sampling error.
+what the gaps cost.
 
-All chains advance together. A step is one scan that adds up a matrix of cross products, whose size
-depends on the form alone, and one scan that redraws the gaps. Each chain weighs the rows by its
-own Bayesian bootstrap, so the models' uncertainty counts too. Every random number is a hash of the
-row, so a task that is run again draws the same values.
+All chains advance together. A step takes two scans of the rows with gaps: one redraws the gaps, and
+one adds up a matrix of cross products, whose size depends on the form alone. Each chain weighs the
+rows by its own Bayesian bootstrap, so the models' uncertainty counts too. Every random number is a
+hash of the row, so a task that is run again draws the same values.
+
+A row's answers are the array `stated`: the place of each choice, then the log salary, with null for
+a gap. Its array `values` holds the same for one chain after the other, with the gaps drawn.
 """
 
-from collections.abc import Iterator, Sequence
-from statistics import NormalDist
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -22,23 +24,27 @@ from pyspark.sql import functions as F
 
 from formsift.form import Form
 from formsift.functions.numbers import positive_number
-from formsift.functions.sql import constant
+from formsift.functions.sql import constant, named
 from formsift.sources.storage import checkpoint
 
 # Every effect is shrunk as if this many more rows had shown none, which steadies rare choices.
 _PRIOR_ROWS = 1.0
 
-# Noise is drawn from this many quantiles of a distribution of residuals.
+# Noise is drawn from these quantiles of the stated salaries' residuals.
 _NOISE_POINTS = (np.arange(2000) + 0.5) / 2000
 
-_VALUES_TYPE = "array<double>"
 
+class _Chain(NamedTuple):
+    """The models of one chain, over *terms*: one indicator per choice, then the log salary.
 
-class _Equation(NamedTuple):
-    """One answer's scores: `base`, plus for each other answer its row of `effects`."""
+    The scores of an answer are its `bases` plus its `effects` of the row's other terms. They are
+    the log odds of the choices, or the expected log salary, whose residuals have the `deviation`.
+    """
 
-    base: np.ndarray
-    effects: np.ndarray
+    bases: list[np.ndarray]
+    effects: list[np.ndarray]
+    mean_salary: float
+    deviation: float
 
 
 def impute(
@@ -55,79 +61,92 @@ def impute(
 
     Gives imputation_no, the key, the columns, `salary` and salary_was_filled. An answer that isn't
     listed is a gap, and so is a salary that isn't a positive number. Salaries are modelled by their
-    logarithm, and their final noise comes from the residuals of the stated ones, so that a long
-    tail is kept. The first models are fitted to the complete rows; without any, gaps stay null.
+    logarithm, and their noise comes from the residuals of the stated ones, so that a long tail is
+    kept. The first models are fitted to the complete rows; without any, gaps stay null.
     """
     sizes = [len(form.choices(name)) for name in columns]
-    stated = F.array(*map(form.position, columns), F.log("salary")).cast(_VALUES_TYPE)
+    stated = F.array(*map(form.position, columns), F.log("salary")).cast("array<double>")
     numbers = df.withColumn("salary", positive_number(df, salary))
-    state = (
-        checkpoint(numbers.select(key, "salary", stated.alias("stated")))
-        .withColumns({"values": F.col("stated"), "row_hash": F.xxhash64(key, "stated")})
-        .withColumn("chain", F.explode(F.sequence(F.lit(0), F.lit(n_imputations - 1))))
+    rows = checkpoint(numbers.select(named(key), "salary", stated.alias("stated"))).withColumns(
+        {
+            "values": F.concat(*["stated"] * n_imputations),
+            "row_hash": F.xxhash64(named(key), "stated", F.lit(seed)),
+        }
     )
-    fixed = [key, "salary", "stated", "row_hash", "chain"]
-
-    def uniform(*purpose: int) -> Column:
-        bits = f"xxhash64(row_hash, chain, {', '.join(map(str, (seed, *purpose)))})"
-        return F.expr(f"(shiftrightunsigned({bits}, 12) + 0.5D) / pow(2, 52)")
-
-    noise = np.array([NormalDist().inv_cdf(point) for point in _NOISE_POINTS])
-    for step in range(n_steps):
-        weighted = state.withColumn("weight", -F.log(uniform()))
-        products = _cross_products(weighted, sizes, n_imputations)
-        if not products[:, 1, -1, -1].all():
-            break
-        if 0 < step == n_steps - 1:
-            noise = np.array(state.approxQuantile("residual", _NOISE_POINTS.tolist(), 1e-4))
-        draws = F.array(*[uniform(step, at) for at in range(len(sizes) + 1)])
-        redraw = _redrawer(sizes, [_fit_chain(chain, sizes) for chain in products], noise)
-        drawn = state.select(*fixed, redraw("chain", "stated", "values", draws).alias("new"))
-        state = drawn.select(*fixed, "new.*")
-        if step < n_steps - 1:
-            state = checkpoint(state)
-
-    values = F.col("values")
-    return state.select(
-        (F.col("chain") + 1).alias("imputation_no"),
-        key,
-        *[
-            F.get(constant(form.choices(name), "array<string>"), values[at].cast("int")).alias(name)
-            for at, name in enumerate(columns)
-        ],
-        F.coalesce("salary", F.exp(values[len(columns)])).alias("salary"),
-        F.isnull("salary").alias("salary_was_filled"),
+    has_gaps = F.expr(" OR ".join(f"stated[{at}] IS NULL" for at in range(len(sizes) + 1)))
+    complete, drawn = rows.where(~has_gaps), rows.where(has_gaps)
+
+    known = _cross_products(complete, sizes, n_imputations)
+    if known.any():
+        chains = [_fit_chain(products, sizes) for products in known]
+        noise = _standard_residuals(complete, _fit_chain(known.mean(axis=0), sizes), sizes)
+        for step in range(1, n_steps):
+            drawn = checkpoint(drawn.withColumn("values", _redrawn(sizes, chains, noise, step)))
+            totals = known + _cross_products(drawn, sizes, n_imputations)
+            chains = [_fit_chain(products, sizes) for products in totals]
+        drawn = drawn.withColumn("values", _redrawn(sizes, chains, noise, n_steps))
+
+    def value(at: int) -> Column:
+        return F.col("values")[(F.col("imputation_no") - 1) * (len(sizes) + 1) + at]
+
+    answers = [
+        F.get(constant(form.choices(name), "array<string>"), value(at).cast("int")).alias(name)
+        for at, name in enumerate(columns)
+    ]
+    return (
+        complete.union(drawn)
+        .withColumn("imputation_no", F.explode(F.sequence(F.lit(1), F.lit(n_imputations))))
+        .select(
+            "imputation_no",
+            named(key),
+            *answers,
+            F.coalesce("salary", F.exp(value(len(columns)))).alias("salary"),
+            F.isnull("salary").alias("salary_was_filled"),
+        )
     )
 
 
-def _cross_products(state: DataFrame, sizes: Sequence[int], n_chains: int) -> np.ndarray:
-    """Weighted sums of products over the rows without gaps, by chain and by whether pay is stated.
+def _uniforms() -> Callable[[np.ndarray, int], np.ndarray]:
+    """A function for tasks: the nth random number in (0, 1) of each row hash, by SplitMix64."""
+
+    def uniform(row_hashes: np.ndarray, nth: int) -> np.ndarray:
+        bits = row_hashes.view(np.uint64) + np.uint64(nth * 0x9E3779B97F4A7C15 % 2**64)
+        bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+        bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
+        return (((bits ^ (bits >> 31)) >> 12) + 0.5) / 2**52
+
+    return uniform
 
-    The terms are one indicator per choice, then the log salary, then a constant 1.
+
+def _cross_products(rows: DataFrame, sizes: Sequence[int], n_chains: int) -> np.ndarray:
+    """Weighted sums of products of the terms and a last constant 1.
+
+    There is one matrix for each chain and for whether the salary is stated.
     """
     starts = np.cumsum([0, *sizes, 1])
     n_terms, width = int(starts[-1]) + 1, len(sizes) + 1
     shape = (n_chains, 2, n_terms, n_terms)
+    uniform = _uniforms()
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(np.prod(shape))
-        first, second = np.triu_indices(width + 1)
+        totals = np.zeros((n_chains, 2 * n_terms**2))
         for batch in batches:
-            values = batch["values"].flatten().to_numpy().reshape(-1, width)
-            terms = starts + np.pad(values[:, :-1], ((0, 0), (0, 2))).astype(np.int64)
-            amounts = np.ones(terms.shape)
-            amounts[:, -2] = values[:, -1]
-            matrix = batch["matrix"].to_numpy().astype(np.int64)[:, None]
-            cells = (matrix * n_terms + terms[:, first]) * n_terms + terms[:, second]
-            weights = batch["weight"].to_numpy()[:, None] * amounts[:, first] * amounts[:, second]
-            totals += np.bincount(cells.ravel(), weights.ravel(), len(totals))
+            values = batch["values"].flatten().to_numpy().reshape(-1, n_chains, width)
+            matrix_start = batch["is_stated"].to_numpy().astype(np.intp) * n_terms
+            for chain, total in enumerate(totals):
+                *places, log_salary = values[:, chain].T
+                terms = [start + place.astype(np.intp) for start, place in zip(starts, places)]
+                terms += [starts[-2], starts[-1]]
+                amounts = [1.0] * len(places) + [log_salary, 1.0]
+                weight = -np.log(uniform(batch["row_hash"].to_numpy(), chain))
+                for one, other in zip(*np.triu_indices(len(terms))):
+                    cells = (matrix_start + terms[one]) * n_terms + terms[other]
+                    np.add.at(total, cells, weight * (amounts[one] * amounts[other]))
         cells = np.flatnonzero(totals)
-        yield pa.record_batch([cells, totals[cells]], ["cell", "total"])
+        yield pa.record_batch([cells, totals.flat[cells]], ["cell", "total"])
 
     sums = (
-        state.where(" AND ".join(f"values[{at}] IS NOT NULL" for at in range(width)))
-        .withColumn("matrix", F.expr(f"2 * chain + int(stated[{width - 1}] IS NOT NULL)"))
-        .select("values", "weight", "matrix")
+        rows.selectExpr("values", "row_hash", "int(salary IS NOT NULL) AS is_stated")
         .mapInArrow(add_up, "cell bigint, total double")
         .groupBy("cell")
         .agg(F.sum("total").alias("total"))
@@ -144,78 +163,78 @@ def _scatter(products: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
     return weight, sums / weight, products[:-1, :-1] - np.outer(sums, sums) / weight
 
 
-def _fit_chain(products: np.ndarray, sizes: Sequence[int]) -> tuple[list[tuple], float, float]:
-    """A chain's equations in answer order, its mean log salary and its residuals' deviation.
-
-    A choice is predicted by linear discriminant analysis, and the log salary by a regression
-    among the rows that state one.
-    """
+def _fit_chain(products: np.ndarray, sizes: Sequence[int]) -> _Chain:
+    """Fit each choice by discriminant analysis, and the stated log salaries by regression."""
     ends = np.cumsum([*sizes, 1])
-    blocks = [slice(end - size, end) for size, end in zip([*sizes, 1], ends)]
+    *questions, salary = [slice(end - size, end) for size, end in zip([*sizes, 1], ends)]
     weight, means, scatter = _scatter(products.sum(axis=0))
     ridge = _PRIOR_ROWS * np.eye(len(means))
 
     def solve(matrix: np.ndarray, targets: np.ndarray, own: slice) -> np.ndarray:
         others = np.delete(np.arange(len(means)), own)
-        effects = np.zeros(targets.shape)
-        effects[others] = np.linalg.solve((matrix + ridge)[np.ix_(others, others)], targets[others])
-        return effects
-
-    def centered(base: np.ndarray, effects: np.ndarray) -> tuple:
-        """Make each answer's effects average zero, so that a gap can simply be left out."""
-        for block in blocks[:-1]:
-            effects[block] -= means[block] @ effects[block]
-        return tuple(_Equation(base, effects))
-
-    equations = []
-    for own in blocks[:-1]:
+        solved = np.zeros(targets.shape)
+        solved[others] = np.linalg.solve((matrix + ridge)[np.ix_(others, others)], targets[others])
+        return solved
+
+    bases, effects = [], []
+    for own in questions:
         class_weights = np.maximum(means[own] * weight, 1e-300)
         offsets = scatter[:, own] / (class_weights + _PRIOR_ROWS)
-        effects = solve(scatter - offsets @ scatter[own], offsets * weight, own)
-        base = np.log(class_weights) - (offsets * effects).sum(axis=0) / 2
-        equations.append(centered(base, effects))
+        effects.append(solve(scatter - offsets @ scatter[own], offsets * weight, own))
+        bases.append(np.log(class_weights) - (offsets * effects[-1]).sum(axis=0) / 2)
 
     stated_weight, stated_means, stated_scatter = _scatter(products[1])
-    effects = solve(stated_scatter, stated_scatter[:, -1:], blocks[-1])
-    residual = np.append(-effects[:-1], 1)
+    effects.append(solve(stated_scatter, stated_scatter[:, salary], salary))
+    bases.append(stated_means[-1] + (means - stated_means) @ effects[-1])
+    residual = np.append(-effects[-1][:-1], 1)
     deviation = np.sqrt(max(residual @ stated_scatter @ residual / stated_weight, 1e-18))
-    equations.append(centered(stated_means[-1] + (means - stated_means) @ effects, effects))
-    return equations, means[-1], deviation
 
+    # Each question's effects are made to average zero, so that a gap can simply be left out.
+    for matrix in effects:
+        for terms in questions:
+            matrix[terms] -= means[terms] @ matrix[terms]
+    return _Chain(bases, effects, means[-1], deviation)
 
-def _redrawer(sizes: Sequence[int], chains: Sequence[tuple], noise: np.ndarray):
-    """An Arrow function that redraws each gap of a row in turn, given the latest other values."""
-    starts, width = np.cumsum([0, *sizes]), len(sizes) + 1
 
-    def as_matrix(lists: pa.Array) -> np.ndarray:
-        return lists.flatten().to_numpy(zero_copy_only=False, writable=True).reshape(-1, width)
+def _standard_residuals(complete: DataFrame, model: _Chain, sizes: Sequence[int]) -> np.ndarray:
+    """Quantiles of how far the log salaries lie from those expected, in deviations."""
+    effects = constant(model.effects[-1][:, 0].tolist(), "array<double>")
+    stated, expected = F.col("stated"), F.lit(model.bases[-1].item())
+    for at in range(len(sizes)):
+        expected += effects[stated[at].cast("int") + sum(sizes[:at])]
+    residuals = complete.select((stated[len(sizes)] - expected).alias("residual"))
+    quantiles = residuals.approxQuantile("residual", _NOISE_POINTS.tolist(), 1e-4)
+    return np.array(quantiles) / model.deviation
+
+
+def _redrawn(sizes: Sequence[int], chains: list[_Chain], noise: np.ndarray, step: int) -> Column:
+    """`values` with each gap drawn again in turn, given the row's latest other values."""
+    starts, width = np.cumsum([0, *sizes]), len(sizes) + 1
+    models, uniform = [tuple(chain) for chain in chains], _uniforms()
 
-    def scores(equation: tuple, values: np.ndarray, mean_salary: float) -> np.ndarray:
-        base, effects = equation
-        total = base + np.nan_to_num(values[:, -1:] - mean_salary) * effects[-1]
-        for start, codes in zip(starts, values.T[:-1]):
-            known = ~np.isnan(codes)
-            total[known] += effects[start + codes[known].astype(np.intp)]
+    def summed_effects(effects: np.ndarray, values: np.ndarray, mean_salary: float) -> np.ndarray:
+        total = np.nan_to_num(values[:, -1:] - mean_salary) * effects[-1]
+        for start, places in zip(starts, values.T[:-1]):
+            known = ~np.isnan(places)
+            total[known] += effects[start + places[known].astype(np.intp)]
         return total
 
-    @F.arrow_udf(f"struct<values: {_VALUES_TYPE}, residual: double>")
-    def redraw(chain: pa.Array, stated: pa.Array, current: pa.Array, draws: pa.Array) -> pa.Array:
-        is_gap, values, chances = np.isnan(as_matrix(stated)), as_matrix(current), as_matrix(draws)
-        residuals = np.zeros(len(values))
-        for number, (equations, mean_salary, deviation) in enumerate(chains):
-            in_chain = chain.to_numpy() == number
-            for at, equation in enumerate(equations[:-1]):
-                rows = in_chain & is_gap[:, at]
-                odds = scores(equation, values[rows], mean_salary)
-                bounds = np.exp(odds - odds.max(axis=1, keepdims=True)).cumsum(axis=1)
-                values[rows, at] = (bounds < chances[rows, at, None] * bounds[:, -1:]).sum(axis=1)
-            expected = scores(equations[-1], values[in_chain], mean_salary)[:, 0]
-            picks = (chances[in_chain, -1] * len(noise)).astype(np.intp)
-            drawn = expected + deviation * noise[picks]
-            residuals[in_chain] = (values[in_chain, -1] - expected) / deviation
-            values[in_chain, -1] = np.where(is_gap[in_chain, -1], drawn, values[in_chain, -1])
-        lists = pa.ListArray.from_arrays(np.arange(len(values) + 1) * width, values.ravel())
-        stated_residuals = pa.array(residuals, mask=is_gap[:, -1].copy())
-        return pa.StructArray.from_arrays([lists, stated_residuals], ["values", "residual"])
-
-    return redraw
+    @F.arrow_udf("array<double>")
+    def redraw(stated: pa.Array, current: pa.Array, row_hashes: pa.Array) -> pa.Array:
+        is_gap = np.isnan(stated.flatten().to_numpy(zero_copy_only=False)).reshape(-1, width)
+        flat = current.flatten().to_numpy(zero_copy_only=False, writable=True)
+        for chain, (bases, effects, mean_salary, deviation) in enumerate(models):
+            values = flat.reshape(-1, len(models), width)[:, chain]
+            for at, rows in enumerate(map(np.flatnonzero, is_gap.T)):
+                scores = bases[at] + summed_effects(effects[at], values[rows], mean_salary)
+                nth = (step * width + at) * len(models) + chain
+                chances = uniform(row_hashes.to_numpy()[rows], nth)
+                if at < len(sizes):
+                    bounds = np.exp(scores - scores.max(axis=1, keepdims=True)).cumsum(axis=1)
+                    values[rows, at] = (bounds < chances[:, None] * bounds[:, -1:]).sum(axis=1)
+                else:
+                    residuals = noise[(chances * len(noise)).astype(np.intp)]
+                    values[rows, at] = scores[:, 0] + deviation * residuals
+        return pa.ListArray.from_arrays(np.arange(len(current) + 1) * len(models) * width, flat)
+
+    return redraw("stated", "values", "row_hash")

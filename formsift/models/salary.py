@@ -8,14 +8,14 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formsift.functions.numbers import positive_number
 from formsift.functions.sql import evaluated_once, quoted, text_literal
 from formsift.operators.profiling import top_values
-from formsift.questionnaire import ANSWER_COLUMNS, RESPONDENT, SALARY
+from formsift.questionnaire import ANSWER_COLUMNS, MULTI_VALUE_COLUMNS, RESPONDENT, SALARY
 
 PREDICTORS = tuple(name for name in ANSWER_COLUMNS if name != SALARY)
 
@@ -26,19 +26,20 @@ MAX_TERMS = 512
 def salary_examples(responses: DataFrame, predictors: Sequence[str] = PREDICTORS) -> DataFrame:
     """The rows that state a usable salary: respondent, salary, and their answers as `terms`.
 
-    A term is a question with one piece of its answer, such as 'age=25to29'. Spaces and tabs are
-    removed, so that padding doesn't split a choice. A gap is a term like any other.
+    A term is a question with one piece of its answer, such as 'age=25 to 29'. A gap is a term like
+    any other.
     """
-    parts = []
+    terms = []
     for name in predictors:
-        label = text_literal(f";{name}=")
-        parts.append(f"{label}, replace(coalesce({quoted(name)}, 'NA'), ';', {label})")
-    text = f"replace(replace(substring(concat({', '.join(parts)}), 2), ' '), '\\t')"
-    salary = evaluated_once(positive_number(responses, SALARY))
+        label, answer = text_literal(f"{name}="), f"coalesce(trim({quoted(name)}), 'NA')"
+        if name in MULTI_VALUE_COLUMNS:
+            terms.append(f"split({label} || replace({answer}, ';', ';' || {label}), ';')")
+        else:
+            terms.append(f"array({label} || {answer})")
     return (
-        responses.withColumn("salary", salary)
+        responses.withColumn("salary", evaluated_once(positive_number(responses, SALARY)))
         .where("salary IS NOT NULL")
-        .select(RESPONDENT, "salary", F.expr(f"split({text}, ';')").alias("terms"))
+        .select(RESPONDENT, "salary", F.expr(f"concat({', '.join(terms)})").alias("terms"))
     )
 
 
@@ -48,7 +49,8 @@ def fit_salary_model(examples: DataFrame, penalty: float = 0.01) -> PipelineMode
     vocabulary = [row.term for row in commonest.collect()]
     stages = [
         CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True),
-        LinearRegression(labelCol="log_salary", regParam=penalty, solver="normal"),
+        # Unlike LinearRegression, this doesn't scan the rows again for a summary.
+        GeneralizedLinearRegression(labelCol="log_salary", family="gaussian", regParam=penalty),
     ]
     return Pipeline(stages=stages).fit(examples.withColumn("log_salary", F.log("salary")))
 

@@ -23,7 +23,7 @@ from formsift.functions.missing import MISSING_TOKENS, any_missing, is_missing,
 from formsift.functions.numbers import positive_number
 from formsift.functions.sql import named, quoted
 from formsift.operators.imputation import drop_missing, fill_text, learn_fill_values, number_or
-from formsift.operators.lookups import Measured, measure
+from formsift.operators.lookups import Measured, matching, measure
 from formsift.operators.outliers import MAX_DEVIATIONS, Summary
 from formsift.operators.peers import PEER_ANSWER, fill_from_peers, group_modes
 from formsift.sources.storage import Files
@@ -125,6 +125,20 @@ class Cleaner:
         filler = cls.learn_fills(df, rules, for_other_tables)
         return replace(filler, salaries=Summary.of(filler.clean(df), filler.rules.salary))
 
+    def narrowed_to(self, df: DataFrame) -> "Cleaner":
+        """A cleaner for just these rows, such as a micro-batch.
+
+        A large table of peers is cut down to the groups that the rows need. It is then scanned
+        instead of shuffled, and what is left of it can mostly be broadcast.
+        """
+        if self.peers.is_small:
+            return self
+        rules = self.rules
+        with_gap = df.where(is_missing(rules.languages, rules.tokens))
+        keys = _fill_columns(with_gap, rules, self.fill_values).select(*map(named, rules.peer_keys))
+        needed = measure(keys.distinct()).by(*rules.peer_keys)
+        return replace(self, peers=measure(matching(self.peers.table, needed)))
+
     def judge(self, df: DataFrame) -> DataFrame:
         """Fill all rows and drop none.
 

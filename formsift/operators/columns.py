@@ -35,6 +35,8 @@ def to_long(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) ->
 
     A single aggregation over this shape covers any number of columns in one scan.
     """
+    if not columns:
+        return to_long(df.limit(0).withColumn("_none", F.lit(None)), ["_none"], keep)
     casts = [f"CAST({name} AS STRING) AS {name}" for name in map(quoted, columns)]
     as_text = df.selectExpr(*map(quoted, keep), *casts)
     return as_text.unpivot([named(name) for name in keep], None, "column_name", "answer")

@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from formsift.functions.missing import MISSING_TOKENS, answer_or_null, is_missing
-from formsift.functions.numbers import finite_number, percent, share, whole_number
-from formsift.functions.sql import named, quoted, text_literal
+from formsift.functions.numbers import (
+    TEXT_KINDS,
+    finite_number,
+    finite_numbers,
+    percent,
+    share,
+    text_kinds,
+)
+from formsift.functions.sql import named, quoted, text_list, text_literal
 from formsift.operators.columns import answer_counts, text_columns, to_long
 from formsift.operators.ranking import top_per_group
 from formsift.sources.storage import checkpoint
 
-# The SQL type that goes with each name that `describe(infer_types=True)` gives.
-INFERRED_TYPES = {"integer": "bigint", "double": "double", "string": "string"}
-
-# What counts as a number beside the finite ones: NaN, an infinity, or an exponent out of range.
-_NOT_FINITE = r"\A *(NaN|[+-]?Inf(inity)?|[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)[eE]\+?[0-9]++) *\z"
-
 
 def per_column(df: DataFrame, figures: Mapping[str, Mapping[str, str]]) -> DataFrame:
     """Compute SQL aggregates for several columns at once, and return one row per column.
@@ -41,37 +42,33 @@ def describe(df: DataFrame, infer_types: bool = False) -> DataFrame:
     'string'. That saves the separate pass which inference in a reader takes.
     """
     texts = text_columns(df)
-    cells, figures = [], {}
-    for at, field in enumerate(df.schema, start=1):
-        name, is_text = field.name, field.name in texts
-        if not is_text and not isinstance(field.dataType, NumericType):
+    # Don't rename the cells beside these arrays: Catalyst would derive a constraint per subset.
+    parsed = {"_numbers": finite_numbers(texts), "_kinds": text_kinds(texts)}
+    figures = {}
+    for at, field in enumerate(df.schema):
+        cell, is_text = quoted(field.name), field.name in texts
+        if is_text:
+            number = f"_numbers[{texts.index(field.name)}]"
+        elif isinstance(field.dataType, NumericType):
+            number = f"_number{at}"
+            parsed[number] = finite_number(df, field.name)
+        else:
             continue
-        cells += [named(name).alias(f"cell{at}"), finite_number(df, name).alias(f"number{at}")]
-        figures[name] = {
-            "column_no": str(at),
+        figures[field.name] = {
+            "column_no": str(at + 1),
             "total_rows": "count(*)",
-            "non_null": f"count(cell{at})",
-            "mean": f"avg(number{at})",
-            "stddev": f"stddev_samp(number{at})",
-            "min_number": f"min(number{at})",
-            "max_number": f"max(number{at})",
-            "min_text": f"min(cell{at})" if is_text else "string(NULL)",
-            "max_text": f"max(cell{at})" if is_text else "string(NULL)",
+            "non_null": f"count({cell})",
+            "mean": f"avg({number})",
+            "stddev": f"stddev_samp({number})",
+            "min_number": f"min({number})",
+            "max_number": f"max({number})",
+            "min_text": f"min({cell})" if is_text else "string(NULL)",
+            "max_text": f"max({cell})" if is_text else "string(NULL)",
         }
         if infer_types:
-            cells.append(whole_number(name).alias(f"whole{at}"))
-            inferred = _narrowest_type(f"cell{at}", f"whole{at}", f"number{at}")
-            figures[name]["inferred_type"] = inferred
-    return per_column(df.select(*cells), figures)
-
-
-def _narrowest_type(cell: str, whole: str, number: str) -> str:
-    may_be_number = f"{cell} < ':' OR startswith({cell}, 'NaN') OR startswith({cell}, 'Inf')"
-    is_number = f"{number} IS NOT NULL OR (({may_be_number}) AND {cell} RLIKE r'{_NOT_FINITE}')"
-    return f"""CASE WHEN count({cell}) = 0 THEN 'string'
-                    WHEN count({whole}) = count({cell}) THEN 'integer'
-                    WHEN count_if({is_number}) = count({cell}) THEN 'double'
-                    ELSE 'string' END"""
+            widest = f"coalesce(max(_kinds[{at}]), {len(TEXT_KINDS) - 1})"
+            figures[field.name]["inferred_type"] = f"array({text_list(TEXT_KINDS)})[{widest}]"
+    return per_column(df.withColumns(parsed), figures)
 
 
 def match_dictionary(df: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -13,33 +13,34 @@ from formsift.functions.missing import count_missing
 from formsift.functions.numbers import positive_number
 from formsift.functions.sql import constant, named
 from formsift.operators.ranking import histogram, medians
+from formsift.sources.storage import checkpoint
 
 
 def ticks_everything(form: Form, columns: Sequence[str], min_choices: int = 5) -> Column:
     """Whether a row has all choices of one of the questions that offer at least `min_choices`."""
-    tests = []
-    for column in columns:
+
+    def has_all(column: str) -> Column:
         choices = form.choices(column)
-        if len(choices) >= min_choices:
-            # Few cells are long enough, and only those have to be split.
-            is_long = F.octet_length(named(column)) >= len(";".join(choices).encode())
-            left_out = F.array_except(constant(choices, "array<string>"), pieces(column))
-            tests.append(is_long & (F.size(left_out) == 0))
+        # Few cells are long enough, and only those have to be split.
+        is_long = F.octet_length(named(column)) >= len(";".join(choices).encode())
+        offered = constant(choices, "array<string>")
+        n_ticked = F.size(F.filter(pieces(column), lambda piece: F.array_contains(offered, piece)))
+        return is_long & (n_ticked == len(choices))
+
+    tests = [has_all(column) for column in columns if len(form.choices(column)) >= min_choices]
     return reduce(or_, tests, F.lit(False)).eqNullSafe(True)
 
 
-def with_usual_time(df: DataFrame, questions: Sequence[str], minutes: str) -> DataFrame:
-    """Add n_answered, `minutes` as a positive number, and `usual_minutes`.
+def with_usual_time(
+    df: DataFrame, questions: Sequence[str], minutes: str, *kept: Column | str
+) -> DataFrame:
+    """The `kept` columns, n_answered, `minutes` as a positive number, and `usual_minutes`.
 
     The last is the exact median among the forms with as many answers, so that somebody who breaks
     off early isn't taken for hasty.
     """
-    timed = df.withColumns(
-        {
-            "n_answered": len(questions) - count_missing(questions),
-            "minutes": positive_number(df, minutes),
-        }
-    )
+    n_answered = (len(questions) - count_missing(questions)).alias("n_answered")
+    timed = checkpoint(df.select(*kept, n_answered, positive_number(df, minutes).alias("minutes")))
     # There is at most one median per number of questions.
     usual = medians(histogram(timed, ["n_answered"], "minutes"), ["n_answered"])
     joined = timed.join(F.broadcast(usual), "n_answered", "left")

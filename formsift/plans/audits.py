@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formsift.functions.missing import names_where
-from formsift.functions.sql import evaluated_once
 from formsift.operators.columns import select_existing, text_columns
 from formsift.operators.duplicates import (
     audit_duplicates,
@@ -127,17 +126,15 @@ def form_break_offs(spark: SparkSession, data_dir: str) -> DataFrame:
 def careless_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the forms that were done too fast, tick everything or claim impossible hours."""
     responses, form = read_responses(spark, data_dir), read_form(spark, data_dir)
+    ticks_all = ticks_everything(form, MULTI_VALUE_COLUMNS).alias("ticks_all")
+    timed = with_usual_time(responses, _questions(responses), MINUTES, RESPONDENT, HOURS, ticks_all)
     signs = {
         "too_fast": F.col("minutes") * MAX_SPEED < F.col("usual_minutes"),
-        "ticks_everything": ticks_everything(form, MULTI_VALUE_COLUMNS),
+        "ticks_everything": F.col("ticks_all"),
         "impossible_hours": ~F.col(HOURS).between(0, MAX_WEEKLY_HOURS),
     }
-    flags = evaluated_once(names_where(signs)).alias("flags")
-    return (
-        with_usual_time(responses, _questions(responses), MINUTES)
-        .select(RESPONDENT, "n_answered", "minutes", "usual_minutes", flags)
-        .where("flags != ''")
-    )
+    flagged = timed.withColumn("flags", names_where(signs)).where("flags != ''")
+    return flagged.select(RESPONDENT, "n_answered", "minutes", "usual_minutes", "flags")
 
 
 JOBS = (

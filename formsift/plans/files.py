@@ -6,11 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formsift.functions.numbers import whole_number
+from formsift.functions.numbers import TEXT_KINDS, whole_number
 from formsift.functions.sql import named
 from formsift.operators.cleaning import CleaningRules
 from formsift.operators.columns import select_existing
-from formsift.operators.profiling import INFERRED_TYPES, describe
+from formsift.operators.profiling import describe
 from formsift.plans.cleaning import clean_table
 from formsift.questionnaire import CRITICAL_COLUMNS, RESPONDENT, SALARY, WANTED_COLUMNS
 from formsift.reporting import report
@@ -75,7 +75,7 @@ def csv_overview(spark: SparkSession, location: str, multi_line: bool = False) -
         .select(*_OVERVIEW_COLUMNS)
         .collect()
     )
-    types = {row.column_name: INFERRED_TYPES[row.inferred_type] for row in columns}
+    types = {row.column_name: TEXT_KINDS[row.inferred_type] for row in columns}
     typed = _with_types(text, types)
     report("Loaded %d rows from %s", columns[0].total_rows, location)
     report("Inferred schema:\n%s", typed.schema.treeString())

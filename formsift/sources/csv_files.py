@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 
 from formsift.sources.storage import Files
 
-DIALECT = {"quote": '"', "escape": '"'}
+# Without the last option, the reader takes a NUL character inside quotes for an escape.
+DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # Spark trims values when it writes them, unless told otherwise.
 _WRITE_OPTIONS = {

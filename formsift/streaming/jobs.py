@@ -113,9 +113,11 @@ def clean_submissions(
     )
 
     def store(batch: DataFrame, batch_no: int) -> None:
+        # The batch has a session of its own, and is kept too briefly for compression to pay.
+        batch.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
         batch.persist()
         try:
-            judged = cleaner.judge(batch.select("*", raw))
+            judged = cleaner.narrowed_to(batch).judge(batch.select("*", raw))
             cleaned.add(judged.where(F.col(OUTCOME) == KEPT), batch_no)
             quarantine.add(judged.where(F.col(OUTCOME) != KEPT), batch_no)
         finally:

@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import random
 import re
 
 import pytest
@@ -100,6 +101,17 @@ def test_any_text_survives_writing_and_replaces_earlier_output(spark, tmp_path):
     assert rows_of(write_csv(df, str(tmp_path))) == list(enumerate(TEXTS))
 
 
+def test_random_text_survives_writing(spark, tmp_path):
+    rng = random.Random(6)
+    letters = 'a ,""\\\n\r\t#\'\0\x85\u2028\ufeff'
+    rows = [
+        (number, *["".join(rng.choices(letters, k=rng.randrange(5))) or None for _ in "ab"])
+        for number in range(5000)
+    ]
+    df = small_table(spark, rows, "id int, a string, b string")
+    assert rows_of(write_csv(df, str(tmp_path))) == rows
+
+
 @pytest.mark.parametrize("target", ["", "notes.txt"])
 def test_other_files_are_never_replaced_by_a_folder(spark, tmp_path, target):
     (tmp_path / "notes.txt").write_text("keep me")

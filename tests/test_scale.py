@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from formsift.cli import JOBS
 from formsift.functions.items import ItemLayout
-from formsift.operators import itemsets
+from formsift.operators import duplicates, itemsets, missingness, profiling, sketches
 from formsift.operators.lookups import attach, divide, matching, measure
 from formsift.operators.ranking import running_totals
+from formsift.sources.csv_files import read_csv
 from formsift.sources.tables import small_table
 from tests.support import rows_of
 
@@ -112,3 +113,21 @@ def test_a_scan_reads_only_the_columns_in_use(spark, awkward_dir, capsys):
     plan = plan_of(JOBS["major_role_crosstab"](spark, awkward_dir), capsys)
     assert plan.count("ReadSchema") == 1
     assert "ReadSchema: struct<undergradmajor:string,devtype:string>" in plan
+
+
+@pytest.mark.parametrize(
+    ("operator", "n_rows"),
+    [
+        (lambda df: profiling.describe(df, infer_types=True), 130),
+        (lambda df: profiling.top_answers(df, df.columns, 1), 130),
+        (lambda df: missingness.break_offs(df, df.columns), 130),
+        (missingness.missing_profile, 130),
+        (sketches.distinct_estimates, 130),
+        (lambda df: duplicates.audit_duplicates(df, "q0"), 1),
+        (lambda df: duplicates.same_answers_under_other_keys(df, "q0", df.columns[1:], 8), 2),
+    ],
+)
+def test_a_wide_export_can_be_planned_and_compiled(spark, tmp_path, operator, n_rows):
+    header = ",".join(f"q{number}" for number in range(130))
+    (tmp_path / "wide.csv").write_text("\n".join([header, *(key + ",x" * 129 for key in "112")]))
+    assert len(operator(read_csv(spark, str(tmp_path))).collect()) == n_rows
