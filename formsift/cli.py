@@ -21,7 +21,6 @@ from formsift.plans import (
     waves,
 )
 from formsift.sources.storage import Files
-from formsift.sources.tables import write_table
 
 _MODULES = (
     cleaning,
@@ -48,7 +47,8 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a job over a folder of Parquet tables")
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("data_dir")
-    run.add_argument("--output", help="folder for what the job stores, or else for its result")
+    run.add_argument("--output", help="folder for the tables and models that the job stores")
+    run.add_argument("--save", metavar="FOLDER", help="new folder for the result, as Parquet")
 
     overview = commands.add_parser("overview", help="types and statistics of CSV input")
     overview.add_argument("source", help="CSV file, folder or glob")
@@ -66,17 +66,22 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _run_job(spark: SparkSession, name: str, data_dir: str, output: str | None) -> DataFrame:
-    job = JOBS[name]
-    if "output_dir" in inspect.signature(job).parameters:
-        return job(spark, data_dir, output)
-    result = job(spark, data_dir)
-    return write_table(result, f"{output}/result") if output else result
+def _stores_output(job: str) -> bool:
+    return "output_dir" in inspect.signature(JOBS[job]).parameters
+
+
+def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    options = {"output_dir": args.output} if args.output else {}
+    result = JOBS[args.job](spark, args.data_dir, **options)
+    if not args.save:
+        return result
+    result.write.parquet(args.save)
+    return spark.read.parquet(args.save)
 
 
 def _execute(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.command == "run":
-        return _run_job(spark, args.job, args.data_dir, args.output)
+        return _run_job(spark, args)
     if args.command == "overview":
         return files.csv_overview(spark, args.source, args.multi_line)
     if args.command == "clean":
@@ -93,6 +98,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in JOBS.items():
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
         return
+    if args.command == "run" and args.output and not _stores_output(args.job):
+        parser.error(f"{args.job} stores nothing of its own; use --save for its result")
     builder = SparkSession.builder.appName("formsift").config("spark.ui.enabled", "false")
     try:
         _execute(builder.getOrCreate(), args).show(args.show, truncate=False)

@@ -6,7 +6,7 @@ from itertools import product
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from formsift.functions.sql import quoted, text_list
+from formsift.functions.sql import quoted, text_list, text_literal
 
 # What the cleaning treats as a gap, after trimming spaces and lower-casing.
 MISSING_TOKENS = ("", "na")
@@ -63,9 +63,15 @@ def count_missing(names: Sequence[str], tokens: Sequence[str] = MISSING_TOKENS)
     return F.expr(" + ".join(f"int({_missing_sql(name, tokens)})" for name in names) or "0")
 
 
+def answer_or(name: str, fill: str | None, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
+    """The cell as it is, untrimmed, or `fill` if it is missing."""
+    replacement = "NULL" if fill is None else text_literal(fill)
+    return F.expr(f"IF({_missing_sql(name, tokens)}, {replacement}, {quoted(name)})")
+
+
 def answer_or_null(name: str, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
     """The cell as it is, untrimmed, or null if it is missing."""
-    return F.expr(f"IF({_missing_sql(name, tokens)}, NULL, {quoted(name)})")
+    return answer_or(name, None, tokens)
 
 
 def names_where(tests: Mapping[str, Column]) -> Column:

@@ -263,5 +263,5 @@ def number_by_item_and_answer(
     return (
         counts.table.join(F.broadcast(medians(counts, keys)), keys)
         .groupBy(*keys)
-        .agg(*moments_agg(F.col("median")), F.max("median").alias("median"))
+        .agg(*moments_agg("median"), F.max("median").alias("median"))
     )

@@ -22,7 +22,13 @@ from formsift import questionnaire
 from formsift.functions.missing import MISSING_TOKENS, any_missing, is_missing, names_where
 from formsift.functions.numbers import positive_number
 from formsift.functions.sql import named, quoted
-from formsift.operators.imputation import drop_missing, fill_text, learn_fill_values, number_or
+from formsift.operators.imputation import (
+    drop_missing,
+    drop_sentinel,
+    fill_text,
+    learn_fill_values,
+    number_or,
+)
 from formsift.operators.lookups import Measured, matching, measure
 from formsift.operators.outliers import MAX_DEVIATIONS, Summary
 from formsift.operators.peers import PEER_ANSWER, fill_from_peers, group_modes
@@ -153,25 +159,29 @@ class Cleaner:
             for name in rules.wanted
             if name in self.fill_values or name == rules.languages
         }
-        marked = df.withColumn(FILLED_COLUMNS, names_where(gaps))
-        filled = fill_from_peers(
-            _fill_columns(marked, rules, self.fill_values),
-            rules.languages,
-            self.peers.by(*rules.peer_keys),
-            rules.unknown,
-            rules.tokens,
-        )
+        filled = self._fill(df.withColumn(FILLED_COLUMNS, names_where(gaps)))
         outcome = F.when(any_missing(rules.critical, rules.tokens), MISSING_CRITICAL)
         outcome = outcome.when(named(rules.languages) == rules.unknown, NO_LANGUAGE)
         if self.salaries is None:
             return filled.withColumn(OUTCOME, outcome.otherwise(KEPT))
-        is_usual = self.salaries.zscore(rules.salary) <= rules.max_deviations
-        return filled.withColumn(OUTCOME, outcome.when(is_usual, KEPT).otherwise(OUTLIER))
+        return filled.withColumn(OUTCOME, outcome.when(self._is_usual(), KEPT).otherwise(OUTLIER))
 
     def clean(self, df: DataFrame) -> DataFrame:
         """The wanted columns of the rows that the rules keep, with their gaps filled."""
-        kept = self.judge(df).where(F.col(OUTCOME) == KEPT)
-        return kept.selectExpr(*map(quoted, self.rules.wanted))
+        rules = self.rules
+        complete = drop_missing(df, rules.critical, rules.tokens)
+        known = drop_sentinel(self._fill(complete), rules.languages, rules.unknown)
+        kept = known if self.salaries is None else known.where(self._is_usual())
+        return kept.selectExpr(*map(quoted, rules.wanted))
+
+    def _fill(self, df: DataFrame) -> DataFrame:
+        rules = self.rules
+        peers = self.peers.by(*rules.peer_keys)
+        filled = _fill_columns(df, rules, self.fill_values)
+        return fill_from_peers(filled, rules.languages, peers, rules.unknown, rules.tokens)
+
+    def _is_usual(self) -> Column:
+        return self.salaries.zscore(self.rules.salary) <= self.rules.max_deviations
 
     def save(self, folder: str) -> None:
         """Store the rules and statistics. `is_saved` holds only once all of them are there."""

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formsift.functions.missing import MISSING_TOKENS, answer_or_null, any_missing
+from formsift.functions.missing import MISSING_TOKENS, answer_or, answer_or_null, any_missing
 from formsift.functions.numbers import positive_number
 from formsift.functions.sql import named
 from formsift.operators.backoff import LEVEL, attach_nearest, widening_groups
@@ -39,7 +39,7 @@ def learn_fill_values(
     """
     no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("double")
     cells = {name: (no_text, positive_number(df, name)) for name in means}
-    cells |= {name: (answer_or_null(name, tokens), no_number) for name in modes}
+    cells |= {name: (answer_or_null(name, tokens).cast("string"), no_number) for name in modes}
     flat = df.select(
         *[text.alias(f"text{at}") for at, (text, _) in enumerate(cells.values())],
         *[number.alias(f"number{at}") for at, (_, number) in enumerate(cells.values())],
@@ -63,9 +63,7 @@ def fill_text(
     df: DataFrame, values: Mapping[str, str | None], tokens: Sequence[str] = MISSING_TOKENS
 ) -> DataFrame:
     """Replace the missing cells of each named column by its value."""
-    return df.withColumns(
-        {n: F.coalesce(answer_or_null(n, tokens), F.lit(fill)) for n, fill in values.items()}
-    )
+    return df.withColumns({name: answer_or(name, fill, tokens) for name, fill in values.items()})
 
 
 def number_or(df: DataFrame, column: str, fill: float | None) -> Column:

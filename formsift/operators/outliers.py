@@ -78,8 +78,8 @@ def clip_repeatedly(df: DataFrame, column: str, limit: float = MAX_DEVIATIONS) -
 
 def _summarize_counts(counts: DataFrame, center: float) -> Summary:
     def around(point: float) -> Summary:
-        figures = counts.agg(*moments_agg(F.lit(point)), F.min("value"), F.max("value"))
-        n_rows, *rest = figures.first()
+        centered = counts.withColumn("center", F.lit(point))
+        n_rows, *rest = centered.agg(*moments_agg("center"), F.min("value"), F.max("value")).first()
         return Summary(n_rows or 0, *rest)
 
     summary = around(center)

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from formsift.functions.sql import named
+from formsift.functions.sql import named, quoted
 from formsift.operators.lookups import Measured, measure
 from formsift.sources.storage import checkpoint
 
@@ -81,19 +81,20 @@ def histogram(
     return measure(counts.where("n_rows > 0"))
 
 
-def moments_agg(center: Column) -> list[Column]:
+def moments_agg(center: str) -> list[Column]:
     """Aggregates over a `histogram`: n_rows, mean and the sample stddev.
 
-    The sums are taken around `center`, which keeps them accurate if it lies near the mean.
+    The sums are taken around the column `center`, which has one value per group. That keeps them
+    accurate if it lies near the mean.
     """
-    weight, offset = F.col("n_rows"), F.col("value") - center
-    count, total, squares = F.sum(weight), F.sum(weight * offset), F.sum(weight * offset * offset)
-    spread = F.when(F.min("value") < F.max("value"), squares - total * total / count)
-    variance = F.try_divide(F.greatest(spread, F.lit(0.0)), count - 1)
+    offset = f"(value - {quoted(center)})"
+    count, total = "sum(n_rows)", f"sum(n_rows * {offset})"
+    spread = f"sum(n_rows * {offset} * {offset}) - {total} * {total} / {count}"
+    variance = f"try_divide(IF(min(value) < max(value), greatest({spread}, 0), 0), {count} - 1)"
     return [
-        count.alias("n_rows"),
-        (F.max(center) + total / count).alias("mean"),
-        F.sqrt(variance).alias("stddev"),
+        F.expr(f"{count} AS n_rows"),
+        F.expr(f"max({quoted(center)}) + {total} / {count} AS mean"),
+        F.expr(f"sqrt({variance}) AS stddev"),
     ]
 
 

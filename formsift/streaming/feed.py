@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from formsift.questionnaire import SUBMISSION_ID
+from formsift.sources.storage import Files
 from formsift.sources.tables import FEED_SCHEMA
 
 # State grows with the submissions, so it is kept on disk and only its changes are uploaded.
@@ -25,6 +26,8 @@ _SETTINGS_LOCK = threading.Lock()
 
 def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = 1000) -> DataFrame:
     """The Parquet files of a folder, or a single file, as a stream with the declared schema."""
+    if not Files(spark).exists(path):
+        raise FileNotFoundError(f"No feed at {path}")
     reader = spark.readStream.schema(FEED_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

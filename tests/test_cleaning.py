@@ -9,6 +9,7 @@ import pytest
 from formsift.operators.cleaning import Cleaner, CleaningRules
 from formsift.operators.columns import select_existing
 from formsift.operators.duplicates import audit_duplicates
+from formsift.operators.imputation import fill_text, learn_fill_values
 from formsift.operators.outliers import remove_outliers
 from formsift.operators.stages import clean_in_stages
 from formsift.plans import cleaning
@@ -130,6 +131,12 @@ def test_rules_fit_another_questionnaire(spark, tmp_path):
     assert rows_of(cleaned) == [(1, "A", "cat", 10), (1, "A", "cat", 20), (4, "NA", "dog", 30)]
 
 
+def test_a_column_that_was_read_as_numbers_is_filled_with_its_mode(spark):
+    ages = small_table(spark, [[30], [30], [4], [None]], "age bigint")
+    filled = fill_text(ages, learn_fill_values(ages, modes=["age"]))
+    assert rows_of(filled) == [(4,), (30,), (30,), (30,)]
+
+
 def test_a_table_without_a_critical_column_is_refused(spark):
     with pytest.raises(ValueError, match="devtype"):
         Cleaner.learn(table(spark, FORMS).drop("devtype"))

@@ -15,13 +15,18 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert list(listed) == list(JOBS)
 
 
-@pytest.mark.parametrize(
-    ("job", "table"), [("missing_patterns", "result"), ("category_index", "codes")]
-)
-def test_a_job_stores_its_output(spark, awkward_dir, tmp_path, capsys, job, table):
-    main(["run", job, awkward_dir, "--output", str(tmp_path)])
-    assert "n_rows" in capsys.readouterr().out
-    assert not spark.read.parquet(f"{tmp_path}/{table}").isEmpty()
+def test_a_job_stores_its_output_and_its_result(spark, awkward_dir, tmp_path, capsys):
+    folders = ["--output", f"{tmp_path}/out", "--save", f"{tmp_path}/rows"]
+    main(["run", "one_hot_answers", awkward_dir, *folders])
+    assert "hot_slots" in capsys.readouterr().out
+    for table in ("out/slots", "rows"):
+        assert not spark.read.parquet(f"{tmp_path}/{table}").isEmpty()
+
+
+def test_a_job_that_stores_nothing_takes_no_output_folder(capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main(["run", "missing_patterns", "data", "--output", "out"])
+    assert "use --save" in capsys.readouterr().err
 
 
 def test_from_raw_export_to_one_cleaned_file(tmp_path, capsys):

@@ -11,7 +11,7 @@ from formsift.sources.storage import Files
 from formsift.streaming import jobs
 from formsift.streaming.feed import read_feed
 from tests import awkward
-from tests.support import assert_same_rows, run_sql, write_rows, write_tables
+from tests.support import assert_same_rows, read_rows, run_sql, write_rows, write_tables
 
 
 @pytest.fixture
@@ -93,3 +93,18 @@ def test_a_running_query_keeps_its_table_current(spark, tmp_path, deliver):
     finally:
         job.query.stop()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_the_quarantine_keeps_the_answers_as_they_were_sent(spark, awkward_dir, tmp_path):
+    settings = spark.conf.getAll
+    streams.stream_clean_submissions(spark, awkward_dir, str(tmp_path))
+    sent = {row["submission_id"]: row for row in read_rows(awkward_dir, "response_feed")}
+    quarantined = spark.read.parquet(f"{tmp_path}/quarantine/*").collect()
+    assert {row.outcome for row in quarantined} == {"missing_critical", "no_language", "outlier"}
+    assert all(row.raw.asDict().items() <= sent[row.submission_id].items() for row in quarantined)
+    assert spark.conf.getAll == settings
+
+
+def test_a_feed_that_does_not_exist_fails_clearly(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="No feed"):
+        streams.stream_land_submissions(spark, str(tmp_path))
