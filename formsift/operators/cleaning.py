@@ -181,7 +181,7 @@ class Cleaner:
         return fill_from_peers(filled, rules.languages, peers, rules.unknown, rules.tokens)
 
     def _is_usual(self) -> Column:
-        return self.salaries.zscore(self.rules.salary) <= self.rules.max_deviations
+        return self.salaries.is_usual(self.rules.salary, self.rules.max_deviations)
 
     def save(self, folder: str) -> None:
         """Store the rules and statistics. `is_saved` holds only once all of them are there."""

@@ -42,7 +42,7 @@ def audit_duplicates(df: DataFrame, key: str, n_shown: int = 5) -> DataFrame:
         n_repeated, n_extra = repeats.n_rows, repeats.figures["n_extra"]
         if n_repeated:
             worst = dict(repeats.table.orderBy(F.desc("n_rows"), named(key)).take(n_shown))
-            warn("%d values of %s repeat; most rows have %s", n_repeated, key, worst)
+            warn("%d values of %s repeat. Rows of the commonest: %s", n_repeated, key, worst)
     else:
         warn("There is no column %s, so ids aren't checked", key)
 

@@ -12,6 +12,9 @@ from formsift.operators.ranking import histogram, medians, moments_agg, order_st
 
 MAX_DEVIATIONS = 3.0
 
+# A value that lies exactly at a limit mustn't be pushed over it by rounding.
+_ROUNDING = 1e-12
+
 # Sums around a center that lies farther from the mean, in deviations, lose too many digits.
 _MAX_CENTER_OFFSET = 100
 
@@ -29,7 +32,12 @@ class Summary:
     @staticmethod
     def aggregates(column: Column) -> list[Column]:
         """The aggregates that give the fields, in order."""
-        return [agg(column) for agg in (F.count, F.avg, F.stddev_samp, F.min, F.max)]
+        count, least, greatest = F.count(column), F.min(column), F.max(column)
+        # Rounding can give equal values a tiny deviation, by which all of them would be outliers.
+        varies = least < greatest
+        mean = F.when(varies, F.avg(column)).otherwise(least)
+        stddev = F.when(varies, F.stddev_samp(column)).when(count > 1, 0.0)
+        return [count, mean, stddev, least, greatest]
 
     @classmethod
     def of(cls, df: DataFrame, column: str) -> "Summary":
@@ -43,11 +51,16 @@ class Summary:
             return value * 0.0
         return F.abs(value - self.mean) / self.stddev
 
+    def is_usual(self, column: str, limit: float = MAX_DEVIATIONS) -> Column:
+        """Whether a value's zscore is at most the limit; null for null."""
+        return self.zscore(column) <= limit + _ROUNDING
+
     def has_outliers(self, limit: float = MAX_DEVIATIONS) -> bool:
         """Whether any value's zscore is above the limit."""
         if not self.stddev:
             return False
-        return max(self.greatest - self.mean, self.mean - self.least) / self.stddev > limit
+        farthest = max(self.greatest - self.mean, self.mean - self.least)
+        return farthest / self.stddev > limit + _ROUNDING
 
 
 def remove_outliers(df: DataFrame, column: str, limit: float = MAX_DEVIATIONS) -> DataFrame:
@@ -55,7 +68,7 @@ def remove_outliers(df: DataFrame, column: str, limit: float = MAX_DEVIATIONS) -
 
     The statistics are taken once, so a second application may remove more.
     """
-    return df.where(Summary.of(df, column).zscore(column) <= limit)
+    return df.where(Summary.of(df, column).is_usual(column, limit))
 
 
 def clip_repeatedly(df: DataFrame, column: str, limit: float = MAX_DEVIATIONS) -> Iterator[Summary]:
@@ -72,7 +85,7 @@ def clip_repeatedly(df: DataFrame, column: str, limit: float = MAX_DEVIATIONS) -
         yield summary
         if summary.has_outliers(limit):
             still_there = F.col("value").between(summary.least, summary.greatest)
-            kept = counts.where(still_there & (summary.zscore("value") <= limit))
+            kept = counts.where(still_there & summary.is_usual("value", limit))
             summary = _summarize_counts(kept, summary.mean)
 
 

@@ -50,7 +50,13 @@ def clean_table(
     All findings go to the log and, as JSON, to `report_file`.
     """
     rules = rules or CleaningRules()
-    wanted = select_existing(raw, rules.wanted)
+    return clean_wanted(select_existing(raw, rules.wanted), write, report_file, rules)
+
+
+def clean_wanted(
+    wanted: DataFrame, write: Writer, report_file: str, rules: CleaningRules
+) -> DataFrame:
+    """As `clean_table`, for a table that is already cut down to its wanted columns."""
     audit, cleaner = audit_and_learn(wanted, rules)
     audit.log()
     cleaned, outcome = write_cleaned(wanted, cleaner, write)
@@ -62,7 +68,7 @@ def clean_table(
         "is_valid": outcome.is_valid,
         "retention_pct": outcome.retention_pct,
     }
-    Files(raw.sparkSession).write_json(report_file, findings)
+    Files(wanted.sparkSession).write_json(report_file, findings)
     return cleaned
 
 

@@ -11,9 +11,9 @@ from formsift.functions.sql import named
 from formsift.operators.cleaning import CleaningRules
 from formsift.operators.columns import select_existing
 from formsift.operators.profiling import describe
-from formsift.plans.cleaning import clean_table
+from formsift.plans.cleaning import clean_wanted
 from formsift.questionnaire import CRITICAL_COLUMNS, RESPONDENT, SALARY, WANTED_COLUMNS
-from formsift.reporting import report
+from formsift.reporting import report, warn
 from formsift.sources.csv_files import (
     check_replaceable,
     read_csv,
@@ -102,7 +102,10 @@ def clean_csv(
     if rules.key in raw.columns:
         raw = raw.withColumn(rules.key, whole_number(rules.key))
     parsed = write_table(raw, output_folder(spark, "parsed-csv"))
-    return clean_table(parsed, partial(write_csv, folder=target), f"{target}/_report.json", rules)
+    if rules.key in parsed.columns and not multi_line:
+        if n_broken := parsed.where(named(rules.key).isNull()).count():
+            warn("%d records have no readable id. Do quoted fields span lines?", n_broken)
+    return clean_wanted(parsed, partial(write_csv, folder=target), f"{target}/_report.json", rules)
 
 
 def gather_shards(

@@ -9,7 +9,6 @@ from formsift.functions.missing import answer_or_null
 from formsift.functions.numbers import positive_number
 from formsift.functions.sql import evaluated_once
 from formsift.operators.outliers import (
-    MAX_DEVIATIONS,
     Summary,
     clip_repeatedly,
     inflation_factors,
@@ -37,8 +36,10 @@ def stated_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def salary_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each stated salary by its distance from the mean, and flag the outliers."""
     salaries = stated_salaries(spark, data_dir).drop(COUNTRY)
-    scored = salaries.withColumn("zscore", Summary.of(salaries, "salary").zscore("salary"))
-    return scored.withColumn("is_outlier", F.col("zscore") > MAX_DEVIATIONS)
+    summary = Summary.of(salaries, "salary")
+    return salaries.withColumns(
+        {"zscore": summary.zscore("salary"), "is_outlier": ~summary.is_usual("salary")}
+    )
 
 
 def salary_outliers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,10 +38,12 @@ def read_csv(
     costs a pass over the data. With `multi_line`, quoted fields may hold line breaks, but a file
     can no longer be split between tasks. Further options go to Spark's CSV reader.
     """
-    if not Files(spark).exists(location):
+    # Given a single glob, Spark logs a stack trace. Its matches are escaped so as not to be globs.
+    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in Files(spark).paths(location)]
+    if not paths:
         raise FileNotFoundError(f"No CSV input at {location}")
     reader = spark.read.options(**{**DIALECT, "enforceSchema": False, **options})
-    return reader.csv(location, schema, header=True, inferSchema=infer_types, multiLine=multi_line)
+    return reader.csv(paths, schema, header=True, inferSchema=infer_types, multiLine=multi_line)
 
 
 def check_replaceable(spark: SparkSession, folder: str) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from formsift.form import Form
 from formsift.functions.sql import quoted
 from formsift.questionnaire import ANSWER_COLUMNS
+from formsift.sources.storage import Files
 
 _FEED_ANSWERS = (
     *ANSWER_COLUMNS,
@@ -41,11 +42,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of a data folder."""
+    """A table of a data folder. Raises FileNotFoundError if it isn't there."""
+    path = table_path(data_dir, name)
+    if not Files(spark).exists(path):
+        raise FileNotFoundError(f"No table at {path}")
     reader = spark.read
     if name in _DECLARED_SCHEMAS:
         reader = reader.schema(_DECLARED_SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(path)
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:

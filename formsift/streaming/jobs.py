@@ -22,7 +22,7 @@ from formsift.operators.cleaning import KEPT, OUTCOME, Cleaner
 from formsift.operators.cooccurrence import Crossing, pair_counts
 from formsift.operators.lookups import matching, measure
 from formsift.operators.merging import newest_agg, newest_submissions
-from formsift.operators.outliers import MAX_DEVIATIONS
+from formsift.operators.outliers import MAX_DEVIATIONS, Summary
 from formsift.questionnaire import (
     ANSWER_COLUMNS,
     COUNTRY,
@@ -169,13 +169,8 @@ def track_salaries(feed: DataFrame, folder: str, interval: str | None = None) ->
     statistics = (
         first_deliveries(salaries.where("salary IS NOT NULL"))
         .groupBy(COUNTRY)
-        .agg(
-            F.count("*").alias("n_salaries"),
-            F.avg("salary").alias("mean"),
-            F.stddev_samp("salary").alias("stddev"),
-            F.min("salary").alias("min_salary"),
-            F.max("salary").alias("max_salary"),
-        )
+        .agg(*Summary.aggregates(F.col("salary")))
+        .toDF(COUNTRY, "n_salaries", "mean", "stddev", "min_salary", "max_salary")
         .withColumn("upper_limit", F.col("mean") + MAX_DEVIATIONS * F.col("stddev"))
     )
     return _upsert(statistics, folder, "statistics", interval, [COUNTRY])

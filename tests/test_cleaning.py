@@ -1,16 +1,18 @@
 """The cleaning rules on made-up rows whose results can be worked out by hand."""
 
 import json
+import random
 from collections import Counter
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from formsift.operators.cleaning import Cleaner, CleaningRules
 from formsift.operators.columns import select_existing
 from formsift.operators.duplicates import audit_duplicates
 from formsift.operators.imputation import fill_text, learn_fill_values
-from formsift.operators.outliers import remove_outliers
+from formsift.operators.outliers import Summary, remove_outliers
 from formsift.operators.stages import clean_in_stages
 from formsift.plans import cleaning
 from formsift.plans.cleaning_sql import CLEAN_SURVEY
@@ -86,12 +88,27 @@ def test_equal_salaries_have_no_outlier_despite_rounding(spark):
     assert Cleaner.learn(raw).clean(raw).count() == 31
 
 
+@pytest.mark.parametrize("value", [0.1, 52000.7, 61234.57, 60000.02])
+def test_equal_values_do_not_vary_when_tasks_are_merged(spark, value):
+    df = spark.range(0, 7 * 187, 1, 7).select(F.lit(value).alias("x"))
+    assert remove_outliers(df, "x").count() == 7 * 187
+    assert Summary.of(df, "x") == Summary(7 * 187, value, 0.0, value, value)
+
+
 def test_a_value_exactly_at_the_limit_stays(spark):
     df = small_table(spark, [[1.0], [2.0], [3.0], [None]], "x double")
     assert rows_of(remove_outliers(df, "x", 1.0)) == [(1.0,), (2.0,), (3.0,)]
     assert rows_of(remove_outliers(df, "x", 0.99)) == [(2.0,)]
 
 
+def test_exactly_three_deviations_are_no_outlier_in_any_order(spark):
+    values = [50_000.0] * 17 + [47_000.0, 53_000.0]
+    for seed in range(8):
+        random.Random(seed).shuffle(values)
+        df = small_table(spark, [[value] for value in values], "x double")
+        assert remove_outliers(df, "x").count() == 19
+
+
 @pytest.mark.parametrize("n_partitions", [1, 37])
 def test_the_order_of_rows_does_not_matter(spark, awkward_dir, n_partitions):
     raw = cleaning.wanted_responses(spark, awkward_dir).repartition(n_partitions)

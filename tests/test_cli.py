@@ -47,7 +47,8 @@ def test_rules_come_from_a_file(tmp_path, capsys):
     assert capsys.readouterr().out.count("|cat|10.0|") == 2
 
 
-def test_lacking_input_ends_with_a_message(tmp_path, capsys):
+@pytest.mark.parametrize("command", [["overview"], ["run", "clean_survey"]])
+def test_lacking_input_ends_with_a_message(tmp_path, capsys, command):
     with pytest.raises(SystemExit, match="1"):
-        main(["overview", f"{tmp_path}/nowhere.csv"])
-    assert "No CSV input" in capsys.readouterr().err
+        main([*command, f"{tmp_path}/nowhere"])
+    assert f"at {tmp_path}/nowhere" in capsys.readouterr().err

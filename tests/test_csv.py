@@ -176,6 +176,13 @@ def test_an_export_with_capitalised_headers_is_cleaned(spark, tmp_path):
     assert json.loads((tmp_path / "out" / "_report.json").read_text())["outcomes"]["kept"] == 2
 
 
+def test_records_that_fall_apart_cause_a_warning(spark, tmp_path, caplog):
+    header = "respondent,country,devtype,employment,languageworkedwith,convertedsalary,remarks"
+    (tmp_path / "raw [1].csv").write_text(f'{header}\n1,A,B,C,Go,10,"two\nlines"\n')
+    files.clean_csv(spark, f"{tmp_path}/*.csv", f"{tmp_path}/out")
+    assert "1 records have no readable id" in caplog.text
+
+
 def test_empty_archives_have_no_records(spark, tmp_path):
     data_dir = write_tables(tmp_path)
     assert rows_of(files.survey_overview(spark, data_dir).select("total_rows")) == [(0,)] * 16
