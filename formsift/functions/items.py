@@ -15,12 +15,17 @@ SET_TYPE = "array<bigint>"
 _WORD_BITS = 64
 
 
-def pieces(name: str) -> Column:
-    """The different pieces of a cell, split at ';' and trimmed of spaces; null for null."""
+def all_pieces(name: str) -> Column:
+    """The pieces of a cell, split at ';' and trimmed of spaces; null for null."""
     cell = quoted(name)
     padded = f"contains({cell}, ' ;') OR contains({cell}, '; ')"
     tight = f"IF({padded}, regexp_replace({cell}, '(?<! ) *+; *+|; *+', ';'), {cell})"
-    return F.expr(f"array_distinct(split(trim({tight}), ';'))")
+    return F.expr(f"split(trim({tight}), ';')")
+
+
+def pieces(name: str) -> Column:
+    """As `all_pieces`, but without repeats."""
+    return F.array_distinct(all_pieces(name))
 
 
 @dataclass(frozen=True)

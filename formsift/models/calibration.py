@@ -1,4 +1,4 @@
-"""Calibrating and judging a model's scores from a histogram of them."""
+"""Calibrating and assessing a model's scores from a histogram of them."""
 
 from dataclasses import dataclass, replace
 

@@ -6,7 +6,7 @@ closed form from counts of items that occur together. One scan gives those count
 different folds simply add up.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -147,7 +147,7 @@ class LinearModel:
         picks = [self.features.index(n) if n in self.features else -1 for n in layout.names]
         return np.vstack([self.weights, np.zeros(len(self.labels))])[picks]
 
-    def scorer(self, layout: ItemLayout):
+    def scorer(self, layout: ItemLayout) -> Callable[[np.ndarray], np.ndarray]:
         """A function for tasks, from a 0/1 matrix in the layout to a matrix of scores."""
         weights = np.rint(self.weights_for(layout) / _WEIGHT_STEP) * _WEIGHT_STEP
         intercepts = np.rint(self.intercepts / _WEIGHT_STEP) * _WEIGHT_STEP

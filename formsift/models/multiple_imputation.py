@@ -8,7 +8,7 @@ what the gaps cost.
 All chains advance together. A step takes two scans of the rows with gaps: one redraws the gaps, and
 one adds up a matrix of cross products, whose size depends on the form alone. Each chain weighs the
 rows by its own Bayesian bootstrap, so the models' uncertainty counts too. Every random number is a
-hash of the row, so a task that is run again draws the same values.
+hash of the row, so a task that is run again draws the same values, and so do copies of a row.
 
 A row's answers are the array `stated`: the place of each choice, then the log salary, with null for
 a gap. Its array `values` holds the same for one chain after the other, with the gaps drawn.
@@ -38,13 +38,21 @@ class _Chain(NamedTuple):
     """The models of one chain, over *terms*: one indicator per choice, then the log salary.
 
     The scores of an answer are its `bases` plus its `effects` of the row's other terms. They are
-    the log odds of the choices, or the expected log salary, whose residuals have the `deviation`.
+    the log odds of the choices, or the expected log salary.
     """
 
     bases: list[np.ndarray]
     effects: list[np.ndarray]
     mean_salary: float
-    deviation: float
+
+
+class _Noise(NamedTuple):
+    """For each chain, `residuals` with their cumulative `shares`; and the log salaries' range."""
+
+    residuals: np.ndarray
+    shares: np.ndarray
+    least: float
+    greatest: float
 
 
 def impute(
@@ -61,8 +69,9 @@ def impute(
 
     Gives imputation_no, the key, the columns, `salary` and salary_was_filled. An answer that isn't
     listed is a gap, and so is a salary that isn't a positive number. Salaries are modelled by their
-    logarithm, and their noise comes from the residuals of the stated ones, so that a long tail is
-    kept. The first models are fitted to the complete rows; without any, gaps stay null.
+    logarithm. Their noise comes from the residuals of the complete rows, so that a long tail is
+    kept, and they stay within the range of those rows. The first models are fitted to the complete
+    rows too; without any, gaps stay null.
     """
     sizes = [len(form.choices(name)) for name in columns]
     stated = F.array(*map(form.position, columns), F.log("salary")).cast("array<double>")
@@ -79,7 +88,7 @@ def impute(
     known = _cross_products(complete, sizes, n_imputations)
     if known.any():
         chains = [_fit_chain(products, sizes) for products in known]
-        noise = _standard_residuals(complete, _fit_chain(known.mean(axis=0), sizes), sizes)
+        noise = _salary_noise(complete, known, sizes, seed)
         for step in range(1, n_steps):
             drawn = checkpoint(drawn.withColumn("values", _redrawn(sizes, chains, noise, step)))
             totals = known + _cross_products(drawn, sizes, n_imputations)
@@ -186,29 +195,39 @@ def _fit_chain(products: np.ndarray, sizes: Sequence[int]) -> _Chain:
     stated_weight, stated_means, stated_scatter = _scatter(products[1])
     effects.append(solve(stated_scatter, stated_scatter[:, salary], salary))
     bases.append(stated_means[-1] + (means - stated_means) @ effects[-1])
-    residual = np.append(-effects[-1][:-1], 1)
-    deviation = np.sqrt(max(residual @ stated_scatter @ residual / stated_weight, 1e-18))
 
     # Each question's effects are made to average zero, so that a gap can simply be left out.
     for matrix in effects:
         for terms in questions:
             matrix[terms] -= means[terms] @ matrix[terms]
-    return _Chain(bases, effects, means[-1], deviation)
+    return _Chain(bases, effects, means[-1])
 
 
-def _standard_residuals(complete: DataFrame, model: _Chain, sizes: Sequence[int]) -> np.ndarray:
-    """Quantiles of how far the log salaries lie from those expected, in deviations."""
+def _salary_noise(
+    complete: DataFrame, products: np.ndarray, sizes: Sequence[int], seed: int
+) -> _Noise:
+    """How far the log salaries lie from those expected, bootstrapped for each chain."""
+    model = _fit_chain(products.mean(axis=0), sizes)
     effects = constant(model.effects[-1][:, 0].tolist(), "array<double>")
     stated, expected = F.col("stated"), F.lit(model.bases[-1].item())
     for at in range(len(sizes)):
         expected += effects[stated[at].cast("int") + sum(sizes[:at])]
-    residuals = complete.select((stated[len(sizes)] - expected).alias("residual"))
-    quantiles = residuals.approxQuantile("residual", _NOISE_POINTS.tolist(), 1e-4)
-    return np.array(quantiles) / model.deviation
+    log_salary = stated[len(sizes)]
+    both = complete.select((log_salary - expected).alias("residual"), log_salary.alias("stated"))
+    fractions = [0.0, *_NOISE_POINTS.tolist(), 1.0]
+    residuals, salaries = both.approxQuantile(both.columns, fractions, 1e-4)
+
+    points = np.array(residuals[1:-1])
+    rows_per_point = np.full(len(points), products[:, 1, -1, -1].mean() / len(points))
+    shares = np.random.default_rng(seed).dirichlet(rows_per_point, len(products))
+    # The uncertainty of the mean is already in each chain's regression.
+    centered = points - (shares @ points)[:, None]
+    return _Noise(centered, shares.cumsum(axis=1), salaries[0], salaries[-1])
 
 
-def _redrawn(sizes: Sequence[int], chains: list[_Chain], noise: np.ndarray, step: int) -> Column:
+def _redrawn(sizes: Sequence[int], chains: Sequence[_Chain], noise: _Noise, step: int) -> Column:
     """`values` with each gap drawn again in turn, given the row's latest other values."""
+    residuals, shares, least, greatest = noise
     starts, width = np.cumsum([0, *sizes]), len(sizes) + 1
     models, uniform = [tuple(chain) for chain in chains], _uniforms()
 
@@ -223,7 +242,7 @@ def _redrawn(sizes: Sequence[int], chains: list[_Chain], noise: np.ndarray, step
     def redraw(stated: pa.Array, current: pa.Array, row_hashes: pa.Array) -> pa.Array:
         is_gap = np.isnan(stated.flatten().to_numpy(zero_copy_only=False)).reshape(-1, width)
         flat = current.flatten().to_numpy(zero_copy_only=False, writable=True)
-        for chain, (bases, effects, mean_salary, deviation) in enumerate(models):
+        for chain, (bases, effects, mean_salary) in enumerate(models):
             values = flat.reshape(-1, len(models), width)[:, chain]
             for at, rows in enumerate(map(np.flatnonzero, is_gap.T)):
                 scores = bases[at] + summed_effects(effects[at], values[rows], mean_salary)
@@ -233,8 +252,8 @@ def _redrawn(sizes: Sequence[int], chains: list[_Chain], noise: np.ndarray, step
                     bounds = np.exp(scores - scores.max(axis=1, keepdims=True)).cumsum(axis=1)
                     values[rows, at] = (bounds < chances[:, None] * bounds[:, -1:]).sum(axis=1)
                 else:
-                    residuals = noise[(chances * len(noise)).astype(np.intp)]
-                    values[rows, at] = scores[:, 0] + deviation * residuals
+                    drawn = residuals[chain, np.searchsorted(shares[chain, :-1], chances)]
+                    values[rows, at] = np.clip(scores[:, 0] + drawn, least, greatest)
         return pa.ListArray.from_arrays(np.arange(len(current) + 1) * len(models) * width, flat)
 
     return redraw("stated", "values", "row_hash")

@@ -12,6 +12,7 @@ Rules 2 and 3 share one pass, since each statistic reads only its own column. Ru
 result and rule 5 needs that of rule 4, so learning takes three passes over a few columns.
 """
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
@@ -46,7 +47,7 @@ CONSTANT_FILLS = {
 }
 MODE_COLUMNS = ("jobsatisfaction", "age", "employment", "country")
 
-# The columns that `Cleaner.judge` adds, and the values of the second.
+# The columns that `Cleaner.assess` adds, and the values of the second.
 FILLED_COLUMNS = "filled_columns"
 OUTCOME = "outcome"
 MISSING_CRITICAL = "missing_critical"
@@ -145,7 +146,7 @@ class Cleaner:
         needed = measure(keys.distinct()).by(*rules.peer_keys)
         return replace(self, peers=measure(matching(self.peers.table, needed)))
 
-    def judge(self, df: DataFrame) -> DataFrame:
+    def assess(self, df: DataFrame) -> DataFrame:
         """Fill all rows and drop none.
 
         Adds `filled_columns`, the names of the columns that needed filling, and `outcome`, which
@@ -184,11 +185,13 @@ class Cleaner:
         return self.salaries.is_usual(self.rules.salary, self.rules.max_deviations)
 
     def save(self, folder: str) -> None:
-        """Store the rules and statistics. `is_saved` holds only once all of them are there."""
-        write_table(self.peers.table, f"{folder}/peers")
+        """Store the rules and statistics. Until all are there, `load` finds the earlier ones."""
+        peers_table = f"peers-{uuid.uuid4().hex}"
+        write_table(self.peers.table, f"{folder}/{peers_table}")
         statistics = {
             "rules": asdict(self.rules),
             "fill_values": self.fill_values,
+            "peers_table": peers_table,
             "peers": {"n_rows": self.peers.n_rows, "n_bytes": self.peers.n_bytes},
             "salaries": self.salaries and asdict(self.salaries),
         }
@@ -206,7 +209,7 @@ class Cleaner:
         return cls(
             CleaningRules(**stored["rules"]),
             stored["fill_values"],
-            Measured(spark.read.parquet(f"{folder}/peers"), **stored["peers"]),
+            Measured(spark.read.parquet(f"{folder}/{stored['peers_table']}"), **stored["peers"]),
             stored["salaries"] and Summary(**stored["salaries"]),
         )
 

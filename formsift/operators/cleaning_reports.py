@@ -109,7 +109,7 @@ def write_cleaned(
     ]
     observation = Observation()
     stored = write(
-        cleaner.judge(df)
+        cleaner.assess(df)
         .observe(observation, *[figure.alias(str(at)) for at, figure in enumerate(figures)])
         .where(outcome == KEPT)
         .selectExpr(*map(quoted, rules.wanted), *extra_columns)
@@ -131,7 +131,7 @@ def validation_report(df: DataFrame, cleaner: Cleaner) -> DataFrame:
     tests = cleaner.rules.gap_tests()
     tokens = cleaner.rules.tokens
     raw_gaps = {f"_before{at}": is_missing(name, tokens) for at, name in enumerate(tests)}
-    judged = cleaner.judge(df.withColumns(raw_gaps)).select(
+    assessed = cleaner.assess(df.withColumns(raw_gaps)).select(
         *raw_gaps,
         (F.col(OUTCOME) == KEPT).alias("is_kept"),
         *[test.alias(f"_after{at}") for at, test in enumerate(tests.values())],
@@ -145,7 +145,7 @@ def validation_report(df: DataFrame, cleaner: Cleaner) -> DataFrame:
         }
         for at, name in enumerate(tests)
     }
-    return per_column(judged, figures).select(
+    return per_column(assessed, figures).select(
         "column_name",
         "raw_missing",
         "final_rows",
@@ -160,7 +160,7 @@ def retention_by(df: DataFrame, cleaner: Cleaner, column: str) -> DataFrame:
     """For each raw value of a column, the rows that each rule drops. Gaps form the group null."""
     outcome = F.col(OUTCOME)
     return (
-        cleaner.judge(df.withColumn("_group", answer_or_null(column, cleaner.rules.tokens)))
+        cleaner.assess(df.withColumn("_group", answer_or_null(column, cleaner.rules.tokens)))
         .groupBy(F.col("_group").alias(column))
         .agg(
             F.count("*").alias("raw_rows"),

@@ -1,7 +1,7 @@
 """Splitting, checking, tidying and ranking the pieces of answers."""
 
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formsift.form import Form
-from formsift.functions.items import ItemLayout, pieces
+from formsift.functions.items import ItemLayout, all_pieces, pieces
 from formsift.functions.missing import is_missing
-from formsift.functions.sql import named, quoted, text_list
+from formsift.functions.sql import evaluated_once, named, quoted, text_list
 from formsift.operators.columns import to_long
 from formsift.operators.cooccurrence import Crossing, pair_counts
 from formsift.operators.duplicates import repeated_keys
@@ -54,11 +54,14 @@ def unlisted_pieces(
     rows, as a place to start looking.
     """
     is_multi = F.col("column_name").isin(*multi_value)
-    parts = F.when(is_multi, pieces("answer")).otherwise(F.array(F.trim("answer")))
+    parts = F.when(is_multi, all_pieces("answer")).otherwise(F.array(F.trim("answer")))
     return (
         to_long(df, columns, [key])
-        .withColumn("answer", F.explode(parts))
+        .select(named(key), "column_name", evaluated_once(parts).alias("parts"))
+        .select("*", F.posexplode("parts").alias("at", "answer"))
         .where(~is_missing("answer") & ~_is_choice(form, columns, "answer"))
+        # Only the few unlisted pieces are checked for being repeats within their cell.
+        .where("array_position(parts, answer) = at + 1")
         .groupBy("column_name", "answer")
         .agg(F.count("*").alias("n_rows"), F.min(named(key)).alias("first_key"))
     )
@@ -76,7 +79,7 @@ def standardize(
     return df.withColumns({name: function(named(name)) for name, function in functions.items()})
 
 
-def _standardizer(choices: Sequence[str], is_multi: bool):
+def _standardizer(choices: Sequence[str], is_multi: bool) -> Callable[[Column], Column]:
     def plain(text: str) -> str:
         return unicodedata.normalize("NFC", text.strip(" \t\N{NO-BREAK SPACE}")).lower()
 

@@ -63,7 +63,7 @@ CSV_ROUND_TRIP = f"""
 SELECT * REPLACE ({each("nullif(@, '') AS @", TEXT_COLUMNS)}) FROM survey_responses"""
 
 LOAD_CSV_WITH_QUARANTINE = f"""
-WITH judged AS (
+WITH assessed AS (
     SELECT * REPLACE ({integer("respondent")} AS respondent,
                       {integer("weeklyhours", "INT")} AS weeklyhours,
                       {number("completionminutes")} AS completionminutes),
@@ -76,4 +76,4 @@ WITH judged AS (
                     THEN 'bad_value'
                 ELSE 'ok' END AS status
     FROM {_RAW_RECORDS})
-SELECT line_id, status, {each("if(status = 'ok', @, NULL) AS @", _EXPORT)} FROM judged"""
+SELECT line_id, status, {each("if(status = 'ok', @, NULL) AS @", _EXPORT)} FROM assessed"""

@@ -1,6 +1,6 @@
-"""Jobs that train, judge and store models.
+"""Jobs that train, assess and store models.
 
-A fifth of the respondents are held out. Models are judged on them, beside a simple baseline.
+A fifth of the respondents are held out. Models are assessed on them, beside a simple baseline.
 """
 
 from dataclasses import replace
@@ -48,7 +48,7 @@ def _split(profiles: RoleProfiles | Wishes) -> tuple[Counts, RoleProfiles | Wish
 
 
 def _saved(spark: SparkSession, model: LinearModel, folder: str) -> LinearModel:
-    """Store a model and load it back, so that what is judged is what was stored."""
+    """Store a model and load it back, so that what is assessed is what was stored."""
     model.save(spark, f"{folder}/model.json")
     return LinearModel.load(spark, f"{folder}/model.json")
 
@@ -64,13 +64,13 @@ def train_role_classifier(
     predictions = held_out.predict(model).drop("features")
     commonest = F.lit(training.commonest_label()).cast("string")
     baseline_hits = F.array_contains(F.split("actual_roles", ";"), commonest)
-    judged = measure(
+    assessed = measure(
         predictions.withColumn("actual_roles", F.array_join("actual_roles", ";")),
         model=F.avg(F.col("is_hit").cast("int")),
         commonest_role=F.avg(baseline_hits.cast("int")),
     )
-    report("Share of hits among %d held-out respondents: %s", judged.n_rows, judged.figures)
-    return judged.table
+    report("Share of hits among %d held-out respondents: %s", assessed.n_rows, assessed.figures)
+    return assessed.table
 
 
 def predict_all_roles(
@@ -157,14 +157,14 @@ def predict_salary(spark: SparkSession, data_dir: str, output_dir: str | None =
     model = fit_salary_model(training)
     path = f"{output_folder(spark, 'salary-model', output_dir)}/model"
 
-    def judge() -> DataFrame:
+    def assess() -> DataFrame:
         predictions = checkpoint(predict_salaries(model, held_out))
         errors = [F.abs(F.col("salary") - guess) for guess in (F.col("predicted_salary"), median)]
         medians = predictions.agg(*[F.percentile_approx(error, 0.5) for error in errors]).first()
         report("Median absolute error: %s; of always guessing the median: %s", *medians)
         return predictions
 
-    return run_together(spark, judge, lambda: model.write().overwrite().save(path))[0]
+    return run_together(spark, assess, lambda: model.write().overwrite().save(path))[0]
 
 
 def segment_respondents(

@@ -48,8 +48,8 @@ def check_lines(
             is_bad |= values[name].isNull() & named(name).isNotNull()
     is_ok = F.col("status") == ACCEPTED
     status = F.when(is_ok & is_bad, "bad_value").otherwise(F.col("status"))
-    judged = parsed.withColumn("status", status)
-    return judged.withColumns({name: F.when(is_ok, value) for name, value in values.items()})
+    assessed = parsed.withColumn("status", status)
+    return assessed.withColumns({name: F.when(is_ok, value) for name, value in values.items()})
 
 
 def _typed(df: DataFrame, name: str, data_type: str) -> Column:

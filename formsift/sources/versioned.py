@@ -93,6 +93,8 @@ class VersionedTable:
         return layers[::-1]
 
     def _rows_of(self, *layers: _Layer) -> DataFrame:
+        if not layers:
+            return self._spark.createDataFrame([], self._schema).limit(0)
         return self._spark.read.schema(self._schema).parquet(*[layer.folder for layer in layers])
 
     def _newest(

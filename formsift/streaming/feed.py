@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from formsift.questionnaire import SUBMISSION_ID
-from formsift.sources.storage import Files
+from formsift.sources.storage import Files, is_local
 from formsift.sources.tables import FEED_SCHEMA
 
 # State grows with the submissions, so it is kept on disk and only its changes are uploaded.
@@ -23,6 +23,9 @@ _STATE_SETTINGS = {
 }
 _SETTINGS_LOCK = threading.Lock()
 
+# A query keeps its first number of partitions for good, and a cluster may not have grown yet.
+_MIN_CLUSTER_PARTITIONS = 200
+
 
 def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = 1000) -> DataFrame:
     """The Parquet files of a folder, or a single file, as a stream with the declared schema."""
@@ -62,10 +65,14 @@ def start(
     """Start a query that keeps its progress in the folder and resumes from there.
 
     With an `interval` such as '1 minute' it runs until it is stopped. Without one it works off
-    what has arrived and ends.
+    what has arrived and ends. Unless the session says otherwise, state has a partition per core.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _SETTINGS_LOCK, _unless_set(stream.sparkSession, _STATE_SETTINGS):
+    spark = stream.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else max(cores, _MIN_CLUSTER_PARTITIONS)
+    settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
+    with _SETTINGS_LOCK, _unless_set(spark, settings):
         return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
 
 

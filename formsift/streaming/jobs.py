@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from formsift.form import Form
+from formsift.functions.items import ItemLayout
 from formsift.functions.missing import NO_ANSWER_TOKENS, answer_or_null, is_missing
 from formsift.functions.numbers import percent, positive_number
 from formsift.functions.sql import evaluated_once
@@ -33,6 +34,7 @@ from formsift.questionnaire import (
     USED_COLUMNS,
     WISH_COLUMNS,
 )
+from formsift.sources.storage import Files, checkpoint
 from formsift.sources.versioned import VersionedTable
 from formsift.streaming.feed import first_deliveries, start, utc_date
 
@@ -117,9 +119,9 @@ def clean_submissions(
         batch.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
         batch.persist()
         try:
-            judged = cleaner.narrowed_to(batch).judge(batch.select("*", raw))
-            cleaned.add(judged.where(F.col(OUTCOME) == KEPT), batch_no)
-            quarantine.add(judged.where(F.col(OUTCOME) != KEPT), batch_no)
+            assessed = cleaner.narrowed_to(batch).assess(batch.select("*", raw))
+            cleaned.add(assessed.where(F.col(OUTCOME) == KEPT), batch_no)
+            quarantine.add(assessed.where(F.col(OUTCOME) != KEPT), batch_no)
         finally:
             batch.unpersist()
 
@@ -186,6 +188,7 @@ def track_transitions(
     is never recounted. Repeated and outdated deliveries lose that comparison and change nothing.
     """
     spark, layout = feed.sparkSession, form.family_layout(family)
+    _pin_layout(Files(spark), f"{folder}/items.json", layout)
     submissions = feed.select(
         RESPONDENT,
         *SUBMISSION_ORDER,
@@ -196,33 +199,20 @@ def track_transitions(
     moves = VersionedTable(
         spark, f"{folder}/moves", "from_item string, to_item string, n_respondents bigint"
     )
-    crossings = {
-        side: Crossing("used", layout, "new", layout, F.col("side") == side)
-        for side in ("added", "withdrawn")
-    }
 
     def update(batch: DataFrame, batch_no: int) -> None:
         arrived = measure(newest_submissions(batch, ["used", "wanted"]))
         senders = arrived.by(RESPONDENT)
         earlier = counted.read(before=batch_no, narrow=lambda rows: matching(rows, senders))
         submission = F.struct(*SUBMISSION_ORDER, "used", "wanted")
-        revisions = (
+        revisions = checkpoint(
             arrived.table.select(RESPONDENT, submission.alias("added"))
             .join(earlier.select(RESPONDENT, submission.alias("withdrawn")), RESPONDENT, "left")
             .where("withdrawn IS NULL OR added > withdrawn")
         )
-        sets = (
-            revisions.unpivot([], list(crossings), "side", "submission")
-            .where("submission IS NOT NULL")
-            .select("side", "submission.*")
-            .withColumn("new", layout.minus("wanted", "used"))
-        )
-        changes = pair_counts(sets, crossings).selectExpr(
-            "left_item", "right_item", "IF(crossing = 'added', n_both, -n_both)"
-        )
         totals = (
             moves.read(before=batch_no)
-            .union(changes)
+            .union(_changed_moves(revisions, layout))
             .groupBy("from_item", "to_item")
             .agg(F.sum("n_respondents").alias("n_respondents"))
         )
@@ -231,3 +221,28 @@ def track_transitions(
 
     writer = submissions.writeStream.foreachBatch(update)
     return RunningJob(start(submissions, writer, folder, interval), moves.read)
+
+
+def _pin_layout(files: Files, file: str, layout: ItemLayout) -> None:
+    """Stored sets can be read only in the layout that they were packed in."""
+    if not files.exists(file):
+        files.write_json(file, layout.names)
+    elif tuple(files.read_json(file)) != layout.names:
+        raise ValueError(f"The form's choices differ from those in {file}; use a new folder")
+
+
+def _changed_moves(revisions: DataFrame, layout: ItemLayout) -> DataFrame:
+    """The moves of the `added` submissions, and with a minus sign those of the `withdrawn` ones."""
+    sides = ["added", "withdrawn"]
+    sets = (
+        revisions.unpivot([], sides, "side", "submission")
+        .where("submission IS NOT NULL")
+        .select("side", "submission.*")
+        .withColumn("new", layout.minus("wanted", "used"))
+    )
+    crossings = {
+        side: Crossing("used", layout, "new", layout, F.col("side") == side) for side in sides
+    }
+    return pair_counts(sets, crossings).selectExpr(
+        "left_item", "right_item", "IF(crossing = 'added', n_both, -n_both)"
+    )

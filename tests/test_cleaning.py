@@ -115,12 +115,12 @@ def test_the_order_of_rows_does_not_matter(spark, awkward_dir, n_partitions):
     assert_same_rows(Cleaner.learn(raw).clean(raw), run_sql(awkward_dir, CLEAN_SURVEY))
 
 
-def test_a_saved_cleaner_judges_other_rows_by_the_same_statistics(spark, tmp_path):
+def test_a_saved_cleaner_assesses_other_rows_by_the_same_statistics(spark, tmp_path):
     assert not Cleaner.is_saved(spark, str(tmp_path))
     Cleaner.learn(table(spark, FORMS), for_other_tables=True).save(str(tmp_path))
     others = [form(8, languageworkedwith="", convertedsalary="?"), form(9, convertedsalary="9e9")]
-    judged = Cleaner.load(spark, str(tmp_path)).judge(table(spark, others))
-    assert rows_of(judged.select("languageworkedwith", "convertedsalary", "outcome")) == [
+    assessed = Cleaner.load(spark, str(tmp_path)).assess(table(spark, others))
+    assert rows_of(assessed.select("languageworkedwith", "convertedsalary", "outcome")) == [
         ("x", 200.0, "kept"),
         ("x", 9e9, "outlier"),
     ]

@@ -1,6 +1,7 @@
 """Every job whose result SQL can state is compared with that SQL, on four kinds of input."""
 
 import importlib
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -51,9 +52,9 @@ def compare(name: str, data_dir: str, spark) -> None:
 
 @pytest.fixture(scope="module")
 def comparisons(request):
-    """The selected cases, run four at a time: one job on a small table leaves most cores idle."""
+    """The selected cases, run side by side: one job on a small table leaves most cores idle."""
     selected = [item for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(min(os.cpu_count(), 8)) as pool:
         yield {
             case: pool.submit(compare, case[0], *map(request.getfixturevalue, case[1:]))
             for case in (item.callspec.params["case"] for item in selected)

@@ -4,6 +4,7 @@ import random
 from statistics import fmean, variance
 
 import pytest
+from pyspark.sql import functions as F
 
 from formsift.form import Form
 from formsift.models.multiple_imputation import impute
@@ -54,6 +55,12 @@ def test_gaps_are_filled_and_stated_answers_stay(imputed):
         assert row.salary > 0 if row.salary_was_filled else row.salary == float(pay)
 
 
+def test_drawn_salaries_stay_within_the_stated_range(imputed):
+    ranges = imputed.groupBy("salary_was_filled").agg(F.min("salary"), F.max("salary"))
+    (_, least, greatest), (_, least_drawn, greatest_drawn) = rows_of(ranges)
+    assert least - 1e-6 <= least_drawn < greatest_drawn <= greatest + 1e-6
+
+
 def test_a_hidden_country_is_mostly_told_from_the_pay(imputed):
     hidden = [row for row in imputed.collect() if STATED[row.respondent][1] not in PAY]
     assert fmean(row.country == TRUTH[row.respondent][1] for row in hidden) > 0.85

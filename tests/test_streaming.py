@@ -11,7 +11,14 @@ from formsift.sources.storage import Files
 from formsift.streaming import jobs
 from formsift.streaming.feed import read_feed
 from tests import awkward
-from tests.support import assert_same_rows, read_rows, run_sql, write_rows, write_tables
+from tests.support import (
+    assert_same_rows,
+    choice_rows,
+    read_rows,
+    run_sql,
+    write_rows,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -108,3 +115,10 @@ def test_the_quarantine_keeps_the_answers_as_they_were_sent(spark, awkward_dir,
 def test_a_feed_that_does_not_exist_fails_clearly(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="No feed"):
         streams.stream_land_submissions(spark, str(tmp_path))
+
+
+def test_counted_moves_are_not_mixed_with_those_of_another_form(spark, awkward_dir, tmp_path):
+    streams.stream_language_transitions(spark, awkward_dir, str(tmp_path / "out"))
+    changed = write_tables(tmp_path / "in", answer_choices=choice_rows(languageworkedwith=["C"]))
+    with pytest.raises(ValueError, match="choices differ"):
+        streams.stream_language_transitions(spark, changed, str(tmp_path / "out"))
