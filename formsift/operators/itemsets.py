@@ -36,12 +36,14 @@ def count_itemsets(
 
     Each entry of `itemsets` is a matrix of slots with one set per row, and becomes a column of
     counts. All matrices have the same number of rows, and so has the result unless there is no
-    basket. The column `slots` repeats the sets of the first matrix.
+    basket. The column `slots` repeats the sets of the first matrix, which must all differ.
     """
     unpack = layout.unpacker()
     names = list(itemsets)
-    labels = itemsets[names[0]].astype(np.int32)
-    different = [np.unique(sets, axis=0, return_inverse=True) for sets in itemsets.values()]
+    labels, *others = (np.asarray(sets, np.int32) for sets in itemsets.values())
+    # Each different set is counted once, and its count then goes to all its places.
+    different = [(labels, slice(None))]
+    different += [np.unique(sets, axis=0, return_inverse=True) for sets in others]
 
     def item_vectors(sets: pa.Array) -> np.ndarray:
         matrix = np.pad(unpack(sets), ((0, -len(sets) % 64), (0, 0)))
