@@ -16,17 +16,19 @@ from formsift.llm.arrays import offsets_of, owners, ranges
 from formsift.llm.texts import Texts
 
 GIVEN = 4
-ORDERS = (1, 3, 5, 16)
+ORDERS = (2, 3, 5, 16)
 
 _BYTES_PER_STEP = 1024
 _BYTES_PER_HASHING = 128 * _BYTES_PER_STEP
-_PRIOR_COUNT = np.float32(0.3)
+_PRIOR_COUNT = np.float32(0.1)
 _MAX_LOG_ODDS = 15
 # A gate is the place of the bit in its byte, and how well the longest context is known.
 _N_CONFIDENCES = 8
 _N_GATES = 8 * _N_CONFIDENCES
 _N_LEVELS = 2 * _MAX_LOG_ODDS + 1
-_MEMORY = 0.8
+# These two keep the first steps of learning short.
+_PRIOR_CURVATURE = 1000.0
+_MAX_MOVE = 0.2
 
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
 
@@ -103,28 +105,35 @@ class Mixer:
         """Predict and adapt step by step, and return how many bits each parameter has seen.
 
         The events were counted into the table, so each is predicted with one occurrence left out.
-        A step follows the gradient of the coding cost, divided by its recent curvature.
+        A step is the gradient of the coding cost over its curvature so far: online Newton.
         """
-        n_cells = len(self.corrections)
+        # By hash, the events come in an order that is random and yet the same in every run.
+        order = np.argsort(events.hashes())
+        events, counts, n_cells = events.take(order), counts[order], len(self.corrections)
         gate_bits, cell_bits = np.zeros(_N_GATES), np.zeros(n_cells)
-        gate_curvature, cell_curvature = np.zeros(_N_GATES), np.zeros(n_cells)
+        gate_curvature = np.tile(_PRIOR_CURVATURE * np.eye(len(ORDERS)), (_N_GATES, 1, 1))
+        cell_curvature = np.full(n_cells, _PRIOR_CURVATURE)
         for step in _steps(events, len(table)):
             times = np.repeat(counts[step.events].astype(np.float64), 8)
             seen, bits = table.take(step.slots, axis=0), step.bits.astype(np.float32)
-            inputs, gates, mixture, cells = self._mix(seen[..., 0] - (1 - bits), seen[..., 1] - bits)
+            zeros, ones = seen[..., 0] - (1 - bits), seen[..., 1] - bits
+            inputs, gates, mixture, cells = self._mix(zeros, ones)
 
             chance = _squash(mixture)
-            error = times * (bits - chance)
-            spread = chance * (1 - chance) * (inputs * inputs).sum(axis=0)
-            gate_curvature = _MEMORY * gate_curvature + np.bincount(gates, times * spread, _N_GATES)
+            error, spread = times * (bits - chance), times * (chance * (1 - chance))
+            for one, other in zip(*np.triu_indices(len(ORDERS))):
+                added = np.bincount(gates, spread * (inputs[one] * inputs[other]), _N_GATES)
+                gate_curvature[:, one, other] += added
+                gate_curvature[:, other, one] = gate_curvature[:, one, other]
             slopes = np.array([np.bincount(gates, error * row, _N_GATES) for row in inputs])
-            self.weights += np.clip(slopes / (gate_curvature + 10), -0.1, 0.1)
+            moves = np.linalg.solve(gate_curvature, slopes.T[..., None])[..., 0].T
+            self.weights += moves / np.maximum(1, np.abs(moves).max(axis=0) / _MAX_MOVE)
             gate_bits += np.bincount(gates, times, _N_GATES)
 
             chance = _squash(mixture + self.corrections[cells])
             cell_curvature += np.bincount(cells, times * (chance * (1 - chance)), n_cells)
             slopes = np.bincount(cells, times * (bits - chance), n_cells)
-            self.corrections += np.clip(slopes / (cell_curvature + 10), -0.1, 0.1)
+            self.corrections += np.clip(slopes / cell_curvature, -_MAX_MOVE, _MAX_MOVE)
             cell_bits += np.bincount(cells, times, n_cells)
         return np.r_[np.tile(gate_bits, len(ORDERS)), cell_bits]
 

@@ -85,8 +85,14 @@ def test_without_training_every_bit_has_even_odds(spark):
     assert score_documents(frame(spark, []), F.lit(True), 8).collect() == []
 
 
-def test_the_model_beats_the_unigram_base_on_the_held_out_sample(spark, sample_dir):
-    rows = jobs.language_model_scores(spark, sample_dir).collect()
-    _assert_exact_base(rows, sample_documents(sample_dir))
-    held_out = [row for row in rows if row.held_out]
-    assert sum(row.score for row in held_out) > sum(row.base_score for row in held_out)
+def test_the_model_codes_the_held_out_sample_better_than_unigrams(spark, sample_dir):
+    documents, rows = sample_documents(sample_dir), jobs.language_model_scores(spark, sample_dir)
+    _assert_exact_base(rows.collect(), documents)
+    held_out = {row.doc_id: row for row in rows.where("held_out").collect()}
+    seen, unseen = set(), set()
+    for doc_id, text in documents:
+        (unseen if doc_id in held_out else seen).update(text.encode().lower().split())
+    # The base has one slot for all unknown words. To code the text, it must at least tell which.
+    naming = math.log10(len(unseen - seen))
+    unigrams = sum(r.base_score - naming * (r.n_tokens - r.n_known) for r in held_out.values())
+    assert sum(row.score for row in held_out.values()) > 0.95 * unigrams
