@@ -6,6 +6,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formsift.functions import moments
 from formsift.operators.columns import to_long
 from formsift.operators.multi_value import EVERYBODY
 
@@ -16,6 +17,7 @@ def pool_mean_salaries(imputed: DataFrame, by: Sequence[str], level: float = 0.9
     n_rows and n_filled are averages over the imputations, because gaps in a `by` column move rows
     between groups. missing_information is the share of the variance that the gaps cause.
     """
+    salary = F.col("salary")
     per_imputation = (
         to_long(
             imputed.withColumn(EVERYBODY, F.lit(EVERYBODY)),
@@ -27,25 +29,28 @@ def pool_mean_salaries(imputed: DataFrame, by: Sequence[str], level: float = 0.9
         .agg(
             F.expr("count(*) AS n_rows"),
             F.expr("count_if(salary_was_filled) AS n_filled"),
-            F.expr("avg(salary) AS estimate"),
-            F.expr("var_samp(salary) / count(*) AS variance"),
+            moments.mean(salary).alias("estimate"),
+            (moments.stddev(salary) / F.sqrt(F.count("*"))).alias("error"),
         )
     )
+    # Deviations stand in for the variances of the rules, which could overflow.
+    estimate, error = F.col("estimate"), F.col("error")
+    within = moments.at_safe_scale(error, lambda scale: F.sqrt(F.avg((error * scale) ** 2)))
     pooled = per_imputation.groupBy("column_name", "answer").agg(
         F.expr("int(count(*)) AS n_imputations"),
         F.expr("avg(n_rows) AS n_rows"),
         F.expr("avg(n_filled) AS n_filled"),
-        F.expr("avg(estimate) AS mean_salary"),
-        F.expr("avg(variance) AS within"),
-        F.expr("var_samp(estimate) * (1 + 1 / count(*)) AS between"),
+        moments.mean(estimate).alias("mean_salary"),
+        within.alias("within"),
+        (moments.stddev(estimate) * F.sqrt(1 + 1 / F.count("*"))).alias("between"),
     )
-    variance = F.col("within") + F.col("between")
-    from_gaps = F.try_divide("between", variance)
+    total = F.hypot("within", "between")
+    from_gaps = F.try_divide("between", total) ** 2
     inverse_dof = F.coalesce(F.try_divide(from_gaps**2, F.col("n_imputations") - 1), F.lit(0.0))
-    margin = _student_quantile((1 + level) / 2, inverse_dof) * F.sqrt(variance)
+    margin = _student_quantile((1 + level) / 2, inverse_dof) * total
     return pooled.withColumns(
         {
-            "std_error": F.sqrt(variance),
+            "std_error": total,
             "ci_low": F.col("mean_salary") - margin,
             "ci_high": F.col("mean_salary") + margin,
             "missing_information": from_gaps,

@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formsift.functions import moments
 from formsift.functions.missing import MISSING_TOKENS, answer_or, answer_or_null, any_missing
 from formsift.functions.numbers import positive_number
 from formsift.functions.sql import named
@@ -45,8 +46,7 @@ def learn_fill_values(
         *[number.alias(f"number{at}") for at, (_, number) in enumerate(cells.values())],
     )
     entries = ", ".join(f"{at}, text{at}, number{at}" for at in range(len(cells)))
-    # Rounding can push the mean of equal numbers past them, which would make it look unusual.
-    mean = F.expr("least(greatest(avg(number), min(number)), max(number))")
+    mean = moments.mean(F.col("number"))
     best = (
         flat.selectExpr(f"stack({len(cells)}, {entries}) AS (at, text, number)")
         .groupBy("at", "text")

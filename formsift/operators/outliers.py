@@ -1,11 +1,13 @@
 """Finding and removing outliers in a numeric column."""
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formsift.functions import moments
 from formsift.functions.sql import named
 from formsift.operators.lookups import attach, measure
 from formsift.operators.ranking import histogram, medians, moments_agg, order_statistics
@@ -29,15 +31,15 @@ class Summary:
     least: float | None
     greatest: float | None
 
+    def __post_init__(self):
+        # A comparison with NaN would silently drop every row.
+        if not all(math.isfinite(figure or 0) for figure in (self.mean, self.stddev)):
+            raise ValueError(f"The values have no finite mean and deviation: {self}")
+
     @staticmethod
     def aggregates(column: Column) -> list[Column]:
         """The aggregates that give the fields, in order."""
-        count, least, greatest = F.count(column), F.min(column), F.max(column)
-        # Rounding can give equal values a tiny deviation, by which all of them would be outliers.
-        varies = least < greatest
-        mean = F.when(varies, F.avg(column)).otherwise(least)
-        stddev = F.when(varies, F.stddev_samp(column)).when(count > 1, 0.0)
-        return [count, mean, stddev, least, greatest]
+        return [of(column) for of in (F.count, moments.mean, moments.stddev, F.min, F.max)]
 
     @classmethod
     def of(cls, df: DataFrame, column: str) -> "Summary":
@@ -63,6 +65,43 @@ class Summary:
         return farthest / self.stddev > limit + _ROUNDING
 
 
+@dataclass(frozen=True)
+class SumsAround:
+    """A summary of positive numbers in parts that can be taken by group and combined later.
+
+    The numbers are counted in a unit near `center` and summed around it.
+    """
+
+    center: float
+
+    @property
+    def _unit(self) -> float:
+        return math.ldexp(0.5, math.frexp(self.center)[1])
+
+    def parts(self, column: str) -> dict[str, tuple[Callable[[Column], Column], Column]]:
+        """Each part's aggregate function, which also combines its results, and its argument."""
+        value = named(column)
+        offset = (value - self.center) / self._unit
+        return {
+            "n_values": (F.sum, value.isNotNull().cast("int")),
+            "offsets": (F.sum, offset),
+            "squares": (F.sum, offset * offset),
+            "least": (F.min, value),
+            "greatest": (F.max, value),
+        }
+
+    def summary(self, parts: Mapping[str, float | None]) -> Summary | None:
+        """The summary from the combined parts; None if the center lay too far from the mean."""
+        n, least, greatest = parts["n_values"] or 0, parts["least"], parts["greatest"]
+        if least == greatest:
+            return Summary(n, least, 0.0 if n > 1 else None, least, greatest)
+        shift = parts["offsets"] / n
+        spread = math.sqrt(max(parts["squares"] - n * shift * shift, 0) / (n - 1))
+        if abs(shift) >= spread:
+            return None
+        return Summary(n, self.center + shift * self._unit, spread * self._unit, least, greatest)
+
+
 def remove_outliers(df: DataFrame, column: str, limit: float = MAX_DEVIATIONS) -> DataFrame:
     """Keep the rows whose value is at most `limit` deviations from the mean; nulls go too.
 
@@ -114,7 +153,6 @@ def quartile_outliers(df: DataFrame, key: str, column: str, reach: float = 1.5)
     margin = reach * (F.col("q3") - F.col("q1"))
     n_low = F.when(value < F.col("q1") - margin, weight).otherwise(0)
     n_high = F.when(value > F.col("q3") + margin, weight).otherwise(0)
-    n_kept = weight - n_low - n_high
     return (
         attach(counts.table, quartiles.by(key))
         .groupBy(named(key))
@@ -124,8 +162,8 @@ def quartile_outliers(df: DataFrame, key: str, column: str, reach: float = 1.5)
             F.max("q3").alias("q3"),
             F.sum(n_low).alias("n_low"),
             F.sum(n_high).alias("n_high"),
-            (F.sum(weight * value) / F.sum(weight)).alias("mean_all"),
-            (F.sum(n_kept * value) / F.sum(n_kept)).alias("mean_kept"),
+            moments.mean(value, weight).alias("mean_all"),
+            moments.mean(F.when(n_low + n_high == 0, value), weight).alias("mean_kept"),
         )
     )
 

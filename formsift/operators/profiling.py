@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from formsift.functions import moments
 from formsift.functions.missing import MISSING_TOKENS, answer_or_null, is_missing
 from formsift.functions.numbers import (
     TEXT_KINDS,
@@ -19,6 +20,7 @@ from formsift.functions.sql import named, quoted, text_list, text_literal
 from formsift.operators.columns import answer_counts, text_columns, to_long
 from formsift.operators.ranking import top_per_group
 from formsift.sources.storage import checkpoint
+from formsift.sources.tables import small_table
 
 
 def per_column(df: DataFrame, figures: Mapping[str, Mapping[str, str]]) -> DataFrame:
@@ -40,6 +42,8 @@ def describe(df: DataFrame, infer_types: bool = False) -> DataFrame:
     min_text and max_text are given for text columns. With `infer_types`, all columns must be text,
     and each gets the narrowest `inferred_type` that all its values fit: 'integer', 'double' or
     'string'. That saves the separate pass which inference in a reader takes.
+
+    Only columns with numbers whose squares overflow or vanish are read a second time.
     """
     texts = text_columns(df)
     # Don't rename the cells beside these arrays: Catalyst would derive a constraint per subset.
@@ -68,7 +72,24 @@ def describe(df: DataFrame, infer_types: bool = False) -> DataFrame:
         if infer_types:
             widest = f"coalesce(max(_kinds[{at}]), {len(TEXT_KINDS) - 1})"
             figures[field.name]["inferred_type"] = f"array({text_list(TEXT_KINDS)})[{widest}]"
-    return per_column(df.withColumns(parsed), figures)
+    plain = per_column(df.withColumns(parsed), figures)
+    rows = [row.asDict() for row in plain.collect()]
+    _redo_extreme_moments(df, rows)
+    return small_table(df.sparkSession, [row.values() for row in rows], plain.schema.toDDL())
+
+
+def _redo_extreme_moments(df: DataFrame, described: Sequence[dict]) -> None:
+    extreme = [
+        row
+        for row in described
+        if moments.is_extreme(max(row["max_number"] or 0, -(row["min_number"] or 0)))
+    ]
+    if not extreme:
+        return
+    numbers = [finite_number(df, row["column_name"]) for row in extreme]
+    redone = df.agg(*[F.array(moments.mean(number), moments.stddev(number)) for number in numbers])
+    for row, figures in zip(extreme, redone.first()):
+        row["mean"], row["stddev"] = figures
 
 
 def match_dictionary(df: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from formsift.functions.sql import named, quoted
+from formsift.functions import moments
+from formsift.functions.sql import named
 from formsift.operators.lookups import Measured, measure
 from formsift.sources.storage import checkpoint
 
@@ -36,9 +37,7 @@ def running_totals(
         return _totals_within(measured.table, keys, order, weight)
 
     group = [named(key) for key in keys]
-    # The cuts come from a sample. The checkpoint makes both uses below see the same ones.
-    ranges = measured.table.repartitionByRange(*group, *order)
-    sliced = checkpoint(ranges.withColumn(_SLICE, F.spark_partition_id()))
+    sliced = _sliced(measured.table, [*group, *order])
     part = F.struct(*group, _SLICE).alias("_part")
     parts = sliced.groupBy(*group, _SLICE).agg(F.sum(weight).alias("part_weight"))
     # At most two groups reach beyond a slice, so this has at most two rows per partition.
@@ -57,6 +56,40 @@ def running_totals(
     )
 
 
+def with_previous(measured: Measured, key: str, order: Sequence[str]) -> DataFrame:
+    """Add `previous`, a struct of the group's row before; null for its first. No rows may tie.
+
+    As in `running_totals`, a large table is sliced. A slice's first row follows the last row of
+    the slice before it.
+    """
+    columns = dict.fromkeys([key, *order, *measured.table.columns])
+    row, ascending = F.struct(*map(named, columns)), [named(name) for name in order]
+    if measured.is_small:
+        within_group = Window.partitionBy(named(key)).orderBy(*ascending)
+        return measured.table.withColumn("previous", F.lag(row).over(within_group))
+
+    sliced = _sliced(measured.table, [named(key), *ascending])
+    # This has one row per partition.
+    borders = (
+        sliced.groupBy(_SLICE)
+        .agg(F.max(row).alias("last"))
+        .select(_SLICE, F.lag("last").over(Window.orderBy(_SLICE)).alias("_border"))
+    )
+    within_slice = Window.partitionBy(named(key), _SLICE).orderBy(*ascending)
+    carried = F.when(F.col("_border")[key].eqNullSafe(named(key)), F.col("_border"))
+    return (
+        sliced.withColumn("previous", F.lag(row).over(within_slice))
+        .join(F.broadcast(borders), _SLICE)
+        .withColumn("previous", F.coalesce("previous", carried))
+        .drop("_border", _SLICE)
+    )
+
+
+def _sliced(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The cuts come from a sample. The checkpoint makes every later use see the same ones."""
+    return checkpoint(df.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
+
+
 def _totals_within(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], weight: Column
 ) -> DataFrame:
@@ -87,14 +120,19 @@ def moments_agg(center: str) -> list[Column]:
     The sums are taken around the column `center`, which has one value per group. That keeps them
     accurate if it lies near the mean.
     """
-    offset = f"(value - {quoted(center)})"
-    count, total = "sum(n_rows)", f"sum(n_rows * {offset})"
-    spread = f"sum(n_rows * {offset} * {offset}) - {total} * {total} / {count}"
-    variance = f"try_divide(IF(min(value) < max(value), greatest({spread}, 0), 0), {count} - 1)"
+    value, weight, count = F.col("value"), F.col("n_rows"), F.sum("n_rows")
+
+    def deviation(scale: float) -> Column:
+        offset = (value - named(center)) * scale
+        spread = F.sum(weight * offset * offset) - F.sum(weight * offset) ** 2 / count
+        spread = F.when(F.min(value) < F.max(value), F.greatest(spread, F.lit(0))).otherwise(0)
+        return F.sqrt(F.try_divide(spread, count - 1))
+
+    magnitude = F.greatest(F.abs(value), F.abs(named(center)))
     return [
-        F.expr(f"{count} AS n_rows"),
-        F.expr(f"max({quoted(center)}) + {total} / {count} AS mean"),
-        F.expr(f"sqrt({variance}) AS stddev"),
+        count.alias("n_rows"),
+        moments.mean(value, weight).alias("mean"),
+        moments.at_safe_scale(magnitude, deviation).alias("stddev"),
     ]
 
 
