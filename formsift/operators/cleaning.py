@@ -9,7 +9,8 @@ In order, the rules
 5. drop salary outliers, once.
 
 Rules 2 and 3 share one pass, since each statistic reads only its own column. Rule 4 needs their
-result and rule 5 needs that of rule 4, so learning takes three passes over a few columns.
+result. Its pass also sums up the salaries of each group's voters, from which rule 5's statistics
+follow once the winners are known. So learning takes two passes over a few columns.
 """
 
 import uuid
@@ -31,8 +32,8 @@ from formsift.operators.imputation import (
     number_or,
 )
 from formsift.operators.lookups import Measured, matching, measure
-from formsift.operators.outliers import MAX_DEVIATIONS, Summary
-from formsift.operators.peers import PEER_ANSWER, fill_from_peers, group_modes
+from formsift.operators.outliers import MAX_DEVIATIONS, Summary, SumsAround
+from formsift.operators.peers import Election, fill_from_peers
 from formsift.sources.storage import Files
 from formsift.sources.tables import write_table
 
@@ -96,18 +97,34 @@ class CleaningRules:
 
 @dataclass(frozen=True)
 class Cleaner:
-    """The rules with the statistics they need. Without `salaries`, rule 5 is left out."""
+    """The rules with the statistics they need. Without `salaries`, rule 5 is left out.
+
+    `election` and `hot_groups` describe the table that it was learned from, and aren't saved.
+    """
 
     rules: CleaningRules
     fill_values: Mapping[str, float | str | None]
     peers: Measured
     salaries: Summary | None = None
+    election: Election | None = None
+    hot_groups: Sequence[int] | None = None
+
+    @classmethod
+    def learn_fills(cls, df: DataFrame, rules: CleaningRules | None = None) -> "Cleaner":
+        """Learn rules 1 to 4 from a table."""
+        return cls.learn(df, rules, with_outliers=False)
 
     @classmethod
-    def learn_fills(
-        cls, df: DataFrame, rules: CleaningRules | None = None, for_other_tables: bool = False
+    def learn(
+        cls,
+        df: DataFrame,
+        rules: CleaningRules | None = None,
+        *,
+        with_outliers: bool = True,
+        for_other_tables: bool = False,
+        keep_votes: bool = False,
     ) -> "Cleaner":
-        """Learn rules 1 to 4 from a table.
+        """Learn the rules from a table.
 
         Most peer groups have no gap to fill. They are kept only `for_other_tables`.
         """
@@ -118,19 +135,24 @@ class Cleaner:
             **rules.constants,
             **learn_fill_values(complete, [rules.salary], modes, rules.tokens),
         }
-        filled = _fill_columns(complete, rules, values)
-        groups = group_modes(filled, rules.languages, rules.peer_keys, rules.tokens)
-        if not for_other_tables:
-            groups = groups.where("has_gaps")
-        return cls(rules, values, measure(groups.select(*map(named, rules.peer_keys), PEER_ANSWER)))
-
-    @classmethod
-    def learn(
-        cls, df: DataFrame, rules: CleaningRules | None = None, for_other_tables: bool = False
-    ) -> "Cleaner":
-        """Learn all five rules from a table."""
-        filler = cls.learn_fills(df, rules, for_other_tables)
-        return replace(filler, salaries=Summary.of(filler.clean(df), filler.rules.salary))
+        sums = SumsAround(values[rules.salary] or 0.0)
+        election = Election.hold(
+            _fill_columns(complete, rules, values),
+            rules.languages,
+            rules.peer_keys,
+            rules.unknown,
+            rules.tokens,
+            totals=sums.parts(rules.salary) if with_outliers else None,
+            all_groups=for_other_tables,
+            keep_votes=keep_votes,
+        )
+        hot_groups = None if for_other_tables else election.hot_groups()
+        filler = cls(rules, values, election.winners, None, election, hot_groups)
+        if not with_outliers:
+            return filler
+        # The sums fail only if rule 4 drops salaries so extreme that they had moved the mean.
+        salaries = sums.summary(election.winners.figures)
+        return replace(filler, salaries=salaries or Summary.of(filler.clean(df), rules.salary))
 
     def narrowed_to(self, df: DataFrame) -> "Cleaner":
         """A cleaner for just these rows, such as a micro-batch.
@@ -144,7 +166,7 @@ class Cleaner:
         with_gap = df.where(is_missing(rules.languages, rules.tokens))
         keys = _fill_columns(with_gap, rules, self.fill_values).select(*map(named, rules.peer_keys))
         needed = measure(keys.distinct()).by(*rules.peer_keys)
-        return replace(self, peers=measure(matching(self.peers.table, needed)))
+        return replace(self, peers=measure(matching(self.peers.table, needed)), hot_groups=None)
 
     def assess(self, df: DataFrame) -> DataFrame:
         """Fill all rows and drop none.
@@ -177,9 +199,11 @@ class Cleaner:
 
     def _fill(self, df: DataFrame) -> DataFrame:
         rules = self.rules
-        peers = self.peers.by(*rules.peer_keys)
+        peers = self.peers.by(*rules.peer_keys, hot=self.hot_groups)
         filled = _fill_columns(df, rules, self.fill_values)
-        return fill_from_peers(filled, rules.languages, peers, rules.unknown, rules.tokens)
+        return fill_from_peers(
+            filled, rules.languages, peers, rules.unknown, rules.tokens, rules.critical
+        )
 
     def _is_usual(self) -> Column:
         return self.salaries.is_usual(self.rules.salary, self.rules.max_deviations)

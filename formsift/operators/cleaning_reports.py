@@ -87,7 +87,7 @@ def audit_and_learn(df: DataFrame, rules: CleaningRules) -> tuple[InputAudit, Cl
         df.sparkSession,
         lambda: audit_duplicates(df, rules.key).first().asDict(),
         lambda: [row.asDict() for row in missing_profile(df).collect()],
-        lambda: Cleaner.learn(df, rules),
+        lambda: Cleaner.learn(df, rules, keep_votes=True),
     )
     profiles = {profile.pop("column_name"): profile for profile in missing}
     return InputAudit(duplicates, {name: profiles[name] for name in df.columns}), cleaner

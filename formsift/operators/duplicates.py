@@ -1,12 +1,13 @@
 """Repeated ids, repeated rows and forms that came again under a new id.
 
-Repeats are rare, so the operators first find the suspects by shuffling an 8-byte key, and compare
-whole rows only among those. Everything is grouped, never paired, so any number of copies is fine.
+Repeats are rare, so the operators that list them first find the suspects by shuffling an 8-byte
+key, and compare whole rows only among those. Everything is grouped, never paired, so any number of
+copies is fine.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from formsift.functions.missing import count_missing, names_where
@@ -14,6 +15,7 @@ from formsift.functions.sql import named, quoted
 from formsift.operators.lookups import Measured, attach, matching, measure
 from formsift.reporting import warn
 from formsift.sources.storage import checkpoint
+from formsift.sources.tables import small_table
 
 _HASH = "_hash"
 
@@ -21,7 +23,7 @@ _HASH = "_hash"
 def repeated_keys(df: DataFrame, key: str) -> Measured:
     """Each value of the key that is in more than one row, with its n_rows. Null is a value."""
     counts = df.groupBy(named(key)).agg(F.count("*").alias("n_rows"))
-    return measure(counts.where("n_rows > 1"), n_extra=F.expr("coalesce(sum(n_rows - 1), 0)"))
+    return measure(counts.where("n_rows > 1"))
 
 
 def _rows_with_keys(df: DataFrame, key: str, keys: Measured) -> DataFrame:
@@ -30,32 +32,41 @@ def _rows_with_keys(df: DataFrame, key: str, keys: Measured) -> DataFrame:
 
 
 def audit_duplicates(df: DataFrame, key: str, n_shown: int = 5) -> DataFrame:
-    """One row: total_rows, distinct_keys, repeated_keys and surplus_rows.
+    """One row: total_rows, distinct_keys, repeated_keys and surplus_rows, from one scan.
 
     Three equal rows are two surplus rows. If keys repeat, the worst are shown in a warning. If
     the key column is absent, that is the warning, and the two counts of keys are null.
     """
-    suspects, n_repeated, n_extra = df, None, None
+    copies = df.groupBy(*map(named, df.columns)).agg(F.count("*").alias("_copies"))
+    n_rows = F.expr("coalesce(sum(_copies), 0) AS n_rows")
     if key in df.columns:
-        repeats = repeated_keys(df, key)
-        suspects = _rows_with_keys(df, key, repeats)
-        n_repeated, n_extra = repeats.n_rows, repeats.figures["n_extra"]
-        if n_repeated:
-            worst = dict(repeats.table.orderBy(F.desc("n_rows"), named(key)).take(n_shown))
-            warn("%d values of %s repeat. Rows of the commonest: %s", n_repeated, key, worst)
+        counts = Observation()
+        worst = (
+            copies.groupBy(named(key))
+            .agg(F.sum("_copies").alias("_copies"), F.count("*").alias("_versions"))
+            .observe(
+                counts,
+                n_rows,
+                F.expr("coalesce(sum(_versions), 0) AS n_different"),
+                F.expr("count(*) AS n_keys"),
+                F.expr("count_if(_copies > 1) AS n_repeated"),
+            )
+            .select(named(key), "_copies")
+            .orderBy(F.desc("_copies"), named(key))
+            .take(n_shown)
+        )
+        found = counts.get
+        if n_repeated := found["n_repeated"]:
+            shown = {value: n for value, n in worst if n > 1}
+            warn("%d values of %s repeat. Rows of the commonest: %s", n_repeated, key, shown)
     else:
         warn("There is no column %s, so ids aren't checked", key)
-
-    copies = suspects.groupBy(*map(named, df.columns)).agg(F.count("*").alias("_copies"))
-    return (
-        df.selectExpr("count(*) AS n_rows", "0L AS n_surplus")
-        .union(copies.selectExpr("0L", "_copies - 1"))
-        .select(
-            F.sum("n_rows").alias("total_rows"),
-            (F.sum("n_rows") - F.lit(n_extra)).alias("distinct_keys"),
-            F.lit(n_repeated).cast("bigint").alias("repeated_keys"),
-            F.sum("n_surplus").alias("surplus_rows"),
-        )
+        found = copies.agg(n_rows, F.count("*").alias("n_different")).first().asDict()
+    total = found["n_rows"]
+    return small_table(
+        df.sparkSession,
+        [(total, found.get("n_keys"), found.get("n_repeated"), total - found["n_different"])],
+        "total_rows bigint, distinct_keys bigint, repeated_keys bigint, surplus_rows bigint",
     )
 
 

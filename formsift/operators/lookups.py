@@ -21,8 +21,8 @@ from formsift.sources.storage import checkpoint
 SMALL_TABLE_SETTING = "spark.formsift.smallTableBytes"
 DEFAULT_SMALL_TABLE_BYTES = 64 << 20
 
-# A key with about this share of the rows or more is hot. So at most 2,000 keys are.
-_HOT_SHARE = 0.001
+# A key is hot if its rows would fill half a shuffle partition. The floor bounds their number.
+_LEAST_HOT_SHARE = 2e-5
 _MAX_SALTS = 1024
 _SALT = "_salt"
 
@@ -42,18 +42,32 @@ class Measured:
         settings = self.table.sparkSession.conf
         return self.n_bytes < int(settings.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
 
-    def by(self, *keys: str) -> "Lookup":
+    def by(self, *keys: str, hot: Sequence[int] | None = None) -> "Lookup":
         """The table as a lookup. It must have one row per value of the keys."""
-        return Lookup(self.table, keys, self.is_small)
+        return Lookup(self.table, keys, self.is_small, hot)
+
+    def hot_keys(self, keys: Sequence[str], demand: str, total: int) -> tuple[int, ...]:
+        """The `hot` keys of a lookup, if a column tells how many of `total` rows will ask for each.
+
+        That saves the pass over those rows which would otherwise find them.
+        """
+        if self.is_small:
+            return ()
+        is_hot = named(demand) > max(total * _hot_share(self.table), 1)
+        return tuple(row[0] for row in self.table.where(is_hot).selectExpr(_hash(keys)).collect())
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with one row per key, and whether it was found small enough to broadcast."""
+    """A table with one row per key, and whether it was found small enough to broadcast.
+
+    `hot` has the hashes of the keys that many rows will ask for, if those are known.
+    """
 
     table: DataFrame
     keys: tuple[str, ...]
     is_small: bool
+    hot: Sequence[int] | None = None
 
 
 def size_agg(df: DataFrame, counted: Column | None = None) -> Column:
@@ -63,11 +77,20 @@ def size_agg(df: DataFrame, counted: Column | None = None) -> Column:
     return F.coalesce(F.sum(size if counted is None else F.when(counted, size)), F.lit(0))
 
 
-def measure(df: DataFrame, **figures: Column) -> Measured:
-    """Checkpoint a table, and take its size and the given aggregates in the same pass."""
-    wanted = {"n_rows": F.count("*"), "n_bytes": size_agg(df), **figures}
+def measure(
+    df: DataFrame, rows: Column | None = None, columns: Sequence[str] = (), **figures: Column
+) -> Measured:
+    """Checkpoint a table, and take its size and the given aggregates in the same pass.
+
+    `rows` and `columns` may limit what is stored and sized. The aggregates still see everything.
+    """
+    rows = F.lit(True) if rows is None else rows
+    columns = [quoted(name) for name in columns] or ["*"]
+    size = size_agg(df.selectExpr(*columns), rows)
+    wanted = {"n_rows": F.count_if(rows), "n_bytes": size, **figures}
     observation = Observation()
-    table = checkpoint(df.observe(observation, *[agg.alias(name) for name, agg in wanted.items()]))
+    observed = df.observe(observation, *[agg.alias(name) for name, agg in wanted.items()])
+    table = checkpoint(observed.where(rows).selectExpr(*columns))
     seen = observation.get
     return Measured(table, seen.pop("n_rows"), seen.pop("n_bytes"), seen)
 
@@ -100,34 +123,48 @@ def divide(rows: DataFrame, lookup: Lookup) -> tuple[DataFrame, DataFrame]:
 
 
 def _join(rows: DataFrame, lookups: Sequence[Lookup], how: str) -> DataFrame:
-    hot_tests = _hot_key_tests(rows, [lookup.keys for lookup in lookups if not lookup.is_small])
+    unknown = [lookup.keys for lookup in lookups if not lookup.is_small and lookup.hot is None]
+    sketched = _sketched_hot_keys(rows, unknown)
     joined = rows
     for lookup in lookups:
         if lookup.is_small:
             joined = joined.join(F.broadcast(lookup.table), list(lookup.keys), how)
         else:
-            joined = _salted_join(joined, lookup, hot_tests[lookup.keys], how)
+            hot = ", ".join(f"{value}L" for value in sketched.get(lookup.keys, lookup.hot))
+            is_hot = F.expr(f"{_hash(lookup.keys)} IN ({hot})" if hot else "false")
+            joined = _salted_join(joined, lookup, is_hot, how)
     # A join moves its keys to the front.
     return joined.selectExpr(*map(quoted, dict.fromkeys(rows.columns + joined.columns)))
 
 
-def _hot_key_tests(
+def _hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(quoted, keys))})"
+
+
+def _n_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _hot_share(df: DataFrame) -> float:
+    return max(0.5 / _n_partitions(df), _LEAST_HOT_SHARE)
+
+
+def _sketched_hot_keys(
     rows: DataFrame, key_sets: Sequence[tuple[str, ...]]
-) -> dict[tuple[str, ...], Column]:
-    """For each set of key columns, a test that holds for all its hot values and few others.
+) -> dict[tuple[str, ...], list[int]]:
+    """For each set of key columns, the hashes of all its hot values and of few others.
 
-    One pass over the key columns finds them with a sketch of fixed size.
+    One pass over the key columns finds them with a sketch of bounded size.
     """
     if not key_sets:
         return {}
-    hashes = [f"xxhash64({', '.join(map(quoted, keys))})" for keys in key_sets]
-    hashed = rows.selectExpr(f"posexplode(array({', '.join(hashes)})) AS (column_name, answer)")
-    frequent = heavy_hitters(hashed, _HOT_SHARE, _HOT_SHARE / 2).collect()
-    tests = {}
-    for at, keys in enumerate(key_sets):
-        hot = ", ".join(f"{row.answer}L" for row in frequent if row.column_name == at)
-        tests[keys] = F.expr(f"{hashes[at]} IN ({hot})" if hot else "false")
-    return tests
+    hashes = ", ".join(map(_hash, key_sets))
+    hashed = rows.selectExpr(f"posexplode(array({hashes})) AS (column_name, answer)")
+    frequent = heavy_hitters(hashed, _hot_share(rows), _hot_share(rows) / 4).collect()
+    return {
+        keys: [row.answer for row in frequent if row.column_name == at]
+        for at, keys in enumerate(key_sets)
+    }
 
 
 def _salted_join(rows: DataFrame, lookup: Lookup, is_hot: Column, how: str) -> DataFrame:
@@ -136,7 +173,7 @@ def _salted_join(rows: DataFrame, lookup: Lookup, is_hot: Column, how: str) -> D
     The salt comes from the input partition and not from chance, so a task that is run again after
     a lost executor sends every row to the same place.
     """
-    n_salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
+    n_salts = min(_n_partitions(rows), _MAX_SALTS)
     last_salt = F.when(is_hot, n_salts - 1).otherwise(0)
     salted = rows.withColumn(_SALT, F.spark_partition_id() % (last_salt + 1))
     copies = lookup.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))

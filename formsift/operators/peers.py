@@ -4,25 +4,32 @@ Votes are counted per group *and* answer before a winner is picked. That spreads
 over many tasks, and picking is itself combined map-side. Ties go to the smallest answer.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formsift.functions.missing import MISSING_TOKENS, answer_or_null, is_missing
+from formsift.functions.missing import MISSING_TOKENS, answer_or_null, any_missing, is_missing
 from formsift.functions.sql import named
 from formsift.operators.backoff import LEVEL, attach_nearest, widening_groups
 from formsift.operators.imputation import drop_missing
-from formsift.operators.lookups import Lookup, attach
+from formsift.operators.lookups import Lookup, Measured, attach, measure
 from formsift.operators.ranking import top_per_group
+from formsift.sources.storage import checkpoint
 
 PEER_ANSWER = "peer_answer"
 
+# An aggregate function that also combines its own results, such as sum or min, and its argument.
+Total = tuple[Callable[[Column], Column], Column]
 
-def _votes(df: DataFrame, column: str, keys: Sequence[str], tokens: Sequence[str]) -> DataFrame:
+
+def _votes(
+    df: DataFrame, column: str, keys: Sequence[str], tokens: Sequence[str], *more: Column
+) -> DataFrame:
     """Rows per group and answer. A group's gaps are counted under a null answer."""
     answer = answer_or_null(column, tokens).alias("answer")
-    return df.groupBy(*map(named, keys), answer).agg(F.count("*").alias("n"))
+    return df.groupBy(*map(named, keys), answer).agg(F.count("*").alias("n"), *more)
 
 
 def _winners(votes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -62,13 +69,101 @@ def group_modes(
     return _winners(_votes(drop_missing(df, keys, tokens), column, keys, tokens), keys)
 
 
+@dataclass(frozen=True)
+class Election:
+    """The winner of each group, and what filling from them will do, from one scan of a table.
+
+    `winners` has the keys, peer_answer (null if there is none) and n_gaps. Its figures are
+    n_voters, n_gaps, and n_known: the rows whose answer won't be `unknown` after filling.
+    """
+
+    votes: DataFrame
+    winners: Measured
+    keys: Sequence[str]
+    unknown: str
+
+    @classmethod
+    def hold(
+        cls,
+        df: DataFrame,
+        column: str,
+        keys: Sequence[str],
+        unknown: str,
+        tokens: Sequence[str] = MISSING_TOKENS,
+        totals: Mapping[str, Total] | None = None,
+        all_groups: bool = False,
+        keep_votes: bool = False,
+    ) -> "Election":
+        """Count the votes. `totals` become further figures, over the rows that n_known counts.
+
+        Only groups with gaps are stored, unless `all_groups` are wanted for other tables.
+        `keep_votes` stores the counts too, so that `commonest` needn't read the table again.
+        """
+        totals = totals or {}
+        more = [total(value).alias(f"_{name}") for name, (total, value) in totals.items()]
+        votes = _votes(df, column, keys, tokens, *more)
+        votes = checkpoint(votes) if keep_votes else votes
+        combiners = {name: total for name, (total, _) in totals.items()} | {"n_known": F.sum}
+
+        group, answer = [named(key) for key in keys], F.col("answer")
+        leader = F.min(F.when(answer.isNotNull(), F.struct(-F.col("n"), answer)))["answer"]
+        winner = F.when(~any_missing(keys, tokens), leader)
+
+        def of_known_rows(total: Callable[[Column], Column], name: str) -> Column:
+            stated = total(F.when(answer != unknown, F.col(name)))
+            stated_or_filled = total(F.when(~answer.eqNullSafe(unknown), F.col(name)))
+            return F.when(winner != unknown, stated_or_filled).otherwise(stated).alias(name)
+
+        groups = (
+            votes.withColumn("_n_known", F.col("n"))
+            .groupBy(F.xxhash64(*group).alias("_hash"), *group)
+            .agg(
+                winner.alias(PEER_ANSWER),
+                F.sum(F.when(answer.isNull(), F.col("n")).otherwise(0)).alias("n_gaps"),
+                F.sum("n").alias("_n_voters"),
+                *[of_known_rows(total, f"_{name}") for name, total in combiners.items()],
+            )
+        )
+        figures = {name: total(f"_{name}") for name, total in combiners.items()}
+        for name in ("_n_voters", "n_gaps", "_n_known"):
+            figures[name.lstrip("_")] = F.coalesce(F.sum(name), F.lit(0))
+        kept = F.col(PEER_ANSWER).isNotNull() if all_groups else F.col("n_gaps") > 0
+        winners = measure(groups, kept, [*keys, PEER_ANSWER, "n_gaps"], **figures)
+        return cls(votes, winners, keys, unknown)
+
+    def hot_groups(self) -> tuple[int, ...]:
+        """The hot keys for filling the table that voted."""
+        return self.winners.hot_keys(self.keys, "n_gaps", self.winners.figures["n_gaps"])
+
+    def commonest(self, n: int) -> dict[str, int]:
+        """The n commonest known answers after filling, with their rows."""
+        filled = self.winners.table.select(PEER_ANSWER, "n_gaps")
+        counts = (
+            self.votes.select("answer", "n")
+            .union(filled)
+            .where(F.col("answer") != self.unknown)
+            .groupBy("answer")
+            .agg(F.sum("n").alias("n"))
+        )
+        return dict(counts.orderBy(F.desc("n"), "answer").take(n))
+
+
 def fill_from_peers(
-    df: DataFrame, column: str, modes: Lookup, default: str, tokens: Sequence[str] = MISSING_TOKENS
+    df: DataFrame,
+    column: str,
+    winners: Lookup,
+    default: str,
+    tokens: Sequence[str] = MISSING_TOKENS,
+    required: Sequence[str] = (),
 ) -> DataFrame:
-    """Fill a column's gaps from a lookup of keys and peer_answer, or else with the default."""
-    filled = F.coalesce(answer_or_null(column, tokens), F.col(PEER_ANSWER), F.lit(default))
-    joined = attach(df, modes, needed=is_missing(column, tokens))
-    return joined.withColumn(column, filled).drop(PEER_ANSWER)
+    """Fill a column's gaps from the winners of an election, or else with the default.
+
+    A row that lacks a `required` answer has no peers.
+    """
+    asks = is_missing(column, tokens) & ~any_missing(required, tokens)
+    choices = answer_or_null(column, tokens), F.when(asks, F.col(PEER_ANSWER)), F.lit(default)
+    joined = attach(df, replace(winners, table=winners.table.drop("n_gaps")), needed=asks)
+    return joined.withColumn(column, F.coalesce(*choices)).drop(PEER_ANSWER)
 
 
 def fill_with_backoff(df: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from itertools import islice, pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formsift.concurrency import run_together
 from formsift.operators.cleaning import FILLED_COLUMNS, Cleaner, CleaningRules
 from formsift.operators.cleaning_reports import (
     Writer,
@@ -38,6 +39,8 @@ from formsift.sources.tables import (
     write_table,
 )
 
+N_LANGUAGE_SETS = 10
+
 # Weights restore the raw shares of the answers to these questions.
 WEIGHTING_COLUMNS = ("country", "employment", "yearscoding", "age")
 
@@ -59,12 +62,18 @@ def clean_wanted(
     """As `clean_table`, for a table that is already cut down to its wanted columns."""
     audit, cleaner = audit_and_learn(wanted, rules)
     audit.log()
-    cleaned, outcome = write_cleaned(wanted, cleaner, write)
+    (cleaned, outcome), commonest = run_together(
+        wanted.sparkSession,
+        lambda: write_cleaned(wanted, cleaner, write),
+        lambda: cleaner.election.commonest(N_LANGUAGE_SETS),
+    )
     outcome.log()
+    report("Commonest languages after filling: %s", commonest)
     findings = {
         "columns": wanted.columns,
         **asdict(audit),
         **asdict(outcome),
+        "commonest_languages": commonest,
         "is_valid": outcome.is_valid,
         "retention_pct": outcome.retention_pct,
     }
@@ -167,7 +176,7 @@ def salary_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_language_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten commonest combinations of languages after filling."""
     raw = wanted_responses(spark, data_dir)
-    return top_values(Cleaner.learn_fills(raw).clean(raw), LANGUAGES, 10)
+    return top_values(Cleaner.learn_fills(raw).clean(raw), LANGUAGES, N_LANGUAGE_SETS)
 
 
 def retention_by_country(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,10 +14,10 @@ from formsift.operators.imputation import (
     fill_text,
     learn_fill_values,
 )
-from formsift.operators.lookups import measure
 from formsift.operators.outliers import Summary
 from formsift.operators.peers import (
     PEER_ANSWER,
+    Election,
     fill_from_peers,
     fill_with_backoff,
     group_modes,
@@ -88,12 +88,12 @@ def fill_language_from_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_responses(spark, data_dir).select(
         RESPONDENT, *PEER_KEYS, LANGUAGES, is_missing(LANGUAGES).alias("was_filled")
     )
-    needed = group_modes(raw, LANGUAGES, PEER_KEYS).where("has_gaps")
-    modes = measure(needed.select(*PEER_KEYS, PEER_ANSWER))
-    filled = fill_from_peers(raw, LANGUAGES, modes.by(*PEER_KEYS), UNKNOWN).drop(*PEER_KEYS)
-    known = measure(drop_sentinel(filled, LANGUAGES, UNKNOWN))
-    report("Rows dropped as unknown: %d; left: %d", raw.count() - known.n_rows, known.n_rows)
-    return known.table
+    election = Election.hold(raw, LANGUAGES, PEER_KEYS, UNKNOWN)
+    n_rows, n_known = (election.winners.figures[name] for name in ("n_voters", "n_known"))
+    report("Rows dropped as unknown: %d; left: %d", n_rows - n_known, n_known)
+    winners = election.winners.by(*PEER_KEYS, hot=election.hot_groups())
+    filled = fill_from_peers(raw, LANGUAGES, winners, UNKNOWN).drop(*PEER_KEYS)
+    return drop_sentinel(filled, LANGUAGES, UNKNOWN)
 
 
 def fill_language_with_backoff(spark: SparkSession, data_dir: str) -> DataFrame:

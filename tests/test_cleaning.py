@@ -67,6 +67,7 @@ def test_each_rule_takes_the_result_of_the_one_before(spark, tmp_path):
     assert findings["missing"]["languageworkedwith"]["missing_count"] == 3
     assert findings["salaries_before"]["greatest"] == 2600
     assert findings["salaries_after"]["greatest"] == 200
+    assert findings["commonest_languages"] == {"x": 21, "C": 2, "Go": 1}
     assert findings["is_valid"]
 
 
