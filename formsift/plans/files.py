@@ -3,10 +3,11 @@
 from collections.abc import Iterable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType
 
-from formsift.functions.numbers import TEXT_KINDS, whole_number
+from formsift.functions.numbers import TEXT_KINDS, finite_number, whole_number
 from formsift.functions.sql import named
 from formsift.operators.cleaning import CleaningRules
 from formsift.operators.columns import select_existing
@@ -76,10 +77,10 @@ def csv_overview(spark: SparkSession, location: str, multi_line: bool = False) -
         .collect()
     )
     types = {row.column_name: TEXT_KINDS[row.inferred_type] for row in columns}
-    typed = _with_types(text, types)
+    typed = text.withColumns({name: named(name).try_cast(kind) for name, kind in types.items()})
     report("Loaded %d rows from %s", columns[0].total_rows, location)
     report("Inferred schema:\n%s", typed.schema.treeString())
-    report("First rows:\n%s", "\n".join(str(row.asDict()) for row in typed.take(5)))
+    _report_first_rows(typed)
     schema = ", ".join(f"{name} {kind}" for name, kind in _OVERVIEW_COLUMNS.items())
     return small_table(spark, columns, schema)
 
@@ -119,12 +120,24 @@ def gather_shards(
     write_single_csv(read_csv(spark, f"{folder}/*.csv"), file)
     inferred = read_csv(spark, file, infer_types=True)
     report("Exported %s, which loads as %s", file, inferred.schema.simpleString())
+    _report_first_rows(inferred)
     # Starting from the text again keeps an answer such as '007' from passing through a number.
     return _with_types(read_csv(spark, file), types) if types else inferred
 
 
 def _with_types(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    return text.select(*[named(name).try_cast(kind).alias(name) for name, kind in types.items()])
+    def parsed(name: str, kind: str) -> Column:
+        data_type = DataType.fromDDL(kind)
+        if isinstance(data_type, IntegralType):
+            return whole_number(name, kind)
+        is_number = isinstance(data_type, FloatType | DoubleType)
+        return (finite_number(text, name) if is_number else named(name)).try_cast(kind)
+
+    return text.select(*[parsed(name, kind).alias(name) for name, kind in types.items()])
+
+
+def _report_first_rows(df: DataFrame) -> None:
+    report("First rows:\n%s", "\n".join(str(row.asDict()) for row in df.take(5)))
 
 
 def _restored(lines: DataFrame, pattern: str, header: Iterable[str]) -> str:

@@ -56,7 +56,7 @@ SELECT * FROM cleaned"""
 
 EXPORT_CLEANED_SHARDS = f"""
 SELECT {integer("respondent")} AS respondent, {each("@", ANSWERS[:-1])},
-       try_cast(convertedsalary AS DOUBLE) AS convertedsalary
+       {number("convertedsalary")} AS convertedsalary
 FROM {_records("shard_csv_lines", _SHARD)} WHERE ends_with(file_name, '.csv')"""
 
 CSV_ROUND_TRIP = f"""

@@ -2,13 +2,21 @@
 
 import csv
 import io
+import os
 import re
+import shutil
+from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from formsift.sources.storage import Files
+from formsift.sources.tables import small_table
+
+_BYTES_PER_COPY_TASK = 64 << 20
 
 # Without the last option, the reader takes a NUL character inside quotes for an escape.
 DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -39,7 +47,7 @@ def read_csv(
     can no longer be split between tasks. Further options go to Spark's CSV reader.
     """
     # Given a single glob, Spark logs a stack trace. Its matches are escaped so as not to be globs.
-    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in Files(spark).paths(location)]
+    paths = [_without_globs(path) for path in Files(spark).paths(location)]
     if not paths:
         raise FileNotFoundError(f"No CSV input at {location}")
     reader = spark.read.options(**{**DIALECT, "enforceSchema": False, **options})
@@ -67,17 +75,53 @@ def write_csv(df: DataFrame, folder: str) -> DataFrame:
 def write_single_csv(df: DataFrame, file: str) -> None:
     """Store rows as one CSV file with one header, in place of an earlier file.
 
-    All tasks write their parts at once, and the file system then joins them. Where one file isn't
-    a must, `write_csv` saves that last step.
+    All tasks write their parts at once. On a file system that the executors have mounted, tasks
+    then copy each part into its range of the file; HDFS relinks the parts' blocks. Any other file
+    system raises ValueError. Where one file isn't a must, `write_csv` saves that last step.
     """
-    files = Files(df.sparkSession)
+    spark, files = df.sparkSession, Files(df.sparkSession)
+    if not files.local_path(file) and not files.can_relink(file):
+        raise ValueError(f"Many tasks can't write one file at {file}; keep the folder of parts")
     header = io.StringIO()
     csv.writer(header, lineterminator="\n").writerow(df.columns)
     with files.staging_folder_beside(file) as staging:
         df.write.mode("append").options(**_WRITE_OPTIONS).csv(staging, compression="none")
         files.write_text(f"{staging}/header", header.getvalue())
-        parts = [part for part, size in files.sizes(f"{staging}/part-*").items() if size]
-        files.concatenate([f"{staging}/header", *parts], file)
+        listing = spark.read.format("binaryFile").load(_without_globs(staging))
+        # The header sorts before the parts.
+        parts = sorted(listing.selectExpr("_metadata.file_name", "length").collect())
+        if folder := files.local_path(staging):
+            _copy_side_by_side(spark, folder, parts, "joined")
+            files.publish(f"{staging}/joined", file)
+        else:
+            first, *others = (f"{staging}/{name}" for name, size in parts if size)
+            files.relink(first, others)
+            files.publish(first, file)
+
+
+def _copy_side_by_side(
+    spark: SparkSession, folder: str, parts: Sequence[tuple[str, int]], target: str
+) -> None:
+    """Let tasks copy files of given sizes into one. A repeated task writes the same bytes."""
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with open(os.open(f"{folder}/{target}", os.O_WRONLY | os.O_CREAT, 0o666), "wb") as joined:
+            for batch in batches:
+                for part in batch.to_pylist():
+                    joined.seek(part["offset"])
+                    with open(f"{folder}/{part['name']}", "rb") as source:
+                        shutil.copyfileobj(source, joined, 1 << 20)
+                yield batch
+
+    names, sizes = zip(*parts)
+    plan = small_table(spark, zip(names, accumulate(sizes, initial=0)), "name string, offset long")
+    n_tasks = min(len(parts), sum(sizes) // _BYTES_PER_COPY_TASK + 1)
+    copied = plan.repartition(n_tasks, "offset").mapInArrow(copy, plan.schema)
+    copied.write.format("noop").mode("append").save()
+
+
+def _without_globs(path: str) -> str:
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
 def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = 250_000) -> None:

@@ -91,11 +91,10 @@ class Files:
         listed = java.util.Arrays.asList(objects)
         return sorted(self._hadoop.util.StringUtils.join("\n", listed).split("\n"))
 
-    def sizes(self, pattern: str) -> dict[str, int]:
-        """The paths that a glob matches, sorted, with their lengths in bytes."""
-        system, path = self._locate(pattern)
-        found = system.globStatus(path) or ()
-        return dict(sorted((entry.getPath().toString(), entry.getLen()) for entry in found))
+    def size(self, location: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        system, path = self._locate(location)
+        return system.getContentSummary(path).getLength()
 
     def version(self, location: str) -> str:
         """A text that changes when a file or folder is rewritten, or gains or loses data."""
@@ -124,33 +123,31 @@ class Files:
         """Write a small JSON file, which appears whole or not at all."""
         draft = f"{location}.{uuid.uuid4().hex}"
         self.write_text(draft, json.dumps(value, ensure_ascii=False, indent=1))
-        self._publish(self._path(draft), location)
-
-    def concatenate(self, parts: Sequence[str], target: str) -> None:
-        """Join non-empty files of one folder into `target`, which appears whole or not at all.
-
-        A file system that can relink blocks, such as HDFS, moves no data. On any other the bytes
-        are copied through a small buffer, without being parsed.
-        """
-        system, joined = self._locate(parts[0])
-        if system.hasPathCapability(joined, "fs.capability.paths.concat"):
-            rest = [self._path(part) for part in parts[1:]]
-            if rest:
-                system.concat(joined, self._java_array(self._path, rest))
-        else:
-            joined = joined.suffix(".joined")
-            copy = self._hadoop.io.IOUtils.copyBytes
-            with closing(system.create(joined, False)) as sink:
-                for part in parts:
-                    with closing(system.open(self._path(part))) as source:
-                        copy(source, sink, 1 << 20)
-        self._publish(joined, target)
-
-    def _publish(self, draft, target: str) -> None:
+        self.publish(draft, location)
+
+    def local_path(self, location: str) -> str | None:
+        """The path by which the operating system knows a location; None on other file systems."""
+        system, path = self._locate(location)
+        address = system.makeQualified(path).toUri()
+        return address.getPath() if address.getScheme() == "file" else None
+
+    def can_relink(self, location: str) -> bool:
+        """Whether the file system can join files without moving data, as HDFS can."""
+        system, path = self._locate(location)
+        return system.hasPathCapability(path, "fs.capability.paths.concat")
+
+    def relink(self, first: str, others: Sequence[str]) -> None:
+        """Move the blocks of non-empty files to the end of another in the same folder."""
+        system, path = self._locate(first)
+        if others:
+            system.concat(path, self._java_array(self._path, list(map(self._path, others))))
+
+    def publish(self, draft: str, target: str) -> None:
+        """Give a finished file its name in one step, in place of an earlier file."""
         system, path = self._locate(target)
         rename = self._hadoop.fs.Options.Rename
         context = self._hadoop.fs.FileContext.getFileContext(system.getUri(), self._conf)
-        context.rename(draft, path, self._java_array(rename, [rename.OVERWRITE]))
+        context.rename(self._path(draft), path, self._java_array(rename, [rename.OVERWRITE]))
 
     def staging_folder_beside(self, location: str) -> "StagingFolder":
         """A new hidden folder on the same file system as `location`."""

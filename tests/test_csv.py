@@ -131,6 +131,20 @@ def test_a_single_file_has_one_header_and_leaves_nothing_behind(spark, tmp_path)
     assert [path.name for path in tmp_path.glob("[!.]*")] == ["all.csv"]
 
 
+def test_several_tasks_copy_their_parts_into_the_one_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("formsift.sources.csv_files._BYTES_PER_COPY_TASK", 1000)
+    write_single_csv(spark.range(0, 5000, 1, 9), str(tmp_path / "a [1]" / "all.csv"))
+    assert (tmp_path / "a [1]" / "all.csv").read_text().split() == ["id", *map(str, range(5000))]
+
+
+def test_text_that_only_java_takes_for_a_number_is_exported_as_null(spark, tmp_path):
+    cells = ["5d", "12f", "0x1p4", "NaN", "7\t", " 7 ", "2.5e1"]
+    (tmp_path / "a.csv").write_text("\n".join(["id,pay", *(f"{cell},{cell}" for cell in cells)]))
+    types = {"id": "bigint", "pay": "double"}
+    gathered = files.gather_shards(spark, str(tmp_path), str(tmp_path / "out" / "all.csv"), types)
+    assert rows_of(gathered) == [*5 * [(None, None)], (None, 25.0), (7, 7.0)]
+
+
 def test_a_long_file_is_restored_in_pieces_that_each_have_the_header(spark, tmp_path):
     lines = [("a.csv", number, str(number) if number > 1 else "n") for number in range(1, 30)]
     df = small_table(spark, lines, "file_name string, line_no bigint, line_text string")
