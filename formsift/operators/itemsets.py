@@ -1,17 +1,19 @@
 """Frequent sets of items, and rules between them.
 
-A task keeps one bit vector per item over its rows. The rows that hold a set are then the AND of a
-few vectors, so the cost doesn't depend on how many items a row has, and no row is shuffled.
-MLlib's FP-growth isn't used because it can't stop at a size: enough copies of one long basket
-would make it list every subset of that basket.
+Sets grow by one item per level: two frequent sets that differ only in their last item make a
+candidate (Agrawal and Srikant, 1994). Levels and candidates are tables, and are never fetched.
+
+Equal baskets are merged first. A task then gets a shard of baskets and a shard of candidates, both
+of bounded size, and keeps one bit vector per item. The baskets that hold a set are the AND of a few
+vectors, so the cost doesn't depend on how many items a basket has. MLlib's FP-growth isn't used
+because it can't stop at a size: enough copies of one long basket would make it list every subset.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
-from itertools import batched, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -20,74 +22,134 @@ from pyspark.sql import functions as F
 
 from formsift.functions.items import ItemLayout
 from formsift.functions.sql import evaluated_once
-from formsift.operators.lookups import measure
+from formsift.operators.lookups import Measured, measure
 
-# Candidates that one scan counts, which bounds a task's memory. More take further scans.
-CANDIDATES_PER_SCAN = 500_000
+# These two bound a task's memory. More candidates or baskets take more tasks.
+CANDIDATES_PER_TASK = 200_000
+BASKET_BITS_PER_TASK = 1 << 27
 
 # Words of the bit vectors that are combined at a time; about what a core's cache holds.
 _BLOCK_WORDS = 1 << 15
+_UNPACKED_ROWS = 8192
 
 
-def count_itemsets(
-    baskets: DataFrame, layout: ItemLayout, itemsets: Mapping[str, np.ndarray]
-) -> DataFrame:
-    """Count the baskets that hold all items of given sets. `baskets` has one packed column.
+@dataclass(frozen=True)
+class _Baskets:
+    """The different packed sets of a table, each with the n_rows that it stands for."""
 
-    Each entry of `itemsets` is a matrix of slots with one set per row, and becomes a column of
-    counts. All matrices have the same number of rows, and so has the result unless there is no
-    basket. The column `slots` repeats the sets of the first matrix, which must all differ.
-    """
-    unpack = layout.unpacker()
-    names = list(itemsets)
-    labels, *others = (np.asarray(sets, np.int32) for sets in itemsets.values())
-    # Each different set is counted once, and its count then goes to all its places.
-    different = [(labels, slice(None))]
-    different += [np.unique(sets, axis=0, return_inverse=True) for sets in others]
-
-    def item_vectors(sets: pa.Array) -> np.ndarray:
-        matrix = np.pad(unpack(sets), ((0, -len(sets) % 64), (0, 0)))
-        return np.packbits(np.ascontiguousarray(matrix.T), axis=1).view(np.uint64)
-
-    def holders(vectors: np.ndarray, sets: np.ndarray) -> np.ndarray:
-        common = vectors[sets[:, 0]]
-        for slots in sets.T[1:]:
-            common &= vectors[slots]
-        return np.bitwise_count(common).sum(axis=1, dtype=np.int64)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals, n_baskets = [np.zeros(len(sets), np.int64) for sets, _ in different], 0
-        for batch in filter(len, batches):
-            n_baskets += len(batch)
-            vectors = item_vectors(batch.column(0))
-            step = max(_BLOCK_WORDS // vectors.shape[1], 1)
-            for total, (sets, _) in zip(totals, different):
-                for start in range(0, len(sets), step):
-                    total[start : start + step] += holders(vectors, sets[start : start + step])
-        if n_baskets:
-            offsets = np.arange(len(labels) + 1) * labels.shape[1]
-            slots = pa.ListArray.from_arrays(offsets, labels.ravel())
-            counts = [total[places] for total, (_, places) in zip(totals, different)]
-            yield pa.record_batch(
-                [slots, np.full(len(labels), n_baskets), *counts], ["slots", "n_baskets", *names]
+    different: Measured
+    layout: ItemLayout
+
+    @classmethod
+    def of(cls, df: DataFrame, layout: ItemLayout) -> "_Baskets":
+        counts = df.groupBy("items").agg(F.count("*").alias("n_rows"))
+        return cls(measure(counts, total=F.expr("coalesce(sum(n_rows), 0)")), layout)
+
+    @property
+    def total(self) -> int:
+        return self.different.figures["total"]
+
+    def least_rows(self, support: Fraction) -> int:
+        return max(math.ceil(support * self.total), 1)
+
+    def count(self, candidates: DataFrame, n_candidates: int) -> DataFrame:
+        """Count the rows that hold all items of sets. Each column has sets of slots of one size.
+
+        The column `slots` tells the candidates apart, and its count is n_rows. Every other column
+        is replaced by its count. Candidates whose counts are all zero are left out.
+        """
+        per_shard = max(BASKET_BITS_PER_TASK // (64 * len(self.layout.words)), 1)
+        n_basket_shards = self.different.n_rows // per_shard + 1
+        n_candidate_shards = n_candidates // CANDIDATES_PER_TASK + 1
+
+        def spread(df: DataFrame, own: str, n_own: int, other: str, n_other: int):
+            copies = df.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
+            shard = F.pmod(F.xxhash64(df.columns[0]), F.lit(n_own)).cast("int")
+            return copies.withColumn(own, shard).groupBy("_baskets", "_sets")
+
+        names = ["n_rows", *candidates.columns[1:]]
+        schema = ", ".join(["slots array<int>", *(f"{name} bigint" for name in names)])
+        partial = (
+            spread(self.different.table, "_baskets", n_basket_shards, "_sets", n_candidate_shards)
+            .cogroup(spread(candidates, "_sets", n_candidate_shards, "_baskets", n_basket_shards))
+            .applyInArrow(_shard_counter(self.layout, names), schema)
+        )
+        return partial.groupBy("slots").agg(*[F.sum(name).alias(name) for name in names])
+
+    def levels(self, least_rows: int, max_size: int) -> Iterator[DataFrame]:
+        """The frequent sets of one item, of two, and so on: their ascending slots, and n_rows."""
+        n_candidates = len(self.layout.names)
+        singles = self.different.table.sparkSession.range(0, n_candidates, 1, 1)
+        candidates = singles.selectExpr("array(int(id)) AS slots")
+        for size in range(1, max_size + 1):
+            frequent = self.count(candidates, n_candidates).where(F.col("n_rows") >= least_rows)
+            if size == max_size:
+                yield frequent
+                return
+            siblings = _siblings(frequent)
+            yield siblings.table.select("prefix", F.inline("endings")).selectExpr(
+                "array_append(prefix, slot) AS slots", "n_rows"
             )
+            candidates, n_candidates = _extensions(siblings)
+            if not n_candidates:
+                return
+
+
+def _siblings(frequent: DataFrame) -> Measured:
+    """Sets grouped by all but their last item. A group is at most as long as the layout."""
+    ending = F.struct(F.element_at("slots", -1).alias("slot"), "n_rows")
+    groups = frequent.groupBy(F.expr("slice(slots, 1, size(slots) - 1) AS prefix")).agg(
+        F.sort_array(F.collect_list(ending)).alias("endings")
+    )
+    return measure(groups, n_pairs=F.expr("sum(size(endings) * (size(endings) - 1L) DIV 2)"))
+
+
+def _extensions(siblings: Measured) -> tuple[DataFrame, int]:
+    """The candidates that are one item longer, and their number."""
+    n_pairs = siblings.figures["n_pairs"] or 0
+    candidates = (
+        siblings.table.repartition(n_pairs // CANDIDATES_PER_TASK + 1, "prefix")
+        .selectExpr("prefix", "endings.slot AS lasts", "posexplode(endings.slot) AS (at, one)")
+        .selectExpr("prefix", "one", "explode(slice(lasts, at + 2, size(lasts))) AS other")
+        .selectExpr("concat(prefix, array(one, other)) AS slots")
+    )
+    return candidates, n_pairs
 
-    sums = ["n_baskets", *names]
-    schema = ", ".join(["slots array<int>", *(f"{name} bigint" for name in sums)])
-    partial = baskets.mapInArrow(count, schema)
-    return partial.groupBy("slots").agg(*[F.sum(name).alias(name) for name in sums])
 
+def _shard_counter(layout: ItemLayout, names: list[str]):
+    """A function for tasks, which counts a shard of candidates in a shard of baskets."""
+    unpack = layout.unpacker()
 
-def _extensions(frequent: Sequence[tuple[int, ...]]) -> Iterator[tuple[int, ...]]:
-    """The ascending sets that are one item longer and all of whose subsets are frequent."""
-    endings = defaultdict(set)
-    for *start, last in frequent:
-        endings[tuple(start)].add(last)
-    for itemset in frequent:
-        starts = combinations(itemset, len(itemset) - 1)
-        for item in set.intersection(*(endings[start] for start in starts)):
-            if item > itemset[-1]:
-                yield (*itemset, item)
+    def item_vectors(baskets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The vectors, and what a bit of each word weighs. A basket is there per bit of n_rows."""
+        sets, n_rows = baskets["items"].combine_chunks(), baskets["n_rows"].to_numpy()
+        vectors, weights = [], []
+        for bit in range(int(n_rows.max()).bit_length()):
+            chosen = sets.filter(n_rows >> bit & 1 == 1)
+            for start in range(0, len(chosen), _UNPACKED_ROWS):
+                matrix = unpack(chosen.slice(start, _UNPACKED_ROWS))
+                matrix = np.pad(matrix, ((0, -len(matrix) % 64), (0, 0)))
+                vectors.append(np.packbits(np.ascontiguousarray(matrix.T), axis=1).view(np.uint64))
+                weights += [1 << bit] * (len(matrix) // 64)
+        return np.hstack(vectors), np.array(weights)
+
+    def holders(vectors: np.ndarray, weights: np.ndarray, column: pa.ChunkedArray) -> np.ndarray:
+        sets = column.combine_chunks().flatten().to_numpy().reshape(len(column), -1)
+        totals, step = np.zeros(len(sets), np.int64), max(_BLOCK_WORDS // len(weights), 1)
+        for start in range(0, len(sets), step):
+            common = np.bitwise_and.reduce(vectors[sets[start : start + step].T])
+            totals[start : start + step] = np.bitwise_count(common) @ weights
+        return totals
+
+    def count(baskets: pa.Table, candidates: pa.Table) -> pa.Table:
+        counts = np.zeros((len(names), len(candidates)), np.int64)
+        if len(baskets) and len(candidates):
+            vectors, weights = item_vectors(baskets)
+            counts[:] = [holders(vectors, weights, candidates[at]) for at in range(len(names))]
+        slots = candidates["slots"].cast(pa.list_(pa.int32()))
+        return pa.table([slots, *counts], ["slots", *names]).filter(counts.any(axis=0))
+
+    return count
 
 
 def frequent_itemsets(
@@ -95,36 +157,17 @@ def frequent_itemsets(
 ) -> DataFrame:
     """All sets of the given sizes that at least `min_support` of the non-empty rows hold.
 
-    Columns: items in slot order, n_rows and support. Sets grow by one item per scan of the packed
-    rows, and only those whose subsets were all frequent are counted (Agrawal and Srikant, 1994).
-    What is fetched between scans are sets of the form's choices, never rows.
+    Columns: items in slot order, n_rows and support.
     """
     packed = df.select(evaluated_once(items).alias("items"))
-    baskets = measure(packed.where(layout.size("items") > 0))
-    min_rows = max(math.ceil(min_support * baskets.n_rows), 1)
+    baskets = _Baskets.of(packed.where(layout.size("items") > 0), layout)
+    levels = baskets.levels(baskets.least_rows(min_support), sizes[-1])
     nothing = df.sparkSession.range(0).selectExpr("array(0) AS slots", "id AS n_rows")
-
-    found = [nothing]
-    candidates = ((slot,) for slot in range(len(layout.names)))
-    for size in range(1, sizes.stop):
-        scans = [
-            count_itemsets(baskets.table, layout, {"n_rows": np.array(some, np.int32)})
-            for some in batched(candidates, CANDIDATES_PER_SCAN)
-        ]
-        if not scans:
-            break
-        frequent = reduce(DataFrame.union, scans).where(F.col("n_rows") >= min_rows)
-        frequent = frequent.select("slots", "n_rows")
-        if size < sizes[-1]:
-            fetched = frequent.toArrow()
-            frequent = df.sparkSession.createDataFrame(fetched, frequent.schema)
-            candidates = _extensions([tuple(slots) for slots in fetched["slots"].to_pylist()])
-        if size in sizes:
-            found.append(frequent)
-    return reduce(DataFrame.union, found).select(
+    wanted = [level for size, level in enumerate(levels, start=1) if size in sizes]
+    return reduce(DataFrame.union, wanted, nothing).select(
         F.transform("slots", lambda slot: layout.name_of(slot)).alias("items"),
         "n_rows",
-        F.try_divide("n_rows", F.lit(baskets.n_rows)).alias("support"),
+        F.try_divide("n_rows", F.lit(baskets.total)).alias("support"),
     )
 
 
@@ -134,38 +177,39 @@ def adoption_rules(
     """Rules "who uses a and b but not c wants c", from the packed columns `used` and `wanted`.
 
     Columns: used_a, used_b, next_item, n_candidates who use both but not the third, n_rows among
-    them who want it, confidence, and lift over everybody who doesn't use it.
+    them who want it, confidence, and lift over everybody who doesn't use it. A rule is counted only
+    if enough people use a with b, and enough use a and want c.
     """
     n_items = len(layout.names)
-    unused = F.transform("used", lambda word: F.bitwise_not(word))
-    baskets = df.select(F.concat("used", layout.minus("wanted", "used"), unused).alias("items"))
-    sides = ItemLayout.joined({"used": layout, "new": layout, "unused": layout})
-
-    triples = np.indices((n_items,) * 3, np.int32).reshape(3, -1)
-    a, b, c = triples[:, (triples[0] < triples[1]) & (triples[:2] != triples[2]).all(axis=0)]
-    wants, lacks = c + n_items, c + 2 * n_items
-    itemsets = {
-        "n_rows": np.column_stack([a, b, wants]),
-        "n_candidates": np.column_stack([a, b, lacks]),
-        "n_wanting": np.column_stack([wants]),
-        "n_lacking": np.column_stack([lacks]),
-    }
-
-    def reaches(bar: Fraction, whole: str) -> Column:
-        return F.col("n_rows") * bar.denominator >= F.col(whole) * bar.numerator
-
-    slots = F.col("slots")
+    sides = ItemLayout.joined({"used": layout, "new": layout})
+    both = F.concat("used", layout.minus("wanted", "used")).alias("items")
+    baskets = _Baskets.of(df.select(both), sides)
+    least_rows = baskets.least_rows(min_support)
+    *_, longest = baskets.levels(least_rows, 2)
+
+    a, b, wants = (F.col("slots")[at] for at in range(3))
+    c = wants - n_items
+    triples, n_triples = _extensions(_siblings(longest.where(a < n_items)))
+    candidates = triples.where((b < n_items) & (wants >= n_items)).select(
+        "slots",
+        F.array(a, b).alias("n_pair"),
+        F.array(a, b, c).alias("n_all_three"),
+        F.array(wants).alias("n_wanting"),
+        F.array(c).alias("n_using"),
+    )
+    n_rows, n_candidates = F.col("n_rows"), F.col("n_pair") - F.col("n_all_three")
+    base_rate = F.col("n_wanting") / (baskets.total - F.col("n_using"))
     return (
-        count_itemsets(baskets, sides, itemsets)
-        .where(F.col("n_rows") > 0)
-        .where(reaches(min_support, "n_baskets") & reaches(min_confidence, "n_candidates"))
+        baskets.count(candidates, n_triples)
+        .where(n_rows >= least_rows)
+        .where(n_rows * min_confidence.denominator >= n_candidates * min_confidence.numerator)
         .select(
-            layout.name_of(slots[0]).alias("used_a"),
-            layout.name_of(slots[1]).alias("used_b"),
-            layout.name_of(slots[2] - n_items).alias("next_item"),
-            "n_candidates",
-            "n_rows",
-            F.expr("n_rows / n_candidates AS confidence"),
-            F.expr("(n_rows / n_candidates) / (n_wanting / n_lacking) AS lift"),
+            layout.name_of(a).alias("used_a"),
+            layout.name_of(b).alias("used_b"),
+            layout.name_of(c).alias("next_item"),
+            n_candidates.alias("n_candidates"),
+            n_rows,
+            (n_rows / n_candidates).alias("confidence"),
+            (n_rows / n_candidates / base_rate).alias("lift"),
         )
     )

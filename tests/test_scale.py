@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from fractions import Fraction
+from functools import partial
 from itertools import combinations
 
 import pytest
@@ -13,9 +14,11 @@ from formsift.cli import JOBS
 from formsift.functions.items import ItemLayout
 from formsift.operators import duplicates, itemsets, missingness, profiling, sketches
 from formsift.operators.lookups import attach, divide, matching, measure
-from formsift.operators.ranking import running_totals
+from formsift.operators.peers import Election, fill_from_peers
+from formsift.operators.ranking import running_totals, with_previous
+from formsift.plans import cleaning
 from formsift.sources.csv_files import read_csv
-from formsift.sources.tables import small_table
+from formsift.sources.tables import small_table, write_table
 from tests.support import rows_of
 
 
@@ -79,8 +82,17 @@ def test_a_huge_group_is_ranked_by_several_tasks(spark_at_scale):
     assert largest_task_share(ranked, 0) < 1 / 2
 
 
-def test_candidates_beyond_one_scan_are_all_counted(spark, monkeypatch):
-    monkeypatch.setattr(itemsets, "CANDIDATES_PER_SCAN", 15)
+def test_rows_of_a_huge_group_find_their_predecessors_across_tasks(spark_at_scale):
+    rows = skewed(spark_at_scale)
+    paired = with_previous(measure(rows), "key", ["id"])
+    expected = rows.select("id", F.lag("id").over(Window.partitionBy("key").orderBy("id")))
+    assert rows_of(paired.select("id", "previous.id")) == rows_of(expected)
+    assert largest_task_share(paired, 0) < 1
+
+
+def test_candidates_and_baskets_beyond_one_task_are_all_counted(spark, monkeypatch):
+    monkeypatch.setattr(itemsets, "CANDIDATES_PER_TASK", 15)
+    monkeypatch.setattr(itemsets, "BASKET_BITS_PER_TASK", 10 * 64)
     rng, layout = random.Random(3), ItemLayout.of("abcdefg")
     baskets = [sorted(rng.sample(layout.names, rng.randint(1, 7))) for _ in range(50)]
     df = small_table(spark, [[";".join(basket)] for basket in baskets], "cell string")
@@ -92,6 +104,46 @@ def test_candidates_beyond_one_scan_are_all_counted(spark, monkeypatch):
     assert {tuple(row["items"]): row.n_rows for row in found.collect()} == expected
 
 
+def test_rules_are_found_among_a_thousand_items(spark):
+    layout = ItemLayout.of(f"L{number:03}" for number in range(1000))
+    rows = [(f"L{n:03};L{n + 1:03}", f"L{n + 2:03}") for n in range(990)]
+    rows += 10 * [("L007;L500", "L999")]
+    cells = small_table(spark, rows, "used string, wanted string")
+    sets = cells.select(*[layout.pack(name, layout.names).alias(name) for name in cells.columns])
+    rules = itemsets.adoption_rules(sets, layout, Fraction(1, 100), Fraction(1, 5))
+    assert rows_of(rules) == [("L007", "L500", "L999", 10, 10, 1.0, 100.0)]
+
+
+def count_scans(spark, data_dir: str, job) -> float:
+    """How many times a job reads the wanted responses."""
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    raw = cleaning.wanted_responses(spark, data_dir)
+    job(raw.mapInArrow(counted, raw.schema)).collect()
+    return n_read.value / raw.count()
+
+
+def test_a_large_table_is_audited_and_cleaned_in_six_scans(spark_at_scale, awkward_dir, tmp_path):
+    write = partial(write_table, path=f"{tmp_path}/rows")
+    clean = partial(cleaning.clean_table, write=write, report_file=f"{tmp_path}/report.json")
+    assert count_scans(spark_at_scale, awkward_dir, clean) <= 6
+    audit = partial(duplicates.audit_duplicates, key="respondent")
+    assert count_scans(spark_at_scale, awkward_dir, audit) == 1
+
+
+def test_a_hot_group_without_donors_is_known_from_the_votes(spark_at_scale):
+    rows = skewed(spark_at_scale).selectExpr("*", "string(NULL) AS pet")
+    election = Election.hold(rows, "pet", ["key"], "Unknown")
+    winners = election.winners.by("key", hot=election.hot_groups())
+    assert len(winners.hot) == 2
+    assert largest_task_share(fill_from_peers(rows, "pet", winners, "Unknown"), 0) < 1 / 2
+
+
 @pytest.mark.parametrize(
     "name",
     [
