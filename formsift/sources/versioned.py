@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,13 @@ from formsift.sources.storage import Files
 
 _MARKER = "_COMMITTED"
 
-# This many folders of upserts are merged into one, as many of those into one again, and so on. So
-# a table is read from few folders, and a row is rewritten only a few times however long it lives.
+# This many folders are merged into one, as many of those into one again, and so on. So a table is
+# read from few folders, and a row is rewritten only a few times however long it lives.
 MERGE_FACTOR = 8
 
+# Appended rows replace none, so merging them only pays while their folders are small.
+MAX_MERGED_BYTES = 1 << 30
+
 
 def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
@@ -72,15 +76,18 @@ class VersionedTable:
     def add(self, rows: DataFrame, version: int) -> None:
         """Append rows, or upsert them if the table has keys. They must be unique by key."""
         span = 1
-        while self._keys and (version + 1) % (span * MERGE_FACTOR) == 0:
+        while (version + 1) % (span * MERGE_FACTOR) == 0:
             span *= MERGE_FACTOR
         earlier = self._layers(before=version) if span > 1 else []
         absorbed = [layer for layer in earlier if layer.last > version - span]
-        if absorbed:
-            merged = self._newest([*map(self._rows_of, absorbed), rows])
-            self._write(merged, absorbed[0].first, version)
-        else:
-            self._write(rows, version, version)
+        if not self._keys:
+            sizes = accumulate(self._files.size(layer.folder) for layer in reversed(absorbed))
+            absorbed = absorbed[sum(size > MAX_MERGED_BYTES for size in sizes) :]
+        if absorbed and self._keys:
+            rows = self._newest([*map(self._rows_of, absorbed), rows])
+        elif absorbed:
+            rows = rows.select(*self._schema.names).union(self._rows_of(*absorbed))
+        self._write(rows, absorbed[0].first if absorbed else version, version)
 
     def _layers(self, before: int | None = None) -> list[_Layer]:
         """The finished folders that make up the table, oldest first."""

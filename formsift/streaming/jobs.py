@@ -6,6 +6,7 @@ sink commits through its own log, and every other write is keyed by the number o
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -21,8 +22,7 @@ from formsift.models.linear import LinearModel
 from formsift.models.roles import score_answers
 from formsift.operators.cleaning import KEPT, OUTCOME, Cleaner
 from formsift.operators.cooccurrence import Crossing, pair_counts
-from formsift.operators.lookups import matching, measure
-from formsift.operators.merging import newest_agg, newest_submissions
+from formsift.operators.merging import newest_agg
 from formsift.operators.outliers import MAX_DEVIATIONS, Summary
 from formsift.questionnaire import (
     ANSWER_COLUMNS,
@@ -34,9 +34,10 @@ from formsift.questionnaire import (
     USED_COLUMNS,
     WISH_COLUMNS,
 )
-from formsift.sources.storage import Files, checkpoint
+from formsift.sources.storage import Files
 from formsift.sources.versioned import VersionedTable
 from formsift.streaming.feed import first_deliveries, start, utc_date
+from formsift.streaming.revisions import replacements
 
 LATE_AFTER_SECONDS = 3600
 
@@ -106,7 +107,8 @@ def clean_submissions(
     identity = [SUBMISSION_ID, OUTCOME, rules.key]
     answers = [name for name in rules.wanted if name != rules.key]
     submissions = first_deliveries(feed.select(SUBMISSION_ID, *rules.wanted))
-    raw = F.struct(*answers).alias("raw")
+    raw, is_kept = F.struct(*answers).alias("raw"), F.col(OUTCOME) == KEPT
+    raw_if_dropped = F.when(~is_kept, F.col("raw")).alias("raw")
 
     shape = submissions.withColumns({"raw": raw, rules.salary: F.lit(0.0), OUTCOME: F.lit(KEPT)})
     cleaned, quarantine = (
@@ -117,13 +119,15 @@ def clean_submissions(
     def store(batch: DataFrame, batch_no: int) -> None:
         # The batch has a session of its own, and is kept too briefly for compression to pay.
         batch.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
-        batch.persist()
-        try:
+        with ExitStack() as kept:
+            if not cleaner.peers.is_small:
+                # A large table of peers is narrowed first, which reads the batch once more.
+                kept.callback(batch.persist().unpersist)
             assessed = cleaner.narrowed_to(batch).assess(batch.select("*", raw))
-            cleaned.add(assessed.where(F.col(OUTCOME) == KEPT), batch_no)
-            quarantine.add(assessed.where(F.col(OUTCOME) != KEPT), batch_no)
-        finally:
-            batch.unpersist()
+            assessed = assessed.select(*identity, *answers, raw_if_dropped)
+            kept.callback(assessed.persist().unpersist)
+            cleaned.add(assessed.where(is_kept), batch_no)
+            quarantine.add(assessed.where(~is_kept), batch_no)
 
     return RunningJob(
         start(submissions, submissions.writeStream.foreachBatch(store), folder, interval),
@@ -183,44 +187,34 @@ def track_transitions(
 ) -> RunningJob:
     """Keep the moves that the respondents' newest submissions make in `moves`.
 
-    The table `counted` remembers which submission stands for each respondent. When a batch brings
-    a newer one, the moves of the old one are taken back and those of the new one added, so the map
-    is never recounted. Repeated and outdated deliveries lose that comparison and change nothing.
+    The query's state remembers which submission stands for each respondent. When a batch brings a
+    newer one, the moves of the old one are taken back and those of the new one added. So a batch
+    costs what it holds, however many respondents came before it.
     """
     spark, layout = feed.sparkSession, form.family_layout(family)
     _pin_layout(Files(spark), f"{folder}/items.json", layout)
-    submissions = feed.select(
-        RESPONDENT,
-        *SUBMISSION_ORDER,
-        form.items(USED_COLUMNS[family], layout).alias("used"),
-        form.items(WISH_COLUMNS[family], layout).alias("wanted"),
+    sets = [form.items(columns[family], layout) for columns in (USED_COLUMNS, WISH_COLUMNS)]
+    n_words = len(layout.words)
+    changes = replacements(feed, F.concat(*sets)).select(
+        "sign",
+        F.slice("content", 1, n_words).alias("used"),
+        F.slice("content", 1 + n_words, n_words).alias("wanted"),
     )
-    counted = VersionedTable(spark, f"{folder}/counted", submissions.schema, [RESPONDENT])
     moves = VersionedTable(
         spark, f"{folder}/moves", "from_item string, to_item string, n_respondents bigint"
     )
 
     def update(batch: DataFrame, batch_no: int) -> None:
-        arrived = measure(newest_submissions(batch, ["used", "wanted"]))
-        senders = arrived.by(RESPONDENT)
-        earlier = counted.read(before=batch_no, narrow=lambda rows: matching(rows, senders))
-        submission = F.struct(*SUBMISSION_ORDER, "used", "wanted")
-        revisions = checkpoint(
-            arrived.table.select(RESPONDENT, submission.alias("added"))
-            .join(earlier.select(RESPONDENT, submission.alias("withdrawn")), RESPONDENT, "left")
-            .where("withdrawn IS NULL OR added > withdrawn")
-        )
         totals = (
-            moves.read(before=batch_no)
-            .union(_changed_moves(revisions, layout))
+            _changed_moves(batch, layout)
+            .union(moves.read(before=batch_no))
             .groupBy("from_item", "to_item")
             .agg(F.sum("n_respondents").alias("n_respondents"))
         )
         moves.replace(totals.where("n_respondents > 0"), batch_no)
-        counted.add(revisions.select(RESPONDENT, "added.*"), batch_no)
 
-    writer = submissions.writeStream.foreachBatch(update)
-    return RunningJob(start(submissions, writer, folder, interval), moves.read)
+    writer = changes.writeStream.foreachBatch(update)
+    return RunningJob(start(changes, writer, folder, interval), moves.read)
 
 
 def _pin_layout(files: Files, file: str, layout: ItemLayout) -> None:
@@ -231,18 +225,13 @@ def _pin_layout(files: Files, file: str, layout: ItemLayout) -> None:
         raise ValueError(f"The form's choices differ from those in {file}; use a new folder")
 
 
-def _changed_moves(revisions: DataFrame, layout: ItemLayout) -> DataFrame:
-    """The moves of the `added` submissions, and with a minus sign those of the `withdrawn` ones."""
-    sides = ["added", "withdrawn"]
-    sets = (
-        revisions.unpivot([], sides, "side", "submission")
-        .where("submission IS NOT NULL")
-        .select("side", "submission.*")
-        .withColumn("new", layout.minus("wanted", "used"))
-    )
+def _changed_moves(changes: DataFrame, layout: ItemLayout) -> DataFrame:
+    """The moves of the submissions, counted with their `sign`."""
+    sets = changes.withColumn("new", layout.minus("wanted", "used"))
     crossings = {
-        side: Crossing("used", layout, "new", layout, F.col("side") == side) for side in sides
+        str(sign): Crossing("used", layout, "new", layout, F.col("sign") == sign)
+        for sign in (1, -1)
     }
     return pair_counts(sets, crossings).selectExpr(
-        "left_item", "right_item", "IF(crossing = 'added', n_both, -n_both)"
+        "left_item AS from_item", "right_item AS to_item", "int(crossing) * n_both AS n_respondents"
     )

@@ -49,6 +49,17 @@ def test_upserts_replace_rows_by_key_across_merges(spark, tmp_path, monkeypatch)
     assert folders == {"3-since-0", "5-since-4", "6-since-6"}
 
 
+@pytest.mark.parametrize(("limit", "n_folders"), [(1 << 30, 2), (0, 5)])
+def test_appended_folders_are_merged_while_small(spark, tmp_path, monkeypatch, limit, n_folders):
+    monkeypatch.setattr(versioned, "MERGE_FACTOR", 2)
+    monkeypatch.setattr(versioned, "MAX_MERGED_BYTES", limit)
+    table = VersionedTable(spark, str(tmp_path), SCHEMA)
+    for version in range(5):
+        table.add(small_table(spark, [(1, "same")], SCHEMA), version)
+    assert rows_of(table.read()) == 5 * [(1, "same")]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == n_folders
+
+
 def test_a_version_is_written_once(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), SCHEMA)
     for value in ("first", "replayed"):

@@ -1,10 +1,12 @@
 """Streams end with the same tables whatever the batches, stops and replays."""
 
+from datetime import datetime
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from formsift.form import Form
 from formsift.plans import streams, streams_sql
 from formsift.sources import versioned
 from formsift.sources.storage import Files
@@ -15,6 +17,7 @@ from tests.support import (
     assert_same_rows,
     choice_rows,
     read_rows,
+    rows_of,
     run_sql,
     write_rows,
     write_tables,
@@ -60,14 +63,14 @@ def test_restarts_and_a_replayed_batch_change_nothing(spark, tmp_path, deliver,
 
 
 @pytest.mark.parametrize(
-    ("job", "second_table"),
+    ("job", "last_table"),
     [
         (streams.stream_clean_submissions, "quarantine"),
-        (streams.stream_language_transitions, "counted"),
+        (streams.stream_language_transitions, "moves"),
     ],
 )
-def test_a_stop_between_two_tables_loses_and_repeats_nothing(
-    spark_at_scale, tmp_path, deliver, monkeypatch, job, second_table
+def test_a_stop_within_a_batch_loses_and_repeats_nothing(
+    spark_at_scale, tmp_path, deliver, monkeypatch, job, last_table
 ):
     run = partial(job, spark_at_scale, output_dir=str(tmp_path / "out"))
     run(deliver(0))
@@ -75,18 +78,38 @@ def test_a_stop_between_two_tables_loses_and_repeats_nothing(
     data_dir = deliver(2)
     write_text = Files.write_text
 
-    def fail_at_second_table(files: Files, location: str, text: str) -> None:
-        if f"/{second_table}/" in location:
+    def fail_at_last_table(files: Files, location: str, text: str) -> None:
+        if f"/{last_table}/" in location:
             raise OSError("made-up failure")
         write_text(files, location, text)
 
     with monkeypatch.context() as patch:
-        patch.setattr(Files, "write_text", fail_at_second_table)
+        patch.setattr(Files, "write_text", fail_at_last_table)
         with pytest.raises(StreamingQueryException, match="made-up failure"):
             run(data_dir)
     assert_same_rows(run(data_dir), expected_table(spark_at_scale, job, data_dir))
 
 
+def test_a_late_batch_touches_only_the_state_of_its_respondents(spark, tmp_path):
+    def deliver_revisions(number: int, respondents: range, wish: str) -> jobs.RunningJob:
+        same = {"received_at": datetime(2024, 2, number), "languageworkedwith": "A"}
+        rows = [
+            same | {"submission_id": number << 16 | n, "respondent": n, "languagewantednext": wish}
+            for n in respondents
+        ]
+        write_rows(tmp_path / "feed" / f"{number}.parquet", "response_feed", rows)
+        feed = read_feed(spark, str(tmp_path / "feed"))
+        return jobs.track_transitions(feed, form, "language", str(tmp_path / "out"))
+
+    form = Form({"languageworkedwith": {"A": 1}, "languagewantednext": {"B": 1, "C": 2}})
+    assert rows_of(deliver_revisions(1, range(6400), "B").result()) == [("A", "B", 6400)]
+    late = deliver_revisions(2, range(3), "C")
+    assert rows_of(late.result()) == [("A", "B", 6397), ("A", "C", 3)]
+    progress = late.query.lastProgress
+    (state,) = progress.stateOperators
+    assert (progress.numInputRows, state.numRowsUpdated, state.numRowsTotal) == (3, 1, 100)
+
+
 def test_a_running_query_keeps_its_table_current(spark, tmp_path, deliver):
     feed = read_feed(spark, f"{deliver(0)}/response_feed.parquet")
     job = jobs.track_salaries(feed, str(tmp_path / "out"), interval="100 milliseconds")
