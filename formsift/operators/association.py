@@ -1,7 +1,7 @@
 """How answers go together: contingency tables and the statistics that come from them.
 
-Only listed answers count. So after the first aggregation every table is bounded by the form's
-choices, and the windows in this module never see more rows than that.
+Except in `item_shifts`, only listed answers count. So after the first aggregation every table is
+bounded by the form's choices, and the windows in this module never see more rows than that.
 """
 
 from collections.abc import Sequence
@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from formsift.form import Form
 from formsift.functions.items import ItemLayout, pieces
+from formsift.functions.missing import NO_ANSWER_TOKENS
 from formsift.functions.sql import named
 from formsift.operators.columns import to_long
 from formsift.operators.cooccurrence import Crossing, pair_counts
 from formsift.operators.ranking import histogram, medians, moments_agg
+from formsift.sources.storage import checkpoint
 from formsift.sources.tables import small_table
 
 # The four cells of a 2 x 2 table that is given by n_both, n_left, n_right and n_rows.
@@ -187,23 +189,38 @@ def item_shifts(
 ) -> DataFrame:
     """How the share of each item of the multi-value columns differs between two tables.
 
-    Gives column_name, item, earlier_rows, later_rows, earlier_share, later_share and the `zscore`
-    of the rise. A share is of the table's rows that have any item in the column.
+    Every trimmed piece that is an answer counts, so retired choices and write-ins are there too.
+    Gives column_name, item, is_listed on the form, earlier_rows, later_rows, earlier_share,
+    later_share and the `zscore` of the rise. A share is of the table's rows that have any item in
+    the column.
     """
-    side = ItemLayout.of(["later"])
-    layouts = {column: form.layout(column) for column in columns}
-    items = [form.items(column).alias(column) for column in columns]
-    both = earlier.select(side.literal([]).alias("_side"), *items).union(
-        later.select(side.literal(["later"]), *items)
+
+    def items(column: str) -> Column:
+        gaps = sorted(set(NO_ANSWER_TOKENS) - {choice.lower() for choice in form.choices(column)})
+        return F.filter(pieces(column), lambda piece: ~F.lower(piece).isin(gaps)).alias(column)
+
+    waves = [
+        df.select(F.lit(is_later).alias("_is_later"), *map(items, columns))
+        for df, is_later in ((earlier, False), (later, True))
+    ]
+    # A null item stands for any item, and counts the rows that the shares are of.
+    counts = checkpoint(
+        waves[0]
+        .union(waves[1])
+        .unpivot("_is_later", None, "column_name", "items")
+        .selectExpr("*", "explode(IF(size(items) > 0, array_append(items, NULL), NULL)) AS item")
+        .groupBy("column_name", "item")
+        .agg(F.count_if("_is_later").alias("n_both"), F.count("*").alias("n_right"))
     )
-    crossings = {
-        column: Crossing("_side", side, column, layout, layout.size(column) > 0)
-        for column, layout in layouts.items()
-    }
-    tables = pair_counts(both, crossings).where("n_right > 0")
+    one_row_per_column = counts.where("item IS NULL").selectExpr(
+        "column_name", "n_both AS n_left", "n_right AS n_rows"
+    )
+    tables = counts.where("item IS NOT NULL").join(F.broadcast(one_row_per_column), "column_name")
+    offered = [F.when(F.col("column_name") == name, form.offers(name, "item")) for name in columns]
     return tables.select(
-        F.expr("crossing AS column_name"),
-        F.expr("right_item AS item"),
+        "column_name",
+        "item",
+        F.coalesce(*offered, F.lit(False)).alias("is_listed"),
         F.expr(f"{RIGHT_ONLY} AS earlier_rows"),
         F.expr("n_both AS later_rows"),
         F.expr(f"try_divide({RIGHT_ONLY}, n_rows - n_left) AS earlier_share"),

@@ -10,12 +10,14 @@ from formsift.functions.missing import answer_or_null
 from formsift.functions.numbers import finite_number
 from formsift.functions.sql import quoted
 from formsift.operators.columns import select_existing
-from formsift.operators.lookups import divide, measure
+from formsift.operators.lookups import divide, matching, measure
 from formsift.operators.profiling import per_column
+from formsift.operators.ranking import with_previous
 from formsift.questionnaire import (
     ANSWER_COLUMNS,
     RESPONDENT,
     SALARY,
+    SUBMISSION_ID,
     SUBMISSION_ORDER,
     WANTED_COLUMNS,
 )
@@ -47,35 +49,29 @@ def newest_agg(columns: Sequence[str]) -> Column:
     return F.max(F.struct(*SUBMISSION_ORDER, *columns))
 
 
-def newest_submissions(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each respondent's newest submission. A task sends one row per respondent, however many."""
-    newest = feed.groupBy(RESPONDENT).agg(newest_agg(columns).alias("newest"))
-    return newest.select(RESPONDENT, "newest.*")
-
-
 def revision_counts(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Compare the oldest with the newest submission of the n_revisers who sent several.
+    """Compare each submission with the respondent's one before it. Redeliveries count once.
 
-    For each column: n_added answered only later, n_withdrawn only at first, and n_changed gave
-    another answer.
+    For each column: the n_revisers and their n_revisions, of which n_added filled a gap,
+    n_withdrawn left one, and n_changed gave another answer.
     """
-    submission = F.struct(*SUBMISSION_ORDER, *[answer_or_null(n).alias(n) for n in columns])
-    ends = (
-        feed.select(RESPONDENT, submission.alias("submission"))
-        .groupBy(RESPONDENT)
-        .agg(F.min("submission").alias("oldest"), F.max("submission").alias("newest"))
-        .where("oldest < newest")
-    )
+    answers = [answer_or_null(name).alias(name) for name in columns]
+    submissions = feed.select(RESPONDENT, *SUBMISSION_ORDER, *answers)
+    has_several = (F.min(SUBMISSION_ID) < F.max(SUBMISSION_ID)).alias("has_several")
+    revisers = measure(feed.groupBy(RESPONDENT).agg(has_several).where("has_several"))
+    revised = measure(matching(submissions, revisers.by(RESPONDENT)).distinct())
     figures = {}
     for name in columns:
-        old, new = f"oldest.{quoted(name)}", f"newest.{quoted(name)}"
+        old, new = f"previous.{quoted(name)}", quoted(name)
         figures[name] = {
-            "n_revisers": "count(*)",
+            "n_revisers": f"{revisers.n_rows}L",
+            "n_revisions": "count(*)",
             "n_added": f"count_if({old} IS NULL AND {new} IS NOT NULL)",
             "n_withdrawn": f"count_if({old} IS NOT NULL AND {new} IS NULL)",
             "n_changed": f"count_if({old} != {new})",
         }
-    return per_column(ends, figures)
+    pairs = with_previous(revised, RESPONDENT, SUBMISSION_ORDER)
+    return per_column(pairs.where("previous IS NOT NULL"), figures)
 
 
 def mergeable(survey: DataFrame, feed: DataFrame) -> DataFrame:

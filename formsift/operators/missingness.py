@@ -100,6 +100,9 @@ def break_offs(
 
     A row *stops* at the question after its last answer. It *reaches* the questions up to that one,
     and *skips* those before it that it leaves open. `stop_rate` is n_stopped / n_reached.
+
+    Who leaves only the last question open may have done either. Those rows are its `n_unclear`, and
+    it has no stop_rate.
     """
     numbered = list(enumerate(questions, start=1))
     gaps = df.select(*[is_missing(name, tokens).alias(f"gap{no}") for no, name in numbered])
@@ -109,9 +112,11 @@ def break_offs(
             "question_no": str(no),
             "n_reached": f"count_if(stop >= {no})",
             "n_skipped": f"count_if(stop > {no} AND gap{no})",
-            "n_stopped": f"count_if(stop = {no})",
+            "n_stopped": f"count_if(stop = {no} AND stop < {len(questions)})",
+            "n_unclear": f"count_if(stop = {no} AND stop = {len(questions)})",
         }
         for no, name in numbered
     }
     counts = per_column(gaps.withColumn("stop", F.expr(f"CASE {cases} ELSE 1 END")), figures)
-    return counts.withColumn("stop_rate", share("n_stopped", "n_reached"))
+    is_clear = F.col("question_no") < len(questions)
+    return counts.withColumn("stop_rate", F.when(is_clear, share("n_stopped", "n_reached")))

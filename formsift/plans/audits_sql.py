@@ -125,16 +125,19 @@ _GIVEN = f"[{each('NOT ' + missing('CAST(@ AS VARCHAR)'), _QUESTIONS)}]"
 
 FORM_BREAK_OFFS = f"""
 WITH questions AS (
-    SELECT column_name, list_position({_QUESTIONS}, column_name) AS question_no
+    SELECT column_name, list_position({_QUESTIONS}, column_name) AS question_no,
+           question_no = len({_QUESTIONS}) AS is_last
     FROM unnest({_QUESTIONS}) q(column_name)),
 visits AS (
     SELECT questions.*, given[question_no] AS answers, true IN given[question_no:] AS goes_on,
            NOT goes_on AND (question_no = 1 OR given[question_no - 1]) AS stops
     FROM questions LEFT JOIN (SELECT {_GIVEN} AS given FROM survey_responses) ON true)
 SELECT column_name, question_no, count(*) FILTER (goes_on OR stops) AS n_reached,
-       count(*) FILTER (goes_on AND NOT answers) AS n_skipped, count(*) FILTER (stops) AS n_stopped,
-       coalesce(n_stopped / nullif(n_reached, 0), 0) AS stop_rate
-FROM visits GROUP BY column_name, question_no"""
+       count(*) FILTER (goes_on AND NOT answers) AS n_skipped,
+       count(*) FILTER (stops AND NOT is_last) AS n_stopped,
+       count(*) FILTER (stops AND is_last) AS n_unclear,
+       if(is_last, NULL, coalesce(n_stopped / nullif(n_reached, 0), 0)) AS stop_rate
+FROM visits GROUP BY column_name, question_no, is_last"""
 
 _TICKS_ALL = f"len({items('@')}) = greatest(len({choices('@')}), 5)"
 CARELESS_RESPONSES = f"""

@@ -76,7 +76,7 @@ def wave_item_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     prior, current = (read_table(spark, data_dir, table) for table in WAVE_TABLES.values())
     shifts = item_shifts(prior, current, read_form(spark, data_dir), [ROLES, LANGUAGES])
     figures = ["prior_rows", "current_rows", "prior_share", "current_share", "zscore"]
-    return shifts.toDF("column_name", "item", *figures)
+    return shifts.toDF("column_name", "item", "is_listed", *figures)
 
 
 def feed_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

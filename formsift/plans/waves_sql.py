@@ -8,9 +8,10 @@ from formsift.plans.shared_sql import (
     WANTED,
     compared,
     each,
-    items,
     missing,
+    no_answer,
     number,
+    pieces,
 )
 
 _IN_PRIOR_WAVE = [name for name in WANTED if name not in ("jobsatisfaction", "educationtypes")]
@@ -39,9 +40,10 @@ SELECT *, sum(abs(prior_share - current_share)) OVER (PARTITION BY column_name)
               AS column_distance
 FROM {compared("survey_prior_wave", "survey_responses", _SHARED, "prior", "current")}"""
 
+_ITEMS = f"""[piece FOR piece IN {pieces("@")} IF NOT {no_answer("piece")}]"""
 _HELD = f"""
-    SELECT '@' AS column_name, {items("@")} AS held, true AS is_current FROM survey_responses
-    UNION ALL SELECT '@', {items("@")}, false FROM survey_prior_wave"""
+    SELECT '@' AS column_name, {_ITEMS} AS held, true AS is_current FROM survey_responses
+    UNION ALL SELECT '@', {_ITEMS}, false FROM survey_prior_wave"""
 WAVE_ITEM_TRENDS = f"""
 WITH lists AS (
     FROM ({each(_HELD, ["devtype", "languageworkedwith"], " UNION ALL ")}) WHERE len(held) > 0),
@@ -52,22 +54,26 @@ holders AS (
     SELECT column_name, item, count(*) FILTER (is_current) AS x,
            count(*) FILTER (NOT is_current) AS y
     FROM (SELECT *, unnest(held) AS item FROM lists) GROUP BY ALL)
-SELECT column_name, item, y AS prior_rows, x AS current_rows, y / nullif(m, 0) AS prior_share,
+SELECT column_name, item,
+       EXISTS (FROM answer_choices c WHERE c.column_name = holders.column_name AND choice = item)
+           AS is_listed,
+       y AS prior_rows, x AS current_rows, y / nullif(m, 0) AS prior_share,
        x / nullif(n, 0) AS current_share, {TWO_SHARE_TEST} AS zscore
 FROM holders JOIN bases USING (column_name)"""
 
 _REVISED = f"""
-    SELECT '@' AS column_name, count(*) AS n_revisers,
+    SELECT '@' AS column_name, count(DISTINCT respondent) AS n_revisers, count(*) AS n_revisions,
            count(*) FILTER (was_gap AND NOT is_gap) AS n_added,
            count(*) FILTER (is_gap AND NOT was_gap) AS n_withdrawn,
            count(*) FILTER (differs AND NOT was_gap AND NOT is_gap) AS n_changed
-    FROM (SELECT {missing("oldest.@")} AS was_gap, {missing("newest.@")} AS is_gap,
-                 oldest.@ <> newest.@ AS differs
-          FROM oldest JOIN newest USING (respondent) WHERE n_submissions > 1)"""
+    FROM (SELECT later.respondent, {missing("earlier.@")} AS was_gap,
+                 {missing("later.@")} AS is_gap, earlier.@ <> later.@ AS differs
+          FROM numbered earlier JOIN numbered later
+              ON later.respondent = earlier.respondent AND later.place = earlier.place + 1)"""
 FEED_REVISIONS = f"""
-WITH newest AS {NEWEST_SUBMISSIONS},
-oldest AS (
-    FROM {SUBMISSIONS}
-    QUALIFY row_number() OVER (PARTITION BY respondent
-                               ORDER BY submitted_at NULLS FIRST, received_at, submission_id) = 1)
+WITH numbered AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY respondent
+        ORDER BY submitted_at NULLS FIRST, received_at, submission_id) AS place
+    FROM {SUBMISSIONS})
 {each(_REVISED, ANSWERS, " UNION ALL ")}"""

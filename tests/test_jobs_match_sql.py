@@ -19,6 +19,8 @@ STATEMENTS = {
 SIZE_DEPENDENT = [
     "clean_survey",
     "merge_feed_into_survey",
+    "feed_revisions",
+    "fill_language_from_peers",
     "duplicate_audit",
     "duplicate_respondents",
     "resubmitted_answers",
