@@ -170,3 +170,15 @@ class ItemLayout:
             return np.unpackbits(octets, axis=1, bitorder="little").take(bits, axis=1)
 
         return unpack
+
+    def packer(self) -> Callable[[np.ndarray], np.ndarray]:
+        """A function for tasks that turns a 0/1 matrix into a row of words per set."""
+        bits = np.array([_WORD_BITS * word + bit for word, bit in self._places], dtype=np.intp)
+        n_bits = len(self.words) * _WORD_BITS
+
+        def pack(matrix: np.ndarray) -> np.ndarray:
+            padded = np.zeros((len(matrix), n_bits), np.uint8)
+            padded[:, bits] = matrix
+            return np.packbits(padded, axis=1, bitorder="little").view("<i8")
+
+        return pack

@@ -1,20 +1,23 @@
-"""Multiple imputation of single-choice answers and salary by chained equations.
+"""Multiple imputation of answers and salary by chained equations.
 
 One fill value per gap pretends that the value is known, and so understates every error. Here each
 of several chains draws every gap at random from a model of that answer given the row's others,
-refits the models to the completed rows, and draws again. The spread between the chains then shows
-what the gaps cost.
+refits the models to the completed rows, and draws again, until the chains have stopped drifting.
+The spread between the chains then shows what the gaps cost.
 
-All chains advance together. A step takes two scans of the rows with gaps: one redraws the gaps, and
-one adds up a matrix of cross products, whose size depends on the form alone. Each chain weighs the
-rows by its own Bayesian bootstrap, so the models' uncertainty counts too. Every random number is a
-hash of the row, so a task that is run again draws the same values, and so do copies of a row.
+All chains advance together. A step redraws the gaps, and then adds up a matrix of cross products,
+whose size depends on the form alone. Each chain weighs the rows by its own Bayesian bootstrap, so
+the models' uncertainty counts too. Every random number is a hash of the row, so a task that is run
+again draws the same values, and so do copies of a row.
 
-A row's answers are the array `stated`: the place of each choice, then the log salary, with null for
-a gap. Its array `values` holds the same for one chain after the other, with the gaps drawn.
+The models work on *terms*: one indicator per choice of each question, then the log salary. A row
+holds its indicators as the packed set `stated`. `drawn` holds them for one chain after the other,
+with the gaps filled, and `drawn_salaries` has a log salary per chain.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -23,36 +26,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formsift.form import Form
+from formsift.functions.items import ItemLayout
 from formsift.functions.numbers import positive_number
-from formsift.functions.sql import constant, named
+from formsift.functions.sql import named
+from formsift.models.chained_equations import Chain, Question, fit_chain, has_settled
+from formsift.operators.lookups import measure
+from formsift.questionnaire import MULTI_VALUE_COLUMNS
 from formsift.sources.storage import checkpoint
 
-# Every effect is shrunk as if this many more rows had shown none, which steadies rare choices.
-_PRIOR_ROWS = 1.0
+# The residuals of log salaries are counted at these points.
+_NOISE_POINTS = np.linspace(-10, 10, 4001)
+_BLOCK_ROWS = 2048
 
-# Noise is drawn from these quantiles of the stated salaries' residuals.
-_NOISE_POINTS = (np.arange(2000) + 0.5) / 2000
 
+class Imputations(NamedTuple):
+    """The completed copies, how often their gaps were drawn, and whether that was enough."""
 
-class _Chain(NamedTuple):
-    """The models of one chain, over *terms*: one indicator per choice, then the log salary.
-
-    The scores of an answer are its `bases` plus its `effects` of the row's other terms. They are
-    the log odds of the choices, or the expected log salary.
-    """
-
-    bases: list[np.ndarray]
-    effects: list[np.ndarray]
-    mean_salary: float
-
-
-class _Noise(NamedTuple):
-    """For each chain, `residuals` with their cumulative `shares`; and the log salaries' range."""
-
-    residuals: np.ndarray
-    shares: np.ndarray
-    least: float
-    greatest: float
+    rows: DataFrame
+    n_steps: int
+    settled: bool
 
 
 def impute(
@@ -61,57 +53,84 @@ def impute(
     key: str,
     columns: Sequence[str],
     salary: str,
+    multi_value: Sequence[str] = MULTI_VALUE_COLUMNS,
     n_imputations: int = 5,
-    n_steps: int = 3,
+    max_steps: int = 30,
     seed: int = 1,
-) -> DataFrame:
+) -> Imputations:
     """Complete every row `n_imputations` times.
 
-    Gives imputation_no, the key, the columns, `salary` and salary_was_filled. An answer that isn't
-    listed is a gap, and so is a salary that isn't a positive number. Salaries are modelled by their
-    logarithm. Their noise comes from the residuals of the complete rows, so that a long tail is
-    kept, and they stay within the range of those rows. The first models are fitted to the complete
-    rows too; without any, gaps stay null.
+    The rows have imputation_no, the key, the columns, `salary` and salary_was_filled. An answer
+    without a listed choice is a gap, and so is a salary that isn't a positive number. A multi-value
+    answer comes back as its listed items. Salaries are modelled by their logarithm. Their noise
+    comes from the residuals of the stated ones, so that a long tail is kept, and they stay within
+    the stated range. Only a question that nobody has answered stays null.
     """
-    sizes = [len(form.choices(name)) for name in columns]
-    stated = F.array(*map(form.position, columns), F.log("salary")).cast("array<double>")
-    numbers = df.withColumn("salary", positive_number(df, salary))
-    rows = checkpoint(numbers.select(named(key), "salary", stated.alias("stated"))).withColumns(
+    layouts = {name: form.layout(name) for name in columns}
+    answers = [form.items(n) if n in multi_value else form.choice(n) for n in columns]
+    numbers = df.select(
+        named(key), positive_number(df, salary).alias("salary"), F.concat(*answers).alias("stated")
+    )
+    layout, log_salary = ItemLayout.joined(layouts), F.log("salary")
+    stored = measure(numbers, least=F.min(log_salary), greatest=F.max(log_salary))
+    rows = stored.table.withColumns(
         {
-            "values": F.concat(*["stated"] * n_imputations),
-            "row_hash": F.xxhash64(named(key), "stated", F.lit(seed)),
+            "row_hash": F.xxhash64(named(key), "salary", "stated", F.lit(seed)),
+            "drawn": F.concat(*["stated"] * n_imputations),
+            "drawn_salaries": F.array_repeat(F.coalesce(log_salary, F.lit(0.0)), n_imputations),
         }
     )
-    has_gaps = F.expr(" OR ".join(f"stated[{at}] IS NULL" for at in range(len(sizes) + 1)))
-    complete, drawn = rows.where(~has_gaps), rows.where(has_gaps)
-
-    known = _cross_products(complete, sizes, n_imputations)
-    if known.any():
-        chains = [_fit_chain(products, sizes) for products in known]
-        noise = _salary_noise(complete, known, sizes, seed)
-        for step in range(1, n_steps):
-            drawn = checkpoint(drawn.withColumn("values", _redrawn(sizes, chains, noise, step)))
-            totals = known + _cross_products(drawn, sizes, n_imputations)
-            chains = [_fit_chain(products, sizes) for products in totals]
-        drawn = drawn.withColumn("values", _redrawn(sizes, chains, noise, n_steps))
-
-    def value(at: int) -> Column:
-        return F.col("values")[(F.col("imputation_no") - 1) * (len(sizes) + 1) + at]
-
-    answers = [
-        F.get(constant(form.choices(name), "array<string>"), value(at).cast("int")).alias(name)
-        for at, name in enumerate(columns)
+    ends = np.cumsum([len(own.names) for own in layouts.values()]).tolist()
+    questions = [
+        Question(slice(start, end), name in multi_value)
+        for name, start, end in zip(columns, [0, *ends], ends)
     ]
+    sampler = _Sampler(layout, questions, n_imputations, **stored.figures)
+
+    products, residuals = sampler.sums(rows, None)
+    chains, step, settled = None, 0, not products.any()
+    while step < max_steps and not settled:
+        step += 1
+        # The first draw follows each question's stated answers alone.
+        fitted = [fit_chain(own, questions, alone=step == 1) for own in products]
+        noise = [_noise(*each) for each in zip(residuals, chains or fitted, fitted)]
+        rows = checkpoint(sampler.redrawn(rows, fitted, noise, step))
+        chains, earlier = fitted, products
+        products, residuals = sampler.sums(rows, chains)
+        settled = step > 2 and has_settled(earlier, products)
+    return Imputations(_completed(rows, key, layouts, n_imputations), step, settled)
+
+
+def _noise(weights: np.ndarray, before: Chain, now: Chain) -> tuple[np.ndarray, np.ndarray]:
+    """Residuals with their cumulative shares: those of the last model, as wide as the new one's."""
+    if not weights.any() or not before.salary_spread:
+        return np.array([-now.salary_spread, now.salary_spread]), np.array([0.5, 1.0])
+    shares = weights / weights.sum()
+    centered = _NOISE_POINTS - shares @ _NOISE_POINTS
+    return centered * (now.salary_spread / before.salary_spread), shares.cumsum()
+
+
+def _completed(
+    rows: DataFrame, key: str, layouts: dict[str, ItemLayout], n_imputations: int
+) -> DataFrame:
+    chain = F.col("imputation_no") - 1
+    starts = np.cumsum([1, *(len(own.words) for own in layouts.values())]).tolist()
+    sets = [
+        F.slice("drawn", chain * (starts[-1] - 1) + start, len(own.words)).alias(name)
+        for start, (name, own) in zip(starts, layouts.items())
+    ]
+    figures = [
+        F.coalesce("salary", F.exp(F.col("drawn_salaries")[chain])).alias("salary"),
+        F.isnull("salary").alias("salary_was_filled"),
+    ]
+
+    def answer(name: str) -> Column:
+        return F.nullif(F.array_join(layouts[name].members(name), ";"), F.lit("")).alias(name)
+
     return (
-        complete.union(drawn)
-        .withColumn("imputation_no", F.explode(F.sequence(F.lit(1), F.lit(n_imputations))))
-        .select(
-            "imputation_no",
-            named(key),
-            *answers,
-            F.coalesce("salary", F.exp(value(len(columns)))).alias("salary"),
-            F.isnull("salary").alias("salary_was_filled"),
-        )
+        rows.withColumn("imputation_no", F.explode(F.sequence(F.lit(1), F.lit(n_imputations))))
+        .select("imputation_no", named(key), *sets, *figures)
+        .select("imputation_no", named(key), *map(answer, layouts), "salary", "salary_was_filled")
     )
 
 
@@ -127,133 +146,130 @@ def _uniforms() -> Callable[[np.ndarray, int], np.ndarray]:
     return uniform
 
 
-def _cross_products(rows: DataFrame, sizes: Sequence[int], n_chains: int) -> np.ndarray:
-    """Weighted sums of products of the terms and a last constant 1.
-
-    There is one matrix for each chain and for whether the salary is stated.
-    """
-    starts = np.cumsum([0, *sizes, 1])
-    n_terms, width = int(starts[-1]) + 1, len(sizes) + 1
-    shape = (n_chains, 2, n_terms, n_terms)
-    uniform = _uniforms()
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((n_chains, 2 * n_terms**2))
-        for batch in batches:
-            values = batch["values"].flatten().to_numpy().reshape(-1, n_chains, width)
-            matrix_start = batch["is_stated"].to_numpy().astype(np.intp) * n_terms
-            for chain, total in enumerate(totals):
-                *places, log_salary = values[:, chain].T
-                terms = [start + place.astype(np.intp) for start, place in zip(starts, places)]
-                terms += [starts[-2], starts[-1]]
-                amounts = [1.0] * len(places) + [log_salary, 1.0]
-                weight = -np.log(uniform(batch["row_hash"].to_numpy(), chain))
-                for one, other in zip(*np.triu_indices(len(terms))):
-                    cells = (matrix_start + terms[one]) * n_terms + terms[other]
-                    np.add.at(total, cells, weight * (amounts[one] * amounts[other]))
-        cells = np.flatnonzero(totals)
-        yield pa.record_batch([cells, totals.flat[cells]], ["cell", "total"])
-
-    sums = (
-        rows.selectExpr("values", "row_hash", "int(salary IS NOT NULL) AS is_stated")
-        .mapInArrow(add_up, "cell bigint, total double")
-        .groupBy("cell")
-        .agg(F.sum("total").alias("total"))
-        .toArrow()
-    )
-    upper = np.zeros(shape)
-    upper.flat[sums["cell"].to_numpy()] = sums["total"].to_numpy()
-    return upper + np.triu(upper, 1).swapaxes(-1, -2)
-
-
-def _scatter(products: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """The total weight, the terms' means, and their sums of products around those means."""
-    weight, sums = products[-1, -1], products[-1, :-1]
-    return weight, sums / weight, products[:-1, :-1] - np.outer(sums, sums) / weight
-
-
-def _fit_chain(products: np.ndarray, sizes: Sequence[int]) -> _Chain:
-    """Fit each choice by discriminant analysis, and the stated log salaries by regression."""
-    ends = np.cumsum([*sizes, 1])
-    *questions, salary = [slice(end - size, end) for size, end in zip([*sizes, 1], ends)]
-    weight, means, scatter = _scatter(products.sum(axis=0))
-    ridge = _PRIOR_ROWS * np.eye(len(means))
-
-    def solve(matrix: np.ndarray, targets: np.ndarray, own: slice) -> np.ndarray:
-        others = np.delete(np.arange(len(means)), own)
-        solved = np.zeros(targets.shape)
-        solved[others] = np.linalg.solve((matrix + ridge)[np.ix_(others, others)], targets[others])
-        return solved
-
-    bases, effects = [], []
-    for own in questions:
-        class_weights = np.maximum(means[own] * weight, 1e-300)
-        offsets = scatter[:, own] / (class_weights + _PRIOR_ROWS)
-        effects.append(solve(scatter - offsets @ scatter[own], offsets * weight, own))
-        bases.append(np.log(class_weights) - (offsets * effects[-1]).sum(axis=0) / 2)
-
-    stated_weight, stated_means, stated_scatter = _scatter(products[1])
-    effects.append(solve(stated_scatter, stated_scatter[:, salary], salary))
-    bases.append(stated_means[-1] + (means - stated_means) @ effects[-1])
-
-    # Each question's effects are made to average zero, so that a gap can simply be left out.
-    for matrix in effects:
-        for terms in questions:
-            matrix[terms] -= means[terms] @ matrix[terms]
-    return _Chain(bases, effects, means[-1])
-
-
-def _salary_noise(
-    complete: DataFrame, products: np.ndarray, sizes: Sequence[int], seed: int
-) -> _Noise:
-    """How far the log salaries lie from those expected, bootstrapped for each chain."""
-    model = _fit_chain(products.mean(axis=0), sizes)
-    effects = constant(model.effects[-1][:, 0].tolist(), "array<double>")
-    stated, expected = F.col("stated"), F.lit(model.bases[-1].item())
-    for at in range(len(sizes)):
-        expected += effects[stated[at].cast("int") + sum(sizes[:at])]
-    log_salary = stated[len(sizes)]
-    both = complete.select((log_salary - expected).alias("residual"), log_salary.alias("stated"))
-    fractions = [0.0, *_NOISE_POINTS.tolist(), 1.0]
-    residuals, salaries = both.approxQuantile(both.columns, fractions, 1e-4)
-
-    points = np.array(residuals[1:-1])
-    rows_per_point = np.full(len(points), products[:, 1, -1, -1].mean() / len(points))
-    shares = np.random.default_rng(seed).dirichlet(rows_per_point, len(products))
-    # The uncertainty of the mean is already in each chain's regression.
-    centered = points - (shares @ points)[:, None]
-    return _Noise(centered, shares.cumsum(axis=1), salaries[0], salaries[-1])
-
-
-def _redrawn(sizes: Sequence[int], chains: Sequence[_Chain], noise: _Noise, step: int) -> Column:
-    """`values` with each gap drawn again in turn, given the row's latest other values."""
-    residuals, shares, least, greatest = noise
-    starts, width = np.cumsum([0, *sizes]), len(sizes) + 1
-    models, uniform = [tuple(chain) for chain in chains], _uniforms()
-
-    def summed_effects(effects: np.ndarray, values: np.ndarray, mean_salary: float) -> np.ndarray:
-        total = np.nan_to_num(values[:, -1:] - mean_salary) * effects[-1]
-        for start, places in zip(starts, values.T[:-1]):
-            known = ~np.isnan(places)
-            total[known] += effects[start + places[known].astype(np.intp)]
-        return total
-
-    @F.arrow_udf("array<double>")
-    def redraw(stated: pa.Array, current: pa.Array, row_hashes: pa.Array) -> pa.Array:
-        is_gap = np.isnan(stated.flatten().to_numpy(zero_copy_only=False)).reshape(-1, width)
-        flat = current.flatten().to_numpy(zero_copy_only=False, writable=True)
-        for chain, (bases, effects, mean_salary) in enumerate(models):
-            values = flat.reshape(-1, len(models), width)[:, chain]
-            for at, rows in enumerate(map(np.flatnonzero, is_gap.T)):
-                scores = bases[at] + summed_effects(effects[at], values[rows], mean_salary)
-                nth = (step * width + at) * len(models) + chain
-                chances = uniform(row_hashes.to_numpy()[rows], nth)
-                if at < len(sizes):
-                    bounds = np.exp(scores - scores.max(axis=1, keepdims=True)).cumsum(axis=1)
-                    values[rows, at] = (bounds < chances[:, None] * bounds[:, -1:]).sum(axis=1)
+@dataclass(frozen=True)
+class _Sampler:
+    """The two passes of a step. Their functions are closures, and so are shipped by value."""
+
+    layout: ItemLayout
+    questions: Sequence[Question]
+    n_chains: int
+    least: float | None
+    greatest: float | None
+
+    def _term_reader(self) -> Callable[[pa.RecordBatch, int], np.ndarray]:
+        """A function for tasks: a chain's terms of some rows, and a last column of ones."""
+        unpack, n_chains, n_words = self.layout.unpacker(), self.n_chains, len(self.layout.words)
+
+        def terms_of(block: pa.RecordBatch, chain: int) -> np.ndarray:
+            sets = pa.FixedSizeListArray.from_arrays(block["drawn"].flatten(), n_words)
+            salaries = block["drawn_salaries"].flatten().to_numpy()[chain::n_chains]
+            return np.column_stack([unpack(sets[chain::n_chains]), salaries, np.ones(len(block))])
+
+        return terms_of
+
+    def sums(self, rows: DataFrame, chains: Sequence[Chain] | None) -> tuple[np.ndarray, ...]:
+        """Each chain's cross products, and the weights of its residuals at `_NOISE_POINTS`."""
+        n_chains, width, n_points = self.n_chains, len(self.layout.names) + 2, len(_NOISE_POINTS)
+        shapes = (n_chains, 2, width, width), (n_chains, n_points)
+        terms_of, uniform = self._term_reader(), _uniforms()
+        expected = [chain.salary for chain in chains or ()]
+        borders = (_NOISE_POINTS[1:] + _NOISE_POINTS[:-1]) / 2
+
+        def add_block(block: pa.RecordBatch, products: np.ndarray, residuals: np.ndarray) -> None:
+            is_stated = block["salary"].is_valid().to_numpy(zero_copy_only=False)
+            for chain in range(n_chains):
+                terms = terms_of(block, chain)
+                weights = -np.log(uniform(block["row_hash"].to_numpy(), chain))
+                if expected:
+                    points = np.searchsorted(borders, terms[:, -2] - terms @ expected[chain])
+                    residuals[chain] += np.bincount(points, weights * is_stated, n_points)
+                terms *= np.sqrt(weights)[:, None]
+                for total, some in zip(products[chain], (terms[~is_stated], terms[is_stated])):
+                    total += some.T @ some
+
+        def add_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            products, residuals = map(np.zeros, shapes)
+            for batch in batches:
+                for start in range(0, len(batch), _BLOCK_ROWS):
+                    add_block(batch.slice(start, _BLOCK_ROWS), products, residuals)
+            if products.any():
+                parts = [*products.reshape(2 * n_chains, -1), residuals]
+                yield pa.record_batch({"part": range(len(parts)), "sums": list(map(bytes, parts))})
+
+        def add_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = defaultdict(float)
+            for batch in batches:
+                for part, sums in zip(batch["part"].to_pylist(), batch["sums"]):
+                    totals[part] += np.frombuffer(sums.as_buffer())
+            for part, total in totals.items():
+                yield pa.record_batch({"part": [part], "sums": [bytes(total)]})
+
+        schema = "part bigint, sums binary"
+        needed = rows.select("salary", "row_hash", "drawn", "drawn_salaries")
+        of_tasks = needed.mapInArrow(add_rows, schema).repartition("part")
+        products, residuals = map(np.zeros, shapes)
+        places = [*products.reshape(2 * n_chains, -1), residuals.reshape(-1)]
+        for part, sums in of_tasks.mapInArrow(add_tasks, schema).collect():
+            places[part][:] = np.frombuffer(sums)
+        return products, residuals
+
+    def redrawn(
+        self, rows: DataFrame, chains: Sequence[Chain], noise: Sequence[tuple], step: int
+    ) -> DataFrame:
+        """The rows with each gap drawn again in turn, given the row's latest other values."""
+        terms_of, uniform = self._term_reader(), _uniforms()
+        unpack, pack = self.layout.unpacker(), self.layout.packer()
+        questions = [tuple(question) for question in self.questions]
+        models = [(chain.answers, chain.salary) for chain in chains]
+        salary_range = self.least or 0, self.greatest or 0
+
+        def one_choice(log_odds: np.ndarray, chances: np.ndarray) -> np.ndarray:
+            bounds = np.exp(log_odds - log_odds.max(axis=1, keepdims=True)).cumsum(axis=1)
+            chosen = (bounds < chances[:, None] * bounds[:, -1:]).sum(axis=1)
+            return chosen[:, None] == np.arange(log_odds.shape[1])
+
+        def some_items(shares: np.ndarray, within: np.ndarray, chances: np.ndarray) -> np.ndarray:
+            for at in range(len(within)):
+                shares += (chances[:, at] < shares[:, at])[:, None] * within[at]
+            # An answer has at least one item: the one that came closest.
+            margins = shares / chances
+            return (margins > 1) | (np.arange(len(within)) == margins.argmax(axis=1)[:, None])
+
+        def redraw_chain(block: pa.RecordBatch, chain: int) -> np.ndarray:
+            terms, hashes = terms_of(block, chain), block["row_hash"].to_numpy()
+            stated, (answers, salary) = unpack(block["stated"]), models[chain]
+
+            def chances(gaps: np.ndarray, term: int) -> np.ndarray:
+                return uniform(hashes[gaps], (step * terms.shape[1] + term) * len(models) + chain)
+
+            for (own, is_multi_value), effects in zip(questions, answers):
+                if effects is None:
+                    continue
+                gaps = np.flatnonzero(~stated[:, own].any(axis=1))
+                terms[gaps, own] = 0
+                scores = terms[gaps] @ effects
+                if is_multi_value:
+                    each = np.column_stack([chances(gaps, at) for at in range(own.start, own.stop)])
+                    terms[gaps, own] = some_items(scores, effects[own], each)
                 else:
-                    drawn = residuals[chain, np.searchsorted(shares[chain, :-1], chances)]
-                    values[rows, at] = np.clip(scores[:, 0] + drawn, least, greatest)
-        return pa.ListArray.from_arrays(np.arange(len(current) + 1) * len(models) * width, flat)
-
-    return redraw("stated", "values", "row_hash")
+                    terms[gaps, own] = one_choice(scores, chances(gaps, own.start))
+            gaps = np.flatnonzero(block["salary"].is_null().to_numpy(zero_copy_only=False))
+            residuals, shares = noise[chain]
+            drawn = residuals[np.searchsorted(shares[:-1], chances(gaps, stated.shape[1]))]
+            terms[gaps, -2] = np.clip(terms[gaps] @ salary + drawn, *salary_range)
+            return terms
+
+        def per_row(matrix: np.ndarray) -> pa.ListArray:
+            offsets = np.arange(len(matrix) + 1) * matrix.shape[1]
+            return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+        def redraw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, len(batch), _BLOCK_ROWS):
+                    block = batch.slice(start, _BLOCK_ROWS)
+                    terms = [redraw_chain(block, chain) for chain in range(len(models))]
+                    sets = per_row(np.hstack([pack(own[:, :-2]) for own in terms]))
+                    salaries = per_row(np.column_stack([own[:, -2] for own in terms]))
+                    yield pa.record_batch([*block.columns[:-2], sets, salaries], block.column_names)
+
+        return rows.mapInArrow(redraw, rows.schema.toNullable())

@@ -7,55 +7,63 @@ logarithm. That also keeps the few wildly overstated salaries from dominating th
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formsift.form import Form
+from formsift.functions.missing import MISSING_TOKENS
 from formsift.functions.numbers import positive_number
-from formsift.functions.sql import evaluated_once, quoted, text_literal
-from formsift.operators.profiling import top_values
+from formsift.functions.sql import evaluated_once, named, quoted, text_list, text_literal
 from formsift.questionnaire import ANSWER_COLUMNS, MULTI_VALUE_COLUMNS, RESPONDENT, SALARY
 
 PREDICTORS = tuple(name for name in ANSWER_COLUMNS if name != SALARY)
 
-# The regression is solved from one pass, which needs a matrix of this size squared.
-MAX_TERMS = 512
+# Within these logarithms, a prediction is a finite number above zero.
+_LOG_RANGE = (-744.0, 709.0)
 
 
 def salary_examples(responses: DataFrame, predictors: Sequence[str] = PREDICTORS) -> DataFrame:
-    """The rows that state a usable salary: respondent, salary, and their answers as `terms`.
+    """The rows that state a usable salary: respondent, salary, and the answers as they came."""
+    salary = evaluated_once(positive_number(responses, SALARY)).alias("salary")
+    return responses.select(RESPONDENT, salary, *map(named, predictors)).where("salary IS NOT NULL")
 
-    A term is a question with one piece of its answer, such as 'age=25 to 29'. A gap is a term like
-    any other.
+
+def fit_salary_model(
+    examples: DataFrame, form: Form, predictors: Sequence[str] = PREDICTORS, penalty: float = 0.01
+) -> PipelineModel:
+    """Learn an effect for every choice, and per question for a gap and for an unlisted answer.
+
+    The pipeline holds its own encodings, so it takes raw answers. MLlib solves it from one pass,
+    or iteratively for a form with thousands of choices.
     """
-    terms = []
-    for name in predictors:
-        label, answer = text_literal(f"{name}="), f"coalesce(trim({quoted(name)}), 'NA')"
-        if name in MULTI_VALUE_COLUMNS:
-            terms.append(f"split({label} || replace({answer}, ';', ';' || {label}), ';')")
-        else:
-            terms.append(f"array({label} || {answer})")
-    return (
-        responses.withColumn("salary", evaluated_once(positive_number(responses, SALARY)))
-        .where("salary IS NOT NULL")
-        .select(RESPONDENT, "salary", F.expr(f"concat({', '.join(terms)})").alias("terms"))
-    )
-
-
-def fit_salary_model(examples: DataFrame, penalty: float = 0.01) -> PipelineModel:
-    """Learn the commonest terms and their effects. Unknown terms later have no effect."""
-    commonest = top_values(examples.select(F.explode("terms").alias("term")), "term", MAX_TERMS)
-    vocabulary = [row.term for row in commonest.collect()]
+    vocabulary = [
+        name + ending
+        for name in predictors
+        for ending in (" missing", " unlisted", *(f"={choice}" for choice in form.choices(name)))
+    ]
+    terms = ", ".join(_terms_sql(name, form) for name in predictors)
     stages = [
+        SQLTransformer(statement=f"SELECT *, concat({terms}) AS terms FROM __THIS__"),
         CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True),
-        # Unlike LinearRegression, this doesn't scan the rows again for a summary.
-        GeneralizedLinearRegression(labelCol="log_salary", family="gaussian", regParam=penalty),
+        LinearRegression(labelCol="log_salary", regParam=penalty, maxIter=500),
     ]
     return Pipeline(stages=stages).fit(examples.withColumn("log_salary", F.log("salary")))
 
 
 def predict_salaries(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """respondent, salary and predicted_salary."""
-    predicted = F.exp("prediction").alias("predicted_salary")
+    least, greatest = map(F.lit, _LOG_RANGE)
+    predicted = F.exp(F.least(F.greatest("prediction", least), greatest)).alias("predicted_salary")
     return model.transform(examples).select(RESPONDENT, "salary", predicted)
+
+
+def _terms_sql(name: str, form: Form) -> str:
+    """An array with a term for each piece of an answer, such as 'age=25 to 29'."""
+    cell = f"coalesce({quoted(name)}, '')"
+    pieces = f"split({cell}, ';')" if name in MULTI_VALUE_COLUMNS else f"array({cell})"
+    return f"""transform({pieces}, piece -> {text_literal(name)} || CASE
+        WHEN trim(piece) IN ({text_list(form.choices(name)) or "NULL"}) THEN '=' || trim(piece)
+        WHEN lower(trim(piece)) IN ({text_list(MISSING_TOKENS)}) THEN ' missing'
+        ELSE ' unlisted' END)"""

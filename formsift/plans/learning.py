@@ -22,12 +22,13 @@ from formsift.models.segments import segment_sets
 from formsift.operators.encoding import united_sets
 from formsift.operators.lookups import measure
 from formsift.questionnaire import (
+    ANSWER_COLUMNS,
+    BACKGROUND_COLUMNS,
     COUNTRY,
     EXPERIENCE,
     LANGUAGES,
     RESPONDENT,
     SALARY,
-    SINGLE_CHOICE_COLUMNS,
 )
 from formsift.reporting import report, warn
 from formsift.sources.storage import Files, checkpoint, output_folder
@@ -154,7 +155,7 @@ def predict_salary(spark: SparkSession, data_dir: str, output_dir: str | None =
     if median is None:
         warn("There is no salary to learn from, so no model is stored and all predictions are 1")
         return held_out.select(RESPONDENT, "salary", F.lit(1.0).alias("predicted_salary"))
-    model = fit_salary_model(training)
+    model = fit_salary_model(training, read_form(spark, data_dir))
     path = f"{output_folder(spark, 'salary-model', output_dir)}/model"
 
     def assess() -> DataFrame:
@@ -193,12 +194,20 @@ def multiple_imputation_salary(
 ) -> DataFrame:
     """Mean salary overall, by country and by experience, with errors that allow for the gaps.
 
-    The five completed copies of the survey are stored as `imputations`, for other estimates.
+    The five completed copies of the wanted and the background questions are stored as
+    `imputations`, for other estimates.
     """
     responses, form = read_responses(spark, data_dir), read_form(spark, data_dir)
-    imputed = impute(responses, form, RESPONDENT, SINGLE_CHOICE_COLUMNS, SALARY)
+    questions = [name for name in (*ANSWER_COLUMNS, *BACKGROUND_COLUMNS) if name != SALARY]
+    imputed, n_steps, settled = impute(responses, form, RESPONDENT, questions, SALARY)
+    if settled:
+        report("The chains have settled after %d steps", n_steps)
+    else:
+        warn("The chains still drift after %d steps, so the estimates may be biased", n_steps)
     folder = output_folder(spark, "multiple-imputation", output_dir)
-    return pool_mean_salaries(write_table(imputed, f"{folder}/imputations"), [COUNTRY, EXPERIENCE])
+    stored = write_table(imputed, f"{folder}/imputations")
+    pooled = pool_mean_salaries(stored, [COUNTRY, EXPERIENCE])
+    return pooled.withColumns({"n_steps": F.lit(n_steps), "settled": F.lit(settled)})
 
 
 JOBS = (

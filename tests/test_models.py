@@ -11,8 +11,9 @@ import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 
+from formsift.form import Form
 from formsift.models.linear import Counts, LinearModel
-from formsift.models.salary import predict_salaries, salary_examples
+from formsift.models.salary import fit_salary_model, predict_salaries, salary_examples
 from formsift.plans import learning, streams
 from formsift.questionnaire import MULTI_VALUE_COLUMNS, USED_COLUMNS
 from formsift.sources.tables import read_responses
@@ -231,6 +232,21 @@ def test_the_saved_salary_model_beats_the_median(spark, sample_dir, awkward_dir,
     assert all(0 < row.predicted_salary < math.inf for row in predictions)
 
 
+def test_the_salary_model_learns_every_country_of_a_long_form(spark):
+    pay = {f"Land {number}": 1000.0 * (1 + number % 50) for number in range(600)}
+    form = Form({"country": dict(zip(pay, range(600))), "devtype": {"Boss": 1, "Clerk": 2}})
+    rows = [
+        (0, country, roles, str(factor * salary))
+        for country, salary in pay.items()
+        for roles, factor in (("Clerk", 1), ("Clerk;Boss", 2), ("Clerk ;  Boss ", 2))
+    ]
+    schema = "respondent bigint, country string, devtype string, convertedsalary string"
+    examples = salary_examples(spark.createDataFrame(rows, schema), ["country", "devtype"])
+    model = fit_salary_model(examples, form, ["country", "devtype"])
+    for row in predict_salaries(model, examples).collect():
+        assert row.predicted_salary == pytest.approx(row.salary, rel=0.06)
+
+
 def check_segments(spark, data_dir: str, output_dir) -> pd.DataFrame:
     found = learning.segment_respondents(spark, data_dir, str(output_dir))
     rows = found.toArrow().to_pandas().set_index("respondent").sort_index()

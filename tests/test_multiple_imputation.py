@@ -1,6 +1,7 @@
 """Multiple imputation on a made-up survey whose hidden answers are known."""
 
 import random
+from functools import partial
 from statistics import fmean, variance
 
 import pytest
@@ -10,6 +11,7 @@ from formsift.form import Form
 from formsift.models.multiple_imputation import impute
 from formsift.models.pooling import pool_mean_salaries
 from formsift.plans import learning
+from formsift.questionnaire import ANSWER_COLUMNS, BACKGROUND_COLUMNS
 from formsift.sources.tables import small_table
 from tests.support import read_rows, rows_of
 
@@ -41,7 +43,9 @@ def imputations(df):
 
 @pytest.fixture(scope="module")
 def imputed(spark):
-    return imputations(small_table(spark, STATED, SCHEMA))
+    found = imputations(small_table(spark, STATED, SCHEMA))
+    assert found.settled
+    return found.rows
 
 
 def test_gaps_are_filled_and_stated_answers_stay(imputed):
@@ -88,16 +92,33 @@ def test_estimates_are_pooled_by_rubins_rules(imputed):
 def test_draws_do_not_depend_on_the_task_that_makes_them(spark):
     stated = small_table(spark, STATED, SCHEMA)
     one, other = (
-        rows_of(impute(df, FORM, "respondent", ["country", "age"], "pay", n_steps=1))
+        rows_of(impute(df, FORM, "respondent", ["country", "age"], "pay", max_steps=2).rows)
         for df in (stated, stated.repartition(5))
     )
     assert [row[:4] for row in one] == [row[:4] for row in other]
     assert [row[4] for row in one] == pytest.approx([row[4] for row in other])
 
 
+def test_items_are_filled_and_predict_although_no_row_is_complete(spark):
+    form = Form({"age": {"Young": 1, "Old": 2}, "roles": {"Boss": 1, "Owner": 2, "Intern": 3}})
+    kinds = [("Old", "Boss;Owner", "90000"), ("Young", "Intern", "10000")]
+    stated = [
+        (n, *(None if at == n % 3 else cell for at, cell in enumerate(kinds[n % 2])))
+        for n in range(600)
+    ]
+    df = small_table(spark, stated, "respondent bigint, age string, roles string, pay string")
+    fill = partial(impute, df, form, "respondent", ["age", "roles"], "pay", ["roles"])
+    assert not fill(max_steps=3).settled
+    rows = fill(max_steps=8).rows.collect()
+    assert fmean(r.roles == kinds[r.respondent % 2][1] for r in rows if r.respondent % 3 == 1) > 0.8
+    assert fmean((r.salary > 30_000) == (r.age == "Old") for r in rows if r.salary_was_filled) > 0.9
+
+
 def test_the_job_completes_every_awkward_row(spark, awkward_dir, tmp_path):
     pooled = learning.multiple_imputation_salary(spark, awkward_dir, str(tmp_path)).collect()
     assert {row.column_name for row in pooled} == {"(all)", "country", "yearscoding"}
     assert all(row.ci_low < row.mean_salary < row.ci_high for row in pooled)
+    assert all(row.settled for row in pooled)
     complete = spark.read.parquet(f"{tmp_path}/imputations").dropna()
+    assert set(complete.columns) > {*ANSWER_COLUMNS[:-1], *BACKGROUND_COLUMNS, "salary"}
     assert complete.count() == 5 * len(read_rows(awkward_dir, "survey_responses"))
