@@ -1,7 +1,8 @@
 """Weights that give a sample the answer shares of its population (Deming and Stephan, 1940).
 
-Rows with the same answers get the same weight. So Spark counts the rows per combination of
-answers, the fitting runs on those counts, and a row's weight is a product of looked-up factors.
+Rows with the same answers get the same weight, a product of one factor per question. Spark counts
+the rows per combination of answers and keeps that table. The factors are found by Newton's method,
+which needs a few passes over it, and fetches only the margins of each two questions.
 """
 
 import math
@@ -13,14 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formsift.form import Form
-from formsift.functions.sql import constant, named
+from formsift.functions.sql import constant
 from formsift.reporting import warn
+from formsift.sources.storage import checkpoint
 
-# The counts are fetched, so the number of combinations that the form allows is checked first.
-MAX_COMBINATIONS = 2_000_000
-
-_MAX_SWEEPS = 1000
-_TOLERANCE = 1e-12
+_MAX_STEPS = 40
+_MAX_LOG_STEP = 1.5
+_TOLERANCE = 1e-9
 
 
 def _place(form: Form, column: str) -> Column:
@@ -47,28 +47,29 @@ class Raking:
         The weights average 1, and all other rows together keep their weight in each column.
         """
         sizes = [len(form.choices(name)) + 1 for name in columns]
-        if math.prod(sizes) > MAX_COMBINATIONS:
-            raise ValueError(f"{list(columns)} allow over {MAX_COMBINATIONS:,} combinations")
-        answers = [_place(form, name).alias(name) for name in columns]
-        counts = (
-            sample.select(*answers, F.lit(True).alias("_sampled"))
-            .union(population.select(*answers, F.lit(False)))
-            .groupBy(*map(named, columns))
-            .agg(F.count_if("_sampled"), F.count_if(~F.col("_sampled")))
-            .toArrow()
-        )
-        *places, n_sample, n_population = (column.to_numpy() for column in counts.columns)
-        targets = [
-            _targets(np.bincount(place, n_sample, size), np.bincount(place, n_population, size))
-            for place, size in zip(places, sizes)
-        ]
-        factors, weights = _fit_factors(places, n_sample, targets)
+        starts = np.cumsum([0, *sizes]).tolist()
+        answers = F.array(*[_place(form, name) + start for name, start in zip(columns, starts)])
+        cells = checkpoint(sample.groupBy(answers.alias("answers")).count())
+        in_population = np.zeros(starts[-1])
+        given = population.select(F.explode(answers).alias("answer"))
+        for answer, n_rows in given.groupBy("answer").count().collect():
+            in_population[answer] = n_rows
+
+        def by_question(values: np.ndarray) -> list[np.ndarray]:
+            return np.split(values, starts[1:-1])
+
+        unweighted = _Margins.of(cells, np.ones(starts[-1]))
+        counts = map(by_question, (unweighted.single, in_population))
+        fitted = _fit(cells, unweighted, np.concatenate(list(map(_targets, *counts))))
+        n_rows, weight = (margins.single[: sizes[0]].sum() for margins in (unweighted, fitted))
+        factors = by_question(fitted.factors)
+        factors[0] = factors[0] * (n_rows / weight if n_rows else 1)
         by_choice = {
             name: dict(zip([None, *form.choices(name)], found.tolist()))
             for name, found in zip(columns, factors)
         }
-        squares = n_sample @ weights**2
-        return cls(form, by_choice, float((n_sample @ weights) ** 2 / squares) if squares else 0.0)
+        squares = fitted.squares[: sizes[0]].sum()
+        return cls(form, by_choice, float(weight**2 / squares) if squares else 0.0)
 
     def weight(self) -> Column:
         """The weight of a row of the sample."""
@@ -86,23 +87,54 @@ def _targets(in_sample: np.ndarray, in_population: np.ndarray) -> np.ndarray:
     return np.where(is_shared, in_population * scale, in_sample)
 
 
-def _fit_factors(
-    places: Sequence[np.ndarray], n_rows: np.ndarray, targets: Sequence[np.ndarray]
-) -> tuple[list[np.ndarray], np.ndarray]:
-    """Rescale the weights to each question's targets in turn, until all of them hold at once."""
-    factors = [np.ones(len(target)) for target in targets]
-    weights = np.ones(len(n_rows))
-    for _ in range(_MAX_SWEEPS):
-        largest_change = 0.0
-        for place, target, factor in zip(places, targets, factors):
-            reached = np.bincount(place, weights * n_rows, len(target))
-            change = np.divide(target, reached, out=np.ones(len(target)), where=reached > 0)
-            factor *= change
-            weights *= change[place]
-            largest_change = max(largest_change, np.abs(change - 1).max())
-        if largest_change < _TOLERANCE:
-            return factors, weights
-        if max(factor.max() for factor in factors) > 1 / _TOLERANCE:
+@dataclass(frozen=True)
+class _Margins:
+    """Under some factors: the weight of each answer, and the sum of its rows' squared weights.
+
+    `paired` has the weight of each two of the answers that occur, whose numbers are in `present`.
+    """
+
+    factors: np.ndarray
+    single: np.ndarray
+    squares: np.ndarray
+    present: np.ndarray
+    paired: np.ndarray
+
+    @classmethod
+    def of(cls, cells: DataFrame, factors: np.ndarray) -> "_Margins":
+        known = constant(factors.tolist(), "array<double>")
+        weight = F.aggregate("answers", F.lit(1.0), lambda product, at: product * known[at])
+        table = (
+            cells.withColumn("weight", weight)
+            .withColumn("one", F.explode("answers"))
+            .withColumn("other", F.explode("answers"))
+            .where("one <= other")
+            .groupBy("one", "other")
+            .agg(F.expr("sum(count * weight)"), F.expr("sum(count * weight * weight)"))
+        )
+        one, other, weights, squares = (column.to_numpy() for column in table.toArrow().columns)
+        present = np.unique(one)
+        paired = np.zeros((len(present), len(present)))
+        rows, columns = np.searchsorted(present, [one, other])
+        paired[rows, columns] = paired[columns, rows] = weights
+        own = [np.bincount(one, sums * (one == other), len(factors)) for sums in (weights, squares)]
+        return cls(factors, *own, present, paired)
+
+
+def _fit(cells: DataFrame, margins: _Margins, targets: np.ndarray) -> _Margins:
+    """Move the log factors until all targets hold. The paired margins are the derivatives."""
+    for _ in range(_MAX_STEPS):
+        reached = margins.single[margins.present]
+        lack = targets[margins.present] - reached
+        if np.all(np.abs(lack) <= _TOLERANCE * reached):
+            return margins
+        scale = np.sqrt(reached)
+        balanced = margins.paired / np.outer(scale, scale)
+        step = np.linalg.lstsq(balanced, lack / scale, rcond=1e-10)[0] / scale
+        if np.abs(step).max() < _TOLERANCE / 100:
             break
+        factors = margins.factors.copy()
+        factors[margins.present] *= np.exp(step / max(1, np.abs(step).max() / _MAX_LOG_STEP))
+        margins = _Margins.of(cells, factors)
     warn("The sample lacks combinations of answers that it would need to match all shares")
-    return factors, weights
+    return margins

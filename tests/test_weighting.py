@@ -35,10 +35,17 @@ def test_shares_that_cannot_be_reached_cause_a_warning(spark, caplog):
     assert sum(row[0] for row in sample.select(raking.weight()).collect()) == pytest.approx(2)
 
 
-def test_too_many_combinations_are_refused(spark):
-    wide = Form(dict.fromkeys("ab", {str(number): number for number in range(2000)}))
-    with pytest.raises(ValueError, match="combinations"):
-        Raking.fit(table(spark), table(spark), wide, ["a", "b"])
+def test_six_questions_with_many_choices_are_matched(spark):
+    names = list("abcdef")
+    form = Form(dict.fromkeys(names, {str(number): number for number in range(30)}))
+    answers = [f"string(pmod(xxhash64(id, '{name}'), 30)) AS {name}" for name in names]
+    population = spark.range(20_000).selectExpr("id", *answers)
+    sample = population.where("id % 40 < int(a) + 5")
+    rows = sample.withColumn("weight", Raking.fit(sample, population, form, names).weight())
+    weighted, everybody = rows.toPandas(), population.toPandas()
+    for name in names:
+        shares = weighted.groupby(name).weight.sum() / len(weighted)
+        assert dict(shares) == pytest.approx(dict(everybody[name].value_counts(normalize=True)))
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
