@@ -56,6 +56,8 @@ def spark_at_scale(spark):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A data folder with 8,000 realistic responses."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
