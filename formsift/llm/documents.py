@@ -22,10 +22,14 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(named(column).cast("string"), F.lit("")).alias("text")
 
 
+def rank() -> Column:
+    """A document's id, or a number after all ids if it has none."""
+    return F.coalesce(doc_id(), F.lit(_LAST_RANK)).alias("rank")
+
+
 def key_columns() -> list[Column]:
     """The values of KEY."""
-    rank = F.coalesce(doc_id(), F.lit(_LAST_RANK))
-    return [rank.alias("rank"), F.xxhash64(whole_text()).alias("text_hash")]
+    return [rank(), F.xxhash64(whole_text()).alias("text_hash")]
 
 
 def fold(n_folds: int) -> Column:

@@ -23,15 +23,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formsift.llm.arrays import distinct, flat, list_offsets, mixed, offsets_of, ranges
-from formsift.llm.blocks import Block, Blocks, Tally
+from formsift.llm.blocks import Block, Blocks
 from formsift.llm.components import component_labels, labelled
 from formsift.llm.documents import KEY, doc_id, key_columns, keyed, whole_text
+from formsift.llm.routing import Tally
 from formsift.llm.runtime import Columns, Store, map_small_groups, scratch
 from formsift.llm.texts import Texts
 from formsift.sources.storage import checkpoint
 
 _BLOCK_BYTES = 2 << 20
 _TEXT_PER_BUCKET = 8 << 20
+_SETS_PER_CELL = 8192
 _PROFILE = (
     "doc_id long, rank long, text_hash long, n_shingles long, "
     "digest binary, n_unique long, prefix array<long>, shingles array<long>"
@@ -152,8 +154,8 @@ def _classes(docs: DataFrame, threshold: float, shingle_words: int, cell_size: i
 
 def _profiles(blocks: Blocks, similarity: _Similarity, store: Store) -> DataFrame:
     """Each document's number of shingles, and its set if its prefix has a shared shingle."""
-    tally = Tally(blocks.n_buckets(_TEXT_PER_BUCKET))
-    answers = store(tally.ask(blocks, lambda texts: np.concatenate(similarity.sets(texts))))
+    tally = Tally.of(blocks, _TEXT_PER_BUCKET)
+    answers = tally.ask(blocks, lambda texts: np.concatenate(similarity.sets(texts)), store)
 
     def profile(shingles: np.ndarray, counts: np.ndarray) -> tuple:
         size, n_unique = len(shingles), int(np.count_nonzero(counts == 1))
@@ -197,8 +199,8 @@ def _labels(sets: DataFrame, similarity: _Similarity, cell_size: int, store: Sto
     """
 
     def n_slices(name: str) -> Column:
-        exponent = F.greatest(F.ceil(F.log2(F.sum("n_shingles") / cell_size)), F.lit(0))
-        return F.pow(2, exponent).cast("long").alias(name)
+        needed = F.greatest(F.sum("n_shingles") / cell_size, F.count("*") / _SETS_PER_CELL)
+        return F.pow(2, F.ceil(F.log2(F.ceil(needed)))).cast("long").alias(name)
 
     def links_in(cell: Column, rows: DataFrame) -> DataFrame:
         seats = rows.select(cell.alias("cell"), F.explode(F.array("node", "hub")).alias("node"))

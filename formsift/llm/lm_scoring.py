@@ -22,9 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formsift.llm.arrays import flat, list_offsets, lists
-from formsift.llm.blocks import Block, Blocks, bucket_of
+from formsift.llm.blocks import Block, Blocks
 from formsift.llm.context_mixing import GIVEN, Mixer, count_bits
 from formsift.llm.documents import doc_id, whole_text
+from formsift.llm.routing import Questions, Router
 from formsift.llm.runtime import Columns, map_groups, map_partitions, scratch
 from formsift.llm.texts import Texts
 from formsift.sources.storage import checkpoint
@@ -58,7 +59,7 @@ class _Chain:
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, texts: Texts, n_buckets: int) -> "_Chain":
+    def of(cls, texts: Texts, router: Router) -> "_Chain":
         spelled, first = texts.words()
         vocabulary, codes = spelled.factorised()
         tokens = np.insert(codes, first[1:], len(vocabulary))
@@ -78,7 +79,7 @@ class _Chain:
         joint_ends = len(words.data) + _JOINT_BYTES * np.arange(1, len(joint_bytes) + 1)
         events = Texts(np.r_[words.data, joint_bytes.ravel()], np.r_[words.offsets, joint_ends])
 
-        buckets = bucket_of(events.hashes(), n_buckets)
+        buckets = router.buckets(events.hashes())
         order = np.sort(buckets << 32 | np.arange(len(events))) & 0xFFFFFFFF
         places = np.empty(len(order), np.int32)
         places[order] = np.arange(len(order))
@@ -112,41 +113,37 @@ def score_documents(docs: DataFrame, is_training: Column, table_bits: int = 22)
     source = docs.select(doc_id(), held_out.alias("held_out"), whole_text())
     with scratch(spark) as store:
         blocks = Blocks.stored(source, store, _BLOCK_BYTES)
-        n_buckets = blocks.n_buckets(_TEXT_PER_SHARD)
-        asked = blocks.map(
-            lambda block: _questions(block, n_buckets),
-            "block long, bucket int, events array<binary>, counts array<int>",
-        )
-        shards = store(map_groups(asked, "bucket", _shard, _SHARD))
+        router = Router.of(blocks, _TEXT_PER_SHARD, "binary", np.add)
+        routed = router.routed(router.ask(blocks, lambda block: _questions(block, router)), store)
+        shards = store(map_groups(routed.questions, "bucket", _shard, _SHARD))
         n_tokens, n_types = (n or 0 for n in shards.groupBy().sum("n_tokens", "n_types").first())
 
         training = shards.select("events", "counts")
         table = spark.sparkContext.broadcast(_counted(training, 1 << table_bits))
-        answers = _priced(shards, table, _learned(training, table))
+        answers = routed.to_blocks(_priced(shards, table, _learned(training, table)))
 
         def scores(block: Block, received: pa.RecordBatch) -> Columns:
-            return _scores(block, received, n_buckets, n_tokens, n_types)
+            return _scores(block, received, router, n_tokens, n_types)
 
         result = checkpoint(blocks.map_answered(answers, scores, _SCORES))
         table.unpersist()
         return result
 
 
-def _questions(block: Block, n_buckets: int) -> Columns:
-    chain = _Chain.of(block.texts, n_buckets)
+def _questions(block: Block, router: Router) -> Questions:
+    chain = _Chain.of(block.texts, router)
     held_out = block.docs.field("held_out").to_numpy(zero_copy_only=False)
     learned = np.repeat(~held_out, np.diff(chain.offsets))
     occurrences = np.r_[chain.words[learned], chain.joints[learned]]
     counts = np.bincount(occurrences, minlength=len(chain.events))
-    address, offsets = block.addresses(chain.buckets)
-    return *address, lists(chain.events.to_arrow(), offsets), lists(counts, offsets)
+    return Questions(chain.buckets, chain.events.to_arrow(), counts)
 
 
 def _shard(asked: pa.RecordBatch) -> Columns:
-    events, which = Texts.of(asked["events"].flatten()).factorised()
-    counts = np.bincount(which, flat(asked["counts"])).astype(np.int64)
+    events, which = Texts.of(asked["keys"].flatten()).factorised()
+    counts = np.bincount(which, flat(asked["weights"])).astype(np.int64)
     is_joint = (events.lengths > GIVEN) & (events.data[events.offsets[:-1] + GIVEN - 1] == 0x20)
-    by_block = lists(which, list_offsets(asked["events"]))
+    by_block = lists(which, list_offsets(asked["keys"]))
     return (
         asked["bucket"][:1],
         lists(events.to_arrow(), [0, len(events)]),
@@ -232,9 +229,9 @@ def _priced(shards: DataFrame, table: Broadcast, mixer: Mixer) -> DataFrame:
 
 
 def _scores(
-    block: Block, answers: pa.RecordBatch, n_buckets: int, n_tokens: int, n_types: int
+    block: Block, answers: pa.RecordBatch, router: Router, n_tokens: int, n_types: int
 ) -> Columns:
-    chain = _Chain.of(block.texts, n_buckets)
+    chain = _Chain.of(block.texts, router)
     counts, costs = flat(answers["counts"]), flat(answers["bits"]).astype(np.float64)
     unigram = np.log10((counts + _UNIGRAM_PRIOR) / (n_tokens + _UNIGRAM_PRIOR * (n_types + 1)))
     bits = chain.total(costs[chain.words] + costs[chain.joints])

@@ -4,7 +4,7 @@ import itertools
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -169,5 +169,10 @@ def batch_function(
     return F.arrow_udf(apply, schema)
 
 
+def stacked(*parts: Mapping[str, Sequence]) -> Columns:
+    """Rows of several kinds. Columns come in the order of their first mention; gaps are null."""
+    return _whole(pa.concat_tables(map(pa.table, parts), promote_options="default")).columns
+
+
 def _whole(table: pa.Table) -> pa.RecordBatch:
     return pa.record_batch([column.combine_chunks() for column in table.columns], table.schema)

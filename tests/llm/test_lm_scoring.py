@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from formsift.llm import jobs
+from formsift.llm import jobs, routing
 from formsift.llm.context_mixing import Mixer, count_bits
 from formsift.llm.documents import fold
 from formsift.llm.lm_scoring import score_documents
@@ -57,7 +57,9 @@ def test_learning_lowers_the_cost_and_keeps_a_distribution():
     assert (2 ** -mixer.cost(table, every_next_byte)).sum() == pytest.approx(1, abs=1e-4)
 
 
-def test_odd_rows_are_scored(spark):
+@pytest.mark.parametrize("fan_out", [4096, 3])
+def test_odd_rows_are_scored(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(routing, "MAX_FAN_OUT", fan_out)
     documents = odd_documents()
     rows = score_documents(frame(spark, documents), fold(10) != 0, table_bits=18).collect()
     _assert_exact_base(rows, documents)
