@@ -5,6 +5,10 @@ nearest signed axis. Several such hashes name its home bucket in a table. It als
 buckets that it missed most narrowly. Within a bucket, the vectors at home are verified against all
 present by one matrix product. A task reports only each vector's number of links and a spanning
 forest, so no pairs are ever shuffled.
+
+A large group of nearly equal vectors would still cost the square of its size. But those within half
+the threshold's angle of one of them are all linked with each other. Such a *core* is counted as a
+whole, and is compared only with the vectors outside it.
 """
 
 import functools
@@ -28,6 +32,8 @@ _ROTATION_ROUNDS = 3
 _MIN_AXES = 16
 _VECTORS_PER_BUCKET = 128
 _N_TRIAL_PAIRS = 2000
+_ROUNDING = 1e-9
+_BUCKET = ("table", "bucket")
 
 
 @dataclass(frozen=True)
@@ -126,10 +132,14 @@ def near_duplicate_vectors(
         )
         n_nodes, n_dimensions = nodes.agg(F.count("*"), F.max(F.size("embedding"))).first()
         family = CrossPolytopeHash.tuned(n_nodes, n_dimensions or 0, threshold, recall)
-        seats = _seats(store(_hashed(nodes, family)), family, tile)
+        hashed = store(_hashed(nodes, family))
+        cores = measure(_cores(_visits_of(hashed, family), threshold, tile))
+        seats = _seats(_visits_of(attach(hashed, cores.by("node")), family), tile)
         verify = functools.partial(_verify, family=family, threshold=threshold)
         found = store(map_small_groups(seats, "cell", verify, "one long, other long, n_links long"))
 
+        in_cores = cores.table.selectExpr("node AS one", "core AS other", "n_fellows AS n_links")
+        found = found.unionByName(in_cores)
         links = found.where("one != other").select("one", "other")
         degrees = found.groupBy(F.col("one").alias("node")).agg(F.sum("n_links").alias("n_links"))
         members = store(
@@ -167,46 +177,106 @@ def _hashed(nodes: DataFrame, family: CrossPolytopeHash) -> DataFrame:
     return map_partitions(source, work, schema)
 
 
-def _seats(hashed: DataFrame, family: CrossPolytopeHash, tile: int) -> DataFrame:
-    """A row for each vector in each cell, where it is a host, a guest or both.
-
-    A cell is a whole bucket, or one slice of a crowded bucket's hosts with one of its guests.
-    """
-    visits = hashed.select("*", F.posexplode("probes").alias("visit", "bucket")).withColumns(
+def _visits_of(hashed: DataFrame, family: CrossPolytopeHash) -> DataFrame:
+    return hashed.select("*", F.posexplode("probes").alias("visit", "bucket")).withColumns(
         {
             "table": F.expr(f"int(visit DIV {family.n_probes})"),
             "at_home": F.col("visit") % family.n_probes == 0,
         }
     )
-    crowded = (
-        visits.groupBy("table", "bucket")
-        .agg(
-            F.greatest(F.ceil(F.count_if("at_home") / tile), F.lit(1)).alias("host_slices"),
-            F.ceil(F.count("*") / tile).alias("guest_slices"),
-        )
-        .where("guest_slices > 1")
+
+
+def _cores(visits: DataFrame, threshold: float, tile: int) -> DataFrame:
+    """The `core` of each vector that has one, and n_fellows, the rows of its other vectors.
+
+    Each crowded bucket offers a random vector as a centre. A vector joins the first that is near.
+    """
+    offer = F.struct(F.xxhash64("node").alias("turn"), "node", "embedding")
+    centres = measure(
+        visits.groupBy(*_BUCKET)
+        .agg(F.count("*").alias("n_visits"), F.min_by("node", offer["turn"]).alias("centre"))
+        .where(F.col("n_visits") > tile)
+        .drop("n_visits")
+    )
+    if not centres.n_rows:
+        return visits.limit(0).selectExpr("node", "node AS core", "0L AS n_fellows")
+
+    def direction(vector: Column) -> Column:
+        """Of unit length. Adding up by `hypot` neither overflows nor vanishes."""
+
+        def divided(length: Column) -> Column:
+            return F.transform(vector, lambda value: value / length)
+
+        return F.aggregate(vector, F.lit(0.0), lambda so_far, one: F.hypot(so_far, one), divided)
+
+    crowds = attach(visits, centres.by(*_BUCKET)).where("centre IS NOT NULL")
+    crowds = crowds.withColumn("embedding", direction(F.col("embedding")))
+    offers = crowds.where("node = centre").select("centre", offer.alias("offer")).distinct()
+    products = F.zip_with("embedding", "offer.embedding", lambda one, other: one * other)
+    cosine = F.aggregate(products, F.lit(0.0), lambda so_far, one: so_far + one)
+    members = checkpoint(
+        crowds.join(checkpoint(offers), "centre")
+        .where(cosine >= math.sqrt((1 + threshold) / 2) + _ROUNDING)
+        .groupBy("node", "n_rows")
+        .agg(F.min_by("centre", "offer.turn").alias("core"))
     )
+    sizes = measure(members.groupBy("core").agg(F.sum("n_rows").alias("n_in_core")))
+    sized = attach(members, sizes.by("core"))
+    return sized.selectExpr("node", "core", "n_in_core - n_rows AS n_fellows")
 
-    def tile_number(hosts: Column, guests: Column) -> Column:
-        return hosts * F.col("guest_slices") + guests
 
-    def each(n_slices: str) -> Column:
-        return F.sequence(F.lit(0), F.col(n_slices) - 1)
+def _seats(visits: DataFrame, tile: int) -> DataFrame:
+    """A row for each vector in each cell, where it is a host, a guest or both.
 
-    as_host, as_guest = (F.pmod(F.xxhash64("node"), n) for n in ("host_slices", "guest_slices"))
-    hosting = F.transform(each("guest_slices"), lambda guests: tile_number(as_host, guests))
-    visiting = F.transform(each("host_slices"), lambda hosts: tile_number(hosts, as_guest))
-    tiles = F.when(F.col("at_home"), F.array_union(hosting, visiting)).otherwise(visiting)
+    A cell is a whole bucket, or one slice of a crowded bucket's hosts with one of its guests. The
+    bucket's main core has slices of its own, with negative numbers, and no cell has two of those.
+    """
+    some_core = F.min_by("core", F.when(F.isnotnull("core"), F.xxhash64("node")))
+    crowded = measure(
+        visits.groupBy(*_BUCKET)
+        .agg(F.count("*").alias("n_visits"), some_core.alias("main_core"))
+        .where(F.col("n_visits") > tile)
+    )
+    payload = ["table", "node", "n_rows", "core", "embedding", "probes"]
+    cell = [*_BUCKET, F.size("embedding")]
+    if not crowded.n_rows:
+        roles = F.col("at_home").alias("is_host"), F.lit(True).alias("is_guest")
+        return visits.select(F.xxhash64(*cell).alias("cell"), *roles, *payload)
+
+    is_inner, at_home = F.expr("coalesce(core = main_core, false)"), F.col("at_home")
+    visits = attach(visits, crowded.by(*_BUCKET))
+    kinds = {
+        "inner_hosts": is_inner & at_home,
+        "inner_guests": is_inner,
+        "outer_hosts": ~is_inner & at_home,
+        "outer_guests": ~is_inner,
+    }
+    n_slices = [F.ceil(F.count_if(test) / tile).alias(kind) for kind, test in kinds.items()]
+    slices = measure(visits.where("n_visits IS NOT NULL").groupBy(*_BUCKET).agg(*n_slices))
+
+    def own_slice(role: str) -> Column:
+        chance = F.shiftrightunsigned(F.xxhash64("node"), 1)
+        inner, outer = F.try_mod(chance, f"inner_{role}"), F.try_mod(chance, f"outer_{role}")
+        return F.when(is_inner, -1 - inner).otherwise(outer)
+
+    def other_slices(role: str) -> Column:
+        first = F.when(is_inner, 0).otherwise(-F.col(f"inner_{role}"))
+        return F.array_remove(F.sequence(first, F.col(f"outer_{role}")), F.col(f"outer_{role}"))
+
+    as_host, as_guest = own_slice("hosts"), own_slice("guests")
+    hosting = F.transform(other_slices("guests"), lambda guests: F.array(as_host, guests))
+    visiting = F.transform(other_slices("hosts"), lambda hosts: F.array(hosts, as_guest))
+    only_hosting = F.filter(hosting, lambda both: both[1] != as_guest)
+    tiles = F.when(at_home, F.concat(only_hosting, visiting)).otherwise(visiting)
     return (
-        attach(visits, measure(crowded).by("table", "bucket"))
-        .fillna(1, ["host_slices", "guest_slices"])
+        attach(visits, slices.by(*_BUCKET))
+        .fillna({kind: int(kind.startswith("outer")) for kind in kinds})
         .withColumn("tile", F.explode(tiles))
         .select(
-            F.xxhash64("table", "bucket", "tile", F.size("embedding")).alias("cell"),
-            "table",
-            (F.col("at_home") & (F.expr("tile DIV guest_slices") == as_host)).alias("is_host"),
-            (F.col("tile") % F.col("guest_slices") == as_guest).alias("is_guest"),
-            *hashed.columns,
+            F.xxhash64(*cell, "tile").alias("cell"),
+            (at_home & (F.col("tile")[0] == as_host)).alias("is_host"),
+            (F.col("tile")[1] == as_guest).alias("is_guest"),
+            *payload,
         )
     )
 
@@ -224,6 +294,8 @@ def _verify(
     _, exponents = np.frexp(np.maximum.reduceat(np.abs(values), offsets[:-1]))
     values = np.ldexp(values, -np.repeat(exponents, np.diff(offsets)))
     norms = np.sqrt(np.add.reduceat(values * values, offsets[:-1]))
+    cores = seats["core"].fill_null(-1).to_numpy()
+    cores = np.where(cores < 0, -1 - nodes, cores)
     probes = flat(seats["probes"]).reshape(len(seats), family.n_tables, family.n_probes)
 
     n_links, forests = np.zeros(len(seats), np.int64), [(nodes[:0], nodes[:0])]
@@ -235,7 +307,7 @@ def _verify(
         products = present[hosts] @ present[guests].T
         hosts, guests = hosts + start, guests + start
         linked = products / (norms[hosts, None] * norms[guests]) >= threshold
-        linked &= hosts[:, None] != guests
+        linked &= cores[hosts, None] != cores[guests]
         if not linked.any():
             continue
         # A pair counts in the first table that finds it, and there with its smaller host.

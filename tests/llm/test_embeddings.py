@@ -59,6 +59,17 @@ def test_pairs_at_the_threshold_are_found_and_a_crowd_is_counted_once(spark):
     assert (kept == (components == range(len(units)))).all()
 
 
+def test_cores_and_the_vectors_around_them_are_counted_like_all_pairs(spark_at_scale):
+    rng = np.random.default_rng(2)
+    centres = _directions(rng, 1).repeat(150, axis=0)
+    vectors = np.concatenate([_at_cosine(rng, centres, cosine) for cosine in (0.9999, 0.99, 0.96)])
+    vectors = np.r_[vectors, vectors[::10]]
+    rows = _frame(spark_at_scale, enumerate(vectors.tolist()))
+    found = sorted(near_duplicate_vectors(rows, recall=1 - 1e-7, tile=60).collect())
+    assert [row.n_links + 1 for row in found] == (vectors @ vectors.T >= 0.95).sum(axis=1).tolist()
+    assert {row.component_id for row in found} == {0}
+
+
 def test_odd_vectors_and_ids(spark):
     def turned(degrees: float) -> list[float]:
         return [math.cos(math.radians(degrees)), math.sin(math.radians(degrees)), 0.0]
