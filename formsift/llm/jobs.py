@@ -85,7 +85,10 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text without the lines that came earlier, and the spans (start:end) that they had."""
     docs = remove_repeated_units(read_documents(spark, data_dir))
     removed = _joined("removed", "start", "end").alias("removed")
-    return docs.select("doc_id", "text", "n_units", "n_removed", removed)
+    n_chars = F.expr("aggregate(removed, 0L, (n, span) -> n + span.end - span.start)")
+    return docs.select(
+        "doc_id", "text", "n_units", "n_removed", n_chars.alias("n_chars_removed"), removed
+    )
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
