@@ -7,7 +7,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from numpy.lib.stride_tricks import sliding_window_view
 
 from formsift.llm.arrays import mixed, offsets_of, owners
@@ -151,10 +150,15 @@ class Terms:
 
 @functools.cache
 def _character_classes() -> np.ndarray:
-    points = np.arange(sys.maxunicode + 1, dtype="<u4")
-    characters = points.tobytes().decode("utf-32-le", "surrogatepass")
-    table = np.full(len(points), OTHER, np.uint8)
-    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (WHITESPACE, r"\p{WSpace}+")):
-        for run in regex.finditer(pattern, characters):
-            table[run.start() : run.end()] = kind
+    """The class of every code point, by Arrow's version of Unicode."""
+    points = np.r_[0:0xD800, 0xE000 : sys.maxunicode + 1]
+    data = np.frombuffer(points.astype("<u4").tobytes().decode("utf-32-le").encode(), np.uint8)
+    offsets = np.r_[np.flatnonzero(data & 0xC0 != 0x80), len(data)]
+    characters = Texts(data, offsets).to_arrow().view(pa.large_string())
+    table = np.full(sys.maxunicode + 1, OTHER, np.uint8)
+    tests = {LETTER: pc.utf8_is_alpha, NUMBER: pc.utf8_is_numeric, WHITESPACE: pc.utf8_is_space}
+    for kind, test in tests.items():
+        table[points[test(characters).to_numpy(zero_copy_only=False)]] = kind
+    # Unlike regular expressions, Arrow takes the four information separators for white space.
+    table[0x1C:0x20] = OTHER
     return table
