@@ -14,6 +14,7 @@ from formsift.plans import (
     encoding,
     files,
     filling,
+    intake,
     learning,
     salaries,
     streams,
@@ -25,6 +26,7 @@ from formsift.sources.storage import Files
 _MODULES = (
     cleaning,
     files,
+    intake,
     waves,
     audits,
     filling,

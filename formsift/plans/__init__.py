@@ -4,5 +4,5 @@ A job takes `(spark, data_dir)` and returns a DataFrame. One that stores somethi
 `output_dir`; without it, the job writes to a new folder inside the cluster's shared folder.
 
 Beside a module of jobs lies a `_sql` module, which states the same results independently in DuckDB
-SQL. The tests compare the two.
+SQL as far as SQL can. The tests compare the two.
 """

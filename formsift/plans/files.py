@@ -187,6 +187,13 @@ def csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
     return write_csv(read_responses(spark, data_dir), f"{folder}/responses")
 
 
+def checked_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the archived raw export, each with its `status` and its typed fields."""
+    archive = read_table(spark, data_dir, "raw_csv_lines")
+    lines = archive.where("line_no > 1 AND trim(line_text) != ''")
+    return check_lines(lines, EXPORT_TYPES, required=[RESPONDENT])
+
+
 def load_csv_with_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -196,10 +203,8 @@ def load_csv_with_quarantine(
     and their `status` as the reason, to `lines/kind=quarantine`. Both name each row's file and
     line, and both are replaced, so a second run adds nothing. The result has a row for every line.
     """
-    archive = read_table(spark, data_dir, "raw_csv_lines")
-    lines = archive.where("line_no > 1 AND trim(line_text) != ''")
     is_ok = F.col("status") == ACCEPTED
-    sorted_out = check_lines(lines, EXPORT_TYPES, required=[RESPONDENT]).withColumns(
+    sorted_out = checked_export_lines(spark, data_dir).withColumns(
         {
             "kind": F.when(is_ok, "records").otherwise("quarantine"),
             "line_text": F.when(~is_ok, F.col("line_text")),

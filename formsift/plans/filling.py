@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from formsift.functions.missing import any_missing, is_missing
 from formsift.functions.numbers import percent, positive_number
+from formsift.operators import backtesting
 from formsift.operators.backoff import LEVEL
 from formsift.operators.cleaning import CONSTANT_FILLS, MODE_COLUMNS, UNKNOWN
 from formsift.operators.imputation import (
@@ -124,6 +125,24 @@ def peer_fill_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return leave_one_out_accuracy(read_responses(spark, data_dir), LANGUAGES, PEER_KEYS, COUNTRY)
 
 
+def backtest_fill_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the ways of filling gaps by how well they guess the answers that are known.
+
+    The error is the share of wrong guesses or, for the salary, the mean distance.
+    """
+    rows = backtesting.with_folds(read_responses(spark, data_dir), RESPONDENT)
+    modes = (EXPERIENCE, *MODE_COLUMNS, LANGUAGES)
+    trials = [
+        backtesting.column_trials(rows, modes, {EXPERIENCE: CONSTANT_FILLS[EXPERIENCE]}),
+        backtesting.peer_trials(rows, LANGUAGES, PEER_KEYS, UNKNOWN),
+        backtesting.number_trials(rows, SALARY, [COUNTRY, EXPERIENCE]),
+    ]
+    rules = [(EXPERIENCE, "constant"), *((name, "mode") for name in modes)]
+    rules += [(LANGUAGES, "peers"), (LANGUAGES, "backoff")]
+    rules += [(SALARY, "mean"), (SALARY, "group_median")]
+    return backtesting.mean_errors(trials, rules)
+
+
 JOBS = (
     drop_missing_critical,
     fill_salary_mean,
@@ -134,4 +153,5 @@ JOBS = (
     fill_language_with_backoff,
     fill_salary_group_median,
     peer_fill_accuracy,
+    backtest_fill_rules,
 )

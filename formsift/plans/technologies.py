@@ -5,18 +5,20 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formsift.models.premiums import salary_premiums
 from formsift.operators import transitions
 from formsift.operators.association import mutual_information
 from formsift.operators.cooccurrence import cross_items, used_together
 from formsift.operators.itemsets import adoption_rules, frequent_itemsets
 from formsift.operators.ranking import top_per_group
-from formsift.questionnaire import ROLES
+from formsift.questionnaire import COUNTRY, EXPERIENCE, ROLES, SALARY
 from formsift.sources.tables import read_form, read_responses
 
 STACK_SIZES = range(3, 6)
 MIN_STACK_SUPPORT = Fraction("0.02")
 MIN_RULE_SUPPORT = Fraction("0.005")
 MIN_RULE_CONFIDENCE = Fraction("0.2")
+PAY_STRATA = (COUNTRY, EXPERIENCE, "employment")
 
 
 def technology_transition_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +82,14 @@ def technology_role_information(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def technology_salary_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more each technology's users earn, at equal country, experience and employment."""
+    responses, form = read_responses(spark, data_dir), read_form(spark, data_dir)
+    used = form.technologies(), form.technology_layout()
+    premiums = salary_premiums(responses, form, SALARY, PAY_STRATA, *used)
+    return premiums.withColumnRenamed("item", "technology")
+
+
 JOBS = (
     technology_transition_map,
     technology_retention,
@@ -89,4 +99,5 @@ JOBS = (
     frequent_technology_stacks,
     language_adoption_rules,
     technology_role_information,
+    technology_salary_premiums,
 )

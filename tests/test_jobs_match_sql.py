@@ -1,6 +1,6 @@
 """Every job whose result SQL can state is compared with that SQL, on four kinds of input."""
 
-import importlib
+import importlib.util
 import os
 from concurrent.futures import ThreadPoolExecutor
 
@@ -12,6 +12,7 @@ from tests.support import assert_same_rows, run_sql
 STATEMENTS = {
     name: sql
     for name, job in JOBS.items()
+    if importlib.util.find_spec(f"{job.__module__}_sql")
     if (sql := getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper(), None))
 }
 
