@@ -15,15 +15,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formsift.llm.arrays import distinct, flat, list_offsets, lists, run_offsets
+from formsift.llm.arrays import flat, list_offsets, lists, run_offsets
 from formsift.llm.block_max import BlockMaxIndex, Sparse
 from formsift.llm.documents import doc_id, whole_text, with_fields
-from formsift.llm.runtime import Columns, batch_function, map_batches, scratch
+from formsift.llm.runtime import Columns, Store, batch_function, map_batches, scratch
 from formsift.llm.texts import Terms, Texts
 
 _STEM_LETTERS = 4
-# The G statistic of a two-by-two table that chance exceeds once in a thousand times.
-_MIN_EVIDENCE = 10.83
+# A term needs this G statistic, from two toxic examples or more. So that one text which repeats a
+# word can't decide alone, only its first few uses are evidence.
+_MIN_EVIDENCE = 20
+_USES_AS_EVIDENCE = 4
 # A neighbour votes with 1 / (this + its cosine distance).
 _NEAREST_DISTANCE = 0.05
 _N_SHOWN_NEIGHBOURS = 3
@@ -64,7 +66,7 @@ class ToxicityModel:
         """
         with scratch(docs.sparkSession) as store:
             examples = store(_examples(docs, labels, max_examples))
-            telling = store(_telling_terms(examples))
+            telling = store(_telling_terms(examples, store))
             if (telling.agg(F.sum("n_docs")).first()[0] or 0) > _MAX_POSTINGS:
                 raise ValueError("The index would be too large to broadcast; lower max_examples")
             terms = telling.select("term").toArrow()["term"].combine_chunks().sort()
@@ -74,7 +76,12 @@ class ToxicityModel:
                 "doc_id long, toxic int, axes array<long>, counts array<long>",
             ).toArrow()
         idf = _inverse_document_frequencies(docs, terms)
+        return cls._indexed(counted, terms, idf, n_neighbours)
 
+    @classmethod
+    def _indexed(
+        cls, counted: pa.Table, terms: pa.Array, idf: np.ndarray, n_neighbours: int
+    ) -> "ToxicityModel":
         groups = defaultdict(list)
         found = _vectors(counted["axes"].combine_chunks(), counted["counts"].combine_chunks(), idf)
         for (axes, weights), *example in zip(found, *counted.select([0, 1]).to_pydict().values()):
@@ -182,37 +189,40 @@ def _with_stems(terms: Terms) -> tuple[pa.Array, np.ndarray]:
     return pa.concat_arrays([words, starred]), np.stack([terms.codes, stem_codes])
 
 
-def _telling_terms(examples: DataFrame) -> DataFrame:
-    """The terms whose examples are toxic beyond chance, and more than halfway to always."""
+def _telling_terms(examples: DataFrame, store: Store) -> DataFrame:
+    """The terms whose uses are in toxic examples beyond chance, and more than halfway to always."""
 
     def count(batch: pa.RecordBatch) -> Columns:
         found = Texts.of(batch["text"]).terms()
         terms, codes = _with_stems(found)
-        pairs = distinct((found.holders << 32 | codes).ravel())
-        holders, codes = pairs >> 32, pairs & 0xFFFFFFFF
-        toxic_codes = codes[batch["toxic"].to_numpy()[holders] == 1]
-        return terms, *[np.bincount(some, minlength=len(terms)) for some in (codes, toxic_codes)]
+        pairs = np.sort((found.holders << 32 | codes).ravel())
+        runs = run_offsets(pairs)
+        pairs, uses = pairs[runs[:-1]], np.minimum(np.diff(runs), _USES_AS_EVIDENCE)
+        toxic = batch["toxic"].to_numpy()[pairs >> 32]
+        weights = (None, toxic, uses, toxic * uses)
+        return terms, *[np.bincount(pairs & 0xFFFFFFFF, own, len(terms)) for own in weights]
+
+    figures = ("n_docs", "n_toxic_docs", "n_uses", "n_toxic_uses")
+    schema = ", ".join(["term string", *(f"{name} long" for name in figures)])
+    sums = [F.sum(name).alias(name) for name in figures]
+    counts = store(map_batches(examples, count, schema).groupBy("term").agg(*sums))
+    n, n_toxic = (total or 0 for total in counts.agg(*sums[2:]).first())
 
-    n, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     base_rate = n_toxic / max(n, 1)
-    with_term, toxic_with_term = F.col("n_docs"), F.col("n_toxic")
-    without, toxic_without = n - with_term, n_toxic - toxic_with_term
+    own, own_toxic = F.col("n_uses"), F.col("n_toxic_uses")
+    others, others_toxic = n - own, n_toxic - own_toxic
     observed_and_expected = (
-        (toxic_with_term, with_term * base_rate),
-        (with_term - toxic_with_term, with_term * (1 - base_rate)),
-        (toxic_without, without * base_rate),
-        (without - toxic_without, without * (1 - base_rate)),
+        (own_toxic, own * base_rate),
+        (own - own_toxic, own * (1 - base_rate)),
+        (others_toxic, others * base_rate),
+        (others - others_toxic, others * (1 - base_rate)),
     )
     evidence = 2 * sum(
         F.when(seen > 0, seen * F.log(F.try_divide(seen, expected))).otherwise(0)
         for seen, expected in observed_and_expected
     )
-    return (
-        map_batches(examples, count, "term string, n_docs long, n_toxic long")
-        .groupBy("term")
-        .agg(F.sum("n_docs").alias("n_docs"), F.sum("n_toxic").alias("n_toxic"))
-        .where((toxic_with_term >= with_term * (1 + base_rate) / 2) & (evidence >= _MIN_EVIDENCE))
-    )
+    is_mostly_toxic = (F.col("n_toxic_docs") > 1) & (own_toxic >= own * (1 + base_rate) / 2)
+    return counts.where(is_mostly_toxic & (evidence >= _MIN_EVIDENCE))
 
 
 def _counts(texts: pa.Array, terms: pa.Array) -> tuple[pa.ListArray, pa.ListArray]:
