@@ -185,10 +185,13 @@ def _negated(cells: Column) -> Column:
 
 def _pure(cells: Column) -> Column:
     """The signed digests that are alone in a cell."""
-    alone = F.filter(cells, lambda c: (F.abs(c["count"]) == 1) & (c["checks"] == _check(c.digests)))
-    return F.array_distinct(
-        F.transform(alone, lambda c: F.struct(c.digests.alias("digest"), c["count"].alias("sign")))
-    )
+
+    # Spark makes numbers distinct by hashing, but structs by comparing all pairs.
+    def alone(sign: int) -> Column:
+        pure = F.filter(cells, lambda c: (c["count"] == sign) & (c.checks == _check(c.digests)))
+        return _signed(F.array_distinct(pure["digests"]), sign)
+
+    return F.concat(alone(1), alone(-1))
 
 
 def _summed(entries: Column) -> Column:
