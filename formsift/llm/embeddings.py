@@ -130,7 +130,8 @@ def near_duplicate_vectors(
             )
             .withColumn("node", F.monotonically_increasing_id())
         )
-        n_nodes, n_dimensions = nodes.agg(F.count("*"), F.max(F.size("embedding"))).first()
+        usual_length = F.percentile_approx(F.size("embedding"), 0.5)
+        n_nodes, n_dimensions = nodes.agg(F.count("*"), usual_length).first()
         family = CrossPolytopeHash.tuned(n_nodes, n_dimensions or 0, threshold, recall)
         hashed = store(_hashed(nodes, family))
         cores = measure(_cores(_visits_of(hashed, family), threshold, tile))
@@ -191,7 +192,7 @@ def _cores(visits: DataFrame, threshold: float, tile: int) -> DataFrame:
 
     Each crowded bucket offers a random vector as a centre. A vector joins the first that is near.
     """
-    offer = F.struct(F.xxhash64("node").alias("turn"), "node", "embedding")
+    offer = F.struct(F.xxhash64("embedding").alias("turn"), "embedding")
     centres = measure(
         visits.groupBy(*_BUCKET)
         .agg(F.count("*").alias("n_visits"), F.min_by("node", offer["turn"]).alias("centre"))
