@@ -1,10 +1,4 @@
-"""Asking the whole corpus about each shingle, phrase or word, at a few bytes per question.
-
-Documents are stored in blocks of a few megabytes. A block sums up its own keys, and sends one row
-with an array of them to each hash bucket. The bucket answers in the same order, and the answers
-are brought together with the block again. So neither ids nor positions are shuffled, and a key
-that is in every document weighs no more than one entry per block.
-"""
+"""A corpus that is stored in blocks of a few megabytes, each of which a task takes as a whole."""
 
 import itertools
 from collections.abc import Callable, Iterator
@@ -15,12 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formsift.llm.arrays import flat, list_offsets, lists, run_offsets
-from formsift.llm.runtime import Columns, Store, map_cogroups, map_groups, map_partitions
+from formsift.llm.arrays import flat, lists
+from formsift.llm.runtime import Columns, Store, map_cogroups, map_partitions
 from formsift.llm.texts import Texts
 
-_MIN_BUCKETS = 8
-
 
 @dataclass(frozen=True)
 class Block:
@@ -36,11 +28,6 @@ class Block:
         texts = Texts(Texts.of(row["data"]).data, flat(row["offsets"]))
         return cls(row["block"][0].as_py(), texts, row["docs"].flatten())
 
-    def addresses(self, buckets: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-        """For entries sorted by bucket: the columns block and bucket, and each row's offset."""
-        offsets = run_offsets(buckets)
-        return [np.full(len(offsets) - 1, self.number), buckets[offsets[:-1]]], offsets
-
 
 @dataclass(frozen=True)
 class Blocks:
@@ -77,10 +64,6 @@ class Blocks:
         table = store(map_partitions(source, gather, schema))
         return cls(table, table.agg(F.sum("n_bytes")).first()[0] or 0)
 
-    def n_buckets(self, bytes_per_bucket: int) -> int:
-        """So many buckets that each gets the keys of about this much text."""
-        return max(_MIN_BUCKETS, -(-self.n_bytes // bytes_per_bucket))
-
     def map(self, work: Callable[[Block], Columns], schema: str) -> DataFrame:
         """The rows that `work` makes of each block."""
 
@@ -102,49 +85,6 @@ class Blocks:
         return map_cogroups(self.table, answers, "block", each, schema)
 
 
-@dataclass(frozen=True)
-class Tally:
-    """How often each hashed key occurs in the whole corpus.
-
-    A bucket tells its keys apart by 32 bits. So about one count in a thousand is too high, by the
-    same amount wherever it is asked for, and none is too low.
-    """
-
-    n_buckets: int
-
-    def ask(self, blocks: Blocks, keys_of: Callable[[Texts], np.ndarray]) -> DataFrame:
-        """The answers for `Blocks.map_answered`."""
-
-        def questions(block: Block) -> Columns:
-            keys = np.sort(self._shortened(keys_of(block.texts)))
-            runs = run_offsets(keys)
-            keys = keys[runs[:-1]]
-            address, offsets = block.addresses(keys >> 32)
-            return *address, lists(keys.astype(np.int32), offsets), lists(np.diff(runs), offsets)
-
-        asked = blocks.map(questions, "block long, bucket int, keys array<int>, counts array<int>")
-        return map_groups(asked, "bucket", _add_up, "block long, bucket int, counts array<int>")
-
-    def counts(self, keys: np.ndarray, answers: pa.RecordBatch) -> np.ndarray:
-        """The count of each of the keys that a block has asked about."""
-        _, which = np.unique(self._shortened(keys), return_inverse=True)
-        return flat(answers["counts"])[which]
-
-    def _shortened(self, keys: np.ndarray) -> np.ndarray:
-        return bucket_of(keys, self.n_buckets) << 32 | keys.view(np.int64) & 0xFFFFFFFF
-
-
-def bucket_of(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
-    """The bucket of each 64-bit hash, from its upper half."""
-    return ((hashes.view(np.uint64) >> 32) * np.uint64(n_buckets) >> 32).view(np.int64)
-
-
-def _add_up(asked: pa.RecordBatch) -> Columns:
-    _, which = np.unique(flat(asked["keys"]), return_inverse=True)
-    totals = np.bincount(which, flat(asked["counts"])).clip(max=2**31 - 1).astype(np.int32)
-    return asked["block"], asked["bucket"], lists(totals[which], list_offsets(asked["keys"]))
-
-
 def _even_pieces(batch: pa.RecordBatch, piece_bytes: int) -> Iterator[pa.RecordBatch]:
     offsets = Texts.of(batch["text"]).offsets
     n_pieces = max(1, round(offsets[-1] / piece_bytes))

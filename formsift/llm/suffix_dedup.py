@@ -3,8 +3,9 @@
 Every string of the match length holds a trigger after its first byte, and equal strings have the
 same first one. So the corpus's suffixes are divided among tasks by that trigger, and sorted there.
 What a task gets of an occurrence is its *segment*: the phrase that ends with the trigger, and as
-much of the following phrases as a match can reach. Three things keep the shuffle small:
+much of the following phrases as a match can reach. Four things keep the shuffle small:
 
+- Equal texts are parsed once, for the earliest of their documents.
 - A trigger that occurs once in the corpus can't lie in a repeat, and its segment stays at home.
 - A block sends each different segment once, for the earliest of its documents that has it.
 - The suffixes of a very frequent trigger travel one by one, divided by their whole match.
@@ -28,14 +29,14 @@ from formsift.llm.arrays import (
     offsets_of,
     owners,
     ranges,
-    run_offsets,
     run_starts,
     structs,
 )
-from formsift.llm.blocks import Block, Blocks, Tally, bucket_of
-from formsift.llm.documents import KEY, key_columns, unkeyed, whole_text, with_findings
+from formsift.llm.blocks import Block, Blocks
+from formsift.llm.documents import rank, unkeyed, whole_row, whole_text
 from formsift.llm.prefix_free import Parser
-from formsift.llm.runtime import Columns, batch_function, map_cogroups, map_groups, scratch
+from formsift.llm.routing import Questions, Router, Tally
+from formsift.llm.runtime import Columns, batch_function, map_cogroups, map_groups, scratch, stacked
 from formsift.llm.texts import Texts
 from formsift.sources.storage import checkpoint
 
@@ -43,13 +44,15 @@ _BLOCK_BYTES = 2 << 20
 _TEXT_PER_BUCKET = 8 << 20
 _SUFFIXES_PER_SORT = 200_000
 
-# A block's row for a bucket holds segments. Its row without a bucket lists the segments that equal
-# one that was sent: their `models` are that one's start if it has their rank, or else -1.
-_SEGMENTS = (
-    "block long, bucket int, starts array<int>, lengths array<int>, "
-    "ranks array<long>, data binary, models array<int>"
-)
-_VERDICTS = "block long, segments array<int>, firsts array<int>, lasts array<int>"
+# What a block keeps for itself: its documents, its segments, and their places among its questions.
+_KEPT_BACK = {
+    "offsets": "array<long>",
+    "docs": "array<struct<digest: binary, earliest: long>>",
+    "starts": "array<int>",
+    "lengths": "array<int>",
+    "places": "array<int>",
+}
+_VERDICTS = "block long, bucket int, earliest array<long>, firsts array<int>, lasts array<int>"
 _SPANS = "array<struct<start: long, end: long>>"
 
 
@@ -58,6 +61,7 @@ class _Matcher:
     length: int
     parser: Parser
     tally: Tally
+    router: Router
     crowded_above: int
 
     def anchors(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -70,65 +74,48 @@ class _Matcher:
         return self.parser.trigger_hashes(texts, triggers[whole]), starts[whole], lengths[whole]
 
     def segments(self, block: Block, answers: pa.RecordBatch) -> Columns:
-        """A block's rows of _SEGMENTS."""
+        """A block's questions, weighted by their earliest rank, and the row that it keeps back."""
         texts = block.texts
-        keys, starts, lengths = self._shared_anchors(texts, answers)
-        holders = np.searchsorted(texts.offsets, starts, side="right") - 1
-        ranks = block.docs.field("rank").to_numpy()[holders]
-        different, which = texts.excerpts(starts, lengths).factorised()
-        is_earliest = ranks == least_by(which, ranks, len(different))[which]
-        chosen = least_by(which[is_earliest], np.flatnonzero(is_earliest), len(different))
-        stay = np.flatnonzero(chosen[which] != np.arange(len(which)))
-        models = np.where(is_earliest[stay], starts[chosen[which[stay]]], -1)
-
-        buckets = bucket_of(keys[chosen], self.tally.n_buckets)
-        order = np.argsort(buckets << 32 | starts[chosen])
-        sent, data = chosen[order], different.take(order)
-        (_, addressed), offsets = block.addresses(buckets[order])
-        listed, all_rows = np.r_[sent, stay], np.r_[offsets, len(sent) + len(stay)]
-        sent_rows = np.r_[offsets, len(sent)]
-        return (
-            np.full(len(offsets), block.number),
-            [*addressed.tolist(), None],
-            lists(starts[listed], all_rows),
-            lists(lengths[listed], all_rows),
-            lists(ranks[sent], sent_rows),
-            Texts(data.data, data.offsets[sent_rows]).to_arrow(),
-            lists(models, all_rows - sent_rows),
-        )
-
-    def _shared_anchors(self, texts: Texts, answers: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         keys, starts, lengths = self.anchors(texts)
         counts = self.tally.counts(keys, answers)
-        crowded = counts > self.crowded_above
-        usual = (counts > 1) & ~crowded
-        singles = ranges(starts[crowded], lengths[crowded] - self.length + 1)
-        single_lengths = np.full(len(singles), self.length)
-        return (
-            np.r_[keys[usual], texts.hash_spans(singles, single_lengths)],
-            np.r_[starts[usual], singles],
-            np.r_[lengths[usual], single_lengths],
-        )
-
-    def verdicts(self, rows: pa.RecordBatch) -> Columns:
-        """For a bucket's segments, the offsets of the first and last match that came earlier.
+        shared = np.flatnonzero(counts > 1)
+        different, which = texts.excerpts(starts[shared], lengths[shared])
+        sample = least_by(which, shared, len(different))
+
+        # A segment is one part, unless it is crowded: then each of its matches is.
+        is_crowded = counts[sample] > self.crowded_above
+        n_parts = np.where(is_crowded, different.lengths - self.length + 1, 1)
+        part_starts = ranges(different.offsets[:-1], n_parts)
+        part_lengths = np.repeat(different.lengths - n_parts + 1, n_parts)
+        part_keys, single = np.repeat(keys[sample], n_parts), np.repeat(is_crowded, n_parts)
+        part_keys[single] = different.hash_spans(part_starts[single], part_lengths[single])
+        buckets = self.router.buckets(part_keys)
+        order = np.argsort(buckets << 32 | part_starts)
+        asked, places = different.excerpts(part_starts[order], part_lengths[order])
+        buckets = least_by(places, buckets[order], len(asked))
+
+        parts = ranges(offsets_of(n_parts)[which], n_parts[which])
+        starts, places = ranges(starts[shared], n_parts[which]), places[np.argsort(order)[parts]]
+        earliest = least_by(places, _ranks(block.docs, texts.offsets, starts), len(asked))
+        kept = (texts.offsets, block.docs, starts, part_lengths[parts], places)
+        kept_back = {name: lists(own, [0, len(own)]) for name, own in zip(_KEPT_BACK, kept)}
+        questions = self.router.rows(block, Questions(buckets, asked.to_arrow(), earliest))
+        return stacked(questions, {"block": [block.number], **kept_back})
+
+    def verdicts(self, asked: pa.RecordBatch) -> Columns:
+        """Each segment's earliest rank, and its first and last match that came earlier still.
 
         All matches of a segment overlap in its trigger, so these two tell which bytes go.
         """
-        lengths, ranks = flat(rows["lengths"]), flat(rows["ranks"])
-        different, which = Texts(Texts.of(rows["data"]).data, offsets_of(lengths)).factorised()
-        earliest = least_by(which, ranks, len(different))
-        firsts, lasts = np.zeros(len(different), np.int64), np.full(len(different), -1)
+        different, which = Texts.of(asked["keys"].flatten()).factorised()
+        earliest = least_by(which, flat(asked["weights"]), len(different))
+        firsts, lasts = np.zeros(len(different), np.int32), np.full(len(different), -1, np.int32)
         for some in self._rivals(different):
-            firsts[some], lasts[some] = self._repeated_matches(different.take(some), earliest[some])
-
-        is_copy = ranks > earliest[which]
-        firsts = np.where(is_copy, 0, firsts[which])
-        lasts = np.where(is_copy, lengths - self.length, lasts[which])
-        hit = np.flatnonzero(lasts >= 0)
-        offsets = np.searchsorted(hit, list_offsets(rows["starts"]))
-        found = (flat(rows["starts"]), firsts, lasts)
-        return rows["block"], *[lists(values[hit], offsets) for values in found]
+            first, last = self._repeated_matches(different.take(some), earliest[some])
+            firsts[some[last >= 0]], lasts[some[last >= 0]] = first[last >= 0], last[last >= 0]
+        offsets = list_offsets(asked["keys"])
+        found = [lists(values[which], offsets) for values in (earliest, firsts, lasts)]
+        return asked["block"], asked["bucket"], *found
 
     def _rivals(self, segments: Texts) -> list[np.ndarray]:
         """The segments that share their trigger with another, in portions of whole triggers."""
@@ -153,26 +140,29 @@ class _Matcher:
         within = positions[is_repeat] - segments.offsets[holders]
         return least_by(holders, within, len(ranks)), -least_by(holders, -within, len(ranks))
 
-    def spans(self, index: pa.RecordBatch, rows: pa.RecordBatch) -> Columns:
-        """The merged spans of a block's documents, from its verdicts and its unsent segments."""
-        order = np.argsort(flat(rows["segments"]))
-        judged, firsts, lasts = (flat(rows[n])[order] for n in ("segments", "firsts", "lasts"))
-        unsent, lengths, models = (flat(rows[name]) for name in ("starts", "lengths", "models"))
-        is_copy, has_verdict = models < 0, np.isin(models, judged, kind="table")
-        alike = np.searchsorted(judged, models[has_verdict])
-        starts = np.r_[judged + firsts, unsent[has_verdict] + firsts[alike], unsent[is_copy]]
-        last_matches = np.r_[judged + lasts, unsent[has_verdict] + lasts[alike]]
-        ends = np.r_[last_matches + self.length, (unsent + lengths)[is_copy]]
-
-        order, offsets = np.argsort(starts), flat(index["offsets"])
-        starts, ends = starts[order], np.maximum.accumulate(ends[order])
+    def spans(self, kept_back: pa.RecordBatch, verdicts: pa.RecordBatch) -> Columns:
+        """The merged spans of a block's documents."""
+        docs, verdicts = kept_back["docs"].flatten(), verdicts.sort_by("bucket")
+        offsets, starts, lengths, places = (
+            flat(kept_back[name]) for name in ("offsets", "starts", "lengths", "places")
+        )
+        earliest, firsts, lasts = (flat(column)[places] for column in verdicts.columns[2:])
+        is_copy = _ranks(docs, offsets, starts) > earliest
+        ends = starts + np.where(is_copy, lengths, lasts + self.length)
+        starts = starts + np.where(is_copy, 0, firsts)
+
+        hit = np.flatnonzero(is_copy | (lasts >= 0))
+        hit = hit[np.argsort(starts[hit])]
+        starts, ends = starts[hit], np.maximum.accumulate(ends[hit])
         holders = owners(np.searchsorted(starts, offsets))
         opens = run_starts(holders) | (starts > np.r_[0, ends][:-1])
-        starts, ends, holders = starts[opens], ends[np.roll(opens, -1)], holders[opens]
-        spans = structs(start=starts - offsets[holders], end=ends - offsets[holders])
-        by_document = run_offsets(holders)
-        docs = index["docs"].flatten().take(holders[by_document[:-1]])
-        return *docs.flatten(), lists(spans, by_document)
+        starts, ends, bases = starts[opens], ends[np.roll(opens, -1)], offsets[holders[opens]]
+        spans = structs(start=starts - bases, end=ends - bases)
+        return *docs.flatten(), lists(spans, np.searchsorted(starts, offsets))
+
+
+def _ranks(docs: pa.StructArray, offsets: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    return docs.field("earliest").to_numpy()[np.searchsorted(offsets, positions, side="right") - 1]
 
 
 def remove_repeated_passages(
@@ -188,26 +178,43 @@ def remove_repeated_passages(
     null id ranks last. Rows of equal rank, repeated ones included, don't remove from each other.
     `crowded_above` is the count from which a trigger is spread; it doesn't change the result.
     """
-    spark, parser = docs.sparkSession, Parser.for_matches_of(min_bytes)
+    digest = F.unhex(F.sha2(whole_text(), 256)).alias("digest")
+    texts = (
+        docs.select(rank(), whole_text())
+        .where(F.octet_length("text") >= min_bytes)
+        .groupBy("text")
+        .agg(F.min("rank").alias("earliest"))
+    )
+    findings = _repeats(texts.select(digest, "earliest", "text"), min_bytes, crowded_above)
+    # Both sides are plain shuffles, so adaptive execution can split a text with very many copies.
+    rows = docs.select(digest, rank(), whole_row(docs)).join(findings, "digest", "left")
+
+    text = F.col("document.text").cast("string")
+    everything = F.array(F.struct(F.lit(0), F.octet_length(text))).cast(_SPANS)
+    removed = F.when(F.col("rank") > F.col("earliest"), everything).otherwise(F.col("removed"))
+    schema = f"text string, n_bytes long, removed {_SPANS}, kept_bytes binary"
+    return unkeyed(rows, batch_function(docs.sparkSession, _cut, schema)(text, removed))
+
+
+def _repeats(texts: DataFrame, min_bytes: int, crowded_above: int) -> DataFrame:
+    """The digest, earliest rank and repeated spans of each of some different texts."""
+    spark, parser = texts.sparkSession, Parser.for_matches_of(min_bytes)
     with scratch(spark) as store:
         with scratch(spark) as store_briefly:
-            source = docs.select(*key_columns(), whole_text())
-            blocks = Blocks.stored(source, store_briefly, _BLOCK_BYTES)
-            tally = Tally(blocks.n_buckets(_TEXT_PER_BUCKET))
-            matcher = _Matcher(min_bytes, parser, tally, crowded_above)
-            answers = store_briefly(tally.ask(blocks, lambda texts: matcher.anchors(texts)[0]))
-            segments = store(blocks.map_answered(answers, matcher.segments, _SEGMENTS))
-            index = store(blocks.table.select("block", "offsets", "docs"))
-        sent = segments.where("bucket IS NOT NULL").drop("models")
-        unsent = segments.where("bucket IS NULL").select("block", "starts", "lengths", "models")
-        verdicts = map_groups(sent, "bucket", matcher.verdicts, _VERDICTS)
-        known = verdicts.unionByName(unsent, allowMissingColumns=True)
-        schema = f"rank long, text_hash long, removed {_SPANS}"
-        spans = map_cogroups(index, known, "block", matcher.spans, schema)
-        findings = checkpoint(spans.dropDuplicates(KEY))
-    schema = f"text string, n_bytes long, removed {_SPANS}, kept_bytes binary"
-    cut = batch_function(spark, _cut, schema)(F.col("document.text").cast("string"), "removed")
-    return unkeyed(with_findings(docs, findings), cut)
+            blocks = Blocks.stored(texts, store_briefly, _BLOCK_BYTES)
+            tally = Tally.of(blocks, _TEXT_PER_BUCKET)
+            router = Router.of(blocks, _TEXT_PER_BUCKET, "binary", np.minimum)
+            matcher = _Matcher(min_bytes, parser, tally, router, crowded_above)
+            counts = tally.ask(blocks, lambda some: matcher.anchors(some)[0], store_briefly)
+            schema = ", ".join([router.schema, *map(" ".join, _KEPT_BACK.items())])
+            segments = store(blocks.map_answered(counts, matcher.segments, schema))
+        routed = router.routed(segments.where("bucket IS NOT NULL").drop(*_KEPT_BACK), store)
+        verdicts = map_groups(routed.questions, "bucket", matcher.verdicts, _VERDICTS)
+        kept_back = segments.where("bucket IS NULL").select("block", *_KEPT_BACK)
+        schema = f"digest binary, earliest long, removed {_SPANS}"
+        return checkpoint(
+            map_cogroups(kept_back, routed.to_blocks(verdicts), "block", matcher.spans, schema)
+        )
 
 
 def _cut(text: pa.Array, removed: pa.ListArray) -> Columns:

@@ -13,6 +13,7 @@ from formsift.llm.arrays import mixed, offsets_of, owners
 
 LETTER, NUMBER, WHITESPACE, OTHER = range(4)
 
+_EXCERPTS_AT_A_TIME = 200_000
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
@@ -53,7 +54,7 @@ class Texts:
         return Texts.of(self.to_arrow().take(numbers))
 
     def factorised(self) -> tuple["Texts", np.ndarray]:
-        """The different texts, and which of them each text is."""
+        """The different texts in the order in which they first come, and which of them each text is."""
         encoded = self.to_arrow().dictionary_encode()
         return Texts.of(encoded.dictionary), encoded.indices.to_numpy()
 
@@ -77,11 +78,24 @@ class Texts:
         """A row of `width` bytes from each start, whatever text they belong to."""
         return sliding_window_view(np.pad(self.data, (0, width)), width)[starts]
 
-    def excerpts(self, starts: np.ndarray, lengths: np.ndarray) -> "Texts":
-        """The content of short spans, which may overlap."""
+    def excerpts(self, starts: np.ndarray, lengths: np.ndarray) -> tuple["Texts", np.ndarray]:
+        """As `factorised`, for the contents of short spans, which may overlap.
+
+        They are copied a portion at a time, so a long run of equal spans takes little memory.
+        """
         width = int(lengths.max(initial=1))
-        inside = np.arange(width, dtype=np.int32) < lengths.astype(np.int32)[:, None]
-        return Texts(self.windows(starts, width)[inside], offsets_of(lengths))
+        rows = self.windows(slice(None), width)
+        inside = np.arange(width) < np.arange(width + 1)[:, None]
+        found, numbers, n_found = [], [], 0
+        for at in range(0, len(starts) + 1, _EXCERPTS_AT_A_TIME):
+            some = slice(at, at + _EXCERPTS_AT_A_TIME)
+            copied = Texts(rows[starts[some]][inside[lengths[some]]], offsets_of(lengths[some]))
+            different, which = copied.factorised()
+            found.append(different.to_arrow())
+            numbers.append(which + n_found)
+            n_found += len(different)
+        different, which = Texts.of(pa.concat_arrays(found)).factorised()
+        return different, which[np.concatenate(numbers)]
 
     def integers(self, n_bytes: int) -> np.ndarray:
         """At each position, the next 4 or 8 bytes as a little-endian unsigned integer."""

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from formsift.llm import jobs
+from formsift.llm import jobs, routing
 from formsift.llm.prefix_free import Parser
 from formsift.llm.suffix_dedup import remove_repeated_passages
 from formsift.llm.texts import Texts
@@ -33,6 +33,12 @@ def brute_force(documents, length: int = 50) -> list[tuple]:
     return results
 
 
+@pytest.fixture(autouse=True)
+def small_blocks(monkeypatch):
+    """So that repeats cross blocks even in these small corpora."""
+    monkeypatch.setattr("formsift.llm.suffix_dedup._BLOCK_BYTES", 4000)
+
+
 def _outcome(rows) -> Counter:
     return Counter(
         (row.doc_id, row.n_bytes, tuple(map(tuple, row.removed)), bytes(row.kept_bytes))
@@ -58,8 +64,9 @@ def test_every_match_holds_a_trigger_after_its_first_byte(text):
         assert ((triggers > start) & (triggers + parser.width <= start + 50)).any()
 
 
-@pytest.mark.parametrize("crowded_above", [10_000, 3])
-def test_odd_rows_lose_exactly_their_repeats(spark, crowded_above):
+@pytest.mark.parametrize("crowded_above, fan_out", [(10_000, 4096), (3, 3)])
+def test_odd_rows_lose_exactly_their_repeats(spark, monkeypatch, crowded_above, fan_out):
+    monkeypatch.setattr(routing, "MAX_FAN_OUT", fan_out)
     documents = odd_documents()
     rows = remove_repeated_passages(frame(spark, documents), crowded_above=crowded_above).collect()
     assert _outcome(rows) == Counter(brute_force(documents))
@@ -79,6 +86,12 @@ def test_dense_overlapping_repeats(spark, length):
     assert _outcome(rows) == Counter(brute_force(documents, length))
 
 
+def test_very_long_runs_are_removed_whole(spark):
+    documents = [(1, "a" * 1_000_000), (2, "b" + "a" * 500_000 + "ab " * 200_000)]
+    rows = remove_repeated_passages(frame(spark, documents)).select("doc_id", "removed").collect()
+    assert sorted(rows) == [(1, []), (2, [(1, 500_002)])]
+
+
 def test_a_partly_repeated_character_stays_in_the_text(spark):
     passage = "the same passage, which has well over fifty bytes in it "
     documents = [(1, f"ä{passage}é"), (2, f"Ĥ{passage}è")]
