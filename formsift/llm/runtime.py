@@ -50,8 +50,9 @@ def prepare(spark: SparkSession) -> None:
     # A package that isn't a folder was submitted as an archive, which the executors have already.
     if spark.sparkContext in _supplied_contexts or not package.is_dir():
         return
-    archive = Path(SparkFiles.getRootDirectory(), uuid.uuid4().hex, f"{package.name}-tasks.zip")
-    archive.parent.mkdir()
+    # Spark itself serves the archive to each executor, so its place needn't be shared.
+    archive = Path(SparkFiles.getRootDirectory(), "sent", f"{package.name}-{uuid.uuid4().hex}.zip")
+    archive.parent.mkdir(exist_ok=True)
     with zipfile.ZipFile(archive, "w") as sources:
         for file in package.rglob("*.py"):
             sources.writestr(str(file.relative_to(package.parent)), file.read_bytes())
