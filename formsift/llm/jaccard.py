@@ -7,15 +7,12 @@ cells. There, candidates must also share prefix members under two orders by hash
 intersection of the three filters is verified, and only where it could join two components.
 """
 
-import bisect
-import functools
 import hashlib
 import itertools
-import operator
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from typing import NamedTuple
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +23,7 @@ from formsift.llm.arrays import distinct, flat, list_offsets, mixed, offsets_of,
 from formsift.llm.blocks import Block, Blocks
 from formsift.llm.components import component_labels, labelled
 from formsift.llm.documents import KEY, doc_id, key_columns, keyed, whole_text
+from formsift.llm.prefix_filters import Member, Threshold, owned_links, spanning_links
 from formsift.llm.routing import Tally
 from formsift.llm.runtime import Columns, Store, map_small_groups, scratch
 from formsift.llm.texts import Texts
@@ -40,75 +38,30 @@ _PROFILE = (
 )
 
 
-class _Member(NamedTuple):
-    """A set in a cell. `prefix` follows the `n_unique` shingles that no other document has."""
-
-    size: int
-    node: int
-    oddness: int
-    n_unique: int
-    prefix: np.ndarray
-    shingles: np.ndarray
-
-
-@dataclass(frozen=True)
-class _Similarity:
-    """The bounds that follow from a threshold, in exact integer arithmetic."""
-
-    shingle_words: int
-    threshold: Fraction
-
-    def least_overlap(self, size: int) -> int:
-        return -(-size * self.threshold.numerator // self.threshold.denominator)
-
-    def prefix_length(self, size: int) -> int:
-        return size - self.least_overlap(size) + 1
-
-    def reach(self, size, position):
-        """The size of the largest partner whose first shared shingle may be at this position."""
-        above, below = self.threshold.as_integer_ratio()
-        return (size - position) * (above + below) / above - size
-
-    def holds(self, one: np.ndarray, other: np.ndarray) -> bool:
-        shared = int(np.count_nonzero(one.take(one.searchsorted(other), mode="clip") == other))
-        return shared >= self.least_overlap(len(one) + len(other) - shared)
-
-    def sets(self, texts: Texts) -> list[np.ndarray]:
-        """The sorted hashes of each text's different shingles."""
-        words, first = texts.words()
-        n_words, width = np.diff(first), self.shingle_words
-        slots = offsets_of(np.maximum(n_words, width))
-        padded = np.zeros(slots[-1] + width, np.uint64)
-        padded[ranges(slots[:-1], n_words)] = words.hashes()
-        rolled = np.zeros(slots[-1], np.uint64)
-        for at in range(width):
-            rolled = rolled * np.uint64(0x9E3779B97F4A7C15) + padded[at : at + len(rolled)]
-        hashes = mixed(rolled).view(np.int64)
-        ends = np.where(n_words > 0, slots[1:] - width + 1, slots[:-1])
-        return [distinct(hashes[start:end]) for start, end in zip(slots.tolist(), ends.tolist())]
-
-
 def near_duplicate_classes(
     docs: DataFrame,
     threshold: float = 0.8,
     shingle_words: int = 5,
     shingles_per_cell: int = 2_000_000,
+    count_links: bool = False,
 ) -> DataFrame:
     """Group the documents that chains of links connect; a link is a similarity of `threshold`.
 
     Words lie between ASCII white space, with A-Z lowered. Returns per row doc_id, n_shingles,
     component_id (the smallest id of its class) and `kept`, which marks the earliest document of
     each class. No link is missed, up to collisions of 64-bit hashes within a pair of documents.
+    `count_links` adds n_links, the other rows that are linked directly. Every link must then be
+    verified, which in a group of near copies costs the square of its size.
 
     A text with too few words is one shingle. One without words, or null, has none and links with
     nothing. Rows without an id link like any other and rank last; a class of only such rows has a
     null component_id. Of different texts with the smallest id, that with the smaller hash is kept.
-    Repeated rows get the same result. Other columns are ignored.
+    Repeated rows get the same result. Other columns are ignored, and an empty table gives no rows.
 
     Sets that share a prefix shingle are compared by one task if they have `shingles_per_cell`
     shingles at most, and by many tasks otherwise. That doesn't change the result.
     """
-    return _classes(docs, threshold, shingle_words, shingles_per_cell).drop(*KEY)
+    return _classes(docs, threshold, shingle_words, shingles_per_cell, count_links).drop(*KEY)
 
 
 def drop_near_duplicates(
@@ -118,55 +71,75 @@ def drop_near_duplicates(
     shingles_per_cell: int = 2_000_000,
 ) -> DataFrame:
     """The documents that `near_duplicate_classes` keeps. A repeated row stays once."""
-    classes = _classes(docs, threshold, shingle_words, shingles_per_cell)
+    classes = _classes(docs, threshold, shingle_words, shingles_per_cell, count_links=False)
     other_columns = F.to_json(F.col("document").dropFields("text"))
     once = keyed(docs).groupBy(KEY).agg(F.min_by("document", other_columns).alias("document"))
     return once.join(classes.where("kept").select(KEY).distinct(), KEY).select("document.*")
 
 
-def _classes(docs: DataFrame, threshold: float, shingle_words: int, cell_size: int) -> DataFrame:
-    if not 0 < threshold <= 1 or shingle_words < 1:
+def shingle_sets(texts: Texts, n_words: int) -> list[np.ndarray]:
+    """The sorted hashes of each text's different shingles."""
+    words, first = texts.words()
+    lengths = np.diff(first)
+    slots = offsets_of(np.maximum(lengths, n_words))
+    padded = np.zeros(slots[-1] + n_words, np.uint64)
+    padded[ranges(slots[:-1], lengths)] = words.hashes()
+    rolled = np.zeros(slots[-1], np.uint64)
+    for at in range(n_words):
+        rolled = rolled * np.uint64(0x9E3779B97F4A7C15) + padded[at : at + len(rolled)]
+    hashes = mixed(rolled).view(np.int64)
+    ends = np.where(lengths > 0, slots[1:] - n_words + 1, slots[:-1])
+    return [distinct(hashes[start:end]) for start, end in zip(slots.tolist(), ends.tolist())]
+
+
+def _classes(
+    docs: DataFrame, similarity: float, shingle_words: int, cell_size: int, count_links: bool
+) -> DataFrame:
+    if not 0 < similarity <= 1 or shingle_words < 1:
         raise ValueError("The threshold must lie in (0, 1], and a shingle needs a word")
-    similarity = _Similarity(shingle_words, Fraction(threshold).limit_denominator(10_000))
+    threshold = Threshold(Fraction(similarity).limit_denominator(10_000))
     with scratch(docs.sparkSession) as store:
         with scratch(docs.sparkSession) as store_briefly:
             source = docs.select(doc_id(), *key_columns(), whole_text())
             blocks = Blocks.stored(source, store_briefly, _BLOCK_BYTES)
-            profiles = store(_profiles(blocks, similarity, store_briefly))
+            profiles = store(_profiles(blocks, shingle_words, threshold, store_briefly))
         sets = store(_different_sets(profiles))
-        labels = _labels(sets, similarity, cell_size, store)
+        join = _Join(sets, threshold, cell_size, store)
 
-        members = store(labelled(sets.select("node", "digest", "earliest"), labels))
+        members = store(labelled(sets.select("node", "digest", "earliest"), join.labels()))
         leaders = store(members.groupBy("label").agg(F.min("earliest").alias("leader")))
-        led = members.join(leaders, "label").select("digest", "leader")
+        led = members.join(leaders, "label")
+        if count_links:
+            led = led.join(join.link_counts(), "node")
         rows = profiles.select("doc_id", *KEY, "n_shingles", "digest")
         alone = rows.where("digest IS NULL").withColumn("leader", F.struct(*KEY, "doc_id"))
         return checkpoint(
-            alone.unionByName(rows.join(led, "digest")).selectExpr(
+            alone.unionByName(rows.join(led, "digest"), allowMissingColumns=True).selectExpr(
                 "doc_id",
                 *KEY,
                 "n_shingles",
                 "leader.doc_id AS component_id",
                 "leader.rank = rank AND leader.text_hash = text_hash AS kept",
+                *(["coalesce(n_links, 0) AS n_links"] if count_links else []),
             )
         )
 
 
-def _profiles(blocks: Blocks, similarity: _Similarity, store: Store) -> DataFrame:
+def _profiles(blocks: Blocks, n_words: int, threshold: Threshold, store: Store) -> DataFrame:
     """Each document's number of shingles, and its set if its prefix has a shared shingle."""
     tally = Tally.of(blocks, _TEXT_PER_BUCKET)
-    answers = tally.ask(blocks, lambda texts: np.concatenate(similarity.sets(texts)), store)
+    answers = tally.ask(blocks, lambda texts: np.concatenate(shingle_sets(texts, n_words)), store)
 
     def profile(shingles: np.ndarray, counts: np.ndarray) -> tuple:
         size, n_unique = len(shingles), int(np.count_nonzero(counts == 1))
-        if not size or n_unique >= similarity.prefix_length(size):
+        if not size or n_unique >= threshold.prefix_length(size):
             return size, None, None, None, None
-        rarest = np.argsort(counts, kind="stable")[n_unique : similarity.prefix_length(size)]
+        rarest = np.argsort(counts, kind="stable")[n_unique : threshold.prefix_length(size)]
         digest = hashlib.blake2b(shingles, digest_size=16).digest()
         return size, digest, n_unique, shingles[rarest], shingles
 
     def work(block: Block, received: pa.RecordBatch) -> Columns:
-        sets = similarity.sets(block.texts)
+        sets = shingle_sets(block.texts, n_words)
         counts = tally.counts(np.concatenate(sets), received)
         own_counts = np.split(counts, offsets_of(list(map(len, sets)))[1:-1])
         return *block.docs.flatten(), *zip(*map(profile, sets, own_counts))
@@ -183,132 +156,137 @@ def _different_sets(profiles: DataFrame) -> DataFrame:
         .groupBy("digest")
         .agg(
             F.min(F.struct(*KEY, "doc_id")).alias("earliest"),
+            F.count("*").alias("n_rows"),
             *[F.first(name).alias(name) for name in shared_columns],
         )
         .withColumns({"node": F.monotonically_increasing_id(), "oddness": F.expr(oddness)})
     )
 
 
-def _labels(sets: DataFrame, similarity: _Similarity, cell_size: int, store: Store) -> DataFrame:
-    """Component labels of the sets.
+class _Join:
+    """Brings the sets that may be similar together in cells.
 
     The sets with one prefix shingle form a bucket, whose hub is the least odd of them. Buckets with
     the same hub share a cell, so a set travels about once, and not once per shingle. A crowded
-    bucket is sliced, and the hub joins each slice. That connects a large group of near copies at
-    linear cost. Only what it leaves outside the hub's component has to meet the other slices too.
+    bucket is divided into slices.
     """
 
-    def n_slices(name: str) -> Column:
-        needed = F.greatest(F.sum("n_shingles") / cell_size, F.count("*") / _SETS_PER_CELL)
-        return F.pow(2, F.ceil(F.log2(F.ceil(needed)))).cast("long").alias(name)
-
-    def links_in(cell: Column, rows: DataFrame) -> DataFrame:
-        seats = rows.select(cell.alias("cell"), F.explode(F.array("node", "hub")).alias("node"))
-        seated = seats.distinct().join(sets.drop("digest", "earliest"), "node")
-        link = functools.partial(_link_cells, similarity=similarity)
-        return store(map_small_groups(seated, "cell", link, "one long, other long"))
+    def __init__(self, sets: DataFrame, threshold: Threshold, cell_size: int, store: Store):
+        self._sets = sets.drop("digest", "earliest")
+        self._threshold, self._cell_size, self._store = threshold, cell_size, store
+        reach = threshold.reach(F.col("n_shingles"), F.col("n_unique") + F.col("at"))
+        exploded = sets.select("*", F.posexplode("prefix").alias("at", "shingle"))
+        self._entries = exploded.withColumn("reach", reach.cast("long"))
+        self._buckets = store(
+            self._entries.groupBy("shingle")
+            .agg(
+                F.count("*").alias("n_sets"),
+                F.min("n_shingles").alias("smallest"),
+                F.max("reach").alias("widest_reach"),
+                F.min_by("node", "oddness").alias("hub"),
+                self._n_slices().alias("n_slices"),
+            )
+            .where("n_sets > 1 AND widest_reach >= smallest")
+        )
 
-    position = F.col("n_unique") + F.col("at")
-    entries = sets.select("*", F.posexplode("prefix").alias("at", "shingle")).withColumn(
-        "reach", similarity.reach(F.col("n_shingles"), position).cast("long")
-    )
-    buckets = store(
-        entries.groupBy("shingle")
-        .agg(
-            F.count("*").alias("n_sets"),
-            F.min("n_shingles").alias("smallest"),
-            F.max("reach").alias("widest_reach"),
-            F.min_by("node", "oddness").alias("hub"),
-            n_slices("n_slices"),
+    def labels(self) -> DataFrame:
+        """The component labels of the nodes.
+
+        The hub joins each slice, which connects a large group of near copies at linear cost. Only
+        what that leaves outside the hub's component has to meet the other slices too.
+        """
+        links = self._links(self._members(self._buckets), "slice")
+        labels = component_labels(links, self._store)
+        crowded = self._buckets.where("n_slices > 1")
+        if crowded.isEmpty():
+            return labels
+
+        both = labelled(labelled(self._members(crowded), labels), labels, "hub", "hub_label")
+        seat = ["node", "hub", "n_slices", "slice", "is_outside"]
+        marked = both.withColumn("is_outside", F.col("label") != F.col("hub_label"))
+        crowd = self._store(marked.select("shingle", "n_shingles", *seat))
+        outside = crowd.where("is_outside").groupBy("shingle").agg(self._n_slices().name("n_outer"))
+        visiting = "transform(sequence(0, n_outer - 1), at -> array(at, slice))"
+        own_outer_slice = "pmod(xxhash64(node), n_outer)"
+        hosting = f"transform(sequence(0, n_slices - 1), at -> array({own_outer_slice}, at))"
+        tiled = (
+            crowd.join(self._store(outside), "shingle")
+            .select(*seat, "n_outer")
+            .distinct()
+            .selectExpr("*", f"explode({visiting} || IF(is_outside, {hosting}, array())) AS tile")
+        )
+        return component_labels(links.union(self._links(tiled, "n_outer", "tile")), self._store)
+
+    def link_counts(self) -> DataFrame:
+        """Each node's n_links. A pair counts in the bucket of its rarest shared shingle."""
+        tiles = "transform(sequence(0, n_slices - 1), other -> sort_array(array(slice, other)))"
+        seats = (
+            self._members(self._buckets)
+            .groupBy("node", "hub", "n_slices", "slice")
+            .agg(F.collect_list("shingle").alias("owned"))
+            .selectExpr("*", f"explode({tiles}) AS tile")
+            .selectExpr("*", "xxhash64(hub, n_slices, tile) AS cell", "tile[0] < tile[1] AS is_two")
+        )
+        count = partial(_count_in_cells, threshold=self._threshold)
+        schema = "node long, n_links long"
+        found = map_small_groups(seats.join(self._sets, "node"), "cell", count, schema)
+        among_equals = self._sets.selectExpr("node", "n_rows - 1")
+        return found.union(among_equals).groupBy("node").agg(F.sum("n_links").alias("n_links"))
+
+    def _n_slices(self) -> Column:
+        needed = F.greatest(F.sum("n_shingles") / self._cell_size, F.count("*") / _SETS_PER_CELL)
+        return F.pow(2, F.ceil(F.log2(F.ceil(needed)))).cast("long")
+
+    def _members(self, buckets: DataFrame) -> DataFrame:
+        """The entries that could have a partner in their bucket, with their `slice` of it."""
+        return (
+            self._entries.join(buckets, "shingle")
+            .where("reach >= smallest AND n_shingles <= widest_reach")
+            .withColumn("slice", F.pmod(F.xxhash64("node"), "n_slices"))
         )
-        .where("n_sets > 1 AND widest_reach >= smallest")
-    )
 
-    def members_of(some: DataFrame) -> DataFrame:
-        has_partner = "reach >= smallest AND n_shingles <= widest_reach"
-        return entries.join(some, "shingle").where(has_partner)
+    def _links(self, members: DataFrame, *within_bucket: str) -> DataFrame:
+        cell = F.xxhash64("hub", "n_slices", *within_bucket).alias("cell")
+        seats = members.select(cell, F.explode(F.array("node", "hub")).alias("node")).distinct()
+        link = partial(_link_cells, threshold=self._threshold)
+        schema = "one long, other long"
+        return self._store(map_small_groups(seats.join(self._sets, "node"), "cell", link, schema))
 
-    own_slice = F.pmod(F.xxhash64("node"), "n_slices")
-    links = links_in(F.xxhash64("hub", "n_slices", own_slice), members_of(buckets))
-    labels = component_labels(links, store)
-    crowded = buckets.where("n_slices > 1")
-    if crowded.isEmpty():
-        return labels
 
-    crowd = store(
-        labelled(labelled(members_of(crowded), labels), labels, "hub", "hub_label").selectExpr(
-            "shingle", "node", "n_shingles", "hub", "n_slices", "label != hub_label AS is_outside"
-        )
-    )
-    outside = store(crowd.where("is_outside").groupBy("shingle").agg(n_slices("n_outer")))
-    outer_slice = F.pmod(F.xxhash64("node"), "n_outer")
-    visiting = F.transform(F.expr("sequence(0, n_outer - 1)"), lambda at: F.array(at, own_slice))
-    hosting = F.transform(F.expr("sequence(0, n_slices - 1)"), lambda at: F.array(outer_slice, at))
-    tiles = F.when(F.col("is_outside"), F.concat(visiting, hosting)).otherwise(visiting)
-    tiled = (
-        crowd.join(outside, "shingle")
-        .select("node", "hub", "n_slices", "n_outer", "is_outside")
-        .distinct()
-        .withColumn("tile", F.explode(tiles))
-    )
-    further = links_in(F.xxhash64("hub", "n_slices", "n_outer", "tile"), tiled)
-    return component_labels(links.unionByName(further), store)
+def _by_size(seats: pa.RecordBatch) -> pa.RecordBatch:
+    return seats.sort_by([("cell", "ascending"), ("n_shingles", "ascending")])
 
 
-def _link_cells(seats: pa.RecordBatch, cells: np.ndarray, similarity: _Similarity) -> Columns:
+def _each_cell(seats: pa.RecordBatch, cells: np.ndarray) -> Iterator[tuple[int, list[Member]]]:
+    """Each cell's first row and its members."""
     numbers = (seats[name].to_pylist() for name in ("n_shingles", "node", "oddness", "n_unique"))
     arrays = (
         np.split(flat(seats[name]), list_offsets(seats[name])[1:-1])
         for name in ("prefix", "shingles")
     )
-    members = list(map(_Member, *numbers, *arrays))
+    members = list(map(Member, *numbers, *arrays))
+    return ((start, members[start:end]) for start, end in itertools.pairwise(cells.tolist()))
+
+
+def _link_cells(seats: pa.RecordBatch, cells: np.ndarray, threshold: Threshold) -> Columns:
     links = [
-        link
-        for start, end in itertools.pairwise(cells.tolist())
-        for link in _spanning_links(sorted(members[start:end]), similarity)
+        (members[one].node, members[other].node)
+        for _, members in _each_cell(_by_size(seats), cells)
+        for one, other in spanning_links(members, threshold)
     ]
     return np.array(links, np.int64).reshape(-1, 2).T
 
 
-def _spanning_links(members: list[_Member], similarity: _Similarity) -> Iterator[tuple[int, int]]:
-    """Links that connect all similar sets among some that are sorted by size.
-
-    A set of members is an integer with a bit for each. Each member is looked up in one index per
-    order and then added to them, the least odd first, since most near copies link to that one.
-    """
-    sizes = [member.size for member in members]
-    turns = sorted(range(len(members)), key=lambda at: members[at].oddness)
-    by_rarity, ascending, descending = {}, {}, {}
-    root, component = list(range(len(members))), {}
-    for at in turns:
-        size, node, _, n_unique, prefix, shingles = members[at]
-        length, own = similarity.prefix_length(size), 1 << at
-
-        candidates = 0
-        reaches = similarity.reach(size, np.arange(n_unique, length))
-        for shingle, reach in zip(prefix.tolist(), reaches.tolist()):
-            holders = by_rarity.get(shingle, 0)
-            by_rarity[shingle] = holders | own
-            candidates |= holders and holders & ((1 << bisect.bisect_right(sizes, reach)) - 1)
-        candidates &= -1 << bisect.bisect_left(sizes, similarity.least_overlap(size))
-        candidates &= _look_up_and_add(ascending, shingles[:length], own)
-        candidates &= _look_up_and_add(descending, shingles[-length:], own)
-
-        component[at] = own
-        while candidates:
-            other = turns[0] if candidates >> turns[0] & 1 else candidates.bit_length() - 1
-            candidates ^= 1 << other
-            if similarity.holds(shingles, members[other].shingles):
-                yield node, members[other].node
-                while root[other] != other:
-                    root[other], other = at, root[other]
-                root[other] = at
-                component[at] |= component.pop(other)
-                candidates &= ~component[at]
-
-
-def _look_up_and_add(index: dict[int, int], prefix: np.ndarray, own: int) -> int:
-    shingles = prefix.tolist()
-    holders = [index.get(shingle, 0) for shingle in shingles]
-    index.update(zip(shingles, [some | own for some in holders]))
-    return functools.reduce(operator.or_, holders)
+def _count_in_cells(seats: pa.RecordBatch, cells: np.ndarray, threshold: Threshold) -> Columns:
+    seats = _by_size(seats)
+    n_rows, slices, is_two = (seats[name].to_pylist() for name in ("n_rows", "slice", "is_two"))
+    n_links = [0] * len(seats)
+    for start, members in _each_cell(seats, cells):
+        owned = set(flat(seats["owned"][start : start + len(members)]).tolist())
+        for pair in owned_links(members, owned, threshold):
+            one, other = (start + at for at in pair)
+            # A cell of two slices counts only the pairs that span both.
+            if (slices[one] != slices[other]) == is_two[start]:
+                n_links[one] += n_rows[other]
+                n_links[other] += n_rows[one]
+    return seats["node"], n_links

@@ -17,20 +17,27 @@ from tests.llm.corpus import bag, frame, keeps_other_columns, odd_documents, ran
 _COLUMNS = ("doc_id", "n_shingles", "component_id")
 
 
-def brute_force(documents, percent: int = 80, size: int = 5) -> Counter:
-    """Each document's id, number of shingles and class."""
-    sets = []
+def _sets_and_links(documents, percent: int, size: int) -> tuple[list[set], list[tuple]]:
+    sets, links = [], []
     for _, text in documents:
         words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
         starts = range(max(len(words) - size + 1, 1) if words else 0)
         sets.append({b" ".join(words[at : at + size]) for at in starts})
-    classes = [{at} for at in range(len(sets))]
     for (i, one), (j, other) in itertools.combinations(enumerate(sets), 2):
         if one and 100 * min(len(one), len(other)) >= percent * max(len(one), len(other)):
             shared = len(one & other)
             if 100 * shared >= percent * (len(one) + len(other) - shared):
-                for member in (both := classes[i] | classes[j]):
-                    classes[member] = both
+                links.append((i, j))
+    return sets, links
+
+
+def brute_force(documents, percent: int = 80, size: int = 5) -> Counter:
+    """Each document's id, number of shingles and class."""
+    sets, links = _sets_and_links(documents, percent, size)
+    classes = [{at} for at in range(len(sets))]
+    for i, j in links:
+        for member in (both := classes[i] | classes[j]):
+            classes[member] = both
     return Counter(
         (doc_id, len(own), min((documents[at][0] for at in members), key=rank))
         for (doc_id, _), own, members in zip(documents, sets, classes)
@@ -64,6 +71,14 @@ def test_no_link_is_lost_among_near_copies(spark, percent, size, cell):
     assert bag(classes, *_COLUMNS) == brute_force(documents, percent, size)
 
 
+def test_every_link_is_counted_once(spark):
+    documents = _families(0) + odd_documents()
+    ends = Counter(at for link in _sets_and_links(documents, 80, 5)[1] for at in link)
+    found = near_duplicate_classes(frame(spark, documents), shingles_per_cell=900, count_links=True)
+    expected = Counter((doc_id, ends[at]) for at, (doc_id, _) in enumerate(documents))
+    assert bag(found, "doc_id", "n_links") == expected
+
+
 def test_one_row_of_each_class_stays(spark):
     text = "a b c d e f g h i j k l m n"
     documents = [(2, text), (1, text + " o"), (1, text + " o"), (None, text), (3, None), (4, None)]
