@@ -138,3 +138,16 @@ def _is_held_out_label() -> Column:
 def _joined(spans: Column | str, *fields: str) -> Column:
     spelled = F.transform(spans, lambda span: F.concat_ws(":", *[span[name] for name in fields]))
     return F.array_join(spelled, ",")
+
+
+JOBS = (
+    token_digests,
+    packing_plan,
+    text_duplicates,
+    repeated_passages,
+    repeated_lines,
+    embedding_duplicates,
+    language_model_scores,
+    toxicity_scores,
+    personal_data_spans,
+)

@@ -47,7 +47,7 @@ def test_splitting_follows_the_pattern(texts):
     assert pieces == [p.encode() for text in texts for p in regex.findall(bpe.SPLIT_PATTERN, text)]
 
 
-@pytest.mark.parametrize("kind, pattern", enumerate([r"\p{L}", r"\p{N}", r"\s"]))
+@pytest.mark.parametrize("kind, pattern", [*enumerate([r"\p{L}", r"\p{N}", r"\s"])])
 def test_every_character_has_the_class_that_tiktoken_gives_it(kind, pattern):
     everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
     matches = _encoder({bytes([byte]): byte for byte in range(256)}, pattern)

@@ -2,7 +2,7 @@
 
 from collections import Counter
 
-from formsift.llm import jobs
+from formsift.llm.__main__ import main
 from formsift.llm.line_dedup import PARAGRAPHS, remove_repeated_units
 from tests.llm.corpus import bag, frame, keeps_other_columns, sample_documents
 
@@ -40,7 +40,7 @@ def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_units(frame(spark, [])).collect() == []
 
 
-def test_the_job_matches_a_pass_over_the_sample(spark, sample_dir):
+def test_the_command_line_job_matches_a_pass_over_the_sample(spark, sample_dir, tmp_path):
     seen, expected = set(), Counter()
     for doc_id, text in sorted(sample_documents(sample_dir)):
         kept = []
@@ -50,4 +50,5 @@ def test_the_job_matches_a_pass_over_the_sample(spark, sample_dir):
                 kept.append(line)
             seen.add(normal)
         expected[doc_id, "".join(kept)] += 1
-    assert bag(jobs.repeated_lines(spark, sample_dir), "doc_id", "text") == expected
+    main(["repeated_lines", sample_dir, f"{tmp_path}/out"])
+    assert bag(spark.read.parquet(f"{tmp_path}/out"), "doc_id", "text") == expected
