@@ -10,7 +10,6 @@ intersection of the three filters is verified, and only where it could join two
 import hashlib
 import itertools
 from collections.abc import Iterator
-from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 

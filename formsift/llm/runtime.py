@@ -1,6 +1,7 @@
 """Running NumPy code in Spark tasks, and keeping the tables that lie between two steps."""
 
 import itertools
+import threading
 import uuid
 import weakref
 import zipfile
@@ -37,6 +38,8 @@ _SCRATCH_FORMAT = {
 }
 
 _supplied_contexts = weakref.WeakSet()
+_cleanup_users = weakref.WeakKeyDictionary()
+_cleanup_lock = threading.Lock()
 
 
 def prepare(spark: SparkSession) -> None:
@@ -68,19 +71,33 @@ def scratch(spark: SparkSession) -> Iterator[Store]:
     written, and the folder is removed at exit, so a result must be checkpointed before that.
     """
     numbers = itertools.count()
-    cleanup = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    with Files(spark).staging_folder_beside(f"{shared_folder(spark)}/scratch") as folder:
+    staging = Files(spark).staging_folder_beside(f"{shared_folder(spark)}/scratch")
+    with staging as folder, _freeing_shuffles(spark):
 
         def store(df: DataFrame) -> DataFrame:
             path = f"{folder}/{next(numbers)}"
             df.write.options(**_SCRATCH_FORMAT).parquet(path)
             return spark.read.schema(df.schema).parquet(path)
 
+        yield store
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """The last of several operators that run side by side puts the session's own value back."""
+    with _cleanup_lock:
+        n_users, own = _cleanup_users.get(spark, (0, spark.conf.get(_SHUFFLE_CLEANUP_SETTING)))
+        _cleanup_users[spark] = n_users + 1, own
         spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-        try:
-            yield store
-        finally:
-            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup)
+    try:
+        yield
+    finally:
+        with _cleanup_lock:
+            n_users, own = _cleanup_users.pop(spark)
+            if n_users > 1:
+                _cleanup_users[spark] = n_users - 1, own
+            else:
+                spark.conf.set(_SHUFFLE_CLEANUP_SETTING, own)
 
 
 def _batch_maker(schema: str) -> Callable[[Columns], pa.RecordBatch]:

@@ -54,7 +54,7 @@ class Texts:
         return Texts.of(self.to_arrow().take(numbers))
 
     def factorised(self) -> tuple["Texts", np.ndarray]:
-        """The different texts in the order in which they first come, and which of them each text is."""
+        """The different texts in order of first appearance, and which of them each text is."""
         encoded = self.to_arrow().dictionary_encode()
         return Texts.of(encoded.dictionary), encoded.indices.to_numpy()
 
