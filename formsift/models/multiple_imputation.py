@@ -71,6 +71,10 @@ def impute(
     numbers = df.select(
         named(key), positive_number(df, salary).alias("salary"), F.concat(*answers).alias("stated")
     )
+    # A row is far more work than its bytes suggest, so a few files are spread over all cores.
+    n_cores = df.sparkSession.sparkContext.defaultParallelism
+    if numbers.rdd.getNumPartitions() < n_cores:
+        numbers = numbers.repartition(n_cores)
     layout, log_salary = ItemLayout.joined(layouts), F.log("salary")
     stored = measure(numbers, least=F.min(log_salary), greatest=F.max(log_salary))
     rows = stored.table.withColumns(

@@ -1,8 +1,8 @@
 """A Parquet table that changes in whole steps, so that a stop never leaves half a change."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
-from itertools import accumulate
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,11 +78,13 @@ class VersionedTable:
         span = 1
         while (version + 1) % (span * MERGE_FACTOR) == 0:
             span *= MERGE_FACTOR
-        earlier = self._layers(before=version) if span > 1 else []
-        absorbed = [layer for layer in earlier if layer.last > version - span]
-        if not self._keys:
-            sizes = accumulate(self._files.size(layer.folder) for layer in reversed(absorbed))
-            absorbed = absorbed[sum(size > MAX_MERGED_BYTES for size in sizes) :]
+        recent = takewhile(lambda layer: layer.last > version - span, self._newest_first(version))
+        absorbed, n_bytes = [], 0
+        for layer in recent if span > 1 else ():
+            n_bytes += 0 if self._keys else self._files.size(layer.folder)
+            if n_bytes > MAX_MERGED_BYTES:
+                break
+            absorbed.insert(0, layer)
         if absorbed and self._keys:
             rows = self._newest([*map(self._rows_of, absorbed), rows])
         elif absorbed:
@@ -91,13 +93,14 @@ class VersionedTable:
 
     def _layers(self, before: int | None = None) -> list[_Layer]:
         """The finished folders that make up the table, oldest first."""
-        layers = []
+        return list(self._newest_first(before))[::-1]
+
+    def _newest_first(self, before: int | None) -> Iterator[_Layer]:
         for folder in reversed(self._files.paths(f"{self._path}/*-since-*")):
             last, first = map(int, folder.rpartition("/")[2].split("-since-"))
             if (before is None or last < before) and self._files.exists(f"{folder}/{_MARKER}"):
-                layers.append(_Layer(first, last, folder))
+                yield _Layer(first, last, folder)
                 before = first
-        return layers[::-1]
 
     def _rows_of(self, *layers: _Layer) -> DataFrame:
         if not layers:
