@@ -4,6 +4,10 @@ The model reads *events*: GIVEN bytes of context, then bytes to predict, bit by
 looks up how often a 0 and a 1 followed its context of some bytes and the bits so far. The log odds
 of these counts are mixed with a set of weights that a gate selects. An adaptive map then corrects
 what the mixture gets wrong at its level of certainty. Weights and map are learned online.
+
+Short contexts are few in any corpus, and share one hashed table. Long ones keep coming as the
+corpus grows, and would fill any such table with noise. So events are cut into *pieces* of two
+bytes, and the pieces with the same long context are kept together and counted among themselves.
 """
 
 from collections.abc import Iterator
@@ -12,18 +16,24 @@ from typing import NamedTuple
 
 import numpy as np
 
-from formsift.llm.arrays import offsets_of, owners, ranges
+from formsift.llm.arrays import mixed, offsets_of, owners, run_offsets
 from formsift.llm.texts import Texts
 
 GIVEN = 4
-ORDERS = (2, 3, 5, 16)
+SHORT_ORDERS = (1, 2, 3)
+LONG_ORDER = 16
 
+# The mixer's inputs are the short orders, the long one, and a constant for each gate's bias.
+_FIRST_WEIGHTS = np.float32([0.3] * (len(SHORT_ORDERS) + 1) + [0])
+_N_INPUTS = len(_FIRST_WEIGHTS)
 _BYTES_PER_STEP = 1024
-_BYTES_PER_HASHING = 128 * _BYTES_PER_STEP
+# Few pieces are learned from in smaller steps, so that the weights have time to settle.
+_MIN_LEARNING_STEPS = 64
 _PRIOR_COUNT = np.float32(0.1)
 _MAX_LOG_ODDS = 15
-# A gate is the place of the bit in its byte, and how well the longest context is known.
-_N_CONFIDENCES = 8
+# A gate is the place of the bit in its byte and a confidence: how often the long context was seen,
+# and whether both bits have followed it.
+_N_CONFIDENCES = 16
 _N_GATES = 8 * _N_CONFIDENCES
 _N_LEVELS = 2 * _MAX_LOG_ODDS + 1
 # These two keep the first steps of learning short.
@@ -43,48 +53,104 @@ def _bit_contexts() -> np.ndarray:
 _BIT_CONTEXTS = _bit_contexts()
 
 
+class Cut(NamedTuple):
+    """Each piece of some events: its key, the hash of its long context, and its event."""
+
+    keys: np.ndarray
+    contexts: np.ndarray
+    holders: np.ndarray
+
+
+def cut(events: Texts) -> Cut:
+    """The pieces of events that predict an even number of bytes, or end at their only space.
+
+    From its highest bit on, a key has 24 bits of the long context's hash, the three bytes before
+    the piece, and the piece's two. A piece that begins with a space has no second byte.
+    """
+    offsets = offsets_of((events.lengths - GIVEN + 1) // 2)
+    holders = owners(offsets)
+    n_known = GIVEN + 2 * (np.arange(offsets[-1]) - offsets[holders])
+    positions, lengths = events.offsets[holders] + n_known, np.minimum(n_known, LONG_ORDER)
+    contexts = events.hash_spans(positions - lengths, lengths)
+    keys = (contexts << 40 | events.integers(8)[positions - 3].byteswap() >> 24).view(np.int64)
+    return Cut(np.where(_has_two_bytes(keys), keys, keys & ~0xFF), contexts, holders)
+
+
+def _has_two_bytes(keys: np.ndarray) -> np.ndarray:
+    return keys >> 8 & 0xFF != 0x20
+
+
+@dataclass(frozen=True)
+class Pieces:
+    """All different pieces of some long contexts, by ascending key, with their training counts."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+
+    def long_counts(self) -> np.ndarray:
+        """Per byte, how often a 0 and a 1 followed the long context of each of its bits.
+
+        The pieces that agree up to a bit are neighbours, so these are sums over runs of keys.
+        """
+
+        def total(n_bits: int) -> np.ndarray:
+            runs = run_offsets(self.keys >> 16 - n_bits)
+            return np.repeat(np.add.reduceat(self.counts, runs[:-1]), np.diff(runs))
+
+        seen = np.empty((2, 2, 8, len(self.keys)), np.float32)
+        either = total(0)
+        for at in range(16):
+            same = total(at + 1)
+            ones = np.where(self.keys >> 15 - at & 1, same, either - same)
+            seen[at // 8, :, at % 8], either = (either - ones, ones), same
+        return seen.transpose(3, 0, 1, 2).reshape(-1, 2, 8)
+
+
 class _Step(NamedTuple):
-    """Some bytes to predict: the event of each, and per bit its value and each order's slot."""
+    """Some bytes to predict, two places to a piece; per bit its value and short orders' slots."""
 
-    events: np.ndarray
+    places: np.ndarray
     bits: np.ndarray
     slots: np.ndarray
 
-
-def _steps(events: Texts, n_slots: int) -> Iterator[_Step]:
-    n_predicted = events.lengths - GIVEN
-    all_positions = ranges(events.offsets[:-1] + GIVEN, n_predicted)
-    all_holders = owners(offsets_of(n_predicted))
-    for first in range(0, len(all_positions), _BYTES_PER_HASHING):
-        positions = all_positions[first : first + _BYTES_PER_HASHING]
-        holders = all_holders[first : first + _BYTES_PER_HASHING]
-        known = positions - events.offsets[holders]
-        bases = np.empty((len(ORDERS), len(positions), 1), np.int64)
-        for row, order in enumerate(ORDERS):
-            lengths = np.minimum(known, order)
-            hashes = events.hash_spans(positions - lengths, lengths) * np.uint64(2 * order + 1)
-            bases[row, :, 0] = hashes >> 24
-        for start in range(0, len(positions), _BYTES_PER_STEP):
-            some = slice(start, start + _BYTES_PER_STEP)
-            values = events.data[positions[some]]
-            slots = (bases[:, some] + _BIT_CONTEXTS[values]) & (n_slots - 1)
-            yield _Step(holders[some], _BITS[values].ravel(), slots.reshape(len(ORDERS), -1))
-
-
-def count_bits(table: np.ndarray, events: Texts, counts: np.ndarray) -> None:
-    """Add events that occur so many times to a table with a count of zeros and ones per slot."""
-    for step in _steps(events, len(table)):
-        times = np.repeat(counts[step.events], 8)
+    def seen(self, table: np.ndarray, long_counts: np.ndarray) -> list[np.ndarray]:
+        """The zeros and the ones that each predictor has counted."""
+        short, long = table.take(self.slots, axis=0), long_counts[self.places]
+        return [np.vstack([short[..., bit], long[:, bit].ravel()]) for bit in (0, 1)]
+
+
+def _steps(keys: np.ndarray, n_slots: int, learning: bool = False) -> Iterator[_Step]:
+    all_places = np.flatnonzero(np.column_stack([np.ones(len(keys), bool), _has_two_bytes(keys)]))
+    size = _BYTES_PER_STEP
+    if learning:
+        size = min(size, 1 + len(all_places) // _MIN_LEARNING_STEPS)
+        # By hash, the pieces come in an order that is random and yet the same in every run.
+        hashes = mixed(mixed(keys.view(np.uint64))[all_places // 2] + (all_places % 2 == 1))
+        all_places = all_places[np.argsort(hashes)]
+    markers = 1 << 8 * np.array(SHORT_ORDERS)[:, None]
+    for start in range(0, len(all_places), size):
+        places = all_places[start : start + size]
+        recent = keys[places // 2] >> 8 * (1 - places % 2)
+        values, contexts = recent & 0xFF, recent >> 8 & markers - 1 | markers
+        bases = mixed(contexts.view(np.uint64)).view(np.int64)[..., None]
+        slots = (bases + _BIT_CONTEXTS[values]) & (n_slots - 1)
+        yield _Step(places, _BITS[values].ravel(), slots.reshape(len(SHORT_ORDERS), -1))
+
+
+def count_bits(table: np.ndarray, pieces: Pieces) -> None:
+    """Add pieces to the table of short contexts, which has a count of zeros and ones per slot."""
+    for step in _steps(pieces.keys, len(table)):
+        times = np.repeat(pieces.counts[step.places // 2], 8)
         for slots in step.slots:
             np.add.at(table.reshape(-1), 2 * slots + step.bits, times)
 
 
 @dataclass
 class Mixer:
-    """Weights by order and gate, and the map's corrections by confidence and level of log odds."""
+    """Weights by input and gate, and the map's corrections by confidence and level of log odds."""
 
     weights: np.ndarray = field(
-        default_factory=lambda: np.full((len(ORDERS), _N_GATES), 0.3, np.float32)
+        default_factory=lambda: np.repeat(_FIRST_WEIGHTS[:, None], _N_GATES, axis=1)
     )
     corrections: np.ndarray = field(
         default_factory=lambda: np.zeros(_N_CONFIDENCES * _N_LEVELS, np.float32)
@@ -93,35 +159,32 @@ class Mixer:
     @classmethod
     def of(cls, parameters: np.ndarray) -> "Mixer":
         """The mixer with these `parameters`."""
-        weights, corrections = np.split(parameters.astype(np.float32), [len(ORDERS) * _N_GATES])
-        return cls(weights.reshape(len(ORDERS), _N_GATES), corrections)
+        weights, corrections = np.split(parameters.astype(np.float32), [_N_INPUTS * _N_GATES])
+        return cls(weights.reshape(_N_INPUTS, _N_GATES), corrections)
 
     @property
     def parameters(self) -> np.ndarray:
         """All that is learned, as one vector."""
         return np.r_[self.weights.ravel(), self.corrections]
 
-    def learn(self, table: np.ndarray, events: Texts, counts: np.ndarray) -> np.ndarray:
+    def learn(self, table: np.ndarray, pieces: Pieces) -> np.ndarray:
         """Predict and adapt step by step, and return how many bits each parameter has seen.
 
-        The events were counted into the table, so each is predicted with one occurrence left out.
+        The pieces have been counted, so each is predicted with one occurrence left out.
         A step is the gradient of the coding cost over its curvature so far: online Newton.
         """
-        # By hash, the events come in an order that is random and yet the same in every run.
-        order = np.argsort(events.hashes())
-        events, counts, n_cells = events.take(order), counts[order], len(self.corrections)
+        long_counts, n_cells = pieces.long_counts(), len(self.corrections)
         gate_bits, cell_bits = np.zeros(_N_GATES), np.zeros(n_cells)
-        gate_curvature = np.tile(_PRIOR_CURVATURE * np.eye(len(ORDERS)), (_N_GATES, 1, 1))
+        gate_curvature = np.tile(_PRIOR_CURVATURE * np.eye(_N_INPUTS), (_N_GATES, 1, 1))
         cell_curvature = np.full(n_cells, _PRIOR_CURVATURE)
-        for step in _steps(events, len(table)):
-            times = np.repeat(counts[step.events].astype(np.float64), 8)
-            seen, bits = table.take(step.slots, axis=0), step.bits.astype(np.float32)
-            zeros, ones = seen[..., 0] - (1 - bits), seen[..., 1] - bits
-            inputs, gates, mixture, cells = self._mix(zeros, ones)
+        for step in _steps(pieces.keys, len(table), learning=True):
+            times = np.repeat(pieces.counts[step.places // 2].astype(np.float64), 8)
+            (zeros, ones), bits = step.seen(table, long_counts), step.bits.astype(np.float32)
+            inputs, gates, mixture, cells = self._mix(zeros - (1 - bits), ones - bits)
 
             chance = _squash(mixture)
             error, spread = times * (bits - chance), times * (chance * (1 - chance))
-            for one, other in zip(*np.triu_indices(len(ORDERS))):
+            for one, other in zip(*np.triu_indices(_N_INPUTS)):
                 added = np.bincount(gates, spread * (inputs[one] * inputs[other]), _N_GATES)
                 gate_curvature[:, one, other] += added
                 gate_curvature[:, other, one] = gate_curvature[:, one, other]
@@ -135,24 +198,25 @@ class Mixer:
             slopes = np.bincount(cells, times * (bits - chance), n_cells)
             self.corrections += np.clip(slopes / cell_curvature, -_MAX_MOVE, _MAX_MOVE)
             cell_bits += np.bincount(cells, times, n_cells)
-        return np.r_[np.tile(gate_bits, len(ORDERS)), cell_bits]
-
-    def cost(self, table: np.ndarray, events: Texts) -> np.ndarray:
-        """The bits that it takes to code each event."""
-        total = np.zeros(len(events))
-        for step in _steps(events, len(table)):
-            seen = table.take(step.slots, axis=0)
-            _, _, mixture, cells = self._mix(seen[..., 0], seen[..., 1])
+        return np.r_[np.tile(gate_bits, _N_INPUTS), cell_bits]
+
+    def cost(self, table: np.ndarray, pieces: Pieces) -> np.ndarray:
+        """The bits that it takes to code each piece."""
+        long_counts, total = pieces.long_counts(), np.zeros(len(pieces.keys))
+        for step in _steps(pieces.keys, len(table)):
+            _, _, mixture, cells = self._mix(*step.seen(table, long_counts))
             against = (mixture + self.corrections[cells]) * (1 - 2 * step.bits.astype(np.float32))
             per_byte = np.log1p(np.exp(against)).reshape(-1, 8).sum(axis=1, dtype=np.float64)
-            np.add.at(total, step.events, per_byte)
+            np.add.at(total, step.places // 2, per_byte)
         return total / np.log(2)
 
     def _mix(self, zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each order's log odds, the gates, the mixed log odds, and their cells in the map."""
-        inputs = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT))
+        """The inputs, the gates, the mixed log odds, and their cells in the map."""
+        log_odds = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT))
+        inputs = np.vstack([log_odds, np.ones_like(log_odds[0])])
         evidence = np.log2(1 + 3 * (zeros[-1] + ones[-1])) / 2
-        confidence = np.minimum(evidence, _N_CONFIDENCES - 1).astype(np.int64)
+        is_split = (zeros[-1] > 0) & (ones[-1] > 0)
+        confidence = 2 * np.minimum(evidence, _N_CONFIDENCES // 2 - 1).astype(np.int64) + is_split
         gates = (8 * confidence.reshape(-1, 8) + np.arange(8)).ravel()
         mixture = (self.weights.take(gates, axis=1) * inputs).sum(axis=0)
         mixture = mixture.clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)

@@ -6,13 +6,16 @@ So a text is a chain of two kinds of *events*, joints and words, and its cost is
 The corpus is reduced to its different events and their counts, and the bitwise model works on
 those: a word costs the same to learn and to score whether it occurs once or a billion times.
 
-The table of events grows with the corpus and stays distributed. Only the model's hashed table,
-whose size is a parameter, and a few hundred weights pass through the application's own process.
+Blocks of text ask shards of events for their costs. The shards cut the events into pieces, and ask
+shards of long contexts in turn. Both tables grow with the corpus and stay distributed. A context
+has at most 65,536 different pieces, so even a beginning that most words share makes no large group.
+Only the table of short contexts, whose size is a parameter, and a few hundred weights pass through
+the application's own process.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +26,18 @@ from pyspark.sql import functions as F
 
 from formsift.llm.arrays import flat, list_offsets, lists
 from formsift.llm.blocks import Block, Blocks
-from formsift.llm.context_mixing import GIVEN, Mixer, count_bits
+from formsift.llm.context_mixing import GIVEN, Mixer, Pieces, count_bits, cut
 from formsift.llm.documents import doc_id, whole_text
 from formsift.llm.routing import Questions, Router
-from formsift.llm.runtime import Columns, map_groups, map_partitions, scratch
+from formsift.llm.runtime import (
+    Columns,
+    Store,
+    map_cogroups,
+    map_groups,
+    map_partitions,
+    scratch,
+    stacked,
+)
 from formsift.llm.texts import Texts
 from formsift.sources.storage import checkpoint
 
@@ -42,6 +53,10 @@ _SHARD = (
     "bucket int, events array<binary>, counts array<long>, n_tokens long, n_types long, "
     "blocks array<long>, asked array<array<int>>"
 )
+# The same for the pieces of some long contexts. Their blocks are the shards of events.
+_CONTEXT_SHARD = (
+    "bucket int, keys array<long>, counts array<long>, blocks array<long>, asked array<array<int>>"
+)
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
     "base_score double, score double, bits_per_byte double"
@@ -104,7 +119,7 @@ def score_documents(docs: DataFrame, is_training: Column, table_bits: int = 22)
 
     The model is frozen for scoring, so equal texts get equal scores. A null or empty text is just
     the end token. Each repeated row counts. Without training rows every bit has even odds. Other
-    columns are ignored. The model's table takes 8 * 2 ** `table_bits` bytes.
+    columns are ignored. The table of short contexts takes 8 * 2 ** `table_bits` bytes.
     """
     if not 8 <= table_bits <= 26:
         raise ValueError("The table needs between 8 and 26 bits")
@@ -114,20 +129,19 @@ def score_documents(docs: DataFrame, is_training: Column, table_bits: int = 22)
     with scratch(spark) as store:
         blocks = Blocks.stored(source, store, _BLOCK_BYTES)
         router = Router.of(blocks, _TEXT_PER_SHARD, "binary", np.add)
-        routed = router.routed(router.ask(blocks, lambda block: _questions(block, router)), store)
-        shards = store(map_groups(routed.questions, "bucket", _shard, _SHARD))
-        n_tokens, n_types = (n or 0 for n in shards.groupBy().sum("n_tokens", "n_types").first())
-
-        training = shards.select("events", "counts")
-        table = spark.sparkContext.broadcast(_counted(training, 1 << table_bits))
-        answers = routed.to_blocks(_priced(shards, table, _learned(training, table)))
+        with scratch(spark) as store_briefly:
+            asked = router.ask(blocks, lambda block: _questions(block, router))
+            routed = router.routed(asked, store_briefly)
+            shards = store_briefly(map_groups(routed.questions, "bucket", _shard, _SHARD))
+            totals = shards.groupBy().sum("n_tokens", "n_types").first()
+            n_tokens, n_types = (total or 0 for total in totals)
+            costs = _piece_costs(shards, router, 1 << table_bits, store_briefly)
+            answers = store(routed.to_blocks(_event_answers(shards, costs, router)))
 
         def scores(block: Block, received: pa.RecordBatch) -> Columns:
             return _scores(block, received, router, n_tokens, n_types)
 
-        result = checkpoint(blocks.map_answered(answers, scores, _SCORES))
-        table.unpersist()
-        return result
+        return checkpoint(blocks.map_answered(answers, scores, _SCORES))
 
 
 def _questions(block: Block, router: Router) -> Questions:
@@ -143,32 +157,87 @@ def _shard(asked: pa.RecordBatch) -> Columns:
     events, which = Texts.of(asked["keys"].flatten()).factorised()
     counts = np.bincount(which, flat(asked["weights"])).astype(np.int64)
     is_joint = (events.lengths > GIVEN) & (events.data[events.offsets[:-1] + GIVEN - 1] == 0x20)
-    by_block = lists(which, list_offsets(asked["keys"]))
     return (
         asked["bucket"][:1],
         lists(events.to_arrow(), [0, len(events)]),
         [counts],
         [counts[~is_joint].sum()],
         [np.count_nonzero(counts[~is_joint])],
-        lists(asked["block"], [0, len(asked)]),
-        lists(by_block, [0, len(asked)]),
+        *_askers(asked, which),
     )
 
 
-def _training_events(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Texts, np.ndarray]]:
-    for batch in batches:
-        for events, counts in zip(batch["events"], batch["counts"]):
-            counts = counts.values.to_numpy()
-            yield Texts.of(events.values.filter(counts > 0)), counts[counts > 0]
+def _context_shard(asked: pa.RecordBatch) -> Columns:
+    keys, which = np.unique(flat(asked["keys"]), return_inverse=True)
+    counts = np.bincount(which, flat(asked["weights"])).astype(np.int64)
+    return asked["bucket"][:1], [keys], [counts], *_askers(asked, which)
+
+
+def _askers(asked: pa.RecordBatch, which: np.ndarray) -> Columns:
+    """A shard's columns `blocks` and `asked`."""
+    by_block = lists(which, list_offsets(asked["keys"]))
+    return lists(asked["block"], [0, len(asked)]), lists(by_block, [0, len(asked)])
+
+
+def _replies(shard: pa.RecordBatch, *figures: np.ndarray) -> Columns:
+    """For each block that asked a shard, the figures of what it asked about."""
+    asked = shard["asked"].flatten()
+    which, offsets = flat(asked), list_offsets(asked)
+    bucket = pa.repeat(shard["bucket"][0], len(asked))
+    return shard["blocks"].flatten(), bucket, *[lists(each[which], offsets) for each in figures]
+
+
+def _each_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[at : at + 1] for batch in batches for at in range(len(batch)))
+
+
+def _piece_questions(
+    shard: pa.RecordBatch, router: Router
+) -> tuple[Questions, np.ndarray, np.ndarray]:
+    """The different pieces of a shard's events, and for each use of one its number and event."""
+    keys, contexts, holders = cut(Texts.of(shard["events"].flatten()))
+    coded = pa.array(keys).dictionary_encode()
+    addresses = router.buckets(contexts) << 32 | coded.indices.to_numpy()
+    addresses, which = np.unique(addresses, return_inverse=True)
+    counts = np.bincount(which, flat(shard["counts"])[holders]).astype(np.int64)
+    different = coded.dictionary.take(addresses & 0xFFFFFFFF)
+    return Questions(addresses >> 32, different, counts), which, holders
+
+
+def _piece_costs(shards: DataFrame, router: Router, n_slots: int, store: Store) -> DataFrame:
+    """Learn the model, and store for each shard of events the bits of the pieces that it has."""
+    router = replace(router, key_type="long")
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for shard in _each_shard(batches):
+            questions, _, _ = _piece_questions(shard, router)
+            yield stacked(router.rows(shard["bucket"][0].as_py(), questions))
+
+    with scratch(shards.sparkSession) as store_briefly:
+        asked = map_partitions(shards.select("bucket", "events", "counts"), ask, router.schema)
+        routed = router.routed(asked, store_briefly)
+        contexts = map_groups(routed.questions, "bucket", _context_shard, _CONTEXT_SHARD)
+        contexts = store_briefly(contexts)
+        training = contexts.select("keys", "counts")
+        table = shards.sparkSession.sparkContext.broadcast(_counted(training, n_slots))
+        costs = store(routed.to_blocks(_priced(contexts, table, _learned(training, table))))
+        table.unpersist()
+        return costs
+
+
+def _training_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Pieces]:
+    for shard in _each_shard(batches):
+        counts = flat(shard["counts"])
+        yield Pieces(flat(shard["keys"])[counts > 0], counts[counts > 0])
 
 
 def _counted(shards: DataFrame, n_slots: int) -> np.ndarray:
-    """The predictors' table. Tasks count into their own, and these are added up slice by slice."""
+    """The table of short contexts. Tasks count into their own, which are added up by slices."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         table = np.zeros((n_slots, 2), np.int64)
-        for events, counts in _training_events(batches):
-            count_bits(table, events, counts)
+        for pieces in _training_pieces(batches):
+            count_bits(table, pieces)
         for number, counts in enumerate(table.reshape(_N_TABLE_SLICES, -1)):
             if counts.any():
                 yield [number], [counts.tobytes()]
@@ -192,9 +261,9 @@ def _learned(shards: DataFrame, table: Broadcast) -> Mixer:
     """Each shard learns a mixer online. They are averaged by the bits that each parameter saw."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for events, counts in _training_events(batches):
+        for pieces in _training_pieces(batches):
             mixer = Mixer()
-            n_bits = mixer.learn(table.value, events, counts)
+            n_bits = mixer.learn(table.value, pieces)
             yield np.arange(len(n_bits)), mixer.parameters, n_bits
 
     averages = (
@@ -210,22 +279,26 @@ def _learned(shards: DataFrame, table: Broadcast) -> Mixer:
 
 
 def _priced(shards: DataFrame, table: Broadcast, mixer: Mixer) -> DataFrame:
+    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for shard in _each_shard(batches):
+            bits = mixer.cost(table.value, Pieces(flat(shard["keys"]), flat(shard["counts"])))
+            yield _replies(shard, bits.astype(np.float32))
+
+    return map_partitions(shards, price, "block long, bucket int, bits array<float>")
+
+
+def _event_answers(shards: DataFrame, piece_costs: DataFrame, router: Router) -> DataFrame:
     """For each block, the training count and the cost in bits of the events that it asked about."""
 
-    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for shard in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
-            bits = mixer.cost(table.value, Texts.of(shard["events"].flatten())).astype(np.float32)
-            asked = shard["asked"].flatten()
-            which, offsets = flat(asked), list_offsets(asked)
-            yield (
-                shard["blocks"].flatten(),
-                pa.repeat(shard["bucket"][0], len(asked)),
-                lists(flat(shard["counts"])[which], offsets),
-                lists(bits[which], offsets),
-            )
+    def answer(shard: pa.RecordBatch, received: pa.RecordBatch) -> Columns:
+        _, which, holders = _piece_questions(shard, router)
+        counts, costs = flat(shard["counts"]), flat(received.sort_by("bucket")["bits"])
+        bits = np.bincount(holders, costs[which], len(counts))
+        return _replies(shard, counts, bits.astype(np.float32))
 
+    senders = shards.withColumn("block", F.col("bucket").cast("long"))
     schema = "block long, bucket int, counts array<long>, bits array<float>"
-    return map_partitions(shards, price, schema)
+    return map_cogroups(senders, piece_costs, "block", answer, schema)
 
 
 def _scores(

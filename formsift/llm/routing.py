@@ -77,13 +77,17 @@ class Router:
         """The bucket of each 64-bit hash, from its upper half."""
         return ((hashes.view(np.uint64) >> 32) * np.uint64(self.n_buckets) >> 32).view(np.int64)
 
-    def rows(self, block: Block, questions: Questions) -> dict:
-        """A block's columns of `schema`."""
-        return _rows(block.number, questions, self.buckets_per_relay)
+    def rows(self, sender: int, questions: Questions) -> dict:
+        """The columns of `schema` for the block, or other sender, with this number."""
+        return _rows(sender, questions, self.buckets_per_relay)
 
     def ask(self, blocks: Blocks, questions_of: Callable[[Block], Questions]) -> DataFrame:
         """The questions of all blocks."""
-        return blocks.map(lambda block: stacked(self.rows(block, questions_of(block))), self.schema)
+
+        def asked(block: Block) -> Columns:
+            return stacked(self.rows(block.number, questions_of(block)))
+
+        return blocks.map(asked, self.schema)
 
     def routed(self, asked: DataFrame, store: Store) -> Routed:
         """The questions as they will reach their buckets."""

@@ -99,7 +99,7 @@ class _Matcher:
         earliest = least_by(places, _ranks(block.docs, texts.offsets, starts), len(asked))
         kept = (texts.offsets, block.docs, starts, part_lengths[parts], places)
         kept_back = {name: lists(own, [0, len(own)]) for name, own in zip(_KEPT_BACK, kept)}
-        questions = self.router.rows(block, Questions(buckets, asked.to_arrow(), earliest))
+        questions = self.router.rows(block.number, Questions(buckets, asked.to_arrow(), earliest))
         return stacked(questions, {"block": [block.number], **kept_back})
 
     def verdicts(self, asked: pa.RecordBatch) -> Columns:

@@ -1,8 +1,10 @@
 """The unigram base is exact, and the mixing model is a distribution that learns."""
 
+import itertools
 import math
 import random
 import re
+import string
 import zlib
 from collections import Counter
 
@@ -12,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from formsift.llm import jobs, routing
-from formsift.llm.context_mixing import Mixer, count_bits
+from formsift.llm.context_mixing import Mixer, Pieces, count_bits, cut
 from formsift.llm.documents import fold
 from formsift.llm.lm_scoring import score_documents
 from formsift.llm.texts import Texts
@@ -39,22 +41,54 @@ def _assert_exact_base(rows, documents) -> None:
         assert -math.inf < row.score < 0
 
 
-def _events(some: list[str]) -> tuple[Texts, np.ndarray]:
-    counts = Counter(f"  {word} " for word in some)
-    return Texts.of(pa.array(list(counts))), np.array(list(counts.values()))
+def _keys(events: list) -> np.ndarray:
+    return cut(Texts.of(pa.array(events))).keys
 
 
 def test_learning_lowers_the_cost_and_keeps_a_distribution():
     rng = random.Random(0)
-    training, (unseen, times) = _events(words(rng, 30_000)), _events(words(rng, 3000))
+    seen, unseen = (_keys([f"  {word} " for word in words(rng, n)]) for n in (30_000, 3000))
+    training = Pieces(*np.unique(seen, return_counts=True))
     table = np.zeros((1 << 20, 2), np.int64)
-    count_bits(table, *training)
+    count_bits(table, training)
     table, mixer = table.astype(np.float32), Mixer()
-    before = mixer.cost(table, unseen) @ times
-    mixer.learn(table, *training)
-    assert mixer.cost(table, unseen) @ times < 0.97 * before
-    every_next_byte = Texts.of(pa.array([b"  ta" + bytes([byte]) for byte in range(256)]))
-    assert (2 ** -mixer.cost(table, every_next_byte)).sum() == pytest.approx(1, abs=1e-4)
+
+    def costs(asked: np.ndarray) -> np.ndarray:
+        keys, which = np.unique(np.r_[seen, asked], return_inverse=True)
+        counts = np.bincount(which[: len(seen)], minlength=len(keys))
+        return mixer.cost(table, Pieces(keys, counts))[which[len(seen) :]]
+
+    before = costs(unseen).sum()
+    mixer.learn(table, training)
+    assert costs(unseen).sum() < 0.97 * before
+    pairs = [bytes(pair) for pair in itertools.product(range(256), repeat=2) if pair[0] != 0x20]
+    every_next_piece = _keys([b"  ta" + piece for piece in [b" ", *pairs]])
+    assert (2 ** -costs(every_next_piece)).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_long_contexts_are_counted_as_by_a_table_of_all_bit_prefixes():
+    events = [f"  {word} ".encode() for word in words(random.Random(1), 500) if len(word) < 12]
+    as_bits = ["".join(f"{byte:08b}" for byte in event) for event in events]
+    prefixes = Counter(bits[:end] for bits in as_bits for end in range(len(bits) + 1))
+    keys, _, holders = cut(Texts.of(pa.array(events)))
+    different, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    counted = Pieces(different, counts).long_counts().transpose(0, 2, 1).reshape(-1, 16, 2)
+    for number, bits in enumerate(as_bits):
+        expected = [[prefixes[bits[:at] + bit] for bit in "01"] for at in range(32, len(bits))]
+        own = counted[which[holders == number]].reshape(-1, 2)
+        assert own[: len(expected)].tolist() == expected
+
+
+def test_a_vocabulary_far_beyond_the_table_is_remembered(spark):
+    rng = random.Random(2)
+    # The addresses are made up for the test.
+    links = ["http://" + "".join(rng.choices(string.ascii_lowercase, k=8)) for _ in range(4000)]
+    training = [(n, " ".join(rng.choices(links[:2000], k=20_000))) for n in range(5)]
+    docs = frame(spark, [*training, (100, " ".join(links[:2000])), (101, " ".join(links[2000:]))])
+    scored = score_documents(docs, F.col("doc_id") < 100, table_bits=8)
+    known, unknown = (row.bits_per_byte * 16 for row in sorted(scored.where("held_out").collect()))
+    assert known < math.log2(2000) + 3
+    assert unknown > 8 * math.log2(26)
 
 
 @pytest.mark.parametrize("fan_out", [4096, 3])
