@@ -26,6 +26,12 @@ _LEAST_HOT_SHARE = 2e-5
 _MAX_SALTS = 1024
 _SALT = "_salt"
 
+# A screen is a Bloom filter with a row for each 64-bit word. With eight keys to a word it lets
+# about 4% of the other keys pass, and with 24 a third, beyond which it isn't worth a second scan.
+_SCREEN_ROW_BYTES = 32
+_KEYS_PER_WORD = 8
+_MOST_KEYS_PER_WORD = 24
+
 
 @dataclass(frozen=True)
 class Measured:
@@ -39,12 +45,11 @@ class Measured:
     @property
     def is_small(self) -> bool:
         """Whether the table is below the session's limit for small tables."""
-        settings = self.table.sparkSession.conf
-        return self.n_bytes < int(settings.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
+        return self.n_bytes < _small_table_bytes(self.table)
 
     def by(self, *keys: str, hot: Sequence[int] | None = None) -> "Lookup":
         """The table as a lookup. It must have one row per value of the keys."""
-        return Lookup(self.table, keys, self.is_small, hot)
+        return Lookup(self.table, keys, self.is_small, hot, self.n_rows)
 
     def hot_keys(self, keys: Sequence[str], demand: str, total: int) -> tuple[int, ...]:
         """The `hot` keys of a lookup, if a column tells how many of `total` rows will ask for each.
@@ -61,13 +66,15 @@ class Measured:
 class Lookup:
     """A table with one row per key, and whether it was found small enough to broadcast.
 
-    `hot` has the hashes of the keys that many rows will ask for, if those are known.
+    `hot` has the hashes of the keys that many rows will ask for, and `n_keys` is the number of all
+    keys, if those are known.
     """
 
     table: DataFrame
     keys: tuple[str, ...]
     is_small: bool
     hot: Sequence[int] | None = None
+    n_keys: int | None = None
 
 
 def size_agg(df: DataFrame, counted: Column | None = None) -> Column:
@@ -113,7 +120,51 @@ def matching(rows: DataFrame, lookup: Lookup) -> DataFrame:
 
 
 def divide(rows: DataFrame, lookup: Lookup) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key is in the lookup, and the others."""
+    """The rows whose key is in the lookup, and the others.
+
+    Where the lookup is too large to broadcast but a Bloom filter of its keys isn't, only the rows
+    that pass the filter are shuffled. The result is exact in any case.
+    """
+    n_words = _screen_words(lookup)
+    if not n_words:
+        return _divide_by_join(rows, lookup)
+    if lookup.hot is None:
+        lookup = replace(lookup, hot=_sketched_hot_keys(rows, [lookup.keys])[lookup.keys])
+    suspects, cleared = _screened(rows, lookup, n_words)
+    found, others = _divide_by_join(suspects, lookup)
+    return found, others.union(cleared)
+
+
+def _small_table_bytes(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
+
+
+def _screen_words(lookup: Lookup) -> int:
+    """The size of a useful screen that is still a small table; 0 if there is none."""
+    if lookup.is_small or not lookup.n_keys:
+        return 0
+    room = _small_table_bytes(lookup.table) // _SCREEN_ROW_BYTES
+    if lookup.n_keys > room * _MOST_KEYS_PER_WORD:
+        return 0
+    return min(room, -(-lookup.n_keys // _KEYS_PER_WORD))
+
+
+def _screened(rows: DataFrame, lookup: Lookup, n_words: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in the lookup, and those whose key can't be."""
+    hashed = _hash(lookup.keys)
+    word = F.expr(f"({hashed} >>> 18) % {n_words}")
+    bits = " | ".join(f"shiftleft(1L, int(({hashed} >>> {at}) & 63))" for at in (0, 6, 12))
+    screen = lookup.table.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    marked = rows.withColumn("_word", word).join(F.broadcast(screen), "_word", "left")
+    # A hot key that passed by chance would bring much of the table along, so these are looked up.
+    listed = lookup.table.where(_hash_in(lookup.keys, lookup.hot)).selectExpr(hashed).collect()
+    absent = sorted(set(lookup.hot) - {row[0] for row in listed})
+    passes = F.expr(f"(({bits}) & ~coalesce(_bits, 0L)) = 0") & ~_hash_in(lookup.keys, absent)
+    columns = list(map(quoted, rows.columns))
+    return marked.where(passes).selectExpr(*columns), marked.where(~passes).selectExpr(*columns)
+
+
+def _divide_by_join(rows: DataFrame, lookup: Lookup) -> tuple[DataFrame, DataFrame]:
     keys = lookup.table.select(*map(named, lookup.keys), F.lit(True).alias("_is_key"))
     # The two filters stay above the join, so that both parts read the same broadcast or shuffle.
     marked = attach(rows, replace(lookup, table=keys)).select(
@@ -130,8 +181,7 @@ def _join(rows: DataFrame, lookups: Sequence[Lookup], how: str) -> DataFrame:
         if lookup.is_small:
             joined = joined.join(F.broadcast(lookup.table), list(lookup.keys), how)
         else:
-            hot = ", ".join(f"{value}L" for value in sketched.get(lookup.keys, lookup.hot))
-            is_hot = F.expr(f"{_hash(lookup.keys)} IN ({hot})" if hot else "false")
+            is_hot = _hash_in(lookup.keys, sketched.get(lookup.keys, lookup.hot))
             joined = _salted_join(joined, lookup, is_hot, how)
     # A join moves its keys to the front.
     return joined.selectExpr(*map(quoted, dict.fromkeys(rows.columns + joined.columns)))
@@ -141,6 +191,11 @@ def _hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quoted, keys))})"
 
 
+def _hash_in(keys: Sequence[str], hashes: Sequence[int]) -> Column:
+    listed = ", ".join(f"{value}L" for value in hashes)
+    return F.expr(f"{_hash(keys)} IN ({listed})" if listed else "false")
+
+
 def _n_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

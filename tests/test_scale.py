@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from formsift.cli import JOBS
 from formsift.functions.items import ItemLayout
-from formsift.operators import duplicates, itemsets, missingness, profiling, sketches
-from formsift.operators.lookups import attach, divide, matching, measure
+from formsift.operators import duplicates, itemsets, lookups, missingness, profiling, sketches
+from formsift.operators.lookups import SMALL_TABLE_SETTING, attach, divide, matching, measure
 from formsift.operators.peers import Election, fill_from_peers
 from formsift.operators.ranking import running_totals, with_previous
 from formsift.plans import cleaning
@@ -73,6 +73,33 @@ def test_both_parts_of_a_division_read_one_shuffle(spark_at_scale, capsys):
     assert final_plan.count("Range") == 1
 
 
+def test_a_screen_keeps_most_rows_out_of_a_division_by_shuffle(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set(SMALL_TABLE_SETTING, "4000")
+    rows = skewed(session)
+    lookup = measure(session.range(1, 24_000, 50).selectExpr("id AS key")).by("key")
+    assert not lookup.is_small
+    n_shuffled, salted_join = [], lookups._salted_join
+
+    def counting_join(some, *others):
+        n_shuffled.append(some.count())
+        return salted_join(some, *others)
+
+    monkeypatch.setattr(lookups, "_salted_join", counting_join)
+    for part, how in zip(divide(rows, lookup), ["left_semi", "left_anti"]):
+        assert rows_of(part) == rows_of(rows.join(lookup.table, "key", how).select(rows.columns))
+    assert 160 <= sum(n_shuffled) < 1000
+
+
+@pytest.mark.parametrize("name", ["split_multi_value_answers", "merge_feed_into_survey"])
+def test_a_screen_changes_no_result_of_a_job(spark, sample_dir, monkeypatch, name):
+    session = spark.newSession()
+    session.conf.set(SMALL_TABLE_SETTING, "0")
+    expected = JOBS[name](spark, sample_dir)
+    monkeypatch.setattr(lookups, "_screen_words", lambda lookup: 64)
+    assert Counter(JOBS[name](session, sample_dir).collect()) == Counter(expected.collect())
+
+
 def test_a_huge_group_is_ranked_by_several_tasks(spark_at_scale):
     rows = skewed(spark_at_scale)
     ranked = running_totals(measure(rows), ["key"], [F.desc("id")], F.lit(1))
