@@ -20,6 +20,8 @@ from formsift.llm.toxicity import ToxicityModel
 from formsift.sources.tables import read_table
 
 TOXIC_FROM = 0.3
+# A passage of fifty words that begins and ends in mid-sentence usually has this many in between.
+PASSAGE_WORDS = 20
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +84,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without the lines that came earlier, and the spans (start:end) that they had."""
-    docs = remove_repeated_units(read_documents(spark, data_dir))
+    """Each text without lines and runs of sentences that came earlier, and their start:end."""
+    docs = remove_repeated_units(read_documents(spark, data_dir), passage_words=PASSAGE_WORDS)
     removed = _joined("removed", "start", "end").alias("removed")
     n_chars = F.expr("aggregate(removed, 0L, (n, span) -> n + span.end - span.start)")
     return docs.select(

@@ -3,9 +3,13 @@
 Only digests are grouped, and each group is reduced to its earliest occurrence before the shuffle.
 A document then learns which of its units won; all others are repeats. So nothing is ever joined on
 a digest, and a line that is in every document costs one row per task.
+
+Where a line is a whole paragraph, a passage may be pasted into the middle of it. The sentences of
+long units can therefore be hashed in the same way, as units of a second kind.
 """
 
 import hashlib
+import itertools
 import re
 import unicodedata
 from collections.abc import Iterator
@@ -16,74 +20,120 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formsift.llm.documents import KEY, key_columns, unkeyed, whole_text, with_findings
-from formsift.llm.runtime import Columns, batch_function, map_batches
+from formsift.llm.runtime import Columns, batch_function, map_batches, scratch
 from formsift.sources.storage import checkpoint
 
 LINES = r"\n"
 PARAGRAPHS = r"\n(?:[^\S\n]*\n)+"
 
+_SENTENCE_END = re.compile(r"[.!?。！？](?:\s+|(?<![.!?]))")
+# Shorter sentences repeat by chance, so they may lie in a passage but don't make one.
+_TELLING_WORDS = 4
 _RESULT = "text string, n_units long, n_removed long, removed array<struct<start: long, end: long>>"
 
 
+def _spans(text: str, separator: re.Pattern, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """The parts of a span, each with the separator after it."""
+    cuts = [start, *(found.end() for found in separator.finditer(text, start, end))]
+    return itertools.pairwise(cuts if cuts[-1] == end else [*cuts, end])
+
+
+def _normal(unit: str) -> str:
+    return " ".join(unicodedata.normalize("NFKC", unit).casefold().split())
+
+
 @dataclass(frozen=True)
 class _Units:
+    """The *place* of a unit is twice its start, and that of a sentence is one more."""
+
     separator: re.Pattern
     min_chars: int
+    passage_words: int | None
 
     def of(self, text: str) -> Iterator[tuple[int, int, str]]:
         """The span of each unit with the separator after it, and its normal form."""
-        start = 0
-        for end in [*(found.end() for found in self.separator.finditer(text)), len(text)]:
-            normal = " ".join(unicodedata.normalize("NFKC", text[start:end]).casefold().split())
+        for start, end in _spans(text, self.separator, 0, len(text)):
+            normal = _normal(text[start:end])
             if normal and len(normal) >= self.min_chars:
                 yield start, end, normal
-            start = end
+
+    def _sentences(self, text: str, start: int, end: int, normal: str) -> Iterator[tuple[int, int]]:
+        """The sentences of a unit that is long enough to hold a passage."""
+        if self.passage_words and normal.count(" ") + 1 >= self.passage_words:
+            yield from _spans(text, _SENTENCE_END, start, end)
+
+    def _occurrences(self, text: str) -> Iterator[tuple[int, str]]:
+        """Places and contents. A leading space keeps a sentence apart from an equal unit."""
+        for start, end, normal in self.of(text):
+            yield 2 * start, normal
+            for first, limit in self._sentences(text, start, end, normal):
+                yield 2 * first + 1, " " + _normal(text[first:limit])
 
     def digests(self, batch: pa.RecordBatch) -> Columns:
-        rows, starts, digests = [], [], []
+        rows, places, digests = [], [], []
         for row, text in enumerate(batch["text"].to_pylist()):
-            for start, _, normal in self.of(text):
+            for place, content in self._occurrences(text):
                 rows.append(row)
-                starts.append(start)
-                digests.append(hashlib.blake2b(normal.encode(), digest_size=16).digest())
-        return *batch.select(KEY).take(pa.array(rows, pa.int64())).columns, starts, digests
+                places.append(place)
+                digests.append(hashlib.blake2b(content.encode(), digest_size=16).digest())
+        return *batch.select(KEY).take(pa.array(rows, pa.int64())).columns, places, digests
 
     def keep(self, texts: pa.Array, winners: pa.ListArray) -> Columns:
         return list(zip(*map(self._keep_in_one, texts.to_pylist(), winners.to_pylist())))
 
     def _keep_in_one(self, text: str | None, winners: list[int] | None) -> tuple:
         units, kept = list(self.of(text or "")), set(winners or ())
-        removed = [(start, end) for start, end, _ in units if start not in kept]
+        removed = [span for unit in units for span in self._repeats(text, unit, kept)]
         if removed:
             starts, ends = zip(*removed)
             text = "".join(text[start:end] for start, end in zip((0, *ends), (*starts, None)))
         return text, len(units), len(removed), removed
 
-
-def remove_repeated_units(docs: DataFrame, separator: str = LINES, min_chars: int = 1) -> DataFrame:
+    def _repeats(self, text: str, unit: tuple, kept: set[int]) -> Iterator[tuple[int, int]]:
+        """The unit if it is a repeat, or else its long runs of repeated sentences."""
+        if 2 * unit[0] not in kept:
+            yield unit[:2]
+            return
+        sentences = self._sentences(text, *unit)
+        for is_new, run in itertools.groupby(sentences, lambda span: 2 * span[0] + 1 in kept):
+            if not is_new:
+                spans = list(run)
+                lengths = (len(text[start:end].split()) for start, end in spans)
+                if sum(n for n in lengths if n >= _TELLING_WORDS) >= self.passage_words:
+                    yield spans[0][0], spans[-1][1]
+
+
+def remove_repeated_units(
+    docs: DataFrame, separator: str = LINES, min_chars: int = 1, passage_words: int | None = None
+) -> DataFrame:
     """Keep each line or paragraph only where it comes first, by id and then by offset.
 
     Units are compared after NFKC normalisation, case folding and collapsing white space. Those that
     are then blank or shorter than `min_chars` always stay, and aren't counted.
 
+    With `passage_words`, the sentences of all units with so many words are compared too. A unit
+    that stays then loses each run of sentences that came earlier, if the run has so many words in
+    sentences of four words or more. Such a run counts once in n_removed.
+
     Returns the documents with the remaining `text`, n_units, n_removed and `removed`: the spans in
     the original text, in code points, each with the separator that followed the unit. Null and
     empty texts stay as they are. A null id ranks last. Different texts with one id are ranked by
     their hash, and repeated rows are treated alike, so they don't remove each other's units.
     """
-    units = _Units(re.compile(separator), min_chars)
+    units = _Units(re.compile(separator), min_chars, passage_words)
     occurrences = map_batches(
         docs.select(*key_columns(), whole_text()),
         units.digests,
-        "rank long, text_hash long, start long, digest binary",
+        "rank long, text_hash long, place long, digest binary",
     )
     winners = (
         occurrences.groupBy("digest")
-        .agg(F.min(F.struct(*KEY, "start")).alias("earliest"))
+        .agg(F.min(F.struct(*KEY, "place")).alias("earliest"))
         .select("earliest.*")
         .groupBy(KEY)
-        .agg(F.collect_list("start").alias("winners"))
+        .agg(F.collect_list("place").alias("winners"))
     )
     keep = batch_function(docs.sparkSession, units.keep, _RESULT)
-    rows = with_findings(docs, checkpoint(winners))
+    with scratch(docs.sparkSession) as store:
+        rows = with_findings(docs, checkpoint(store(winners)))
     return unkeyed(rows, keep(F.col("document.text").cast("string"), "winners"))

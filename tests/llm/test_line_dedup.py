@@ -1,10 +1,12 @@
 """Repeated lines and paragraphs go, and their offsets stay known."""
 
+import random
+import re
 from collections import Counter
 
 from formsift.llm.__main__ import main
 from formsift.llm.line_dedup import PARAGRAPHS, remove_repeated_units
-from tests.llm.corpus import bag, frame, keeps_other_columns, sample_documents
+from tests.llm.corpus import bag, frame, keeps_other_columns, odd_documents, sample_documents, words
 
 
 def _outcome(rows) -> Counter:
@@ -40,7 +42,35 @@ def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_units(frame(spark, [])).collect() == []
 
 
-def test_the_command_line_job_matches_a_pass_over_the_sample(spark, sample_dir, tmp_path):
+def test_a_passage_within_a_line_goes_and_a_short_repeat_stays(spark):
+    rng = random.Random(0)
+    passage = "".join(" ".join(words(rng, 9)) + rng.choice([". ", "?  ", "。"]) for _ in range(6))
+    first = f"Thank you. An opening. {passage}An ending."
+    documents = [(1, first), (2, f"Née. {passage.lower()}Own words. Thank you. More."), (3, None)]
+    documents += [(4, "Thank you."), (5, f"new\n{first}"), (1, first), (None, f"Last. {passage}")]
+    rows = remove_repeated_units(frame(spark, documents), passage_words=20).collect()
+    assert _outcome(rows) == Counter(
+        [(1, first), (1, first), (2, "Née. Own words. Thank you. More.", (5, 5 + len(passage)))]
+        + [(3, None), (4, "Thank you."), (5, "new\n", (4, 4 + len(first)))]
+        + [(None, "Last. ", (6, 6 + len(passage)))]
+    )
+    assert keeps_other_columns(rows)
+
+
+def test_exclamations_in_a_new_order_are_no_passage(spark):
+    shouts = [f"{word}!! " for word in words(random.Random(1), 40)]
+    documents = [(1, "".join(shouts)), (2, "".join(reversed(shouts)))]
+    rows = remove_repeated_units(frame(spark, documents), passage_words=20).collect()
+    assert _outcome(rows) == Counter(documents)
+
+
+def test_texts_without_sentence_ends_lose_only_whole_lines(spark):
+    docs, columns = frame(spark, odd_documents()), ("doc_id", "text", "n_units", "n_removed")
+    with_passages = remove_repeated_units(docs, passage_words=20)
+    assert bag(with_passages, *columns) == bag(remove_repeated_units(docs), *columns)
+
+
+def test_lines_match_a_pass_over_the_sample(spark, sample_dir):
     seen, expected = set(), Counter()
     for doc_id, text in sorted(sample_documents(sample_dir)):
         kept = []
@@ -50,5 +80,30 @@ def test_the_command_line_job_matches_a_pass_over_the_sample(spark, sample_dir,
                 kept.append(line)
             seen.add(normal)
         expected[doc_id, "".join(kept)] += 1
+    result = remove_repeated_units(frame(spark, sample_documents(sample_dir)))
+    assert bag(result, "doc_id", "text") == expected
+
+
+def test_the_command_line_job_matches_a_pass_over_the_sample(spark, sample_dir, tmp_path):
+    lines, sentences, expected = set(), set(), Counter()
+
+    def is_new(unit: str, seen: set) -> bool:
+        normal, n_before = tuple(unit.casefold().split()), len(seen)
+        seen.add(normal)
+        return not normal or len(seen) > n_before
+
+    for doc_id, text in sorted(sample_documents(sample_dir)):
+        kept, run = "", []
+        for line in (line for line in text.splitlines(keepends=True) if is_new(line, lines)):
+            if len(line.split()) < 20:
+                kept += line
+                continue
+            for sentence in [*re.findall(r"(?s).*?[.!?]\s+|.+", line), ""]:
+                if is_new(sentence, sentences):
+                    n_words = sum(n for old in run if (n := len(old.split())) >= 4)
+                    kept, run = kept + "".join(run) * (n_words < 20) + sentence, []
+                else:
+                    run.append(sentence)
+        expected[doc_id, kept] += 1
     main(["repeated_lines", sample_dir, f"{tmp_path}/out"])
     assert bag(spark.read.parquet(f"{tmp_path}/out"), "doc_id", "text") == expected
