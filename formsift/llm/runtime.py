@@ -113,13 +113,34 @@ def _batch_maker(schema: str) -> Callable[[Columns], pa.RecordBatch]:
     return make
 
 
+def _release_memory() -> None:
+    """Return freed memory to the system. Workers outlive their tasks, and idle ones add up."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _releasing(make: Callable[[Columns], pa.RecordBatch]) -> Callable[[Columns], pa.RecordBatch]:
+    """For work that isn't told which of its calls is a task's last."""
+
+    def release_and_make(columns: Columns) -> pa.RecordBatch:
+        _release_memory()
+        return make(columns)
+
+    return release_and_make
+
+
 def map_partitions(
     df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """The rows that `work` yields from the non-empty batches of each partition."""
     prepare(df.sparkSession)
     make = _batch_maker(schema)
-    return df.mapInArrow(lambda batches: map(make, work(filter(len, batches))), schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(make, work(filter(len, batches)))
+        _release_memory()
+
+    return df.mapInArrow(apply, schema)
 
 
 def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
@@ -132,7 +153,7 @@ def map_groups(
 ) -> DataFrame:
     """The rows that `work` makes of each group. Meant for groups of some megabytes."""
     prepare(df.sparkSession)
-    make = _batch_maker(schema)
+    make = _releasing(_batch_maker(schema))
     return df.groupBy(key).applyInArrow(lambda rows: pa.table(make(work(_whole(rows)))), schema)
 
 
@@ -145,7 +166,7 @@ def map_cogroups(
 ) -> DataFrame:
     """The rows that `work` makes of each key's rows in two tables."""
     prepare(left.sparkSession)
-    make = _batch_maker(schema)
+    make = _releasing(_batch_maker(schema))
     groups = left.groupBy(key).cogroup(right.groupBy(key))
     return groups.applyInArrow(lambda a, b: pa.table(make(work(_whole(a), _whole(b)))), schema)
 
@@ -179,7 +200,7 @@ def batch_function(
 ) -> Callable[..., Column]:
     """A column function that gives a struct per row; `work` takes and returns whole columns."""
     prepare(spark)
-    make = _batch_maker(schema)
+    make = _releasing(_batch_maker(schema))
 
     def apply(*columns: pa.Array) -> pa.Array:
         return make(work(*columns)).to_struct_array()
