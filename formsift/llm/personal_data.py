@@ -10,8 +10,6 @@ with probabilities over all documents. At 1 the term names the entity for certai
 thresholds are generalised or removed wherever they stand, also where the entity itself doesn't.
 """
 
-import bisect
-import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,7 +29,7 @@ from formsift.sources.storage import checkpoint
 GENERALISED, REMOVED = "generalised", "removed"
 
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
-# Terms are screened by a bit set of this fixed size, so that few but the wanted reach a shuffle.
+# Terms and texts are screened by bit sets of this size, so that few but the wanted reach a shuffle.
 _SCREEN_BITS = 1 << 26
 
 
@@ -39,13 +37,12 @@ _SCREEN_BITS = 1 << 26
 class DisclosurePolicy:
     """When a term counts as revealing.
 
-    A term occurs *with* an entity if it is among the `window` terms on either side of it. That
-    must be so in `min_support` different texts, or every rare word would seem to tell all.
+    A term occurs *with* an entity if a document holds both, however far apart. It must do so
+    outside identifiers in `min_support` different texts, or every rare word would seem to tell all.
     """
 
     generalise_from: float = 0.95
     remove_from: float = 1.0
-    window: int = 10
     min_support: int = 3
 
 
@@ -90,45 +87,91 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
 
 
 def _revealing_terms(docs: DataFrame, policy: DisclosurePolicy, store: Store) -> DataFrame:
-    source = docs.select(*key_columns(), whole_text())
-    mentions = map_batches(
-        source.drop("rank"),
-        lambda batch: _mentions(batch, policy.window),
-        "text_hash long, entity string, term string, bit long",
+    source = docs.select(*key_columns(), whole_text()).drop("rank")
+    n_docs, threshold = docs.count(), min(policy.generalise_from, policy.remove_from)
+    information = F.log(n_docs / F.col("n_entity"))
+    # Since n_both <= n_entity, a term in more documents than this stays below the threshold.
+    reach = F.ceil(F.col("n_entity") * F.exp((1 - threshold) * information))
+    mentions = store(
+        _supported_mentions(source, policy.min_support, store)
+        .where(F.col("n_entity") < n_docs)
+        .withColumn("reach", reach)
     )
-    together = store(
-        mentions.groupBy("entity", "term", "bit")
-        .agg(F.count("*").alias("n_both"), F.count_distinct("text_hash").alias("support"))
-        .where(F.col("support") >= policy.min_support)
+    widest_reach = mentions.agg(F.max("reach")).first()[0] or 0
+    is_possible = F.col("n_term").between(policy.min_support, widest_reach)
+    frequencies = store(_frequencies(source).where(is_possible))
+    screen = _screen(frequencies)
+    contents = map_batches(
+        _holders(source, mentions),
+        lambda batch: _contents(batch, screen),
+        "text_hash long, term string, is_free boolean",
     )
-    entities = together.where("term IS NULL").selectExpr("entity", "n_both AS n_entity")
-    screen = _screen(together.where("term IS NOT NULL"))
 
-    def count(batch: pa.RecordBatch) -> Columns:
-        terms = Texts.of(batch["text"]).terms()
-        wanted = _passing(screen, terms)
-        pairs = distinct(terms.holders[wanted] << 32 | terms.codes[wanted])
-        codes, n_docs = np.unique(pairs & 0xFFFFFFFF, return_counts=True)
-        return terms.vocabulary.take(codes), n_docs
-
-    frequencies = store(
-        map_batches(source.select("text"), count, "term string, n_docs long")
-        .groupBy("term")
-        .agg(F.sum("n_docs").alias("n_term"))
-    )
-    information = F.log(docs.count() / F.col("n_entity"))
     disclosure = 1 + F.try_divide(F.log(F.col("n_both") / F.col("n_term")), information)
     kind = F.when(F.col("disclosure") >= policy.remove_from, REMOVED).otherwise(GENERALISED)
     return (
-        together.join(entities, "entity")
-        .join(frequencies, "term")
-        .where(disclosure >= min(policy.generalise_from, policy.remove_from))
+        contents.join(frequencies, "term")
+        .join(mentions, "text_hash")
+        .where("n_term <= reach")
+        .groupBy("entity", "n_entity", "term", "bit", "n_term")
+        .agg(F.sum("n_rows").alias("n_both"), F.count_if("is_free").alias("support"))
+        .where((F.col("support") >= policy.min_support) & (disclosure >= threshold))
         .groupBy("term", "bit")
         .agg(F.max(disclosure).alias("disclosure"))
         .withColumn("kind", kind)
     )
 
 
+def _supported_mentions(source: DataFrame, min_support: int, store: Store) -> DataFrame:
+    """Each entity with enough support and its n_entity, with each of its texts and their n_rows.
+
+    Entities in the very same texts are revealed by the same terms, so one stands for them all.
+    That keeps a list of addresses from being paired with its terms once for each address.
+    """
+    found = map_batches(source, _mentions, "text_hash long, entity string")
+    mentions = store(found.groupBy("text_hash", "entity").agg(F.count("*").alias("n_rows")))
+    entities = store(
+        mentions.groupBy("entity")
+        .agg(
+            F.sum("n_rows").alias("n_entity"),
+            F.count("*").alias("support"),
+            F.bit_xor("text_hash").alias("texts_hash"),
+        )
+        .where(F.col("support") >= min_support)
+        .groupBy("n_entity", "support", "texts_hash")
+        .agg(F.min("entity").alias("entity"))
+        .select("entity", "n_entity")
+    )
+    return mentions.join(entities, "entity")
+
+
+def _holders(source: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Each text of these mentions once, and a few others."""
+    screen = _screen(mentions.select(F.pmod("text_hash", F.lit(_SCREEN_BITS)).alias("bit")))
+
+    def choose(batch: pa.RecordBatch) -> Columns:
+        return batch.filter(_has(screen, batch["text_hash"].to_numpy() % _SCREEN_BITS)).columns
+
+    return map_batches(source, choose, "text_hash long, text string").dropDuplicates(["text_hash"])
+
+
+def _frequencies(source: DataFrame) -> DataFrame:
+    """Each term with its bit and the n_term rows that hold it."""
+
+    def count(batch: pa.RecordBatch) -> Columns:
+        terms = Texts.of(batch["text"]).terms()
+        pairs = distinct(terms.holders << 32 | terms.codes)
+        codes, n_docs = np.unique(pairs & 0xFFFFFFFF, return_counts=True)
+        spelled = terms.vocabulary.take(codes)
+        return spelled, _bits(spelled), n_docs
+
+    return (
+        map_batches(source.select("text"), count, "term string, bit long, n_docs long")
+        .groupBy("term", "bit")
+        .agg(F.sum("n_docs").alias("n_term"))
+    )
+
+
 def _spans(docs: DataFrame, policy: DisclosurePolicy, store: Store) -> DataFrame:
     revealing = store(_revealing_terms(docs, policy, store))
     screen = _screen(revealing)
@@ -158,25 +201,29 @@ def _identified(column: pa.Array, texts: Texts) -> Iterator[tuple[int, str, list
             yield row, text, spans
 
 
-def _mentions(batch: pa.RecordBatch, window: int) -> Columns:
-    """Once per document: each entity with a null term, and with each term near it."""
+def _mentions(batch: pa.RecordBatch) -> Columns:
+    """Each entity of each document, once."""
+    mentions = {
+        (row, entity(text, span))
+        for row, text, spans in _identified(batch["text"], Texts.of(batch["text"]))
+        for span in spans
+    }
+    rows, names = zip(*mentions) if mentions else ((), ())
+    return batch["text_hash"].take(pa.array(rows, pa.int64())), names
+
+
+def _contents(batch: pa.RecordBatch, screen: Broadcast) -> Columns:
+    """Once per text: each term that passes the screen, and whether it is outside identifiers."""
     texts = Texts.of(batch["text"])
-    found = list(_identified(batch["text"], texts))
-    texts = texts.take(np.array([row for row, _, _ in found], np.int64))
     terms = texts.terms()
-    starts, ends = _in_code_points(texts, terms, slice(None))
-    borders = np.searchsorted(terms.holders, np.arange(len(found) + 1))
-    mentions = set()
-    for (row, text, spans), (first, last) in zip(found, itertools.pairwise(borders)):
-        free = first + np.flatnonzero(~_overlapping(starts[first:last], ends[first:last], spans))
-        places, codes = starts[free].tolist(), terms.codes[free].tolist()
-        for span in spans:
-            at, name = bisect.bisect_left(places, span.start), entity(text, span)
-            near = [None, *codes[max(at - window, 0) : at + window]]
-            mentions.update((row, name, code) for code in near)
-    rows, names, codes = zip(*mentions) if mentions else ((), (), ())
-    near = terms.vocabulary.take(pa.array(codes, pa.int32()))
-    return batch["text_hash"].take(pa.array(rows, pa.int64())), names, near, _bits(near)
+    wanted = _passing(screen, terms)
+    starts, ends = _in_code_points(texts, terms, wanted)
+    _, is_free = _locate(batch["text"], texts, terms.holders[wanted], starts, ends)
+    occurrences = terms.holders[wanted] << 32 | terms.codes[wanted]
+    pairs = distinct(occurrences)
+    spelled = terms.vocabulary.take(pairs & 0xFFFFFFFF)
+    ever_free = np.isin(pairs, distinct(occurrences[is_free]), assume_unique=True)
+    return batch["text_hash"].take(pairs >> 32), spelled, ever_free
 
 
 def _search(batch: pa.RecordBatch, screen: Broadcast) -> Columns:
@@ -185,16 +232,24 @@ def _search(batch: pa.RecordBatch, screen: Broadcast) -> Columns:
     terms = texts.terms()
     suspects = _passing(screen, terms)
     starts, ends = _in_code_points(texts, terms, suspects)
-    borders = np.searchsorted(terms.holders[suspects], np.arange(len(texts) + 1))
-    identifiers, is_free = [[]] * len(texts), np.ones(len(suspects), bool)
-    for row, _, spans in _identified(batch["text"], texts):
-        own = slice(borders[row], borders[row + 1])
-        identifiers[row], is_free[own] = spans, ~_overlapping(starts[own], ends[own], spans)
+    identifiers, is_free = _locate(batch["text"], texts, terms.holders[suspects], starts, ends)
     free = np.flatnonzero(is_free)
     spelled = terms.vocabulary.take(terms.codes[suspects[free]])
     listed = structs(term=spelled, start=starts[free], end=ends[free])
-    keys = batch.drop_columns("text").columns
-    return *keys, identifiers, lists(listed, np.searchsorted(free, borders))
+    borders = np.searchsorted(terms.holders[suspects[free]], np.arange(len(texts) + 1))
+    return *batch.drop_columns("text").columns, identifiers, lists(listed, borders)
+
+
+def _locate(
+    column: pa.Array, texts: Texts, holders: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[list[list[Span]], np.ndarray]:
+    """Each text's identifiers, and whether each of some occurrences lies outside them."""
+    borders = np.searchsorted(holders, np.arange(len(texts) + 1))
+    identifiers, is_free = [[]] * len(texts), np.ones(len(holders), bool)
+    for row, _, spans in _identified(column, texts):
+        own = slice(borders[row], borders[row + 1])
+        identifiers[row], is_free[own] = spans, ~_overlapping(starts[own], ends[own], spans)
+    return identifiers, is_free
 
 
 def _in_code_points(texts: Texts, terms: Terms, chosen) -> tuple[np.ndarray, np.ndarray]:
@@ -226,10 +281,13 @@ def _screen(terms: DataFrame) -> Broadcast:
     return terms.sparkSession.sparkContext.broadcast(screen)
 
 
+def _has(screen: Broadcast, bits: np.ndarray) -> np.ndarray:
+    return (screen.value[bits // 64] >> bits % 64 & 1).astype(bool)
+
+
 def _passing(screen: Broadcast, terms: Terms) -> np.ndarray:
     """The occurrences of all terms that the screen was made of, and of a few others."""
-    bits = _bits(terms.vocabulary)
-    return np.flatnonzero((screen.value[bits // 64] >> bits % 64 & 1).astype(bool)[terms.codes])
+    return np.flatnonzero(_has(screen, _bits(terms.vocabulary))[terms.codes])
 
 
 def _hidden(text: str | None, spans: list[dict] | None) -> str | None:

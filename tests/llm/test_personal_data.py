@@ -1,6 +1,7 @@
 """Identifiers and the terms that reveal them. All personal data here is made up for the tests."""
 
 import hashlib
+import itertools
 import math
 import random
 import re
@@ -11,8 +12,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from formsift.llm import jobs
-from formsift.llm.identifiers import find_identifiers
-from formsift.llm.personal_data import find_personal_data, revealing_terms, sanitise
+from formsift.llm.identifiers import entity, find_identifiers
+from formsift.llm.personal_data import (
+    DisclosurePolicy,
+    find_personal_data,
+    revealing_terms,
+    sanitise,
+)
 from tests.llm.corpus import frame, keeps_other_columns, odd_documents, sample_documents
 
 _PATTERNS = {
@@ -41,6 +47,27 @@ def plain_search(text: str) -> list[tuple]:
     return spans
 
 
+def plain_disclosures(texts: list[str], policy: DisclosurePolicy) -> dict[str, float]:
+    """The revealing terms, from every pair of an entity and a term in every text."""
+    n_entity, n_term, n_both, support = Counter(), Counter(), Counter(), Counter()
+    for text, n_rows in Counter(texts).items():
+        spans, words = find_identifiers(text), list(re.finditer(r"[^\W_]+", text))
+        hidden = {at for span in spans for at in range(span.start, span.end)}
+        entities, terms = {entity(text, span) for span in spans}, {w[0].lower() for w in words}
+        free = {w[0].lower() for w in words if hidden.isdisjoint(range(*w.span()))}
+        n_entity.update(dict.fromkeys(entities, n_rows))
+        n_term.update(dict.fromkeys(terms, n_rows))
+        n_both.update(dict.fromkeys(itertools.product(entities, terms), n_rows))
+        support.update(itertools.product(entities, free))
+    found = {}
+    for (name, term), n_texts in support.items():
+        prior = n_entity[name] / len(texts)
+        if n_texts >= policy.min_support and prior < 1:
+            disclosure = math.log(n_both[name, term] / n_term[term] / prior) / -math.log(prior)
+            found[term] = max(disclosure, found.get(term, disclosure))
+    return {term: value for term, value in found.items() if value >= policy.generalise_from}
+
+
 def _corpus() -> list:
     """Zoë only comes with the address, Quillfeather nearly so, and the other words everywhere."""
     rng = random.Random(0)
@@ -94,6 +121,39 @@ def test_revealing_terms_are_hidden_everywhere_and_clean_texts_stay(spark):
     assert Counter((row.doc_id, row.text) for row in rows) == expected
 
 
+@pytest.mark.parametrize("n_near", [0, 6])
+def test_a_name_far_from_its_identifier_is_hidden(spark, n_near):
+    gaps = [(1 if n < n_near else 500) * "and so on " + f"no{n}" for n in range(10)]
+    others = 100 * ["and so on"]
+    texts = [f"Quillfeather {gap} zq@example.com" for gap in gaps] + others
+    rows = sanitise(frame(spark, list(enumerate(texts)))).collect()
+    assert [row.text for row in sorted(rows)] == [f" {gap} [email]" for gap in gaps] + others
+
+
+def test_a_name_within_its_own_address_is_no_evidence_against_it(spark):
+    texts = [f"{'Quillfeather' * (n < 3)} no{n} quillfeather@example.com" for n in range(10)]
+    found = revealing_terms(frame(spark, list(enumerate(texts + 100 * ["and so on"]))))
+    assert [tuple(row) for row in found.collect()] == [("quillfeather", 1.0, "removed")]
+
+
+@pytest.mark.parametrize("policy", [DisclosurePolicy(), DisclosurePolicy(0.6, min_support=2)])
+def test_pruning_loses_no_revealing_term(spark_at_scale, policy):
+    rng = random.Random(0)
+    texts = [[f"w{rng.randrange(150)}" for _ in range(40)] for _ in range(400)]
+    for n in range(30):
+        own = rng.sample(texts, 1 + n % 15)
+        for words in own:
+            words += [f"p{n}@example.com", f"192.0.2.{n}"][: 1 + n % 2]
+        for n_strays in range(5):
+            for words in own[rng.randrange(2) :] + rng.sample(texts, n_strays):
+                words.insert(0, f"Zoë{n}x{n_strays}")
+    texts = [" ".join(words) for words in texts + texts[:40]]
+    rows = revealing_terms(frame(spark_at_scale, list(enumerate(texts))), policy).collect()
+    expected = plain_disclosures(texts, policy)
+    assert len(expected) > 20
+    assert {row.term: row.disclosure for row in rows} == pytest.approx(expected)
+
+
 def test_an_entity_in_every_document_reveals_nothing(spark):
     docs = frame(spark, [(n, f"footer {n} a@example.com") for n in range(5)])
     assert [row.revealing for row in find_personal_data(docs).collect()] == 5 * [[]]
