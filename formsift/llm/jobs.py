@@ -129,8 +129,8 @@ def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 
 def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of near copies, at a Jaccard similarity of 0.8 on 5-word shingles."""
-    return near_duplicate_classes(read_documents(spark, data_dir))
+    """Each document's links at a Jaccard similarity of 0.8 on 5-word shingles, and its class."""
+    return near_duplicate_classes(read_documents(spark, data_dir), count_links=True)
 
 
 def _is_held_out_label() -> Column:

@@ -96,6 +96,14 @@ def test_the_job_matches_on_the_sample(spark, sample_dir):
     assert bag(jobs.text_duplicates(spark, sample_dir), *_COLUMNS) == expected
 
 
+def test_the_job_counts_the_direct_links_of_each_document(spark, tmp_path):
+    words = [f"w{at}" for at in range(104)]
+    texts = [" ".join(words[:n]) for n in (104, 84, 84, 70, 20)] + [None]
+    frame(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    found = bag(jobs.text_duplicates(spark, str(tmp_path)), "doc_id", "component_id", "n_links")
+    assert found == Counter([(0, 0, 2), (1, 0, 3), (2, 0, 3), (3, 0, 2), (4, 4, 0), (5, 5, 0)])
+
+
 def test_components_are_contracted_until_they_fit_a_task(spark):
     path, star = [(at, at + 1) for at in range(99)], [(100, at) for at in range(101, 200)]
     links = spark.createDataFrame(path + star, "one long, other long")
