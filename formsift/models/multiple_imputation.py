@@ -10,33 +10,46 @@ whose size depends on the form alone. Each chain weighs the rows by its own Baye
 the models' uncertainty counts too. Every random number is a hash of the row, so a task that is run
 again draws the same values, and so do copies of a row.
 
-The models work on *terms*: one indicator per choice of each question, then the log salary. A row
-holds its indicators as the packed set `stated`. `drawn` holds them for one chain after the other,
-with the gaps filled, and `drawn_salaries` has a log salary per chain.
+The models work on *terms*: one indicator per choice of each question, then the log salary. Rows
+hold their indicators as answer codes, and go from step to step in *blocks*: one Spark row with the
+arrays of many responses, of which either all or none state a salary. A block has the stated codes
+once, and for each chain only what was drawn. Likewise, the products of stated values are added up
+once, and a step adds only those that involve a gap.
 """
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from types import SimpleNamespace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from formsift.form import Form
 from formsift.functions.items import ItemLayout
 from formsift.functions.numbers import positive_number
-from formsift.functions.sql import named
+from formsift.functions.sql import constant, named
+from formsift.models.answer_codes import AnswerCodes
 from formsift.models.chained_equations import Chain, Question, fit_chain, has_settled
 from formsift.operators.lookups import measure
 from formsift.questionnaire import MULTI_VALUE_COLUMNS
-from formsift.sources.storage import checkpoint
+from formsift.sources.storage import Files, checkpoint, output_folder
 
 # The residuals of log salaries are counted at these points.
 _NOISE_POINTS = np.linspace(-10, 10, 4001)
-_BLOCK_ROWS = 2048
+_BLOCK_ROWS = 16_384
+
+# Small row groups let Spark deal the blocks evenly to its tasks.
+_BLOCK_FILE_OPTIONS = {
+    "parquet.block.size": 2**20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+    "parquet.enable.dictionary": False,
+}
 
 
 class Imputations(NamedTuple):
@@ -77,32 +90,40 @@ def impute(
         numbers = numbers.repartition(n_cores)
     layout, log_salary = ItemLayout.joined(layouts), F.log("salary")
     stored = measure(numbers, least=F.min(log_salary), greatest=F.max(log_salary))
-    rows = stored.table.withColumns(
-        {
-            "row_hash": F.xxhash64(named(key), "salary", "stated", F.lit(seed)),
-            "drawn": F.concat(*["stated"] * n_imputations),
-            "drawn_salaries": F.array_repeat(F.coalesce(log_salary, F.lit(0.0)), n_imputations),
-        }
-    )
+    row_hash = F.xxhash64(named(key), "salary", "stated", F.lit(seed)).alias("row_hash")
+    rows = stored.table.select(named(key).alias("key"), "salary", "stated", row_hash)
     ends = np.cumsum([len(own.names) for own in layouts.values()]).tolist()
     questions = [
         Question(slice(start, end), name in multi_value)
         for name, start, end in zip(columns, [0, *ends], ends)
     ]
-    sampler = _Sampler(layout, questions, n_imputations, **stored.figures)
-
-    products, residuals = sampler.sums(rows, None)
-    chains, step, settled = None, 0, not products.any()
-    while step < max_steps and not settled:
-        step += 1
-        # The first draw follows each question's stated answers alone.
-        fitted = [fit_chain(own, questions, alone=step == 1) for own in products]
-        noise = [_noise(*each) for each in zip(residuals, chains or fitted, fitted)]
-        rows = checkpoint(sampler.redrawn(rows, fitted, noise, step))
-        chains, earlier = fitted, products
-        products, residuals = sampler.sums(rows, chains)
-        settled = step > 2 and has_settled(earlier, products)
-    return Imputations(_completed(rows, key, layouts, n_imputations), step, settled)
+    codes = AnswerCodes.of(questions)
+    sampler = _Sampler(layout, questions, codes, n_imputations, **stored.figures)
+
+    spark = df.sparkSession
+    with Files(spark).staging_folder_beside(output_folder(spark, "chains")) as folder:
+        blocks = _staged(sampler.blocks(rows), folder, 0)
+        of_stated, residuals = sampler.sums(blocks, None)
+        products, chains, step, settled = of_stated, None, 0, not of_stated.any()
+        while step < max_steps and not settled:
+            step += 1
+            # The first draw follows each question's stated answers alone.
+            fitted = [fit_chain(own, questions, alone=step == 1) for own in products]
+            noise = [_noise(*each) for each in zip(residuals, chains or fitted, fitted)]
+            blocks = _staged(sampler.redrawn(blocks, fitted, noise, step), folder, step)
+            chains, earlier = fitted, products
+            of_gaps, residuals = sampler.sums(blocks, chains)
+            products = of_stated + of_gaps
+            settled = step > 2 and has_settled(earlier, products)
+        completed = sampler.completed(checkpoint(blocks))
+    return Imputations(_labelled(completed, key, layouts, codes), step, settled)
+
+
+def _staged(blocks: DataFrame, folder: str, step: int) -> DataFrame:
+    """Store a step's blocks in place of those from two steps before, and return the stored ones."""
+    path = f"{folder}/{step % 2}"
+    blocks.write.mode("overwrite").options(**_BLOCK_FILE_OPTIONS).parquet(path)
+    return blocks.sparkSession.read.schema(blocks.schema).parquet(path)
 
 
 def _noise(weights: np.ndarray, before: Chain, now: Chain) -> tuple[np.ndarray, np.ndarray]:
@@ -114,35 +135,34 @@ def _noise(weights: np.ndarray, before: Chain, now: Chain) -> tuple[np.ndarray,
     return centered * (now.salary_spread / before.salary_spread), shares.cumsum()
 
 
-def _completed(
-    rows: DataFrame, key: str, layouts: dict[str, ItemLayout], n_imputations: int
+def _labelled(
+    rows: DataFrame, key: str, layouts: dict[str, ItemLayout], codes: AnswerCodes
 ) -> DataFrame:
-    chain = F.col("imputation_no") - 1
-    starts = np.cumsum([1, *(len(own.words) for own in layouts.values())]).tolist()
-    sets = [
-        F.slice("drawn", chain * (starts[-1] - 1) + start, len(own.words)).alias(name)
-        for start, (name, own) in zip(starts, layouts.items())
-    ]
-    figures = [
-        F.coalesce("salary", F.exp(F.col("drawn_salaries")[chain])).alias("salary"),
-        F.isnull("salary").alias("salary_was_filled"),
+    names = [name for own in layouts.values() for name in own.names]
+    labels = [
+        F.get(constant(field.labels(names), "array<string>"), f"code_{at}")
+        for at, field in enumerate(codes.fields)
     ]
 
-    def answer(name: str) -> Column:
-        return F.nullif(F.array_join(layouts[name].members(name), ";"), F.lit("")).alias(name)
+    def answer(name: str, own: range) -> Column:
+        if len(own) == 1:
+            return labels[own.start].alias(name)
+        return F.nullif(F.concat_ws(";", *[labels[at] for at in own]), F.lit("")).alias(name)
 
-    return (
-        rows.withColumn("imputation_no", F.explode(F.sequence(F.lit(1), F.lit(n_imputations))))
-        .select("imputation_no", named(key), *sets, *figures)
-        .select("imputation_no", named(key), *map(answer, layouts), "salary", "salary_was_filled")
+    return rows.select(
+        "imputation_no",
+        F.col("key").alias(key),
+        *map(answer, layouts, codes.of_question),
+        F.coalesce("salary", F.exp("log_salary")).alias("salary"),
+        F.isnull("salary").alias("salary_was_filled"),
     )
 
 
-def _uniforms() -> Callable[[np.ndarray, int], np.ndarray]:
-    """A function for tasks: the nth random number in (0, 1) of each row hash, by SplitMix64."""
+def _uniforms() -> Callable[[np.ndarray, Sequence[int]], np.ndarray]:
+    """A function for tasks: per n, the nth random number in (0, 1) of each hash, by SplitMix64."""
 
-    def uniform(row_hashes: np.ndarray, nth: int) -> np.ndarray:
-        bits = row_hashes.view(np.uint64) + np.uint64(nth * 0x9E3779B97F4A7C15 % 2**64)
+    def uniform(row_hashes: np.ndarray, nths: Sequence[int]) -> np.ndarray:
+        bits = row_hashes + np.array(nths, np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15)
         bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
         bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
         return (((bits ^ (bits >> 31)) >> 12) + 0.5) / 2**52
@@ -152,52 +172,167 @@ def _uniforms() -> Callable[[np.ndarray, int], np.ndarray]:
 
 @dataclass(frozen=True)
 class _Sampler:
-    """The two passes of a step. Their functions are closures, and so are shipped by value."""
+    """The passes over the blocks. Their functions are closures, and so are shipped by value."""
 
     layout: ItemLayout
     questions: Sequence[Question]
+    codes: AnswerCodes
     n_chains: int
     least: float | None
     greatest: float | None
 
-    def _term_reader(self) -> Callable[[pa.RecordBatch, int], np.ndarray]:
-        """A function for tasks: a chain's terms of some rows, and a last column of ones."""
-        unpack, n_chains, n_words = self.layout.unpacker(), self.n_chains, len(self.layout.words)
-
-        def terms_of(block: pa.RecordBatch, chain: int) -> np.ndarray:
-            sets = pa.FixedSizeListArray.from_arrays(block["drawn"].flatten(), n_words)
-            salaries = block["drawn_salaries"].flatten().to_numpy()[chain::n_chains]
-            return np.column_stack([unpack(sets[chain::n_chains]), salaries, np.ones(len(block))])
-
-        return terms_of
-
-    def sums(self, rows: DataFrame, chains: Sequence[Chain] | None) -> tuple[np.ndarray, ...]:
-        """Each chain's cross products, and the weights of its residuals at `_NOISE_POINTS`."""
+    def blocks(self, rows: DataFrame) -> DataFrame:
+        """Each task's rows in blocks, with nothing drawn yet."""
+        unpack, encode, size = self.layout.unpacker(), self.codes.encoder(), _BLOCK_ROWS
+        terms = [field.terms for field in self.codes.fields]
+        schema = StructType.fromDDL(
+            "drawn binary, drawn_salaries binary, stated binary, salary binary, row_hash binary"
+        ).add("keys", ArrayType(rows.schema.toNullable()["key"].dataType))
+
+        def block_of(some: pa.Table) -> pa.RecordBatch:
+            keys, salaries, sets, hashes = (column.combine_chunks() for column in some.columns)
+            indicators = unpack(sets).T
+            stated = np.array([encode(at, indicators[own]) for at, own in enumerate(terms)])
+            arrays = stated, salaries.to_numpy(zero_copy_only=False), hashes.to_numpy()
+            cells = [[b""], [b""], *([array.tobytes()] for array in arrays)]
+            keys = pa.ListArray.from_arrays([0, len(keys)], keys)
+            return pa.record_batch([*cells, keys], schema.names)
+
+        def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            waiting = [], []
+            for batch in batches:
+                kinds = batch["salary"].is_null(), batch["salary"].is_valid()
+                for held, is_own in zip(waiting, kinds):
+                    held.append(batch.filter(is_own))
+                    while sum(map(len, held)) >= size:
+                        some = pa.Table.from_batches(held)
+                        yield block_of(some[:size])
+                        held[:] = some[size:].to_batches()
+            for held in waiting:
+                if any(map(len, held)):
+                    yield block_of(pa.Table.from_batches(held))
+
+        return rows.select("key", "salary", "stated", "row_hash").mapInArrow(gather, schema)
+
+    def _block_reader(self) -> Callable[[Iterator[pa.RecordBatch]], Iterator[SimpleNamespace]]:
+        """A function for tasks: the blocks' arrays. Codes have one row per field.
+
+        `gaps` has the responses that left each question open, and `places` their cells among the
+        codes. `filled(chain)` gives a chain's codes and log salaries, with 0 until a gap is drawn.
+        """
+        dtype, n_chains, of_question = self.codes.dtype, self.n_chains, self.codes.of_question
+
+        def read_block(row: pa.RecordBatch) -> SimpleNamespace:
+            def array(name: str, kind: np.dtype) -> np.ndarray:
+                return np.frombuffer(row[name][0].as_py(), kind)
+
+            salaries, hashes = array("salary", np.float64), array("row_hash", np.uint64)
+            stated, earns = array("stated", dtype).reshape(-1, len(hashes)), bool(salaries[0] > 0)
+            logs = np.log(salaries) if earns else np.zeros(len(hashes))
+            drawn = array("drawn", dtype).reshape(n_chains, -1)
+            drawn_logs = array("drawn_salaries", np.float64).reshape(n_chains, -1)
+            gaps = [np.flatnonzero(~stated[own].any(axis=0)) for own in of_question]
+            places = np.concatenate(
+                [at * len(hashes) + some for own, some in zip(of_question, gaps) for at in own]
+            )
+
+            def filled(chain: int) -> tuple[np.ndarray, np.ndarray]:
+                codes = stated.copy()
+                if drawn.size:
+                    codes.ravel()[places] = drawn[chain]
+                return codes, drawn_logs[chain] if drawn_logs.size else logs
+
+            return SimpleNamespace(
+                row=row,
+                hashes=hashes,
+                salaries=salaries,
+                earns=earns,
+                stated=stated,
+                gaps=gaps,
+                places=places,
+                filled=filled,
+            )
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[SimpleNamespace]:
+            return (read_block(batch.slice(at, 1)) for batch in batches for at in range(len(batch)))
+
+        return read
+
+    def _product_adder(self, of_gaps: bool) -> Callable[..., None]:
+        """A function for tasks that adds the products of stated values, or else all the others.
+
+        It adds to a matrix `half`, which makes up the products together with its transpose.
+        """
+        per_term, of_question = self.codes.to_terms(), self.codes.of_question
+        terms, sizes, _ = zip(*self.codes.fields)
+        starts, n_codes, everybody = np.cumsum([0, *sizes[:-1]]), sum(sizes), slice(None)
+
+        def add(
+            half: np.ndarray,
+            block: SimpleNamespace,
+            codes: np.ndarray,
+            logs: np.ndarray,
+            weights: np.ndarray,
+        ) -> None:
+            weighted_logs, with_codes = weights * logs, np.empty((len(half) - 2, n_codes))
+            for own, gaps in zip(of_question, block.gaps):
+                # Gaps in later fields still count as 0, so that each pair of values is met once.
+                known = np.vstack([codes[: own.start], block.stated[own.start :]])
+                known = (known.take(gaps, axis=1) if of_gaps else known[: own.stop]).astype(np.intp)
+                known += starts[: len(known), None]
+                some = gaps if of_gaps else everybody
+                repeated = np.tile(weights[some], len(known))
+                for at in own:
+                    code = codes[at][some].astype(np.intp)
+                    known[at] = code + starts[at]
+                    cells = ((known if of_gaps else known[: at + 1]) + code * n_codes).ravel()
+                    sums = np.bincount(cells, repeated[: len(cells)], sizes[at] * n_codes)
+                    with_codes[terms[at]] = per_term(at, sums.reshape(-1, n_codes))
+                    among = some if block.earns else everybody
+                    sums = np.bincount(codes[at][among], weighted_logs[among], sizes[at])
+                    half[-2, terms[at]] += per_term(at, sums)
+            for at, sums in enumerate(np.split(with_codes.T, starts[1:])):
+                pairs = per_term(at, sums)
+                half[-1, terms[at]] += pairs[:, terms[at]].diagonal()
+                pairs[:, terms[at]] /= 2
+                half[:-2, terms[at]] += pairs.T
+            if block.earns != of_gaps:
+                half[-2, -2:] += weighted_logs @ logs / 2, weighted_logs.sum()
+            if not of_gaps:
+                half[-1, -1] += weights.sum() / 2
+
+        return add
+
+    def sums(self, blocks: DataFrame, chains: Sequence[Chain] | None) -> tuple[np.ndarray, ...]:
+        """Each chain's cross products, and the weights of its residuals at `_NOISE_POINTS`.
+
+        Without chains, the products are those of the stated values. With them, they are what the
+        drawn values add to those.
+        """
         n_chains, width, n_points = self.n_chains, len(self.layout.names) + 2, len(_NOISE_POINTS)
         shapes = (n_chains, 2, width, width), (n_chains, n_points)
-        terms_of, uniform = self._term_reader(), _uniforms()
-        expected = [chain.salary for chain in chains or ()]
+        read, uniform = self._block_reader(), _uniforms()
+        add_products, per_code = self._product_adder(bool(chains)), self.codes.to_codes()
+        models = [(per_code(chain.salary), chain.salary[-1]) for chain in chains or ()]
         borders = (_NOISE_POINTS[1:] + _NOISE_POINTS[:-1]) / 2
 
-        def add_block(block: pa.RecordBatch, products: np.ndarray, residuals: np.ndarray) -> None:
-            is_stated = block["salary"].is_valid().to_numpy(zero_copy_only=False)
-            for chain in range(n_chains):
-                terms = terms_of(block, chain)
-                weights = -np.log(uniform(block["row_hash"].to_numpy(), chain))
-                if expected:
-                    points = np.searchsorted(borders, terms[:, -2] - terms @ expected[chain])
-                    residuals[chain] += np.bincount(points, weights * is_stated, n_points)
-                terms *= np.sqrt(weights)[:, None]
-                for total, some in zip(products[chain], (terms[~is_stated], terms[is_stated])):
-                    total += some.T @ some
+        def add_block(block: SimpleNamespace, halves: np.ndarray, residuals: np.ndarray) -> None:
+            for chain, weights in enumerate(-np.log(uniform(block.hashes, range(n_chains)))):
+                codes, logs = block.filled(chain)
+                add_products(halves[chain, int(block.earns)], block, codes, logs, weights)
+                if models and block.earns:
+                    tables, base = models[chain]
+                    points = np.searchsorted(borders, logs - sum(map(np.take, tables, codes), base))
+                    residuals[chain] += np.bincount(points, weights, n_points)
 
         def add_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            products, residuals = map(np.zeros, shapes)
-            for batch in batches:
-                for start in range(0, len(batch), _BLOCK_ROWS):
-                    add_block(batch.slice(start, _BLOCK_ROWS), products, residuals)
-            if products.any():
-                parts = [*products.reshape(2 * n_chains, -1), residuals]
+            halves, residuals = map(np.zeros, shapes)
+            for block in read(batches):
+                add_block(block, halves, residuals)
+            if halves.any():
+                lower = np.tri(width, dtype=bool)
+                products = [(half + half.T)[lower] for half in halves.reshape(-1, width, width)]
+                parts = [*products, residuals]
                 yield pa.record_batch({"part": range(len(parts)), "sums": list(map(bytes, parts))})
 
         def add_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,71 +344,107 @@ class _Sampler:
                 yield pa.record_batch({"part": [part], "sums": [bytes(total)]})
 
         schema = "part bigint, sums binary"
-        needed = rows.select("salary", "row_hash", "drawn", "drawn_salaries")
-        of_tasks = needed.mapInArrow(add_rows, schema).repartition("part")
+        of_tasks = blocks.drop("keys").mapInArrow(add_rows, schema).repartition("part")
         products, residuals = map(np.zeros, shapes)
-        places = [*products.reshape(2 * n_chains, -1), residuals.reshape(-1)]
+        matrices, lower = products.reshape(-1, width, width), np.tri(width, dtype=bool)
         for part, sums in of_tasks.mapInArrow(add_tasks, schema).collect():
-            places[part][:] = np.frombuffer(sums)
+            if part < len(matrices):
+                matrices[part][lower] = matrices[part].T[lower] = np.frombuffer(sums)
+            else:
+                residuals.flat = np.frombuffer(sums)
         return products, residuals
 
     def redrawn(
-        self, rows: DataFrame, chains: Sequence[Chain], noise: Sequence[tuple], step: int
+        self, blocks: DataFrame, chains: Sequence[Chain], noise: Sequence[tuple], step: int
     ) -> DataFrame:
-        """The rows with each gap drawn again in turn, given the row's latest other values."""
-        terms_of, uniform = self._term_reader(), _uniforms()
-        unpack, pack = self.layout.unpacker(), self.layout.packer()
-        questions = [tuple(question) for question in self.questions]
+        """The blocks with each gap drawn again in turn, given the row's latest other values."""
+        read, uniform = self._block_reader(), _uniforms()
+        encode, per_code = self.codes.encoder(), self.codes.to_codes()
+        questions = [(*each, own) for each, own in zip(self.questions, self.codes.of_question)]
+        firsts, n_terms = [field.terms.start for field in self.codes.fields], len(self.layout.names)
         models = [(chain.answers, chain.salary) for chain in chains]
         salary_range = self.least or 0, self.greatest or 0
 
         def one_choice(log_odds: np.ndarray, chances: np.ndarray) -> np.ndarray:
-            bounds = np.exp(log_odds - log_odds.max(axis=1, keepdims=True)).cumsum(axis=1)
-            chosen = (bounds < chances[:, None] * bounds[:, -1:]).sum(axis=1)
-            return chosen[:, None] == np.arange(log_odds.shape[1])
+            bounds = np.exp(log_odds - log_odds.max(axis=0))
+            for before, bound in zip(bounds, bounds[1:]):
+                bound += before
+            return (bounds < chances * bounds[-1]).sum(axis=0) + 1
 
         def some_items(shares: np.ndarray, within: np.ndarray, chances: np.ndarray) -> np.ndarray:
+            ticked = np.zeros(shares.shape)
             for at in range(len(within)):
-                shares += (chances[:, at] < shares[:, at])[:, None] * within[at]
+                shares[at] += within[:at, at] @ ticked[:at]
+                ticked[at] = chances[at] < shares[at]
             # An answer has at least one item: the one that came closest.
-            margins = shares / chances
-            return (margins > 1) | (np.arange(len(within)) == margins.argmax(axis=1)[:, None])
+            items = ticked > 0
+            empty = np.flatnonzero(~items.any(axis=0))
+            items[(shares[:, empty] / chances[:, empty]).argmax(axis=0), empty] = True
+            return items
 
-        def redraw_chain(block: pa.RecordBatch, chain: int) -> np.ndarray:
-            terms, hashes = terms_of(block, chain), block["row_hash"].to_numpy()
-            stated, (answers, salary) = unpack(block["stated"]), models[chain]
+        def redraw_chain(block: SimpleNamespace, chain: int, tables: list) -> tuple[bytes, bytes]:
+            (codes, logs), (answers, salary) = block.filled(chain), models[chain]
 
-            def chances(gaps: np.ndarray, term: int) -> np.ndarray:
-                return uniform(hashes[gaps], (step * terms.shape[1] + term) * len(models) + chain)
+            def chances(gaps: np.ndarray | slice, first: int, count: int = 1) -> np.ndarray:
+                terms = step * (n_terms + 2) + np.arange(first, first + count)
+                return uniform(block.hashes[gaps], terms * len(models) + chain)
 
-            for (own, is_multi_value), effects in zip(questions, answers):
-                if effects is None:
+            for question, gaps, effects, of_field in zip(questions, block.gaps, answers, tables):
+                terms, is_multi_value, own = question
+                if effects is None or not len(gaps):
                     continue
-                gaps = np.flatnonzero(~stated[:, own].any(axis=1))
-                terms[gaps, own] = 0
-                scores = terms[gaps] @ effects
+                scores = np.column_stack([logs[gaps], np.ones(len(gaps))]) @ effects[-2:]
+                for at, code in enumerate(codes.take(gaps, axis=1)):
+                    if at not in own:
+                        scores += of_field[at].take(code, axis=0)
+                scores = scores.T.copy()
                 if is_multi_value:
-                    each = np.column_stack([chances(gaps, at) for at in range(own.start, own.stop)])
-                    terms[gaps, own] = some_items(scores, effects[own], each)
+                    each = chances(gaps, terms.start, len(scores))
+                    items = some_items(scores, effects[terms], each)
+                    pieces = np.split(items, [firsts[at] - terms.start for at in own[1:]])
+                    for at, piece in zip(own, pieces):
+                        codes[at][gaps] = encode(at, piece)
                 else:
-                    terms[gaps, own] = one_choice(scores, chances(gaps, own.start))
-            gaps = np.flatnonzero(block["salary"].is_null().to_numpy(zero_copy_only=False))
+                    codes[own.start][gaps] = one_choice(scores, chances(gaps, terms.start))
+            drawn = codes.take(block.places).tobytes()
+            if block.earns:
+                return drawn, b""
             residuals, shares = noise[chain]
-            drawn = residuals[np.searchsorted(shares[:-1], chances(gaps, stated.shape[1]))]
-            terms[gaps, -2] = np.clip(terms[gaps] @ salary + drawn, *salary_range)
-            return terms
-
-        def per_row(matrix: np.ndarray) -> pa.ListArray:
-            offsets = np.arange(len(matrix) + 1) * matrix.shape[1]
-            return pa.ListArray.from_arrays(offsets, matrix.ravel())
+            logs = residuals[np.searchsorted(shares[:-1], chances(slice(None), n_terms)[0])]
+            logs += sum(map(np.take, per_code(salary), codes), salary[-1])
+            return drawn, np.clip(logs, *salary_range).tobytes()
 
         def redraw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for start in range(0, len(batch), _BLOCK_ROWS):
-                    block = batch.slice(start, _BLOCK_ROWS)
-                    terms = [redraw_chain(block, chain) for chain in range(len(models))]
-                    sets = per_row(np.hstack([pack(own[:, :-2]) for own in terms]))
-                    salaries = per_row(np.column_stack([own[:, -2] for own in terms]))
-                    yield pa.record_batch([*block.columns[:-2], sets, salaries], block.column_names)
-
-        return rows.mapInArrow(redraw, rows.schema.toNullable())
+            tables = [
+                [None if effects is None else per_code(effects) for effects in answers]
+                for answers, _ in models
+            ]
+            for block in read(batches):
+                drawn = [redraw_chain(block, chain, own) for chain, own in enumerate(tables)]
+                cells = [[b"".join(of_chains)] for of_chains in zip(*drawn)]
+                yield pa.record_batch([*cells, *block.row.columns[2:]], block.row.column_names)
+
+        return blocks.mapInArrow(redraw, blocks.schema)
+
+    def completed(self, blocks: DataFrame) -> DataFrame:
+        """A row per response and chain, with the stated salary, the log salary and the codes."""
+        read, n_chains = self._block_reader(), self.n_chains
+        code_columns = "".join(f", code_{at} int" for at in range(len(self.codes.fields)))
+        schema = StructType.fromDDL(
+            f"imputation_no int, salary double, log_salary double{code_columns}"
+        ).add("key", blocks.schema["keys"].dataType.elementType)
+
+        def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in read(batches):
+                codes, logs = zip(*map(block.filled, range(n_chains)))
+                responses, chains = np.indices((len(block.hashes), n_chains), np.int32)
+                columns = [
+                    chains.ravel() + 1,
+                    pa.array(block.salaries.repeat(n_chains), from_pandas=True),
+                    np.stack(logs, axis=-1).ravel(),
+                    *np.stack(codes, axis=-1).reshape(-1, chains.size).astype(np.int32),
+                    block.row["keys"].flatten().take(responses.ravel()),
+                ]
+                yield pa.record_batch(columns, schema.names)
+
+        return blocks.mapInArrow(spread, schema)

@@ -4,14 +4,17 @@ import random
 from functools import partial
 from statistics import fmean, variance
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from formsift.form import Form
+from formsift.models import multiple_imputation
 from formsift.models.multiple_imputation import impute
 from formsift.models.pooling import pool_mean_salaries
 from formsift.plans import learning
 from formsift.questionnaire import ANSWER_COLUMNS, BACKGROUND_COLUMNS
+from formsift.sources.storage import Files, shared_folder
 from formsift.sources.tables import small_table
 from tests.support import read_rows, rows_of
 
@@ -122,3 +125,54 @@ def test_the_job_completes_every_awkward_row(spark, awkward_dir, tmp_path):
     complete = spark.read.parquet(f"{tmp_path}/imputations").dropna()
     assert set(complete.columns) > {*ANSWER_COLUMNS[:-1], *BACKGROUND_COLUMNS, "salary"}
     assert complete.count() == 5 * len(read_rows(awkward_dir, "survey_responses"))
+
+
+def test_further_steps_leave_no_further_copies_of_the_chains(spark, monkeypatch):
+    monkeypatch.setattr(multiple_imputation, "has_settled", lambda before, after: False)
+    stated, size = small_table(spark, STATED, SCHEMA), Files(spark).size
+
+    def bytes_left(n_steps: int) -> int:
+        before = size(shared_folder(spark))
+        found = impute(stated, FORM, "respondent", ["country", "age"], "pay", max_steps=n_steps)
+        assert (found.n_steps, found.rows.count()) == (n_steps, 5 * len(STATED))
+        return size(shared_folder(spark)) - before
+
+    assert bytes_left(5) < 1.2 * bytes_left(2)
+
+
+def test_the_models_see_the_products_of_all_completed_rows(spark_at_scale, monkeypatch):
+    choices = {
+        "town": [f"Town {n:03}" for n in range(300)],
+        "tools": [f"Tool {n:02}" for n in range(70)],
+        "unasked": [],
+        "age": ["Old", "Young"],
+    }
+    form = Form({name: dict(zip(own, range(len(own)))) for name, own in choices.items()})
+    rng, stated = random.Random(5), []
+    for number in range(700):
+        tools = ";".join(sorted(rng.sample(choices["tools"], rng.choice([1, 3, 9, 70]))))
+        town, age = rng.choice(choices["town"]), rng.choice(choices["age"])
+        cells = town, tools, None, age, rng.lognormvariate(10, 1)
+        stated.append((f"no. {number}", *(cell if rng.random() < 0.7 else None for cell in cells)))
+    stated.append((None,) * 6)
+    schema = "id string, town string, tools string, unasked string, age string, pay double"
+
+    def equal_weights(uniform=multiple_imputation._uniforms()):
+        return lambda hashes, nths: np.where(np.c_[nths] < 5, np.exp(-1), uniform(hashes, nths))
+
+    seen = []
+    monkeypatch.setattr(multiple_imputation, "_BLOCK_ROWS", 32)
+    monkeypatch.setattr(multiple_imputation, "_uniforms", equal_weights)
+    monkeypatch.setattr(multiple_imputation, "has_settled", lambda _, after: seen.append(after))
+    df = small_table(spark_at_scale, stated, schema)
+    rows = impute(df, form, "id", list(choices), "pay", ["tools"], max_steps=3).rows.collect()
+
+    assert len(rows) == 5 * len(stated)
+    told, expected = {row[0]: row[1:] for row in stated}, np.zeros_like(seen[0])
+    for row in rows:
+        assert all(cell in (None, filled) for cell, filled in zip(told[row.id], row[2:]))
+        assert row.town and row.tools and row.age and row.unasked is None
+        ticked = {row.town, *row.tools.split(";"), row.age}
+        terms = [*(c in ticked for own in choices.values() for c in own), np.log(row.salary), 1]
+        expected[row.imputation_no - 1, 1 - row.salary_was_filled] += np.outer(terms, terms)
+    np.testing.assert_allclose(seen[0], expected, rtol=1e-10)
