backtest_fill_rules: shuffle peer votes once for all levels

Symptom: backtest_fill_rules wrote and read 630 MB of shuffle for a 34 MB table, and broadcast peer lookups that grew with the input.
Evidence: On 800,000 responses, two shuffles of the votes, copied to each of six backoff levels, made up 380 MB (196 and 184); every group's winners were then joined back.
Fix: Votes are shuffled once, by their widest group that isn't hot, and all narrower groups are settled in that task; only hot groups, whose number is bounded, are counted across tasks and joined back.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1076 -> 886 s, shuffle 7.14 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 671 -> 277 MB; at 6 GB of input CPU 5088 -> 2532 s, shuffle 34.53 -> 9.55 GB, spill 7.95 -> 0.00 GB, read 1.85 -> 1.85 GB, longest task 64 -> 8 s, peak JVM execution memory of a task 973 -> 369 MB; with hot keys, at 1 GB of input CPU 1036 -> 793 s, shuffle 6.83 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 570 -> 277 MB.

@@ -11,15 +11,16 @@ The functions give *trials*: column_name, fill_rule, the n_rows that a trial sta
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formsift.functions import moments
-from formsift.functions.missing import is_missing
+from formsift.functions.missing import any_missing, is_missing
 from formsift.functions.numbers import positive_number
 from formsift.functions.sql import named
 from formsift.operators.backoff import LEVEL, attach_nearest, widening_groups
 from formsift.operators.columns import to_long
+from formsift.operators.lookups import hot_depth
 from formsift.operators.ranking import histogram, medians
 from formsift.sources.storage import checkpoint
 from formsift.sources.tables import small_table
@@ -27,6 +28,9 @@ from formsift.sources.tables import small_table
 N_FOLDS = 5
 FOLD = "_fold"
 
+# The narrowest level at which a row's group is hot, which means too large for one task.
+_HOT_LEVEL = "_hot_level"
+
 
 def with_folds(df: DataFrame, key: str) -> DataFrame:
     """Divide rows into folds by an integer key, so that nobody is guessed from their own forms."""
@@ -52,8 +56,12 @@ def peer_trials(df: DataFrame, column: str, keys: Sequence[str], unknown: str) -
     group = [named(key) for key in keys]
     known = df.where(~is_missing(column))
     votes = checkpoint(known.groupBy(*group, FOLD, named(column).alias("answer")).agg(_n_rows()))
-    winners = _winners_of_other_folds(widening_groups(votes, keys), [LEVEL, *keys])
-    guessed, guess = _nearest(votes, keys, winners, "winner"), F.col("guess")
+    votes = votes.withColumn(_HOT_LEVEL, hot_depth(votes, keys))
+    # Only hot groups are counted across tasks and joined back. They are few in a table of any size.
+    hot = widening_groups(votes, keys).where(F.col(LEVEL) <= F.col(_HOT_LEVEL))
+    winners = _winners_of_other_folds(hot, [LEVEL, *keys])
+    from_hot_groups = _nearest(votes, keys, winners, "winner")
+    guessed, guess = _guess_within_tasks(from_hot_groups, keys), F.col("guess")
     from_peers = F.when((F.col(LEVEL) == len(keys)) & (guess != unknown), guess)
     return _trials(guessed, F.lit(column), peers=_is_wrong(from_peers), backoff=_is_wrong(guess))
 
@@ -122,6 +130,44 @@ def _winners_of_other_folds(votes: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _guess_within_tasks(votes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Take `guess` and its level from the narrowest group that isn't hot, where one has a guess.
+
+    Votes are shuffled once, by their widest group that isn't hot. All narrower groups lie within
+    that one, so its task has them whole. Votes that have only hot groups are spread by answer.
+    """
+    columns = [*map(named, keys), F.col("answer")]
+    hashes = [F.xxhash64(*columns[: at + 1]) for at in range(len(columns))]
+    # A group that isn't hot may fill half a shuffle partition, so tasks get that size.
+    n_tasks = 2 * int(votes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lot = F.array(*hashes)[F.col(_HOT_LEVEL)]
+    rows = votes.withColumn("_lot", lot).repartition(n_tasks, "_lot")
+    for level in range(1, len(keys) + 1):
+        # Led by a hash, the sort seldom compares strings.
+        hashed = rows.withColumn("_hash", hashes[level - 1])
+        is_whole_group = (F.col(_HOT_LEVEL) < level) & ~any_missing(keys[:level])
+        offer = F.when(is_whole_group, F.col("winner"))
+        nearer = {
+            "guess": F.coalesce(offer, "guess"),
+            LEVEL: F.coalesce(F.when(offer.isNotNull(), level), LEVEL),
+        }
+        rows = _with_winner(hashed, ["_hash", "_lot", *keys[:level]]).withColumns(nearer)
+    return rows.drop("_hash", "_lot", "winner")
+
+
+def _with_winner(votes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the `winner` of the other folds of each vote's group. One task gets a whole group."""
+    group = Window.partitionBy(*map(named, keys))
+    same_answer = Window.partitionBy(*map(named, keys), "answer")
+    outside = {
+        f"_outside{fold}": F.expr(f"sum(IF({FOLD} = {fold}, 0, n_rows))").over(same_answer)
+        for fold in range(N_FOLDS)
+    }
+    leaders = [F.expr(f"min(IF({n} > 0, struct(-{n}, answer), NULL))").over(group) for n in outside]
+    winner = F.array(*[leader["answer"] for leader in leaders])[F.col(FOLD)]
+    return votes.withColumns(outside).withColumn("winner", winner).drop(*outside)
+
+
 def _nearest(counts: DataFrame, keys: Sequence[str], groups: DataFrame, value: str) -> DataFrame:
     """Add the `guess` of the narrowest group that has one for a row's fold, and its level."""
     rows = counts.withColumn("guess", F.lit(None).cast(groups.schema[value].dataType))

@@ -135,6 +135,14 @@ def divide(rows: DataFrame, lookup: Lookup) -> tuple[DataFrame, DataFrame]:
     return found, others.union(cleared)
 
 
+def hot_depth(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Up to how many of the leading keys a row's group is hot; 0 if not even by the first."""
+    prefixes = [tuple(keys[: at + 1]) for at in range(len(keys))]
+    hot = _sketched_hot_keys(rows, prefixes)
+    cold = [F.when(~_hash_in(prefix, hot[prefix]), at) for at, prefix in enumerate(prefixes)]
+    return F.coalesce(*cold, F.lit(len(keys)))
+
+
 def _small_table_bytes(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
 
