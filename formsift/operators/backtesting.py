backtest_fill_rules: rank only the salaries near a median

Symptom: backtest_fill_rules still wrote and read 325 MB of shuffle for a 34 MB table, half of it for the group medians.
Evidence: On 800,000 responses, each salary count was copied to three levels and four folds, and the 3 million rows were shuffled three times (73, 50 and 41 MB).
Fix: Counts per band of salaries first bound each group's medians; the values outside those bounds are merged before they are copied, which leaves every median exact.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1076 -> 886 s, shuffle 7.14 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 671 -> 277 MB; at 6 GB of input CPU 5088 -> 2532 s, shuffle 34.53 -> 9.55 GB, spill 7.95 -> 0.00 GB, read 1.85 -> 1.85 GB, longest task 64 -> 8 s, peak JVM execution memory of a task 973 -> 369 MB; with hot keys, at 1 GB of input CPU 1036 -> 793 s, shuffle 6.83 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 570 -> 277 MB.

@@ -20,8 +20,8 @@ from formsift.functions.numbers import positive_number
 from formsift.functions.sql import named
 from formsift.operators.backoff import LEVEL, attach_nearest, widening_groups
 from formsift.operators.columns import to_long
-from formsift.operators.lookups import hot_depth
-from formsift.operators.ranking import histogram, medians
+from formsift.operators.lookups import attach, hot_depth, measure
+from formsift.operators.ranking import histogram, medians, order_statistics
 from formsift.sources.storage import checkpoint
 from formsift.sources.tables import small_table
 
@@ -31,6 +31,9 @@ FOLD = "_fold"
 # The narrowest level at which a row's group is hot, which means too large for one task.
 _HOT_LEVEL = "_hot_level"
 
+# So a band of numbers is about 9% wide, at any magnitude. The width changes no result.
+_BANDS_PER_DOUBLING = 8
+
 
 def with_folds(df: DataFrame, key: str) -> DataFrame:
     """Divide rows into folds by an integer key, so that nobody is guessed from their own forms."""
@@ -75,7 +78,8 @@ def number_trials(df: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
     mean = F.lit(list(counts.agg(*means).first())).cast("array<double>")[fold]
 
     others = F.array_remove(F.sequence(F.lit(0), F.lit(N_FOLDS - 1)), fold)
-    training = widening_groups(counts, keys).withColumn(FOLD, F.explode(others))
+    merged = _merge_tails(widening_groups(counts, keys), [LEVEL, *keys])
+    training = merged.withColumn(FOLD, F.explode(others))
     group = [LEVEL, FOLD, *keys]
     middles = medians(histogram(training, group, "value", n_rows), group)
     errors = {"mean": F.abs(value - mean), "group_median": F.abs(value - F.col("guess"))}
@@ -168,6 +172,28 @@ def _with_winner(votes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return votes.withColumns(outside).withColumn("winner", winner).drop(*outside)
 
 
+def _merge_tails(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Set each group's low values to 0 and its high ones to infinity, so that few values differ.
+
+    The middle values of several folds together lie between those of the single folds. Only values
+    outside that range are changed, so any choice of folds keeps its exact median. The range is
+    found from counts per band of values, which are far fewer than the counts per value.
+    """
+    banded = counts.withColumn("_band", F.floor(F.log2("value") * _BANDS_PER_DOUBLING))
+    by_fold = [*keys, FOLD]
+    middle = {"_low": F.expr("(group_weight + 1) div 2"), "_high": F.expr("group_weight div 2 + 1")}
+    # Within a struct, the null keys of the wider groups match in a join.
+    group = F.struct(*map(named, keys)).alias("_group")
+    ranges = (
+        order_statistics(histogram(banded, by_fold, "_band", F.col("n_rows")), by_fold, middle)
+        .groupBy(group)
+        .agg(F.min("_low").alias("_low"), F.max("_high").alias("_high"))
+    )
+    value = "CASE WHEN _band < _low THEN 0 WHEN _band > _high THEN double('inf') ELSE value END"
+    with_range = attach(banded.select("*", group), measure(ranges).by("_group"))
+    return with_range.withColumn("value", F.expr(value)).select(*map(named, counts.columns))
+
+
 def _nearest(counts: DataFrame, keys: Sequence[str], groups: DataFrame, value: str) -> DataFrame:
     """Add the `guess` of the narrowest group that has one for a row's fold, and its level."""
     rows = counts.withColumn("guess", F.lit(None).cast(groups.schema[value].dataType))

@@ -1,7 +1,7 @@
 """Backtests of skewed and odd tables: their results, and how many rows they move."""
 
 import random
-from statistics import fmean
+from statistics import fmean, median
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from formsift.operators import backtesting
 from formsift.operators.lookups import hot_depth
 from formsift.sources.tables import small_table
-from tests.support import is_gap, rows_of
+from tests.support import is_gap, rows_of, valid_salary
 from tests.test_against_plain_python import guesses, mode
 
 KEYS = ("land", "town", "street")
@@ -87,3 +87,31 @@ def test_the_votes_of_a_hot_group_are_spread_over_tasks(spark, key, depth):
     votes = votes.withColumn(backtesting._HOT_LEVEL, hot_depth(votes, KEYS))
     tasks = backtesting._guess_within_tasks(votes, KEYS).select(F.spark_partition_id()).collect()
     assert max(map(tasks.count, set(tasks))) < 1000 / 8
+
+
+def test_medians_of_other_folds_are_exact(session):
+    odd = [None, "NA", "0", "-5", "5e-324", "1e-300", "1024", "1023.9999999999999", "9e6"]
+    rows = odd_rows(lambda rng: rng.choice([rng.choice(odd), str(rng.lognormvariate(7, 1))]))
+    # In this group each fold lies far from the others.
+    for n in range(23):
+        rows.append(dict.fromkeys(KEYS, "apart") | {"respondent": n, "cell": f"{n + 1}e{n % 5}"})
+    known = [(row, number) for row in rows if (number := valid_salary(row["cell"]))]
+    trials = backtesting.number_trials(folded(session, [r.values() for r in rows]), "cell", KEYS)
+    expected = expected_errors(known, guesses(known, LEVELS, median), lambda a, b: abs(a - b))
+    assert errors_of(trials)["group_median"] == expected
+
+
+def test_only_values_near_a_median_are_ranked_one_by_one(spark, monkeypatch):
+    ranked, medians = [], backtesting.medians
+
+    def noting_medians(counts, keys):
+        ranked.append(counts)
+        return medians(counts, keys)
+
+    monkeypatch.setattr(backtesting, "medians", noting_medians)
+    rows = [("a", "b", "c", n, str(n + 1)) for n in range(1000)]
+    backtesting.number_trials(folded(spark, rows), "cell", KEYS)
+    (counts,) = ranked
+    n_copies = 1000 * len(LEVELS) * (backtesting.N_FOLDS - 1)
+    assert counts.table.agg(F.sum("n_rows")).first()[0] == n_copies
+    assert counts.n_rows < n_copies / 10
