stream_language_transitions: keep state in a built-in aggregate

Symptom: stream_language_transitions took 2,661 CPU seconds a GB, 2,288 of them in Python.
Evidence: On 200,000 deliveries the stateful stage took 25 of 28 task seconds, only 2 of them JVM CPU: it built pandas frames and called Python for each of 14,756 state entries.
Fix: A streaming aggregate keeps each entry's deliveries with their micro-batch, and the changes are the newest ones with and without the current batch; the state now keeps outdated deliveries too, and earlier progress folders can't be resumed, so start in a new folder.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 464 -> 279 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1488 -> 400 s, shuffle 0.41 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 69 -> 34 MB; with hot keys, at 1 GB of input CPU 495 -> 262 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -213,7 +213,7 @@ def track_transitions(
         )
         moves.replace(totals.where("n_respondents > 0"), batch_no)
 
-    writer = changes.writeStream.foreachBatch(update)
+    writer = changes.writeStream.outputMode("update").foreachBatch(update)
     return RunningJob(start(changes, writer, folder, interval), moves.read)
 
 

@@ -3,68 +3,69 @@
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from formsift.questionnaire import RESPONDENT, SUBMISSION_ID
+from formsift.questionnaire import RESPONDENT, SUBMISSION_ID, SUBMISSION_ORDER
 
-# So many adjacent ids share an entry of the state. That saves calls into Python, while a revision
-# still touches only a few kilobytes.
+# So many adjacent ids share an entry of the state. That saves reads and writes of the state, while
+# a revision still touches only a few kilobytes.
 _RESPONDENTS_PER_ENTRY = 64
 
-# A row of the state is a respondent, two times and a submission id, and then the content.
-_N_ORDERING = 4
+_ORDERING = (RESPONDENT, *SUBMISSION_ORDER)
 
 
 def replacements(feed: DataFrame, content: Column) -> DataFrame:
-    """A stream of `sign` and `content`, an array<bigint> of fixed length without nulls.
+    """A stream of `sign` and `content`, to be written in the output mode 'update'.
 
     A submission that becomes its respondent's newest comes with the sign 1, and the one that it
-    replaces with -1. Repeated and outdated deliveries give nothing. Each task first reduces its
-    batches to one row per respondent, so that no respondent can flood a task.
+    replaces with -1. Repeated and outdated deliveries give nothing. The state notes the micro-batch
+    of each delivery, so the newest ones with and without the current batch can be compared.
     """
+    # Spark fixes this time for a micro-batch, also for its replay. It is negated so that, of equal
+    # submissions, the one that came first sorts last and stands.
+    this_batch = -F.unix_micros(F.current_timestamp())
+    added, withdrawn = F.array_except("after", "before"), F.array_except("before", "after")
+    return (
+        _candidates(feed, content)
+        .withColumn("entry", F.expr(f"{RESPONDENT} DIV {_RESPONDENTS_PER_ENTRY}"))
+        # Collecting before the shuffle would drop no row, but make each task sort its whole split.
+        .repartition("entry")
+        .withColumn("batch", this_batch)
+        .groupBy("entry")
+        .agg(F.sort_array(F.collect_list(F.struct(*_ORDERING, "batch", "content"))).alias("after"))
+        .withColumn("before", F.filter("after", lambda each: each["batch"] != this_batch))
+        .select(_newest("before").alias("before"), _newest("after").alias("after"))
+        .select(F.stack(F.lit(2), F.lit(1), added, F.lit(-1), withdrawn).alias("sign", "changed"))
+        .select("sign", F.explode("changed.content").alias("content"))
+    )
 
-    def newest(rows: np.ndarray) -> np.ndarray:
-        """Whether each row is its respondent's newest; of equal rows, the first."""
-        order = np.lexsort([-np.arange(len(rows)), *rows.T[_N_ORDERING - 1 :: -1]])
-        respondents = rows[order, 0]
-        is_newest = np.empty(len(rows), bool)
-        is_newest[order] = np.append(respondents[1:] != respondents[:-1], True)
-        return is_newest
+
+def _candidates(feed: DataFrame, content: Column) -> DataFrame:
+    """Each respondent's newest row per Arrow batch, so that nobody floods a task or an entry."""
 
     def reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            yield batch.filter(newest(batch["row"].flatten().to_numpy().reshape(len(batch), -1)))
-
-    def update(_, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            arrived = np.stack(part["row"])
-            known = np.frombuffer(state.get[0] if state.exists else b"", np.int64)
-            rows = np.vstack([known.reshape(-1, arrived.shape[1]), arrived])
-            is_newest = newest(rows)
-            signs = is_newest.astype(np.int32) - (np.arange(len(rows)) < len(rows) - len(arrived))
-            if signs.any():
-                state.update((rows[is_newest].tobytes(),))
-                contents = list(rows[signs != 0, _N_ORDERING:])
-                yield pd.DataFrame({"sign": signs[signs != 0], "content": contents})
+            keys = [batch[name].to_numpy() for name in _ORDERING]
+            # Of equal rows, the first is kept.
+            order = np.lexsort([-np.arange(len(batch)), *reversed(keys)])
+            respondents = keys[0][order]
+            yield batch.take(order[np.append(respondents[1:] != respondents[:-1], True)])
 
-    submitted = F.coalesce(F.unix_micros("submitted_at"), F.lit(-(2**63)))
-    ordering = F.array(RESPONDENT, submitted, F.unix_micros("received_at"), SUBMISSION_ID)
     submissions = feed.select(
-        F.expr(f"{RESPONDENT} DIV {_RESPONDENTS_PER_ENTRY}").alias("entry"),
-        F.concat(ordering, content).alias("row"),
+        RESPONDENT,
+        F.coalesce(F.unix_micros("submitted_at"), F.lit(-(2**63))).alias("submitted_at"),
+        F.unix_micros("received_at").alias("received_at"),
+        SUBMISSION_ID,
+        content.alias("content"),
     )
-    return (
-        submissions.mapInArrow(reduce_batches, submissions.schema)
-        .groupBy("entry")
-        .applyInPandasWithState(
-            update,
-            "sign int, content array<bigint>",
-            "rows binary",
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
+    return submissions.mapInArrow(reduce_batches, submissions.schema)
+
+
+def _newest(deliveries: str) -> Column:
+    """Of a sorted array of deliveries, each respondent's last."""
+    return F.filter(
+        deliveries,
+        lambda each, at: ~each[RESPONDENT].eqNullSafe(F.get(deliveries, at + 1)[RESPONDENT]),
     )

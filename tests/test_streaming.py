@@ -110,6 +110,45 @@ def test_a_late_batch_touches_only_the_state_of_its_respondents(spark, tmp_path)
     assert (progress.numInputRows, state.numRowsUpdated, state.numRowsTotal) == (3, 1, 100)
 
 
+def track_wishes(spark, folder, number: int, *sent: tuple) -> jobs.RunningJob:
+    """Deliver made-up rows of respondent, submission id, day of submission and wish."""
+    rows = [
+        {
+            "respondent": respondent,
+            "submission_id": submission_id,
+            "submitted_at": day and datetime(2024, 1, day),
+            "received_at": datetime(2024, 2, 1),
+            "languageworkedwith": "A",
+            "languagewantednext": wish,
+        }
+        for respondent, submission_id, day, wish in sent
+    ]
+    write_rows(folder / "feed" / f"{number}.parquet", "response_feed", rows)
+    form = Form({"languageworkedwith": {"A": 1}, "languagewantednext": {"B": 1, "C": 2}})
+    feed = read_feed(spark, str(folder / "feed"))
+    return jobs.track_transitions(feed, form, "language", str(folder / "out"))
+
+
+def test_only_a_newer_submission_takes_moves_back(spark, tmp_path):
+    track = partial(track_wishes, spark, tmp_path)
+    first = [(-1, 1, 5, "B"), (0, 2, 5, "B"), (1, 3, None, "B"), (2, 4, 5, "B"), (3, 5, 5, "B")]
+    assert rows_of(track(1, *first, *first).result()) == [("A", "B", 5)]
+    ignored = [(-1, 1, 5, "B"), (-1, 6, 4, "C"), (0, 7, None, "C"), (3, 5, 5, "C")]
+    newer = [(1, 8, 1, "B;C"), (1, 9, 1, "C"), (2, 10, 6, None)]
+    assert rows_of(track(2, *ignored, *newer).result()) == [("A", "B", 3), ("A", "C", 1)]
+    assert rows_of(track(3).result()) == [("A", "B", 3), ("A", "C", 1)]
+    assert rows_of(track(4, *first, (1, 11, 2, "")).result()) == [("A", "B", 3)]
+
+
+def test_state_is_kept_without_python_and_spared_a_flood_of_revisions(spark, tmp_path):
+    job = track_wishes(spark, tmp_path, 1, *[(7, n, 1, "BC"[n % 2]) for n in range(5000)])
+    assert rows_of(job.result()) == [("A", "C", 1)]
+    (operator,) = job.query.lastProgress.stateOperators
+    assert operator.operatorName == "stateStoreSave"
+    (entry,) = spark.read.format("statestore").load(f"{tmp_path}/out/progress").collect()
+    assert len(entry.value[0]) < 500, "bytes in the entry"
+
+
 def test_a_running_query_keeps_its_table_current(spark, tmp_path, deliver):
     feed = read_feed(spark, f"{deliver(0)}/response_feed.parquet")
     job = jobs.track_salaries(feed, str(tmp_path / "out"), interval="100 milliseconds")
