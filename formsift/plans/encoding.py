split_multi_value_answers: write the items without sorting them

Symptom: split_multi_value_answers spilled 982 MB on 8 million responses (316 MB), and a task held 219 MB already on 800,000.
Evidence: All spill was in the writing stage, where Spark sorted each task's items, about 20 per response, by column name only to divide them into ten folders.
Fix: A task now streams its items into one open file per folder, and those files share the buffer of one row group; the session's settings are restored afterwards.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 584 -> 425 s, shuffle 0.10 -> 0.10 GB, spill 1.08 -> 0.00 GB, read 1.14 -> 1.13 GB, longest task 29 -> 17 s, peak JVM execution memory of a task 913 -> 67 MB; at 6 GB of input CPU 2943 -> 2321 s, shuffle 0.58 -> 0.58 GB, spill 7.76 -> 0.00 GB, read 6.73 -> 6.66 GB, longest task 70 -> 48 s, peak JVM execution memory of a task 3440 -> 336 MB; with hot keys, at 1 GB of input CPU 671 -> 481 s, shuffle 0.10 -> 0.10 GB, spill 1.07 -> 0.00 GB, read 1.11 -> 1.10 GB, longest task 33 -> 21 s, peak JVM execution memory of a task 913 -> 67 MB.

@@ -27,7 +27,13 @@ from formsift.questionnaire import (
 )
 from formsift.reporting import report
 from formsift.sources.storage import Files, output_folder
-from formsift.sources.tables import read_form, read_responses, read_table, write_table
+from formsift.sources.tables import (
+    read_form,
+    read_responses,
+    read_table,
+    unsorted_writes,
+    write_table,
+)
 
 CATEGORICAL_COLUMNS = tuple(name for name in ANSWER_COLUMNS if name != SALARY)
 
@@ -42,7 +48,9 @@ def split_multi_value_answers(
 ) -> DataFrame:
     """Store all multi-value answers, one item per row, in the table `items`, divided by column."""
     items = split_items(read_responses(spark, data_dir), RESPONDENT, MULTI_VALUE_COLUMNS)
-    return write_table(items, f"{output_folder(spark, 'items', output_dir)}/items", ["column_name"])
+    folder = output_folder(spark, "items", output_dir)
+    with unsorted_writes(spark, len(MULTI_VALUE_COLUMNS)):
+        return write_table(items, f"{folder}/items", ["column_name"])
 
 
 def standardize_answers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Parquet tables: the inputs in a data folder, and the outputs of jobs."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,9 @@ _DECLARED_SCHEMAS = {
     "upload_files": "file_id bigint, file_name string, csv_text string",
 }
 
+# Parquet's default size of a row group, which is what an open file buffers.
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, be it one file or a folder of parts."""
@@ -70,6 +74,28 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     return stored.selectExpr(*map(quoted, df.columns)) if partition_by else stored
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession, n_folders: int) -> Iterator[None]:
+    """Meanwhile, a table that is divided into these few folders is written without a sort.
+
+    Spark would sort all rows of a task by folder. Instead a task keeps a file open in each, and
+    they share the buffer of one row group. Settings that the session has made itself are kept.
+    """
+    settings = {
+        # A task goes back to sorting as soon as it has this many files open.
+        "spark.sql.maxConcurrentOutputFileWriters": n_folders + 1,
+        "parquet.block.size": _ROW_GROUP_BYTES // n_folders,
+    }
+    added = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in added:
+        spark.conf.set(name, str(settings[name]))
+    try:
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few report rows as a DataFrame. Passing them as Arrow keeps Python workers out of it."""
     struct = StructType.fromDDL(schema)

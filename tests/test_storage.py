@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from formsift.operators.merging import WAVES_SCHEMA, store_wave
 from formsift.plans import encoding, waves
 from formsift.plans.waves_sql import MERGE_FEED_INTO_SURVEY
+from formsift.questionnaire import MULTI_VALUE_COLUMNS
 from formsift.sources import versioned
 from formsift.sources.storage import output_folder, shared_folder
-from formsift.sources.tables import small_table
+from formsift.sources.tables import small_table, write_table
 from formsift.sources.versioned import VersionedTable
 from tests import awkward
 from tests.support import assert_same_rows, rows_of, run_sql, write_tables
@@ -110,3 +111,35 @@ def test_stored_slots_decode_the_one_hot_rows(spark, awkward_dir, tmp_path):
         if (age := (row["age"] or "").strip(" ")) in awkward.CHOICES["age"]
     ]
     assert rows_of(decoded.select("respondent", "choice")) == sorted(ages)
+
+
+def test_items_are_divided_by_column_without_a_sort(spark, awkward_dir, tmp_path, monkeypatch):
+    seen, settings = [], spark.conf.getAll
+
+    def explaining_write(items, path, partition_by):
+        items.limit(0).write.saveAsTable("probe", partitionBy=partition_by, path=f"{path}-probe")
+        insert = "EXPLAIN INSERT INTO probe BY NAME SELECT * FROM items"
+        items.createOrReplaceTempView("items")
+        max_open = int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+        seen.append((spark.sql(insert).first().plan, max_open))
+        spark.catalog.dropTempView("items")
+        spark.sql("DROP TABLE probe")
+        return write_table(items, path, partition_by)
+
+    monkeypatch.setattr(encoding, "write_table", explaining_write)
+    encoding.split_multi_value_answers(spark, awkward_dir, str(tmp_path))
+    ((plan, max_open),) = seen
+    assert "WriteFiles" in plan
+    assert "Sort" not in plan
+    assert max_open > len(MULTI_VALUE_COLUMNS)
+    assert spark.conf.getAll == settings
+
+
+def test_items_of_repeated_and_null_ids_come_once_in_their_folder(spark, tmp_path):
+    cells = [(1, "a; b;a"), (1, "b;c"), (2, "a;;NA"), (3, None), (None, "d"), (None, "d ")]
+    rows = [{"respondent": key} | dict.fromkeys(MULTI_VALUE_COLUMNS, cell) for key, cell in cells]
+    data_dir = write_tables(tmp_path / "in", survey_responses=rows)
+    encoding.split_multi_value_answers(spark, data_dir, str(tmp_path))
+    for name in MULTI_VALUE_COLUMNS:
+        stored = spark.read.parquet(f"{tmp_path}/items/column_name={name}")
+        assert rows_of(stored) == [(None, "d"), (1, "a"), (1, "b"), (1, "c"), (2, "a")]
