backtest_fill_rules: give each peer task fewer votes

Symptom: On 8 million responses the largest task of backtest_fill_rules peaked at 545 MB, above the 419 MB from before peer groups were settled within tasks.
Evidence: The peak was in the stage that settles whole groups, where several large groups can meet in one task and are sorted once per level.
Fix: That stage has twice the tasks, and a group counts as hot as soon as it would overfill one of them.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1076 -> 886 s, shuffle 7.14 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 671 -> 277 MB; at 6 GB of input CPU 5088 -> 2532 s, shuffle 34.53 -> 9.55 GB, spill 7.95 -> 0.00 GB, read 1.85 -> 1.85 GB, longest task 64 -> 8 s, peak JVM execution memory of a task 973 -> 369 MB; with hot keys, at 1 GB of input CPU 1036 -> 793 s, shuffle 6.83 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 570 -> 277 MB.

@@ -59,7 +59,7 @@ def peer_trials(df: DataFrame, column: str, keys: Sequence[str], unknown: str) -
     group = [named(key) for key in keys]
     known = df.where(~is_missing(column))
     votes = checkpoint(known.groupBy(*group, FOLD, named(column).alias("answer")).agg(_n_rows()))
-    votes = votes.withColumn(_HOT_LEVEL, hot_depth(votes, keys))
+    votes = votes.withColumn(_HOT_LEVEL, hot_depth(votes, keys, _n_tasks(votes)))
     # Only hot groups are counted across tasks and joined back. They are few in a table of any size.
     hot = widening_groups(votes, keys).where(F.col(LEVEL) <= F.col(_HOT_LEVEL))
     winners = _winners_of_other_folds(hot, [LEVEL, *keys])
@@ -134,6 +134,11 @@ def _winners_of_other_folds(votes: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _n_tasks(votes: DataFrame) -> int:
+    """Whole groups fill tasks unevenly and are sorted once per level, so these tasks are small."""
+    return 4 * int(votes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _guess_within_tasks(votes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Take `guess` and its level from the narrowest group that isn't hot, where one has a guess.
 
@@ -142,10 +147,8 @@ def _guess_within_tasks(votes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     columns = [*map(named, keys), F.col("answer")]
     hashes = [F.xxhash64(*columns[: at + 1]) for at in range(len(columns))]
-    # A group that isn't hot may fill half a shuffle partition, so tasks get that size.
-    n_tasks = 2 * int(votes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lot = F.array(*hashes)[F.col(_HOT_LEVEL)]
-    rows = votes.withColumn("_lot", lot).repartition(n_tasks, "_lot")
+    rows = votes.withColumn("_lot", lot).repartition(_n_tasks(votes), "_lot")
     for level in range(1, len(keys) + 1):
         # Led by a hash, the sort seldom compares strings.
         hashed = rows.withColumn("_hash", hashes[level - 1])

@@ -135,11 +135,17 @@ def divide(rows: DataFrame, lookup: Lookup) -> tuple[DataFrame, DataFrame]:
     return found, others.union(cleared)
 
 
-def hot_depth(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Up to how many of the leading keys a row's group is hot; 0 if not even by the first."""
-    prefixes = [tuple(keys[: at + 1]) for at in range(len(keys))]
-    hot = _sketched_hot_keys(rows, prefixes)
-    cold = [F.when(~_hash_in(prefix, hot[prefix]), at) for at, prefix in enumerate(prefixes)]
+def hot_depth(rows: DataFrame, keys: Sequence[str], n_tasks: int) -> Column:
+    """Up to how many of the leading keys a row's group would overfill one of so many tasks."""
+    prefixes = [keys[: at + 1] for at in range(len(keys))]
+    hashes = f"CAST(array({', '.join(map(_hash, prefixes))}) AS ARRAY<BIGINT>)"
+    hashed = rows.selectExpr(f"posexplode({hashes}) AS (column_name, answer)")
+    share = max(1 / n_tasks, _LEAST_HOT_SHARE)
+    hot = heavy_hitters(hashed, share, share / 4).collect()
+    cold = [
+        F.when(~_hash_in(prefix, [row.answer for row in hot if row.column_name == at]), at)
+        for at, prefix in enumerate(prefixes)
+    ]
     return F.coalesce(*cold, F.lit(len(keys)))
 
 

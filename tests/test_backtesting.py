@@ -78,13 +78,21 @@ def test_votes_are_shuffled_once_for_all_groups_that_are_not_hot(spark, monkeypa
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
 
 
+def test_no_task_gets_a_group_that_fills_much_of_a_partition(spark):
+    # 20 lands share 8 partitions.
+    rows = [(f"land{n % 20}", str(n), "b", n, f"L{n}") for n in range(1000)]
+    trials = backtesting.peer_trials(folded(spark, rows), "cell", KEYS, "Unknown")
+    tasks = trials.where("fill_rule = 'peers'").select(F.spark_partition_id()).collect()
+    assert max(map(tasks.count, set(tasks))) < 1000 / 8 / 2
+
+
 @pytest.mark.parametrize("depth", [1, 2, 3])
 @pytest.mark.parametrize("key", ["hot", None])
 def test_the_votes_of_a_hot_group_are_spread_over_tasks(spark, key, depth):
     rows = [(*depth * [key], *(3 - depth) * [str(n)], n, f"L{n}") for n in range(1000)]
     unguessed = "cell AS answer", "1 AS n_rows", "NULL AS guess", "NULL AS fill_level"
     votes = folded(spark, rows).selectExpr("*", *unguessed)
-    votes = votes.withColumn(backtesting._HOT_LEVEL, hot_depth(votes, KEYS))
+    votes = votes.withColumn(backtesting._HOT_LEVEL, hot_depth(votes, KEYS, n_tasks=32))
     tasks = backtesting._guess_within_tasks(votes, KEYS).select(F.spark_partition_id()).collect()
     assert max(map(tasks.count, set(tasks))) < 1000 / 8
 
